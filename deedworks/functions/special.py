@@ -1,0 +1,89 @@
+"""The special functions behind the distributions, evaluated in the JVM.
+
+Most come from Commons Math, which ships with Spark. ``log_normal_cdf`` sits in the inner loop
+of the likelihood search, so it is plain arithmetic that Spark can compile.
+"""
+
+from __future__ import annotations
+
+import math
+
+from numpy.polynomial import chebyshev, legendre
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _commons_math(owner: str, method: str, *arguments: Column) -> Column:
+    target = F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(method)
+    return F.reflect(*target, *(argument.cast("double") for argument in arguments)).cast("double")
+
+
+def normal_cdf(x: Column) -> Column:
+    """The standard normal distribution function."""
+    return _commons_math("Erf", "erfc", -x / math.sqrt(2)) / 2
+
+
+def gamma_cdf(shape: Column, x: Column) -> Column:
+    """The regularised lower incomplete gamma function."""
+    return _commons_math("Gamma", "regularizedGammaP", shape, F.least(x, F.lit(1e100)))
+
+
+def beta_cdf(x: Column, a: Column, b: Column) -> Column:
+    """The regularised incomplete beta function."""
+    return _commons_math("Beta", "regularizedBeta", x, a, b)
+
+
+def _tail_remainder(y: float) -> float:
+    """ln(erfc(z) / t) + z^2 with t = 2 / (2 + z) = (y + 1) / 2, which is smooth on [-1, 1]."""
+    t = (y + 1) / 2
+    z = 2 / t - 2
+    if z < 25:
+        return math.log(math.erfc(z) / t) + z * z
+    w = 1 / (2 * z * z)
+    return math.log((1 - w + 3 * w**2 - 15 * w**3 + 105 * w**4) / (t * z * math.sqrt(math.pi)))
+
+
+# Powers of y, lowest first, that reproduce the remainder to about ten digits.
+_TAIL_POLYNOMIAL = chebyshev.cheb2poly(
+    chebyshev.chebinterpolate(lambda ys: [_tail_remainder(y) for y in ys], 15)
+).tolist()
+
+
+def log_normal_cdf(x: Column) -> Column:
+    """The logarithm of ``normal_cdf``, finite and accurate far into both tails."""
+    t = 2 / (2 + F.abs(x) * math.sqrt(0.5))
+    y = 2 * t - 1
+    remainder = F.lit(_TAIL_POLYNOMIAL[-1])
+    for coefficient in reversed(_TAIL_POLYNOMIAL[:-1]):
+        remainder = remainder * y + coefficient
+    log_tail = F.log(t / 2) - x * x / 2 + remainder
+    return F.when(x < 0, log_tail).otherwise(F.log1p(-F.exp(log_tail)))
+
+
+def owens_t(h: Column, a: Column) -> Column:
+    """Owen's T function, by Gauss-Legendre quadrature after reducing to ``|a| <= 1``."""
+    nodes, weights = legendre.leggauss(16)
+
+    def integral(height: Column, upper: Column) -> Column:
+        def term(node: Column, weight: Column) -> Column:
+            stretch = 1 + F.pow(upper * (node + 1) / 2, 2)
+            return weight * F.exp(-height * height * stretch / 2) / stretch
+
+        terms = F.zip_with(F.lit(nodes.tolist()), F.lit(weights.tolist()), term)
+        return F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) * upper / (4 * math.pi)
+
+    slope = F.abs(a)
+    corner = 0.25 - (normal_cdf(h) - 0.5) * (normal_cdf(slope * h) - 0.5)
+    steep = corner - integral(slope * h, 1 / slope)
+    return F.signum(a) * F.when(slope <= 1, integral(h, slope)).otherwise(steep)
+
+
+def kolmogorov_tail(x: Column) -> Column:
+    """The chance that the limiting Kolmogorov statistic exceeds ``x``."""
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(60)),
+        F.lit(0.0),
+        lambda total, k: total + F.pow(-1.0, k - 1) * F.exp(-2.0 * k * k * x * x),
+    )
+    # Below 0.15 the series is slow and the chance is 1 to more digits than a double holds.
+    return F.when(x < 0.15, 1.0).otherwise(F.least(2 * series, F.lit(1.0)))
