@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.functions.distributions import Distribution
+from deedworks.functions.densities import Distribution
 from deedworks.operators import fitting, goodness
 from deedworks.operators.histograms import histogram
 from deedworks.operators.lognormal import fit_lognormal
 from deedworks.operators.ranks import medians, percentiles, value_counts
-from deedworks.operators.skew import with_group_values
+from deedworks.operators.skew import spread, with_group_values
 from deedworks.sources.scratch import materialize, materialize_if_large
 
 TRIM_PCT = 99
@@ -47,9 +47,7 @@ def highest_kept_price(counts: DataFrame, pct: int = TRIM_PCT) -> Column:
 
 def trimmed_counts(sales: DataFrame, keys: Sequence[str] = (), pct: int = TRIM_PCT) -> DataFrame:
     """The materialized counts, per group, of the prices at or below the overall percentile."""
-    # Spread over all cores, because the fits do much work on each of these few rows.
-    cores = sales.sparkSession.sparkContext.defaultParallelism
-    counts = materialize(value_counts(sales, "price", keys).repartition(cores, *keys, "value"))
+    counts = materialize(spread(value_counts(sales, "price", keys)))
     overall = value_counts(counts, "value", weight="weight") if keys else counts
     return counts.where(F.col("value") <= highest_kept_price(overall, pct))
 
@@ -126,6 +124,6 @@ def log_standardize(sales: DataFrame) -> DataFrame:
     """Add ``log_price`` and its ``z_score``; both are null for a price that is not positive."""
     log_price = F.col("log_price")
     logged = sales.withColumn("log_price", F.when(F.col("price") > 0, F.log("price")))
-    spread = logged.agg(F.avg(log_price).alias("_mean"), F.stddev_pop(log_price).alias("_spread"))
+    moments = logged.agg(F.avg(log_price).alias("_mean"), F.stddev_pop(log_price).alias("_spread"))
     z_score = F.try_divide(log_price - F.col("_mean"), "_spread").alias("z_score")
-    return with_group_values(logged, spread, []).select(*logged.columns, z_score)
+    return with_group_values(logged, moments, []).select(*logged.columns, z_score)

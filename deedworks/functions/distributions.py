@@ -1,198 +1,91 @@
-"""The candidate price distributions as Column expressions.
+"""The distribution functions of the candidate price distributions, as Column expressions.
 
-Each family is written for ``z = (x - loc) / scale`` and takes its shapes in the customary order.
+The error, gamma and beta functions come from Commons Math, which ships with Spark.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
+from inspect import signature
 
-from pyspark.sql import Column, DataFrame
+from numpy.polynomial import legendre
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedworks.functions.special import beta_cdf, gamma_cdf, log_normal_cdf, normal_cdf, owens_t
+from deedworks.functions.densities import LOG_ROOT_TWO_PI
 
-LOG_ROOT_TWO_PI = math.log(2 * math.pi) / 2
 
+def _commons_math(owner: str, method: str, *arguments: Column) -> Column:
+    target = F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(method)
+    return F.reflect(*target, *(argument.cast("double") for argument in arguments)).cast("double")
 
-@dataclass(frozen=True)
-class Family:
-    """A log density ``log_kernel + log_constant + power * ln Phi(point)``, and its integral.
 
-    ``log_constant`` takes plain numbers, because it depends on the shapes alone.
-    ``normal_factor`` gives ``(point, power)`` for the families that have such a factor.
-    """
+def _normal(x: Column) -> Column:
+    return _commons_math("Erf", "erfc", x * -math.sqrt(0.5)) * 0.5
 
-    shapes: tuple[str, ...]
-    log_kernel: Callable[..., Column]
-    log_constant: Callable[..., float]
-    cdf: Callable[..., Column]
-    normal_factor: Callable[..., tuple[Column, Column]] | None = None
-
-
-def _gamma_kernel(shape: Column, log_ratio: Column) -> Column:
-    """The kernel of ln(y / shape) for a gamma variable y, free of cancellation at large shapes."""
-    return shape * (log_ratio - F.expm1(log_ratio))
-
-
-def _gamma_constant(shape: float) -> float:
-    """The constant that goes with ``_gamma_kernel``, by Stirling's series at large shapes."""
-    if shape < 100:
-        return shape * math.log(shape) - shape - math.lgamma(shape)
-    return math.log(shape) / 2 - LOG_ROOT_TWO_PI - 1 / (12 * shape) + 1 / (360 * shape**3)
-
-
-def _half_square(x: Column) -> Column:
-    return x * x * 0.5
-
-
-def _student_cdf(z: Column, df: Column) -> Column:
-    return 0.5 + F.signum(z) * beta_cdf(z * z / (df + z * z), F.lit(0.5), df / 2) / 2
-
-
-_LOGNORMAL = Family(
-    shapes=("s",),
-    log_kernel=lambda z, s: -_half_square(F.log(z) / s + s) + _half_square(s),
-    log_constant=lambda s: -math.log(s) - LOG_ROOT_TWO_PI,
-    cdf=lambda z, s: normal_cdf(F.log(z) / s),
-)
-
-FAMILIES = {
-    "uniform": Family((), lambda z: F.lit(0.0), lambda: 0.0, lambda z: z),
-    "norm": Family((), lambda z: -_half_square(z), lambda: -LOG_ROOT_TWO_PI, normal_cdf),
-    "expon": Family((), lambda z: -z, lambda: 0.0, lambda z: -F.expm1(-z)),
-    "lognorm": _LOGNORMAL,
-    "lognorm_zero": _LOGNORMAL,
-    "wald": Family(
-        shapes=(),
-        log_kernel=lambda z: -_half_square(z - 1) / z - 1.5 * F.log(z),
-        log_constant=lambda: -LOG_ROOT_TWO_PI,
-        cdf=lambda z: (
-            normal_cdf((z - 1) / F.sqrt(z)) + math.exp(2) * normal_cdf(-(z + 1) / F.sqrt(z))
-        ),
-    ),
-    "exponnorm": Family(
-        shapes=("K",),
-        log_kernel=lambda z, k: -z / k,
-        log_constant=lambda k: 1 / (2 * k * k) - math.log(k),
-        normal_factor=lambda z, k: (z - 1 / k, F.lit(1.0)),
-        cdf=lambda z, k: normal_cdf(z) - F.exp((0.5 / k - z) / k + log_normal_cdf(z - 1 / k)),
-    ),
-    "powerlognorm": Family(
-        shapes=("c", "s"),
-        log_kernel=lambda z, c, s: _LOGNORMAL.log_kernel(z, s),
-        log_constant=lambda c, s: math.log(c / s) - LOG_ROOT_TWO_PI,
-        normal_factor=lambda z, c, s: (-F.log(z) / s, c - 1),
-        cdf=lambda z, c, s: -F.expm1(c * log_normal_cdf(-F.log(z) / s)),
-    ),
-    "skewnorm": Family(
-        shapes=("a",),
-        log_kernel=lambda z, a: -_half_square(z),
-        log_constant=lambda a: math.log(2) - LOG_ROOT_TWO_PI,
-        normal_factor=lambda z, a: (a * z, F.lit(1.0)),
-        cdf=lambda z, a: normal_cdf(z) - 2 * owens_t(z, a),
-    ),
-    "gamma": Family(
-        shapes=("a",),
-        log_kernel=lambda z, a: _gamma_kernel(a, F.log(z / a)) - F.log(z),
-        log_constant=_gamma_constant,
-        cdf=lambda z, a: gamma_cdf(a, z),
-    ),
-    "loggamma": Family(
-        shapes=("c",),
-        log_kernel=lambda z, c: _gamma_kernel(c, z - F.log(c)),
-        log_constant=_gamma_constant,
-        cdf=lambda z, c: gamma_cdf(c, F.exp(z)),
-    ),
-    "alpha": Family(
-        shapes=("a",),
-        log_kernel=lambda z, a: -_half_square(a - 1 / z) - 2 * F.log(z),
-        log_constant=lambda a: -math.log(math.erfc(-a / math.sqrt(2)) / 2) - LOG_ROOT_TWO_PI,
-        cdf=lambda z, a: normal_cdf(a - 1 / z) / normal_cdf(a),
-    ),
-    "t": Family(
-        shapes=("df",),
-        log_kernel=lambda z, df: -(df + 1) / 2 * F.log1p(z * z / df),
-        log_constant=lambda df: (
-            math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - math.log(df * math.pi) / 2
-        ),
-        cdf=_student_cdf,
-    ),
-    "chi": Family(
-        shapes=("df",),
-        log_kernel=lambda z, df: _gamma_kernel(df / 2, F.log(z * z / df)) - F.log(z),
-        log_constant=lambda df: _gamma_constant(df / 2) + math.log(2),
-        cdf=lambda z, df: gamma_cdf(df / 2, _half_square(z)),
-    ),
-}
 
+def _log_normal(x: Column) -> Column:
+    """ln Phi, by its asymptotic series where Phi itself would underflow."""
+    far = -0.5 * x * x - LOG_ROOT_TWO_PI - F.log(-x - 1.0 / (x + 2.0 / x))
+    return F.when(x < -35, far).when(x < 0, F.log(_normal(x))).otherwise(F.log1p(-_normal(-x)))
 
-@dataclass(frozen=True)
-class Distribution:
-    """A family with values for its parameters."""
 
-    family: str
-    shapes: Sequence[float]
-    loc: float
-    scale: float
+def _gamma(x: Column, shape: Column) -> Column:
+    return _commons_math("Gamma", "regularizedGammaP", shape, F.least(x, F.lit(1e100)))
 
-    @property
-    def log_constant(self) -> float:
-        return FAMILIES[self.family].log_constant(*self.shapes) - math.log(self.scale)
 
+def _student(z: Column, df: Column) -> Column:
+    inside = _commons_math("Beta", "regularizedBeta", z * z / (df + z * z), F.lit(0.5), df * 0.5)
+    return 0.5 + 0.5 * F.signum(z) * inside
 
-def _by_family(families: Iterable[str], formula: Callable[..., Column]) -> Column:
-    """Apply ``formula(family, z, *shapes)`` to each row, as chosen by its ``family`` column."""
-    cases = F.when(F.lit(False), 0.0)
-    for name in families:
-        shapes = (F.col("shapes")[i] for i in range(len(FAMILIES[name].shapes)))
-        cases = cases.when(F.col("family") == name, formula(FAMILIES[name], F.col("_z"), *shapes))
-    return cases
 
+def _wald(z: Column) -> Column:
+    return _normal((z - 1.0) / F.sqrt(z)) + math.exp(2) * _normal(-(z + 1.0) / F.sqrt(z))
 
-def _standardized(df: DataFrame, value: str) -> DataFrame:
-    return df.withColumn("_z", (F.col(value) - F.col("loc")) / F.col("scale"))
 
+def _owens_t(h: Column, a: Column) -> Column:
+    """Owen's T function, by Gauss-Legendre quadrature after reducing to ``|a| <= 1``."""
+    nodes, weights = map(F.lit, legendre.leggauss(16))
 
-def with_cdf(df: DataFrame, value: str, families: Iterable[str]) -> DataFrame:
-    """Add ``cdf``: the chance of at most ``value``, which must lie in the support.
+    def integral(height: Column, upper: Column) -> Column:
+        def term(node: Column, weight: Column) -> Column:
+            stretch = 1.0 + F.pow(upper * (node + 1.0) * 0.5, 2.0)
+            return weight * F.exp(-0.5 * height * height * stretch) / stretch
 
-    Each row brings its own ``family``, ``shapes``, ``loc`` and ``scale``.
-    """
-    cdf = _by_family(families, lambda family, *arguments: family.cdf(*arguments))
-    return _standardized(df, value).select(*df.columns, cdf.alias("cdf"))
+        total = F.aggregate(F.zip_with(nodes, weights, term), F.lit(0.0), lambda s, x: s + x)
+        return total * upper / (4 * math.pi)
 
+    slope = F.abs(a)
+    steep = 0.25 - (_normal(h) - 0.5) * (_normal(slope * h) - 0.5) - integral(slope * h, 1 / slope)
+    return F.signum(a) * F.when(slope <= 1, integral(h, slope)).otherwise(steep)
 
-class Densities:
-    """Evaluates many distributions of some families in one pass over a DataFrame.
 
-    The expressions are built once and the parameters travel as a single literal, so repeated
-    passes reuse Spark's compiled code.
-    """
+CDFS = {
+    "uniform": lambda z: z,
+    "norm": _normal,
+    "expon": lambda z: -F.expm1(-z),
+    "wald": _wald,
+    "lognorm": lambda z, s: _normal(F.log(z) / s),
+    "lognorm_zero": lambda z, s: _normal(F.log(z) / s),
+    "exponnorm": lambda z, k: _normal(z) - F.exp((0.5 / k - z) / k + _log_normal(z - 1.0 / k)),
+    "powerlognorm": lambda z, c, s: -F.expm1(c * _log_normal(-F.log(z) / s)),
+    "skewnorm": lambda z, a: _normal(z) - 2.0 * _owens_t(z, a),
+    "gamma": _gamma,
+    "loggamma": lambda z, c: _gamma(F.exp(z), c),
+    "alpha": lambda z, a: _normal(a - 1.0 / z) / _normal(a),
+    "t": _student,
+    "chi": lambda z, df: _gamma(0.5 * z * z, 0.5 * df),
+}
+
 
-    _PARAMETERS = (
-        "array<struct<candidate int, family string, shapes array<double>,"
-        " loc double, scale double, _constant double>>"
-    )
-
-    def __init__(self, families: Iterable[str]):
-        families = list(families)
-        factored = [name for name in families if FAMILIES[name].normal_factor]
-        self._point = _by_family(factored, lambda f, *arguments: f.normal_factor(*arguments)[0])
-        power = _by_family(factored, lambda f, *arguments: f.normal_factor(*arguments)[1])
-        kernel = _by_family(families, lambda f, *arguments: f.log_kernel(*arguments))
-        factor = F.coalesce(power * log_normal_cdf(F.col("_point")), F.lit(0.0))
-        self._log_density = (kernel + factor + F.col("_constant")).alias("log_density")
-
-    def evaluate(self, df: DataFrame, value: str, candidates: Sequence[Distribution]) -> DataFrame:
-        """Each row once per ``candidate`` index, with ``family`` and ``log_density`` at a value."""
-        parameters = [
-            {"candidate": index, **vars(candidate), "_constant": candidate.log_constant}
-            for index, candidate in enumerate(candidates)
-        ]
-        each = F.inline(F.from_json(F.lit(json.dumps(parameters)), self._PARAMETERS))
-        rows = _standardized(df.select("*", each), value).withColumn("_point", self._point)
-        return rows.select(*df.columns, "candidate", "family", self._log_density)
+def cdf(z: Column, family: Column, shapes: Column, families: Iterable[str]) -> Column:
+    """The distribution function of each row's family, one of ``families``.
+
+    ``z`` is ``(x - loc) / scale`` and must lie in the support.
+    """
+    cases = F.when(F.lit(False), 0.0)
+    for name in families:
+        shape_count = len(signature(CDFS[name]).parameters) - 1
+        cases = cases.when(family == name, CDFS[name](z, *(shapes[i] for i in range(shape_count))))
+    return cases

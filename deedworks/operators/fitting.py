@@ -1,24 +1,24 @@
 """Maximum-likelihood fits of thirteen families to counts (see ``ranks.value_counts``).
 
-Three families have closed forms. The others are climbed together by Newton steps: one Spark
-aggregate scores the trial parameters of all families, and only those totals leave the cluster.
-The early steps run on a few hundred binned values; the last ones, and every reported number,
-use all the counts.
+Three families have closed forms. The others are climbed together by Newton steps: in each step
+the tasks score the trial parameters of all families on their share of the counts, and Spark adds
+the scores up. To need only a few such passes, the climbs start from the fit to a coarse
+histogram of fixed size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import replace
-from itertools import product
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice, product, starmap
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedworks.functions.distributions import Densities, Distribution
+from deedworks.functions.densities import Distribution, log_likelihoods
 from deedworks.operators.newton import Climb, climb_together
 from deedworks.operators.ranks import weighted_mean
 from deedworks.operators.skew import with_group_values
@@ -35,6 +35,8 @@ FITS_SCHEMA = (
     " n bigint, log_likelihood double, converged boolean"
 )
 
+COARSE_BINS = 256
+
 # A fit has converged if no change of one parameter by 1% gains more than this per value.
 PROBE_FACTORS = (0.99, 1.01)
 CONVERGED_GAIN = 1e-4
@@ -101,29 +103,31 @@ def fit_families(counts: DataFrame, families: Sequence[str] = ALL_FAMILIES) -> D
     if sample is None:
         return literal_table(counts.sparkSession, [], FITS_SCHEMA)
 
-    densities = Densities(families)
     fits = [_closed_form(name, sample) for name in families if name in CLOSED_FORM]
-    fits += _searched(counts, densities, sample, [f for f in families if f not in CLOSED_FORM])
+    fits += _searched(counts, sample, [name for name in families if name not in CLOSED_FORM])
 
     probes = [[fit, *_probes(fit, sample)] for fit in fits]
+    scores = iter(total_log_likelihoods(counts, list(chain(*probes))).tolist())
     rows = []
-    for fit, scores in zip(fits, _mean_log_densities(counts, densities, probes), strict=True):
-        converged = bool(scores.max() - scores[0] <= CONVERGED_GAIN)
-        log_likelihood = float(scores[0] * sample.n)
-        rows.append((fit.family, fit.shapes, fit.loc, fit.scale, sample.n, log_likelihood, converged))
+    for fit, tried in zip(fits, probes, strict=True):
+        own, *others = islice(scores, len(tried))
+        converged = not any(other - own > CONVERGED_GAIN * sample.n for other in others)
+        rows.append((*fit, sample.n, own, converged))
     return literal_table(counts.sparkSession, rows, FITS_SCHEMA)
 
 
-def _mean_log_densities(
-    counts: DataFrame, densities: Densities, batches: Sequence[Sequence[Distribution]]
-) -> list[np.ndarray]:
-    """Score batches of candidates in one job. One that cannot explain a value scores -inf."""
-    candidates = [candidate for batch in batches for candidate in batch]
-    log_density = F.coalesce("log_density", F.lit(-math.inf))
-    totals = densities.evaluate(counts, "value", candidates).groupBy("candidate")
-    scores = np.array([s for _, s in sorted(totals.agg(weighted_mean(log_density)).collect())])
-    scores[~np.isfinite(scores)] = -np.inf
-    return np.split(scores, np.cumsum([len(batch) for batch in batches])[:-1])
+def total_log_likelihoods(counts: DataFrame, candidates: Sequence[Distribution]) -> np.ndarray:
+    """The log-likelihood of each candidate for all the counts, in one job."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, weights = (column.to_numpy() for column in batch.columns)
+            scores = log_likelihoods(candidates, values, weights)
+            yield pa.record_batch({"candidate": np.arange(len(scores)), "score": scores})
+
+    partial = counts.select("value", "weight").mapInArrow(score, "candidate bigint, score double")
+    totals = partial.groupBy("candidate").sum("score").collect()
+    return np.array([total for _, total in sorted(totals)])
 
 
 def _closed_form(family: str, sample: Row) -> Distribution:
@@ -141,51 +145,41 @@ def _probes(fit: Distribution, sample: Row) -> list[Distribution]:
         return []
     probes = []
     for factor in PROBE_FACTORS:
-        probes.append(replace(fit, scale=fit.scale * factor))
+        probes.append(fit._replace(scale=fit.scale * factor))
         if fit.family in UNBOUNDED or fit.loc * factor <= sample.minimum - 1:
-            probes.append(replace(fit, loc=fit.loc * factor))
+            probes.append(fit._replace(loc=fit.loc * factor))
         for changed in range(len(fit.shapes)):
             shapes = [s * factor if i == changed else s for i, s in enumerate(fit.shapes)]
-            probes.append(replace(fit, shapes=shapes))
+            probes.append(fit._replace(shapes=shapes))
     return probes
 
 
-def _searched(
-    counts: DataFrame, densities: Densities, sample: Row, families: Sequence[str]
-) -> list[Distribution]:
+def _searched(counts: DataFrame, sample: Row, families: Sequence[str]) -> list[Distribution]:
     def at(family: str, point: np.ndarray) -> Distribution:
         convert = _bounded_at if family in BOUNDED_BELOW else _unbounded_at
         return convert(family, sample, *point.tolist())
 
-    def climb_on(table: DataFrame, climbs: list[Climb]) -> None:
-        def score(asked: Sequence[tuple[str, np.ndarray]]) -> list[np.ndarray]:
-            batches = [[at(family, point) for point in points] for family, points in asked]
-            return _mean_log_densities(table, densities, batches)
+    def climb(climbs: Sequence[Climb], score: Callable[[list[Distribution]], np.ndarray]) -> None:
+        climb_together(climbs, lambda trials: score(list(starmap(at, trials))) / sample.n)
 
-        climb_together(climbs, score)
-
-    rough = [climb for family in families for climb in _climbs(family, sample)]
-    binned = _binned(counts, sample).persist()
-    try:
-        climb_on(binned, rough)
-    finally:
-        binned.unpersist()
+    means, sizes = np.array(_coarse_histogram(counts, sample).collect()).T
+    rough = [start for family in families for start in _climbs(family, sample)]
+    climb(rough, lambda candidates: log_likelihoods(candidates, means, sizes))
     exact = [
-        max((climb for climb in rough if climb.name == family), key=lambda c: c.height).resumed()
+        max((c for c in rough if c.name == family), key=lambda c: c.height).resumed()
         for family in families
     ]
-    climb_on(counts, exact)
-    return [at(climb.name, climb.point) for climb in exact]
+    climb(exact, lambda candidates: total_log_likelihoods(counts, candidates))
+    return [at(best.name, best.point) for best in exact]
 
 
-def _binned(counts: DataFrame, sample: Row) -> DataFrame:
-    """At most 900 bin means, finest near the minimum, where the location is decided."""
-    excess = F.col("value").cast("double") - sample.minimum
-    position = 16 * F.log1p(excess) + 128 * excess / float(sample.maximum - sample.minimum)
-    bins = counts.groupBy(F.floor(position)).agg(
-        weighted_mean(F.col("value")).alias("value"), F.sum("weight").alias("weight")
-    )
-    return bins.select("value", "weight").repartition(1)
+def _coarse_histogram(counts: DataFrame, sample: Row) -> DataFrame:
+    """The mean and size of each bin. Bins are finest near the minimum, which decides the location."""
+    excess = (F.col("value") - sample.minimum).cast("double")
+    span = float(sample.maximum - sample.minimum)
+    position = (excess / span + F.log1p(excess) / math.log1p(span)) / 2
+    bins = counts.groupBy(F.floor(position * COARSE_BINS).alias("bin"))
+    return bins.agg(weighted_mean(F.col("value")), F.sum("weight")).drop("bin")
 
 
 def _climbs(family: str, sample: Row) -> list[Climb]:
@@ -235,7 +229,7 @@ def _bounded_at(
         case "chi":
             shapes, scale = (ratio**-2 / 2,), reach * ratio * math.sqrt(2)
         case "alpha":
-            shapes, scale = (1 / ratio,), reach / ratio
+            shapes, scale = (1 / ratio,), reach * math.hypot(1 / ratio, 0.7)
         case _:
             power = math.exp(log_power)
             low, median, high = (-NormalDist().inv_cdf(p ** (1 / power)) for p in (0.84, 0.5, 0.16))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedworks.functions.distributions import Densities, Distribution, with_cdf
-from deedworks.functions.special import kolmogorov_tail
+from deedworks.functions.densities import Distribution, log_density
+from deedworks.functions.distributions import cdf
 from deedworks.operators.histograms import bin_share, running_bin_share
 from deedworks.operators.ranks import running_counts
-from deedworks.operators.skew import with_group_values
+from deedworks.operators.skew import spread, with_group_values
 
 
 def ks_test(
@@ -25,23 +26,30 @@ def ks_test(
     """
     described = [column for column in fits.columns if column not in (*keys, "n")]
     per_group = fits.groupBy(*keys).agg(F.collect_list(F.struct(*described)).alias("_fits"))
-    # Few bytes carry much work here, so the rows are spread instead of left to be coalesced.
-    steps = running_counts(counts, keys).repartition(_parallelism(counts), *keys, "value")
+    steps = spread(running_counts(counts, keys))
     rows = with_group_values(steps, per_group, keys).select(*steps.columns, F.inline("_fits"))
     gap = F.greatest(
         (F.col("below") + F.col("weight")) / F.col("total") - F.col("cdf"),
         F.col("cdf") - F.col("below") / F.col("total"),
     )
     return (
-        with_cdf(rows, "value", families)
+        rows.withColumn("z", (F.col("value") - F.col("loc")) / F.col("scale"))
+        .withColumn("cdf", cdf(F.col("z"), F.col("family"), F.col("shapes"), families))
         .groupBy(*keys, *described)
         .agg(F.max("total").alias("n"), F.max(gap).alias("d"))
         .withColumn("p_value", kolmogorov_tail(F.col("d") * F.sqrt("n")))
     )
 
 
-def _parallelism(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
+def kolmogorov_tail(x: Column) -> Column:
+    """The chance that the limiting Kolmogorov statistic exceeds ``x``."""
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(60)),
+        F.lit(0.0),
+        lambda total, k: total + F.pow(-1.0, k - 1) * F.exp(-2.0 * k * k * x * x),
+    )
+    # Below 0.15 the series is slow and the chance is 1 to more digits than a double holds.
+    return F.when(x < 0.15, 1.0).otherwise(F.least(2 * series, F.lit(1.0)))
 
 
 def rank_fits(tested: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -57,17 +65,22 @@ def fitted_curves(bins: DataFrame, fits: Sequence[Distribution]) -> DataFrame:
     The ``*_share`` columns are scaled to sum to 1 and the ``*_cdf`` columns are their running
     totals.
     """
-    family = ["family"]
+
+    @F.pandas_udf("map<string, double>")
+    def log_densities(mids: pd.Series) -> pd.Series:
+        by_family = {fit.family: log_density(fit, mids.to_numpy()) for fit in fits}
+        return pd.Series(pd.DataFrame(by_family, mids.index).to_dict("index"))
+
+    family, log = ["family"], F.col("_log")
     of_family = Window.partitionBy(*family)
-    log_density = F.col("log_density")
-    curves = Densities(fit.family for fit in fits).evaluate(bins, "mid", fits)
+    curves = bins.select("*", F.explode(log_densities("mid")).alias("family", "_log"))
     mass = (F.col("hi") - F.col("lo")) * F.sum("observed").over(of_family)
     # Shares use densities relative to the highest, which cannot all underflow.
-    curves = curves.withColumn("_relative", F.exp(log_density - F.max(log_density).over(of_family)))
+    curves = curves.withColumn("_relative", F.exp(log - F.max(log).over(of_family)))
     return curves.select(
         "family",
         *bins.columns,
-        (F.exp(log_density) * mass).alias("expected"),
+        (F.exp(log) * mass).alias("expected"),
         bin_share("observed", family).alias("observed_share"),
         bin_share("_relative", family).alias("fitted_share"),
         running_bin_share("observed", family).alias("observed_cdf"),

@@ -72,6 +72,11 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), ways, per_slice / SAMPLE_FRACTION)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows over all cores, for work that is heavy although Spark sees few bytes."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:
