@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.analysis.linkage import addressed, keyed_sales, with_certificate
+from deedworks.analysis.linkage import keyed_sales, with_certificate
 from deedworks.analysis.market import sale_year
-from deedworks.operators.correlation import pearson, with_mean_ranks
+from deedworks.operators.correlation import pearson, spearman
 from deedworks.operators.ranks import medians, value_counts
 from deedworks.sources.scratch import literal_table, materialize
 
@@ -52,7 +52,7 @@ def certified_sales(sales: DataFrame, certificates: DataFrame, fields: Sequence[
     # Sales from before the first inspection cannot match and need not be shuffled.
     recent = sales.where(F.col("date_of_transfer") >= certificates.agg(F.min("inspection_date")).scalar())
     keyed = keyed_sales(recent, "transaction_id", "price", "date_of_transfer", sale_type, "old_new")
-    return with_certificate(addressed(keyed), certificates, fields).dropna(subset="certificate_id")
+    return with_certificate(keyed, certificates, fields).dropna(subset="certificate_id")
 
 
 def price_per_square_metre(sales: DataFrame, certificates: DataFrame) -> DataFrame:
@@ -78,15 +78,10 @@ def numeric_screen(
     certified = certified_sales(sales.where(F.col("price") > 0), certificates, fields)
     wide = materialize(certified.select("price", *(F.col(name).cast("double") for name in fields)))
     pairs = wide.unpivot("price", list(fields), "feature", "x").where(is_finite(F.col("x")))
-    measured = (
-        with_mean_ranks(pairs, ["feature"], ["x", "price"])
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("pair_count"),
-            pearson(F.col("x"), F.log("price")).alias("pearson"),
-            pearson(F.col("x_rank"), F.col("price_rank")).alias("spearman"),
-        )
+    measured = pairs.groupBy("feature").agg(
+        F.count("*").alias("pair_count"), pearson(F.col("x"), F.log("price")).alias("pearson")
     )
+    measured = measured.join(spearman(pairs, ["feature"], "x", "price"), "feature")
     return _for_every(fields, measured).fillna({"pair_count": 0})
 
 

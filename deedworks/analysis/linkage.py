@@ -16,7 +16,7 @@ from deedworks.analysis.market import sale_year
 from deedworks.functions.text import address_key, house_numbers
 from deedworks.operators.components import connected_components
 from deedworks.operators.sequences import asof_join
-from deedworks.operators.similarity import reaches, similar_pairs
+from deedworks.operators.similarity import SimilarityJoin, reaches
 from deedworks.operators.skew import lookup_join, pair_join
 from deedworks.sources.scratch import materialize, materialize_if_large
 
@@ -36,9 +36,9 @@ def keyed_sales(sales: DataFrame, *columns) -> DataFrame:
 
 
 def keyed_certificates(certificates: DataFrame, *columns) -> DataFrame:
-    """Some columns of every certificate row, with its ``postcode`` and ``address_key``."""
-    key = address_key("address1", "address2", "address3").alias("address_key")
-    return certificates.select(*columns, "postcode", key)
+    """Some columns of every certificate row, with ``postcode`` and ``address_key``, null if empty."""
+    key = F.nullif(address_key("address1", "address2", "address3"), F.lit(""))
+    return certificates.select(*columns, "postcode", key.alias("address_key"))
 
 
 def addressed(keyed: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def addressed(keyed: DataFrame) -> DataFrame:
 
 def exact_matches(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """Each sale with every certificate at the same address, or once with none."""
-    known = addressed(keyed_certificates(certificates, "certificate_id")).distinct()
+    known = keyed_certificates(certificates, "certificate_id").distinct()
     keyed = keyed_sales(sales, "transaction_id")
     matches = pair_join(keyed, materialize_if_large(known), ADDRESS, keep_unmatched=True)
     return matches.select("transaction_id", "certificate_id", "address_key")
@@ -60,7 +60,7 @@ def with_certificate(keyed: DataFrame, certificates: DataFrame, fields: Sequence
     Adds ``certificate_id``, ``inspection_date`` and the further ``fields``, null without one.
     """
     history = keyed_certificates(certificates, "certificate_id", "inspection_date", *fields)
-    return _latest_certificate(keyed, addressed(history), ADDRESS)
+    return _latest_certificate(keyed, history, ADDRESS)
 
 
 def _latest_certificate(sales: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,13 +92,9 @@ class FuzzyLinker:
                 F.max("uprn").alias("highest_uprn"),
             )
         )
-        return similar_pairs(
+        return SimilarityJoin(["postcode", "numbers"], "address_key", "matched_key", min_pct).pairs(
             materialize_if_large(sold.withColumn("numbers", numbers)),
             materialize_if_large(_as_matched(inspected.withColumn("numbers", numbers))),
-            ["postcode", "numbers"],
-            "address_key",
-            "matched_key",
-            min_pct,
         )
 
     def scored_pairs(self, min_pct: int = FUZZY_PCT) -> DataFrame:

@@ -1,7 +1,6 @@
 """Sales on the map: counts and prices per grid square.
 
 The spatial join is an equi-join on the cell index, and is made once per postcode, not per sale.
-Sales are summed by postcode before they meet it, so busy postcodes and squares cause no skew.
 """
 
 from __future__ import annotations
@@ -62,12 +61,16 @@ def placement_totals(sales: DataFrame, located: DataFrame, keys: Sequence[str] =
     Sales in no tile have a null ``tile_name``; ``is_matched`` tells whether the directory at
     least knew their postcode.
     """
-    by_postcode = sales.groupBy("postcode", *keys).agg(
-        F.count("*").alias("sale_count"), F.sum("price").alias("total_price")
+    rows = sales.select(
+        "postcode", *keys, F.lit(1).alias("sale_count"), F.col("price").alias("total_price")
     )
     known = located.select("postcode", "tile_name", F.lit(True).alias("known"))
-    is_matched = F.col("known").isNotNull().alias("is_matched")
-    return sum_measures(by_postcode.join(known, "postcode", "left"), "tile_name", is_matched, *keys)
+    if keys:
+        rows = lookup_join(rows, known, ["postcode"])
+    else:
+        # Summing by postcode alone shares its shuffle with the join and leaves no hot key.
+        rows = sum_measures(rows, "postcode").join(known, "postcode", "left")
+    return sum_measures(rows, "tile_name", F.col("known").isNotNull().alias("is_matched"), *keys)
 
 
 def placed(totals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.operators.ranks import running_counts, value_counts
-from deedworks.operators.skew import lookup_join
+from deedworks.operators.skew import with_group_values
 from deedworks.sources.scratch import materialize_if_large
 
 
@@ -17,18 +17,22 @@ def pearson(x: Column, y: Column) -> Column:
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
 
 
-def with_mean_ranks(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_rank`` for non-null columns: the rank in the group, ties sharing their mean.
+def spearman(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Per group, the exact rank correlation ``spearman`` of two non-null columns.
 
-    Ranks are worked out on distinct values and joined back, so no group is sorted in one task.
+    Tied values share their mean rank. Ranks are worked out on distinct values and joined to
+    distinct pairs of values, so no group is sorted in one task.
     """
-    ranked = rows
-    for column in columns:
-        ranks = running_counts(value_counts(rows, column, keys), keys).select(
-            *keys,
-            F.col("value").alias(column),
-            (F.col("below") + (F.col("weight") + 1) / 2).alias(f"{column}_rank"),
-        )
-        ranks = materialize_if_large(ranks)
-        ranked = lookup_join(ranked, ranks, [*keys, column], "inner", null_safe=True)
-    return ranked
+    pairs = materialize_if_large(rows.groupBy(*keys, x, y).agg(F.count("*").alias("pairs")))
+    from_middle = F.col("below") + (F.col("weight") - F.col("total")) / 2
+    ranked = pairs
+    for column, rank in ((x, "_x"), (y, "_y")):
+        steps = running_counts(value_counts(pairs, column, keys, "pairs"), keys)
+        ranks = steps.select(*keys, F.col("value").alias(column), from_middle.alias(rank))
+        ranked = with_group_values(ranked, materialize_if_large(ranks), [*keys, column])
+
+    def moment(a: str, b: str) -> Column:
+        return F.sum(F.col(a) * F.col(b) * F.col("pairs"))
+
+    correlation = F.try_divide(moment("_x", "_y"), F.sqrt(moment("_x", "_x") * moment("_y", "_y")))
+    return ranked.groupBy(*keys).agg(correlation.alias("spearman"))

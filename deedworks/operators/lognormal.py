@@ -1,4 +1,4 @@
-"""The three-parameter lognormal, fitted to any number of groups in one plan.
+"""The three-parameter lognormal, fitted to any number of groups at once.
 
 Once the location is fixed, the other two parameters are the mean and deviation of
 ``ln(value - loc)``. That leaves a search along one axis, the logarithm of the gap between the
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deedworks.functions.distributions import LOG_ROOT_TWO_PI
 from deedworks.operators.ranks import weighted_mean
 from deedworks.operators.skew import with_group_values
-from deedworks.sources.scratch import materialize_if_large
+from deedworks.sources.scratch import materialize
 
 FIRST_STEPS = 32
 ZOOMS = 3
@@ -58,7 +58,7 @@ def fit_lognormal(counts: DataFrame, keys: Sequence[str] = (), min_count: int =
 
 def _profile(counts: DataFrame, groups: DataFrame, gaps: Column, keys: Sequence[str]) -> DataFrame:
     """Per group, the ``_curve`` of best fits at the given gaps, in order of gap."""
-    tries = materialize_if_large(groups.select(*keys, *_GROUP, gaps.alias("_gaps")))
+    tries = materialize(groups.select(*keys, *_GROUP, gaps.alias("_gaps")))
     rows = with_group_values(counts, tries, keys).withColumn("gap", F.explode("_gaps"))
 
     # Logarithms are taken relative to the mean, so that their variance does not cancel.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,32 +24,35 @@ def asof_join(
     """Give each fact the latest history row of its key dated on or before the fact's day.
 
     The largest ``tie_break`` wins within a day. Null keys and days match nothing, and a fact
-    without a match gets nulls. No pairs are formed: both sides are merged into one timeline
-    and the last record is carried forward. The history is first cut to one row per key and
-    day, so what is copied to the salts of a hot key is bounded by the calendar.
+    without a match gets nulls. No pairs are formed: both sides are merged into one timeline,
+    in one shuffle, and the last record is carried forward. The history of a hot key is cut to
+    one row per day, so what is copied to its salts is bounded by the calendar.
     """
-    carried = [column for column in history.columns if column not in keys]
-    records = (
-        history.dropna(subset=[*keys, history_day])
-        .groupBy(*keys, F.col(history_day).alias("_day"))
-        .agg(F.max_by(F.struct(*carried), tie_break).alias("_record"))
+    record = F.struct(*(column for column in history.columns if column not in keys))
+    records = history.dropna(subset=history_day).select(
+        *keys, F.col(history_day).alias("_day"), record.alias("_record")
     )
     probes = facts.withColumn("_day", F.col(fact_day))
-    timeline_keys = list(keys)
-    hot = find_hot_keys(facts, keys)
+    rank, timeline_keys = F.col("_record")[tie_break], list(keys)
+    hot = find_hot_keys(probes, keys, records)
     if hot:
-        probes, records = hot.scatter(probes, "_salt"), hot.replicate(records, "_salt")
+        ordinary, crowded = hot.split(records)
+        daily = crowded.groupBy(*keys, "_day").agg(F.max_by("_record", rank).alias("_record"))
+        records = ordinary.withColumn("_salt", F.lit(0)).unionByName(hot.replicate(daily, "_salt"))
+        probes = hot.scatter(probes, "_salt")
         timeline_keys.append("_salt")
 
+    # Null keys are masked afterwards, because a filter would compute derived keys a second time.
+    has_key = reduce(and_, map(F.isnotnull, keys))
     so_far = (
         Window.partitionBy(*timeline_keys)
-        .orderBy("_day", "_is_fact")
+        .orderBy("_day", "_is_fact", rank)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         probes.unionByName(records, allowMissingColumns=True)
         .withColumn("_is_fact", F.col("_record").isNull())
-        .withColumn("_match", F.last("_record", ignorenulls=True).over(so_far))
+        .withColumn("_match", F.when(has_key, F.last("_record", ignorenulls=True).over(so_far)))
         .where("_is_fact")
         .select(*facts.columns, "_match.*")
     )

@@ -1,26 +1,34 @@
-"""An exact edit-distance join within blocks that does not compare all pairs of a large block.
+"""An exact edit-distance join within blocks that never forms all the pairs of a large block.
 
-In a block with few texts on the right, each left text is compared with them directly. A crowded
-block goes through an index (after Qin et al., SIGMOD 2011): a right text is cut into disjoint
-chunks, and since one edit spoils at most one chunk, any ``k + 1`` of them include one that every
-text within ``k`` edits contains at nearly the same place. Each right text looks up only its
-rarest chunks, so no pair is missed and what all texts share brings no candidates.
+Each text on the right takes one of three routes to its candidates, none of which misses a pair:
+
+* In a block with few texts on the right, it meets the left texts directly.
+* In a crowded block it is cut into disjoint chunks. One edit spoils at most one chunk, so any
+  ``k + 1`` of them include one that every text within ``k`` edits contains (Qin et al., SIGMOD
+  2011). It looks up its rarest chunks in an index of the left texts.
+* If even those chunks are common, no index can help. Such texts are screened against their block
+  in tiles of bounded size by a bit-parallel bound, and only the near pairs become rows.
+
+Spark's ``levenshtein`` then scores every candidate on the whole texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deedworks.operators.skew import lookup_join, pair_join
+from deedworks.functions.subsequences import near_pairs
+from deedworks.operators.skew import lookup_join, spread
 from deedworks.sources.scratch import materialize
 
-DIRECT_BLOCK_SIZE = 64
-CHUNK_SIZES = (2, 3)
-# Appending the same text to both sides changes no distance and completes the last chunk.
-_PADDING = "$" * (max(CHUNK_SIZES) - 1)
+CHUNK = 3
+# The index pays while it brings less than this share of a block as candidates.
+SELECTIVE_SHARE = 1 / 32
 
 
 def reaches(min_pct: Column | int) -> Column:
@@ -28,124 +36,124 @@ def reaches(min_pct: Column | int) -> Column:
     return (F.col("length") - F.col("distance")) * 100 >= F.col("length") * min_pct
 
 
-def similar_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    block: Sequence[str],
-    left_text: str,
-    right_text: str,
-    min_pct: int,
-    direct_block_size: int = DIRECT_BLOCK_SIZE,
-) -> DataFrame:
-    """All pairs of one block whose texts are at least ``min_pct`` per cent similar.
-
-    Similarity, the ``score``, is 1 - Levenshtein ``distance`` / longer ``length``. Each side
-    must hold a non-empty text once per block, and is read more than once. Other columns are
-    carried along.
-    """
-    if not 0 < min_pct <= 100:
-        raise ValueError("min_pct must lie above 0 and at most at 100")
-    sizes = right.groupBy(*block).count()
-    crowded = sizes.where(F.col("count") > direct_block_size).select(*block)
-    if crowded.isEmpty():
-        return _verified(lookup_join(left, right, block, "inner"), left_text, right_text, min_pct)
-
-    crowded = materialize(crowded)
-    direct = lookup_join(left, lookup_join(right, crowded, block, "left_anti"), block, "inner")
-    indexed = _indexed_candidates(
-        materialize(lookup_join(left, crowded, block, "left_semi")),
-        materialize(lookup_join(right, crowded, block, "left_semi")),
-        block,
-        left_text,
-        right_text,
-        min_pct,
-    )
-    return _verified(direct, left_text, right_text, min_pct).unionByName(
-        _verified(indexed, left_text, right_text, min_pct).distinct()
-    )
-
-
-def _allowed_edits(left_text: str, right_text: str, min_pct: int) -> Column:
-    longer = F.greatest(F.length(left_text), F.length(right_text)).cast("bigint")
-    return F.floor(longer * (100 - min_pct) / 100).cast("int")
-
-
-def _verified(candidates: DataFrame, left_text: str, right_text: str, min_pct: int) -> DataFrame:
-    a, b = F.col(left_text), F.col(right_text)
-    bounded = F.call_function("levenshtein", a, b, _allowed_edits(left_text, right_text, min_pct))
-    return (
-        candidates.withColumn("distance", F.when(a == b, 0).otherwise(bounded))
-        .where(F.col("distance") >= 0)
-        .withColumn("length", F.greatest(F.length(a), F.length(b)).cast("bigint"))
-        .withColumn("score", 1 - F.col("distance") / F.col("length"))
-    )
-
-
-def _pieces(text: str, overlapping: bool) -> Column:
-    """Rows of ``_size``, ``_start`` and ``_piece``, led by the empty piece that all texts hold."""
-    padded = F.concat(text, F.lit(_PADDING))
-
-    def cut(size: int, starts: Column) -> Column:
-        return F.transform(
-            starts,
-            lambda start: F.struct(
-                F.lit(size).alias("_size"),
-                start.alias("_start"),
-                padded.substr(start, F.lit(size)).alias("_piece"),
-            ),
-        )
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """Pairs rows that agree in ``block`` and whose texts are at least ``min_pct`` per cent alike.
 
-    sized = [
-        cut(size, F.sequence(F.lit(1), F.length(text), F.lit(1 if overlapping else size)))
-        for size in CHUNK_SIZES
-    ]
-    return F.inline(F.concat(cut(0, F.lit([1])), *sized))
+    Similarity, the ``score``, is 1 - Levenshtein ``distance`` / longer ``length``.
+    """
 
+    block: Sequence[str]
+    left_text: str
+    right_text: str
+    min_pct: int
+    direct_block_size: int = 64
+    texts_per_part: int = 2_048
+
+    def __post_init__(self):
+        if not 0 < self.min_pct <= 100:
+            raise ValueError("min_pct must lie above 0 and at most at 100")
+
+    def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Every such pair once, with the other columns of both sides.
+
+        Each side must hold a non-empty text once per block, and is read more than once.
+        """
+        sizes = right.groupBy(*self.block).agg(F.count("*").alias("_rights"))
+        crowded = sizes.where(F.col("_rights") > self.direct_block_size)
+        if crowded.isEmpty():
+            return self._scored(lookup_join(left, right, self.block, "inner"))
+
+        crowded = materialize(crowded)
+        uncrowded = lookup_join(right, crowded, self.block, "left_anti")
+        direct = self._scored(lookup_join(left, uncrowded, self.block, "inner"))
+
+        left = materialize(spread(lookup_join(left, crowded, self.block, "inner")))
+        sizes = materialize(left.groupBy(*self.block, "_rights").agg(F.count("*").alias("_lefts")))
+        right = self._with_probes(lookup_join(right, sizes, self.block, "inner"), left)
+        is_selective = F.col("_probes").isNotNull()
+        indexed = self._scored(self._looked_up(left, right.where(is_selective)))
+        left = lookup_join(left, sizes.drop("_rights"), self.block, "inner")
+        screened = self._scored(self._screened(left, right.where(~is_selective)))
+        return direct.union(indexed.select(*direct.columns).distinct()).unionByName(screened)
+
+    def _scored(self, candidates: DataFrame) -> DataFrame:
+        a, b = F.col(self.left_text), F.col(self.right_text)
+        length = F.greatest(F.length(a), F.length(b)).cast("bigint")
+        allowed = F.floor(length * (100 - self.min_pct) / 100).cast("int")
+        distance = F.when(a == b, 0).otherwise(F.call_function("levenshtein", a, b, allowed))
+        return (
+            candidates.withColumns({"distance": distance, "length": length})
+            .where(F.col("distance") >= 0)
+            .withColumn("score", (F.col("length") - F.col("distance")) / F.col("length"))
+        )
 
-def _probes(
-    right: DataFrame, frequencies: DataFrame, block: Sequence[str], text: str, min_pct: int
-) -> DataFrame:
-    """For each right text, the sufficient set of chunks that brings the fewest candidates.
+    def _index(self, left: DataFrame) -> DataFrame:
+        contained = F.array_distinct(_chunks(self.left_text, overlapping=True))
+        return left.withColumn("_chunk", F.explode(contained))
+
+    def _with_probes(self, right: DataFrame, left: DataFrame) -> DataFrame:
+        """Add ``_probes``: a text's rarest sufficient chunks, or null if they are not selective."""
+        length = F.length(self.right_text).cast("bigint")
+        needed = F.floor(length * (100 - self.min_pct) / self.min_pct).cast("int") + 1
+        has_enough = F.ceil(length / CHUNK) >= needed
+        chunks = right.withColumn("_chunk", F.explode_outer(F.when(has_enough, _chunks(self.right_text))))
+        keys = [*self.block, "_chunk"]
+        frequencies = self._index(left).groupBy(*keys).agg(F.count("*").alias("_frequency"))
+        by_rarity = F.sort_array(F.collect_list(F.struct("_frequency", "_chunk")))
+        candidates = F.aggregate("_probes._frequency", F.lit(0.0), lambda total, n: total + n)
+        is_selective = has_enough & (candidates <= F.col("_lefts") * SELECTIVE_SHARE)
+        return materialize(
+            lookup_join(chunks, frequencies, keys)
+            .fillna({"_frequency": 0})
+            .groupBy(*right.columns)
+            .agg(F.slice(by_rarity, 1, needed).alias("_probes"))
+            .withColumn("_probes", F.when(is_selective, F.col("_probes")))
+        )
 
-    The empty piece always suffices; it wins only where the threshold is too loose for any
-    choice of chunks to rule candidates out.
-    """
-    most_edits = F.floor(F.length(text).cast("bigint") * (100 - min_pct) / min_pct).cast("int")
-    needed = F.when(F.col("_size") == 0, 1).otherwise(most_edits + 1)
-    chunks = lookup_join(
-        right.select("*", _pieces(text, overlapping=False)), frequencies, [*block, "_piece"]
-    ).fillna({"_frequency": 0})
-    by_rarity = F.sort_array(F.collect_list(F.struct("_frequency", "_start", "_piece")))
-    choices = (
-        chunks.groupBy(*right.columns, "_size")
-        .agg(F.slice(by_rarity, 1, needed).alias("_chunks"))
-        .where(F.size("_chunks") == needed)
-    )
-    cost = F.aggregate("_chunks._frequency", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    cheapest = choices.groupBy(*right.columns).agg(
-        F.min_by("_chunks", F.struct(cost, "_size")).alias("_chunks")
-    )
-    probes = cheapest.select(*right.columns, F.inline("_chunks")).where(F.col("_frequency") > 0)
-    return probes.select(*right.columns, "_piece", F.col("_start").alias("_chunk_start"))
-
-
-def _indexed_candidates(
-    left: DataFrame,
-    right: DataFrame,
-    block: Sequence[str],
-    left_text: str,
-    right_text: str,
-    min_pct: int,
-) -> DataFrame:
-    index = left.select("*", _pieces(left_text, overlapping=True))
-    frequencies = index.groupBy(*block, "_piece").agg(F.count("*").alias("_frequency"))
-    probes = materialize(_probes(right, frequencies, block, right_text, min_pct))
-
-    # A chunk can move only as far as the edits before and after it allow.
-    shift = F.when(F.col("_size") == 0, 0).otherwise(F.col("_start") - F.col("_chunk_start"))
-    least_edits = F.abs(shift) + F.abs(F.length(left_text) - F.length(right_text) - shift)
-    return (
-        pair_join(index, probes, [*block, "_piece"])
-        .where(least_edits <= _allowed_edits(left_text, right_text, min_pct))
-        .drop("_piece", "_size", "_start", "_chunk_start")
-    )
+    def _looked_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        keys = [*self.block, "_chunk"]
+        probes = right.select(*_own_columns(right), F.inline("_probes"))
+        wanted = materialize(probes.select(*keys, "_frequency").where("_frequency > 0").distinct())
+        index = lookup_join(self._index(left), wanted, keys, "inner")
+        index = index.withColumn("_part", self._own_part(self.left_text, "_frequency"))
+        probes = probes.where("_frequency > 0").withColumn("_part", self._every_part("_frequency"))
+        keys.append("_part")
+        return spread(probes, *keys).hint("merge").join(spread(index, *keys), keys)
+
+    def _screened(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        left_text, right_text, min_pct = self.left_text, self.right_text, self.min_pct
+        ours = _own_columns(left)
+        theirs = [column for column in _own_columns(right) if column not in self.block]
+        schema = StructType([left.schema[c] for c in ours] + [right.schema[c] for c in theirs])
+
+        def screen(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+            i, j = near_pairs(lefts[left_text].to_pylist(), rights[right_text].to_pylist(), min_pct)
+            columns = lefts.select(ours).take(i).columns + rights.select(theirs).take(j).columns
+            return pa.table(columns, names=ours + theirs)
+
+        tile = [*self.block, "_row", "_column"]
+        left = left.withColumn("_row", self._own_part(left_text, "_lefts"))
+        left = left.withColumn("_column", self._every_part("_rights"))
+        right = right.withColumn("_column", self._own_part(right_text, "_rights")).drop("_probes")
+        right = right.withColumn("_row", self._every_part("_lefts"))
+        tiles = spread(left, *tile).groupBy(*tile).cogroup(spread(right, *tile).groupBy(*tile))
+        return tiles.applyInArrow(screen, schema)
+
+    def _own_part(self, text: str, size: str) -> Column:
+        return F.pmod(F.xxhash64(text), F.ceil(F.col(size) / self.texts_per_part))
+
+    def _every_part(self, size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / self.texts_per_part) - 1))
+
+
+def _own_columns(df: DataFrame) -> list[str]:
+    return [column for column in df.columns if not column.startswith("_")]
+
+
+def _chunks(text: str, overlapping: bool = False) -> Column:
+    """The substrings of ``CHUNK`` characters that tile a text, or all of them."""
+    # Appending the same filler to every text changes no distance and completes the last chunk.
+    padded = F.concat(text, F.lit("$" * (CHUNK - 1)))
+    piece = f"(.{{{CHUNK}}})"
+    return F.regexp_extract_all(padded, F.lit(f"(?s)(?={piece})" if overlapping else f"(?s){piece}"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.sources.scratch import is_large, literal_table
+from deedworks.sources import files
+from deedworks.sources.scratch import is_large, literal_table, materialize
 
 SAMPLE_FRACTION = 0.01
 # A key is hot if it would fill more than one such slice of a shuffle partition.
@@ -39,9 +41,13 @@ class HotKeys:
         return marked.where(~is_hot).drop("_ways"), marked.where(is_hot).drop("_ways")
 
     def scatter(self, df: DataFrame, salt: str) -> DataFrame:
-        """Give each row one salt of its key, by content so that a retried task agrees."""
-        spread = F.pmod(F.xxhash64(*df.columns), F.col("_ways")).cast("int")
-        return self._with_ways(df).withColumn(salt, spread).drop("_ways")
+        """Give each row one salt of its key.
+
+        It depends on the row's content and partition, which a retried task reproduces, and not
+        on chance or row order, which it may not. The partition tells identical rows apart.
+        """
+        choice = F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), F.col("_ways"))
+        return self._with_ways(df).withColumn(salt, choice.cast("int")).drop("_ways")
 
     def replicate(self, df: DataFrame, salt: str) -> DataFrame:
         """Repeat each row for every salt of its key."""
@@ -54,16 +60,17 @@ class HotKeys:
         return marked.select(*df.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample the key columns of a large DataFrame; a small one has no hot keys.
+def find_hot_keys(df: DataFrame, keys: Sequence[str], *others: DataFrame) -> HotKeys:
+    """Sample the keys of a DataFrame, and of others shuffled with it; small ones have none hot.
 
-    This reads ``df``, so pass a scan or a materialized table rather than a costly plan.
+    This reads them, so pass scans or materialized tables rather than costly plans.
     """
-    if not is_large(df):
+    if not any(map(is_large, (df, *others))):
         return HotKeys(tuple(keys))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    hashes = df.sample(SAMPLE_FRACTION, seed=1).select(F.xxhash64(*keys).alias("hash"))
+    slices = min(SLICES_PER_PARTITION * _shuffle_partitions(df), MAX_SLICES)
+    key_hash = F.xxhash64(*keys).alias("hash")
+    samples = (rows.sample(SAMPLE_FRACTION, seed=1).select(key_hash) for rows in (df, *others))
+    hashes = reduce(DataFrame.union, samples)
     commonest = dict(
         hashes.rollup("hash").count().orderBy(F.desc("count")).limit(slices + 1).collect()
     )
@@ -72,9 +79,17 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), ways, per_slice / SAMPLE_FRACTION)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows over all cores, for work that is heavy although Spark sees few bytes."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows, or whole keys, over all cores, for work that is heavy despite few bytes."""
+    spark = df.sparkSession
+    partitions = spark.sparkContext.defaultParallelism
+    if is_large(df):
+        partitions = max(partitions, _shuffle_partitions(df))
+    return df.repartition(partitions, *keys)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_on(
@@ -97,10 +112,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup with few rows per key; ``how`` is inner or left-sided.
 
-    Spark broadcasts a lookup whose size is under its limit. Beyond that the join is shuffled,
-    with the hot keys of ``facts`` salted.
+    Spark broadcasts a lookup whose size is known to be under its limit; one that derives from
+    small tables is written out so that its size is known. Beyond the limit the join is
+    shuffled, with the hot keys of ``facts`` salted.
     """
-    hot = find_hot_keys(facts, keys) if is_large(lookup) else None
+    hot = None
+    if is_large(facts) and not files.fits_broadcast(lookup):
+        if not is_large(lookup):
+            lookup = materialize(lookup)
+        if is_large(lookup):
+            hot = find_hot_keys(facts, keys)
     if not hot:
         return join_on(facts, lookup, keys, how, null_safe)
     salted = hot.scatter(facts, "_salt"), hot.replicate(lookup, "_salt")

@@ -70,7 +70,7 @@ def parse_sales(lines: DataFrame) -> DataFrame:
 
 
 def load_deliveries(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
-    """Load deliveries into the tables ``sales`` and ``quarantine``; return the stored sales."""
+    """Load deliveries into the tables ``price_paid`` and ``quarantine``; return the sales."""
     lines = read_lines(spark, path)
     store(rejected(lines), f"{output_dir}/quarantine")
-    return store(parse_sales(lines), f"{output_dir}/sales")
+    return store(parse_sales(lines), f"{output_dir}/price_paid")

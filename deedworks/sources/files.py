@@ -48,3 +48,9 @@ def largest_input_bytes(df: DataFrame) -> int:
 def broadcast_limit_bytes(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark will broadcast a DataFrame in a join on the strength of its planned size."""
+    planned_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return planned_bytes <= broadcast_limit_bytes(df.sparkSession)

@@ -1,4 +1,4 @@
-"""A folder of input tables, each stored as ``NAME.parquet`` or ``NAME.csv``."""
+"""A folder of inputs, each held as ``NAME.parquet``, a stored table ``NAME`` or ``NAME.csv``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from deedworks.errors import InputError
 from deedworks.sources import deliveries, files, lookups
 from deedworks.sources.headed_csv import read_headed_csv
 from deedworks.sources.schemas import INPUTS
+from deedworks.sources.tables import StoredTable
 
 
 def with_sale_day(sales: DataFrame) -> DataFrame:
@@ -24,16 +25,20 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where an input is stored; Parquet wins over CSV."""
-        for path in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"):
-            if files.exists(self.spark, path):
-                return path
+        """Where an input is held; Parquet wins over a stored table, and that over CSV."""
+        stem = f"{self.folder}/{name}"
+        if files.exists(self.spark, f"{stem}.parquet"):
+            return f"{stem}.parquet"
+        if version := StoredTable(self.spark, stem).latest():
+            return version.path
+        if files.exists(self.spark, f"{stem}.csv"):
+            return f"{stem}.csv"
         raise InputError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
     def table(self, name: str) -> DataFrame:
         """An input under its published column names. Only the sales' CSV has no header."""
         path = self.path(name)
-        if path.endswith(".parquet"):
+        if not path.endswith(".csv"):
             return self.spark.read.schema(INPUTS[name]).parquet(path)
         if name == "price_paid":
             return deliveries.parse_sales(deliveries.read_lines(self.spark, path))
@@ -43,7 +48,7 @@ class Inputs:
         """Fail unless each input exists with all its columns; Parquet would fill in nulls."""
         for name in names:
             path = self.path(name)
-            found = self.spark.read.parquet(path) if path.endswith(".parquet") else self.table(name)
+            found = self.table(name) if path.endswith(".csv") else self.spark.read.parquet(path)
             missing = set(INPUTS[name].names) - {column.lower() for column in found.columns}
             if missing:
                 raise InputError(f"{path} lacks the columns {', '.join(sorted(missing))}")

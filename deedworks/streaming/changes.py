@@ -28,7 +28,7 @@ class LatestStates:
         self._states = UpsertTable(spark, f"{folder}/states", KEY, RELEASE)
 
     def start(self, changes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow the stream from ``feeds.watch_changes``."""
+        """Follow the stream from ``Inbox.changes``."""
         states = changes.where(has_known_status()).select(
             KEY,
             RELEASE,
@@ -66,7 +66,7 @@ class TileTotals:
             self._totals.write(tiles.placed(tiles.placement_totals(sales, self._located)))
 
     def start(self, changes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow the stream from ``feeds.watch_changes``; ``seed`` must have run."""
+        """Follow the stream from ``Inbox.changes``; ``seed`` must have run."""
         writer = changes.where(has_known_status()).select(*self._CONTRIBUTION).writeStream
         return [feeds.start(writer.foreachBatch(self.apply), self._checkpoint, every)]
 

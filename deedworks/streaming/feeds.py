@@ -3,40 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from deedworks.sources import schemas
 from deedworks.sources.deliveries import as_lines
 from deedworks.sources.inputs import with_sale_day
 from deedworks.sources.tables import StoredTable
 
-FILES_PER_BATCH = 1_000
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which files arrive, how many to take at a time, and how often (see ``start``)."""
 
-def watch_sales(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The sales in the Parquet files that arrive in a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return with_sale_day(reader.schema(schemas.SALES).parquet(str(folder)))
+    spark: SparkSession
+    folder: str
+    files_per_batch: int = 1_000
+    every: str | None = None
 
+    def sales(self) -> DataFrame:
+        """The stream of sales, from Parquet files."""
+        return with_sale_day(self._reader().schema(schemas.SALES).parquet(str(self.folder)))
 
-def watch_changes(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The changes in the Parquet files that arrive in a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return with_sale_day(reader.schema(schemas.CHANGES).parquet(str(folder)))
+    def changes(self) -> DataFrame:
+        """The stream of changes, from Parquet files."""
+        return with_sale_day(self._reader().schema(schemas.CHANGES).parquet(str(self.folder)))
 
+    def lines(self) -> DataFrame:
+        """The stream of lines, from headerless CSV deliveries."""
+        return as_lines(self._reader().schema("value string").text(str(self.folder)))
 
-def watch_deliveries(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The lines of the headerless CSV deliveries that arrive in a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return as_lines(reader.schema("value string").text(str(folder)))
+    def _reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

@@ -31,7 +31,7 @@ class DeliveryIngest:
         self.folder = folder
 
     def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow the stream from ``feeds.watch_deliveries``."""
+        """Follow the stream from ``Inbox.lines``."""
         sales = deliveries.parse_sales(lines)
         digest = F.unhex(F.sha2(F.to_json(F.struct(*sales.columns)), 256))
         unseen = sales.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")

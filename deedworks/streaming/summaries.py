@@ -26,7 +26,7 @@ class WeeklySales:
         self._weeks = StoredTable(spark, f"{folder}/weeks")
 
     def start(self, sales: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow a stream from ``feeds.watch_sales``, filtered as the caller likes."""
+        """Follow a stream from ``Inbox.sales``, filtered as the caller likes."""
         weeks = sales.groupBy(sale_week()).agg(
             F.count("*").alias("sale_count"), F.sum("price").alias("total_price")
         )
@@ -54,7 +54,7 @@ class RegionalCounts:
         self._lookups = postcodes, regions
 
     def start(self, sales: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Follow a stream from ``feeds.watch_sales``, filtered as the caller likes."""
+        """Follow a stream from ``Inbox.sales``, filtered as the caller likes."""
         months = sales.select("postcode", month_start("date_of_transfer").alias("month_start"))
         return [feeds.start(months.writeStream.foreachBatch(self.add), self._checkpoint, every)]
 
