@@ -33,6 +33,7 @@ LOCATION_CATEGORIES = ("area", "region_code")
 
 # A number further than this many deviations from its mean is taken for a typing error.
 PLAUSIBLE_DEVIATIONS = 5
+PRICE_DEVIATIONS = 3
 # Rarer levels of a category share the effect 0, which bounds the width of the model.
 LEVELS_PER_CATEGORY = 120
 RIDGE = 3.0
@@ -53,13 +54,15 @@ def modelling_table(sales: DataFrame, certificates: DataFrame) -> DataFrame:
 def _with_scores(rows: DataFrame, training: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace numbers by standard scores on a log-like scale, learnt from ``training``.
 
-    A missing or implausible value scores 0 and raises its flag ``<field>_unknown``.
+    A missing or implausible value scores 0 and raises its flag ``<field>_unknown``. Extreme
+    values of ``log_price`` are pulled in, or a few token prices would steer the fit.
     """
     scaled = {name: F.when(is_finite(F.col(name)), F.asinh(name)) for name in fields}
-    spreads = training.agg(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in scaled.values())).first()
-    columns = {}
+    moments = (F.struct(F.avg(x), F.stddev_pop(x)) for x in (F.col("log_price"), *scaled.values()))
+    (mean, deviation), *spreads = ((m or 0.0, d or 1.0) for m, d in training.agg(*moments).first())
+    columns = {"log_price": mean + _clamped(F.col("log_price") - mean, PRICE_DEVIATIONS * deviation)}
     for name, (mean, deviation) in zip(fields, spreads, strict=True):
-        score = (scaled[name] - (mean or 0.0)) / (deviation or 1.0)
+        score = (scaled[name] - mean) / deviation
         is_plausible = F.abs(score) <= PLAUSIBLE_DEVIATIONS
         columns[name] = F.when(is_plausible, score).otherwise(0.0)
         columns[f"{name}_unknown"] = F.when(is_plausible, 0.0).otherwise(1.0)
@@ -111,7 +114,7 @@ def _log_prediction(
     if products is None:
         return F.lit(0.0)
     positions = design.positions([INTERCEPT, *columns])
-    solution = regression.least_squares(products, positions, ridge)
+    solution = regression.least_squares(regression.with_ridge(products, ridge), positions)
     return LinearModel({design.terms[i]: float(solution[i]) for i in positions}).predict(unseen=0.0)
 
 

@@ -34,18 +34,28 @@ def touching_cells(coordinate: Column, size: int = TILE_SIZE) -> Column:
     return F.sequence((F.ceil(coordinate / size) - 1).cast("int"), cell_index(coordinate, size))
 
 
+def _corners(wkt: Column | str) -> list[Column]:
+    """The xs and the ys of a WKT polygon's corners, to the nearest metre."""
+    texts = (F.regexp_extract_all(wkt, F.lit(_CORNER), axis) for axis in (1, 2))
+    return [numbers.cast("array<decimal(12, 0)>").cast("array<int>") for numbers in texts]
+
+
+def is_rectangle(wkt: Column | str) -> Column:
+    """Whether a WKT polygon has exactly the four corners of an upright rectangle."""
+    xs, ys = _corners(wkt)
+    distinct = (F.size(F.array_distinct(values)) for values in (xs, ys, F.arrays_zip(xs, ys)))
+    return F.array(*distinct) == F.lit([2, 2, 4])
+
+
 def outline_bounds(wkt: Column | str) -> dict[str, Column]:
     """``xmin``, ``ymin``, ``xmax`` and ``ymax`` of a WKT polygon, to the nearest metre."""
-    xs, ys = (
-        F.regexp_extract_all(wkt, F.lit(_CORNER), axis).cast("array<double>") for axis in (1, 2)
-    )
-    bounds = {
+    xs, ys = _corners(wkt)
+    return {
         "xmin": F.array_min(xs),
         "ymin": F.array_min(ys),
         "xmax": F.array_max(xs),
         "ymax": F.array_max(ys),
     }
-    return {name: F.round(bound).cast("int") for name, bound in bounds.items()}
 
 
 def square_outline(ix: Column, iy: Column, size: int = TILE_SIZE) -> Column:

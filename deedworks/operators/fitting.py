@@ -44,6 +44,10 @@ CONVERGED_GAIN = 1e-4
 # How far each unbounded family's shape may go, on its logarithmic search axis. At these limits
 # a family is all but the normal, half-normal or exponential that it tends to.
 _SHAPE_LIMITS = {"exponnorm": (-4, 12), "skewnorm": (-12, 12), "loggamma": (-6, 14), "t": (-2, 10)}
+# Far beyond its limits a skewed family ends in a cliff, which is best put at an extreme value.
+# No smooth climb arrives there, so these shapes are tried on their own.
+_CLIFF = 18
+_CLIFFS = {"exponnorm": (_CLIFF,), "skewnorm": (-_CLIFF, _CLIFF)}
 
 
 def moments(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -186,7 +190,10 @@ def _climbs(family: str, sample: Row) -> list[Climb]:
     """Where a family's search starts and how far it may go, on the axes of ``_*_at``."""
     if family in UNBOUNDED:
         starts = [(shape, 0, 0) for shape in (-2, -0.5, 0.5, 2, 8)]
-        return [Climb(family, starts, [_SHAPE_LIMITS[family], (-50, 50), (-15, 5)])]
+        climbs = [Climb(family, starts, [_SHAPE_LIMITS[family], (-50, 50), (-15, 5)])]
+        for cliff in _CLIFFS.get(family, ()):
+            climbs.append(Climb(family, [(cliff, 0, 0)], [(cliff, cliff), (0, 0), (-15, 5)]))
+        return climbs
 
     log_deviation = math.log(sample.deviation)
     centre = math.log((sample.mean - sample.minimum) / sample.deviation)
@@ -255,5 +262,9 @@ def _unbounded_at(
         case _:
             middle, width = 0.0, 1 + 1 / shape
     scale = sample.deviation * math.exp(log_spread) / width
-    loc = sample.mean + sample.deviation * centre - scale * middle
+    if abs(shape_axis) > _CLIFF - 1:
+        fall = 5 * scale / shape if family == "skewnorm" else 5 * scale
+        loc = (sample.minimum if shape > 0 else sample.maximum) - fall
+    else:
+        loc = sample.mean + sample.deviation * centre - scale * middle
     return Distribution(family, (shape,), loc, scale)

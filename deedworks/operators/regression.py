@@ -8,12 +8,14 @@ terms alone, which is checked.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,19 +97,27 @@ def cross_products(
     """``[X y]' W [X y]`` for each integer value of ``part``; the label comes last."""
     numeric, levels, width = list(design.numeric), dict(design.levels), len(design.terms) + 1
 
-    def multiply(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        sums = {}
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        sums = defaultdict(float)
         for batch in batches:
-            for value, rows in batch.groupby("_part"):
-                indicators = [
-                    pd.Index(known).get_indexer(rows[name])[:, None] == np.arange(len(known))
-                    for name, known in levels.items()
-                ]
-                x = np.column_stack([np.ones(len(rows)), rows[numeric], *indicators, rows[label]])
-                sums[value] = sums.get(value, 0) + (x.T * rows["_weight"].to_numpy()) @ x
+            x = np.zeros((batch.num_rows, width))
+            plain = [np.ones(batch.num_rows), *(batch[name].to_numpy() for name in numeric)]
+            x[:, : len(plain)], x[:, -1] = np.transpose(plain), batch[label].to_numpy()
+            first = len(plain)
+            for name, known in levels.items():
+                codes = pc.index_in(batch[name], pa.array(known, pa.string())).fill_null(-1).to_numpy()
+                x[codes >= 0, first + codes[codes >= 0]] = 1
+                first += len(known)
+            x *= np.sqrt(batch["_weight"].to_numpy())[:, None]
+            parts = batch["_part"].to_numpy()
+            for value in np.unique(parts):
+                own = x[parts == value]
+                sums[value] += own.T @ own
         for value, matrix in sums.items():
             cells = np.flatnonzero(np.triu(matrix))
-            yield pd.DataFrame({"part": value, "cell": cells, "sum": matrix.flat[cells]})
+            yield pa.record_batch(
+                {"part": np.full(len(cells), value), "cell": cells, "sum": matrix.flat[cells]}
+            )
 
     rows = df.select(
         *(F.col(name).cast("double") for name in (*numeric, label)),
@@ -115,7 +125,7 @@ def cross_products(
         part.cast("int").alias("_part"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
     )
-    partial = rows.mapInPandas(multiply, "part int, cell bigint, sum double")
+    partial = rows.mapInArrow(multiply, "part int, cell bigint, sum double")
     totals = partial.groupBy("part", "cell").agg(F.sum("sum").alias("sum")).toArrow().to_pandas()
     products = {}
     for value, cells in totals.groupby("part"):
@@ -125,21 +135,22 @@ def cross_products(
     return products
 
 
-def least_squares(products: np.ndarray, positions: Sequence[int], ridge: float = 0.0) -> np.ndarray:
+def with_ridge(products: np.ndarray, strength: float) -> np.ndarray:
+    """Cross-products whose solutions shrink every term but the intercept."""
+    return products + np.diag([0, *[strength] * (len(products) - 2), 0])
+
+
+def least_squares(products: np.ndarray, positions: Sequence[int]) -> np.ndarray:
     """The coefficients of all terms when only those at ``positions`` may be non-zero.
 
-    ``ridge`` shrinks every term but the intercept. Without it, collinear terms get one of the
-    equally good solutions.
+    Collinear terms get one of the equally good solutions.
     """
-    positions = np.asarray(positions, dtype=int)
     gram, moment = products[np.ix_(positions, positions)], products[positions, -1]
+    norms = np.sqrt(np.maximum(np.diag(gram), 1.0))
+    # Not solve or inv: OpenBLAS 0.3.30 can deadlock in them once PySpark has forked its JVM.
+    scaled = np.linalg.lstsq(gram / np.outer(norms, norms), moment / norms, rcond=1e-13)[0]
     coefficients = np.zeros(len(products) - 1)
-    if ridge:
-        coefficients[positions] = np.linalg.solve(gram + np.diag(ridge * (positions > 0)), moment)
-    else:
-        norms = np.sqrt(np.maximum(np.diag(gram), 1.0))
-        scaled = np.linalg.lstsq(gram / np.outer(norms, norms), moment / norms, rcond=1e-13)[0]
-        coefficients[positions] = scaled / norms
+    coefficients[positions] = scaled / norms
     return coefficients
 
 

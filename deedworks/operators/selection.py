@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
-from deedworks.operators.regression import least_squares, residual_squares
+from deedworks.operators.regression import residual_squares, with_ridge
 
 RIDGE = 1.0
 # With billions of rows everything is significant, so a candidate must also explain this share.
@@ -29,65 +31,92 @@ class Verdict(NamedTuple):
     needs_company: bool
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """Cross-products swept on the terms in the model (Goodnight, 1979).
+
+    The last column then holds the coefficients, and moving terms in or out is one more sweep
+    instead of a new fit.
+    """
+
+    matrix: np.ndarray
+    in_model: np.ndarray
+
+    @classmethod
+    def of(cls, products: np.ndarray, positions: Sequence[int]) -> _Fit:
+        return cls(with_ridge(products, RIDGE), np.zeros(len(products), bool)).toggled(positions)
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        return (self.matrix[:, -1] * self.in_model)[:-1]
+
+    def toggled(self, own: Sequence[int]) -> _Fit:
+        inverse = self._inverse(own)
+        rows, columns = inverse @ self.matrix[own], self.matrix[:, own]
+        matrix, in_model = self.matrix - columns @ rows, self.in_model.copy()
+        matrix[own], matrix[:, own], matrix[np.ix_(own, own)] = rows, -columns @ inverse, inverse
+        in_model[own] ^= True
+        return _Fit(matrix, in_model)
+
+    def loss_without(self, own: Sequence[int]) -> float:
+        return self.matrix[own, -1] @ self._inverse(own) @ self.matrix[own, -1]
+
+    def _inverse(self, own: Sequence[int]) -> np.ndarray:
+        block = self.matrix[np.ix_(own, own)]
+        return 1 / block if len(own) <= 1 else np.linalg.pinv(block, hermitian=True)
+
+
 def select_features(
-    folds: Sequence[np.ndarray], controls: Sequence[int], candidates: Mapping[str, Sequence[int]]
+    folds: Sequence[np.ndarray], controls: list[int], candidates: Mapping[str, list[int]]
 ) -> list[Verdict]:
     """Judge candidates, given as term positions; the ``controls`` are always in the model."""
     if len(folds) < 2:
         return []
     whole = sum(folds)
-    total_squares = residual_squares(whole, least_squares(whole, [0]))
+    total_squares = _Fit.of(whole, [0]).matrix[-1, -1]
     if total_squares <= 1e-12 * whole[-1, -1]:
         return []
 
-    def held_out_r_squared(features: set[str]) -> float:
-        positions = _positions(controls, candidates, features)
-        errors = (residual_squares(f, least_squares(whole - f, positions, RIDGE)) for f in folds)
-        return 1 - sum(errors) / total_squares
+    def held_out_changes(positions: list[int]) -> dict[str, float]:
+        """How moving each candidate in or out changes a model's R squared on unseen folds."""
+        changes = dict.fromkeys(candidates, 0.0)
+        for fold in folds:
+            fit = _Fit.of(whole - fold, positions)
+            errors = residual_squares(fold, fit.coefficients)
+            for name, own in candidates.items():
+                changed = residual_squares(fold, fit.toggled(own).coefficients)
+                changes[name] += float((errors - changed) / total_squares)
+        return changes
 
     selected = _eliminate(whole, controls, candidates, total_squares)
-    plain, best = held_out_r_squared(set()), held_out_r_squared(selected)
+    alone = held_out_changes(controls)
+    together = held_out_changes([*controls, *chain(*selected.values())])
     verdicts = []
     for name in candidates:
-        is_selected = name in selected
-        alone = held_out_r_squared({name}) - plain
-        change = held_out_r_squared(selected ^ {name}) - best
-        combined = -change if is_selected else change
-        needs_company = is_selected and alone < SMALLEST_GAIN <= combined
-        verdicts.append(Verdict(name, alone, combined, is_selected, needs_company))
+        combined = -together[name] if name in selected else together[name]
+        needs_company = name in selected and alone[name] < SMALLEST_GAIN <= combined
+        verdicts.append(Verdict(name, alone[name], combined, name in selected, needs_company))
     return sorted(verdicts, key=lambda verdict: (not verdict.is_selected, -verdict.combined_gain))
 
 
-def _positions(
-    controls: Sequence[int], candidates: Mapping[str, Sequence[int]], features: set[str]
-) -> list[int]:
-    return sorted([*controls, *(i for name in features for i in candidates[name])])
-
-
 def _eliminate(
     products: np.ndarray,
-    controls: Sequence[int],
-    candidates: Mapping[str, Sequence[int]],
+    controls: list[int],
+    candidates: Mapping[str, list[int]],
     total_squares: float,
-) -> set[str]:
+) -> dict[str, list[int]]:
     """Drop candidates until each explains more than the Bayesian information criterion charges."""
     rows = products[0, 0]
-    kept = {name for name, positions in candidates.items() if positions}
+    kept = {name: own for name, own in candidates.items() if own}
+    fit = _Fit.of(products, [*controls, *chain(*kept.values())])
     while kept:
-        positions = np.array(_positions(controls, candidates, kept))
-        gram = products[np.ix_(positions, positions)] + np.diag(RIDGE * (positions > 0))
-        inverse = np.linalg.inv(gram)
-        coefficients = inverse @ products[positions, -1]
-        unexplained = products[-1, -1] - coefficients @ products[positions, -1]
-        charge_per_term = unexplained / rows * math.log(rows)
-
-        worth = {}
-        for name in sorted(kept):
-            own = np.searchsorted(positions, candidates[name])
-            loss = coefficients[own] @ np.linalg.solve(inverse[np.ix_(own, own)], coefficients[own])
-            worth[name] = loss / max(len(own) * charge_per_term, SMALLEST_GAIN * total_squares)
+        charge_per_term = fit.matrix[-1, -1] / rows * math.log(rows)
+        worth = {
+            name: fit.loss_without(own) / max(len(own) * charge_per_term, SMALLEST_GAIN * total_squares)
+            for name, own in kept.items()
+        }
         weakest = min(worth, key=worth.get)
         if worth[weakest] >= 1:
             break
-        kept.remove(weakest)
+        fit = fit.toggled(kept.pop(weakest))
     return kept

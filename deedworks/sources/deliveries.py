@@ -56,11 +56,20 @@ def rejected(lines: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def _fields(line: Column) -> Column:
+    """The fields of a valid line. The rare line that would confuse the CSV reader is cut by hand."""
+    cut = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    texts = F.transform(cut, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
+    named = F.map_filter(F.map_from_arrays(F.lit(list(SALES_COLUMNS)), texts), lambda _, v: v != "")
+    by_hand = F.from_json(F.to_json(named), _TEXT_FIELDS)
+    by_reader = F.from_csv(line, _TEXT_FIELDS.simpleString(), {"escape": '"'})
+    return F.when(line.contains("\0") | line.contains("\uffff"), by_hand).otherwise(by_reader)
+
+
 def parse_sales(lines: DataFrame) -> DataFrame:
     """One typed sale for each valid line. Empty fields are null and other text is untouched."""
     valid = lines.where(rejection_reason(F.col("line_text")).isNull())
-    fields = F.from_csv("line_text", _TEXT_FIELDS.simpleString(), {"escape": '"'})
-    sales = valid.select(fields.alias("sale")).select("sale.*")
+    sales = valid.select(_fields(F.col("line_text")).alias("sale")).select("sale.*")
     return sales.withColumns(
         {
             "price": F.col("price").try_cast("bigint"),

@@ -1,0 +1,93 @@
+"""The approximate reports stay within their stated error of the exact answers."""
+
+import math
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from deedworks.analysis import market as market_analysis
+from deedworks.analysis.weekly import QUARTILES, price_summary
+from deedworks.plans import market, timeline
+from deedworks.plans.loading_sql import SALES_WITH_REGION
+from tests import builders
+from tests.comparison import run_sql
+
+
+def exact_groups(folder: str, keys: str, rest: str) -> dict[tuple, np.ndarray]:
+    sql = f"SELECT {keys}, list(price ORDER BY price) FROM {SALES_WITH_REGION} {rest}"
+    groups = (list(row.values()) for row in run_sql(folder, sql).to_pylist())
+    return {tuple(group[:-1]): np.array(group[-1]) for group in groups}
+
+
+def assert_near_rank(prices: np.ndarray, found: int, share: float, relative_error: float) -> None:
+    first, last = np.searchsorted(prices, found) + 1, np.searchsorted(prices, found, "right")
+    slack = 1 + len(prices) * relative_error
+    assert first <= last
+    assert first - slack <= math.ceil(share * len(prices)) <= last + slack
+
+
+def assert_summary(row, prices: np.ndarray) -> None:
+    assert (row.sale_count, row.avg_price) == (len(prices), pytest.approx(prices.mean()))
+    for name, share in QUARTILES.items():
+        assert_near_rank(prices, row[name], share, 1e-4)
+
+
+def test_the_weekly_series_and_its_preview(spark, awkward_dir):
+    exact = exact_groups(
+        awkward_dir,
+        "date_trunc('week', date_of_transfer)::DATE",
+        "WHERE year(date_of_transfer) >= 2020 GROUP BY ALL",
+    )
+    weeks = timeline.weekly_sales(spark, awkward_dir).collect()
+    assert [(week.week_start,) for week in weeks] == sorted(exact)
+    assert (weeks[0].year, weeks[0].month, weeks[0].day) == (2019, 12, 30)
+    for week in weeks:
+        assert_summary(week, exact[week.week_start,])
+    assert timeline.weekly_preview(spark, awkward_dir).collect() == weeks[:10]
+
+
+def test_yearly_quartiles(spark, small_dir):
+    exact = exact_groups(small_dir, "year(date_of_transfer), property_type", "GROUP BY ALL")
+    groups = market.yearly_quartiles(spark, small_dir).collect()
+    assert len(groups) == len(exact)
+    for group in groups:
+        assert_summary(group, exact[group.year, group.property_type])
+
+
+def test_quartiles_of_a_group_far_larger_than_the_sketch(spark):
+    prices = spark.range(0, 600_000, numPartitions=16).select(F.hash("id").cast("bigint").alias("price"))
+    assert_summary(price_summary(prices).first(), np.sort(prices.toArrow()["price"]))
+
+
+def test_region_quantiles_at_three_grains(spark, awkward_dir, either_size):
+    exact = exact_groups(
+        awkward_dir,
+        "['region_year', 'region', '', 'all'][grouping(region, year(date_of_transfer)) + 1],"
+        " region, year(date_of_transfer)",
+        "GROUP BY ROLLUP (region, year(date_of_transfer))",
+    )
+    groups = market.approx_region_quantiles(spark, awkward_dir).collect()
+    assert {group[:3]: group.sale_count for group in groups} == {k: len(v) for k, v in exact.items()}
+    for group in groups:
+        for pct in (25, 50, 75, 99):
+            assert_near_rank(exact[group[:3]], group[f"p{pct}"], pct / 100, 1e-3)
+
+
+def test_distinct_properties_are_within_five_percent(spark, small_dir):
+    sales = pd.read_parquet(f"{small_dir}/price_paid.parquet").dropna(subset=["postcode", "paon"])
+    exact = {("town", None if pd.isna(t) else t): g for t, g in sales.groupby("town_city", dropna=False)}
+    exact["all", None] = sales
+    estimates = market.approx_distinct_properties(spark, small_dir).collect()
+    assert {row[:2]: row.sale_count for row in estimates} == {k: len(v) for k, v in exact.items()}
+    for row in estimates:
+        homes = len(exact[row[:2]].drop_duplicates(["postcode", "paon", "saon", "street"]))
+        assert abs(row.property_count - homes) <= max(2, 0.05 * homes)
+
+
+def test_the_place_of_a_null_tells_properties_apart(spark):
+    sales = builders.sales(
+        spark, {"saon": "A", "street": None}, {"saon": None, "street": "A"}, {"saon": "", "street": "A"}
+    )
+    assert builders.rows(market_analysis.distinct_properties(sales), "property_count") == [(3,), (3,)]
