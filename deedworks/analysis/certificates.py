@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.analysis.linkage import keyed_sales, with_certificate
+from deedworks.analysis.linkage import keyed_sales, since_first_inspection, with_certificate
 from deedworks.analysis.market import sale_year
 from deedworks.operators.correlation import pearson, spearman
 from deedworks.operators.ranks import medians, value_counts
@@ -49,8 +49,7 @@ def is_finite(value: Column) -> Column:
 def certified_sales(sales: DataFrame, certificates: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The sales that have a certificate, with its fields; the sale's own type is ``sale_type``."""
     sale_type = F.col("property_type").alias("sale_type")
-    # Sales from before the first inspection cannot match and need not be shuffled.
-    recent = sales.where(F.col("date_of_transfer") >= certificates.agg(F.min("inspection_date")).scalar())
+    recent = since_first_inspection(sales, certificates)
     keyed = keyed_sales(recent, "transaction_id", "price", "date_of_transfer", sale_type, "old_new")
     return with_certificate(keyed, certificates, fields).dropna(subset="certificate_id")
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.analysis.market import sale_year
+from deedworks.analysis.market import sale_year, sold_since
 from deedworks.functions.text import address_key, house_numbers
 from deedworks.operators.components import connected_components
 from deedworks.operators.sequences import asof_join
@@ -63,6 +63,12 @@ def with_certificate(keyed: DataFrame, certificates: DataFrame, fields: Sequence
     return _latest_certificate(keyed, history, ADDRESS)
 
 
+def since_first_inspection(sales: DataFrame, certificates: DataFrame) -> DataFrame:
+    """The sales late enough to have a certificate; the others need not be shuffled."""
+    (first_day,) = certificates.agg(F.min("inspection_date")).first()
+    return sold_since(sales, first_day)
+
+
 def _latest_certificate(sales: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return asof_join(sales, history, keys, "date_of_transfer", "inspection_date", "certificate_id")
 
@@ -75,14 +81,14 @@ class FuzzyLinker:
         facts = ("certificate_id", "uprn", "inspection_date")
         self._certificates = materialize(keyed_certificates(certificates, *facts).distinct())
 
-    def address_matches(self, min_pct: int) -> DataFrame:
+    def _address_matches(self, sales: DataFrame, min_pct: int) -> DataFrame:
         """The pairs of a sale address and a certificate address that score at least ``min_pct``.
 
         Each pair has the number of ``sales`` and ``certificates`` behind it, and the lowest and
         highest property number on those certificates.
         """
         numbers = house_numbers("address_key")
-        sold = addressed(self._sales).groupBy(*ADDRESS).agg(F.count("*").alias("sales"))
+        sold = addressed(sales).groupBy(*ADDRESS).agg(F.count("*").alias("sales"))
         inspected = (
             addressed(self._certificates)
             .groupBy(*ADDRESS)
@@ -100,7 +106,7 @@ class FuzzyLinker:
     def scored_pairs(self, min_pct: int = FUZZY_PCT) -> DataFrame:
         """Each sale with every certificate that scores at least ``min_pct``, or once with none."""
         matches = materialize_if_large(
-            self.address_matches(min_pct).select(*ADDRESS, "matched_key", "score")
+            self._address_matches(self._sales, min_pct).select(*ADDRESS, "matched_key", "score")
         )
         known = _as_matched(self._certificates.select(*ADDRESS, "certificate_id"))
         offers = materialize_if_large(pair_join(matches, known, MATCHED_ADDRESS).drop("matched_key"))
@@ -109,7 +115,7 @@ class FuzzyLinker:
 
     def property_pairs(self, anchor_pct: int = ANCHOR_PCT) -> DataFrame:
         """Each sale with all certificates that carry the property number of its best match."""
-        anchors = _anchors(self.address_matches(anchor_pct))
+        anchors = _anchors(self._address_matches(self._sales, anchor_pct))
         anchored = lookup_join(self._sales, anchors, ADDRESS)
         anchored = materialize_if_large(anchored.select("transaction_id", "uprn", "anchor_score"))
         numbered = self._certificates.select("uprn", "certificate_id").dropna(subset="uprn")
@@ -123,7 +129,8 @@ class FuzzyLinker:
         number. Each source is asked for its latest certificate once per address and sale day,
         so the work does not grow with sales times certificates.
         """
-        matches = materialize(self.address_matches(min(min_pct, anchor_pct)))
+        recent = since_first_inspection(self._sales, self._certificates)
+        matches = materialize(self._address_matches(recent, min(min_pct, anchor_pct)))
         method = F.when(F.col("distance") == 0, "exact").otherwise("fuzzy").alias("link_method")
         by_address = matches.where(reaches(min_pct)).select(
             *ADDRESS, _address_source("matched_key"), method
@@ -136,7 +143,7 @@ class FuzzyLinker:
         history = history.unionByName(self._certificates.select(_number_source(), *dated))
 
         occasion = [*ADDRESS, "date_of_transfer"]
-        occasions = materialize_if_large(self._sales.select(*occasion).distinct())
+        occasions = materialize_if_large(recent.select(*occasion).distinct())
         questions = pair_join(occasions, by_address.unionByName(by_number), ADDRESS)
         answers = _latest_certificate(materialize_if_large(questions), history, ["source"])
         directness = -F.array_position(F.lit(list(LINK_METHODS)), F.col("link_method"))
@@ -150,7 +157,7 @@ class FuzzyLinker:
         """Pairs, matched sales and sales torn between property numbers, at each threshold."""
         thresholds = F.explode(F.lit(list(pcts))).alias("threshold_pct")
         per_address = (
-            self.address_matches(min(pcts))
+            self._address_matches(self._sales, min(pcts))
             .select("*", thresholds)
             .where(reaches(F.col("threshold_pct")))
             .groupBy("threshold_pct", *ADDRESS, "sales")

@@ -53,6 +53,8 @@ class Training:
                 F.count("*").alias("weight"),
                 F.avg("price").alias("mean"),
                 F.var_pop("price").alias("variance"),
+                F.min("price").alias("lowest"),
+                F.max("price").alias("highest"),
             )
         )
         design = Design(["year"], regression.observed_levels(cells, CATEGORIES))
@@ -87,7 +89,7 @@ def _accuracy(predicted: Column) -> list[Column]:
     mean, variance = F.col("mean"), F.col("variance")
     squared_error = weighted_mean(F.pow(predicted - mean, 2) + variance)
     price_variance = weighted_mean(mean * mean + variance) - F.pow(weighted_mean(mean), 2)
-    prices_vary = (F.min(mean) < F.max(mean)) | (F.max(variance) > 0)
+    prices_vary = F.min("lowest") < F.max("highest")
     return [
         F.sum("weight").alias("sale_count"),
         weighted_mean(predicted - mean).alias("mean_error"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deedworks.functions.densities import Distribution
 from deedworks.operators import fitting, goodness
+from deedworks.operators.correlation import varies
 from deedworks.operators.histograms import histogram
 from deedworks.operators.lognormal import fit_lognormal
 from deedworks.operators.ranks import medians, percentiles, value_counts
@@ -124,6 +125,7 @@ def log_standardize(sales: DataFrame) -> DataFrame:
     """Add ``log_price`` and its ``z_score``; both are null for a price that is not positive."""
     log_price = F.col("log_price")
     logged = sales.withColumn("log_price", F.when(F.col("price") > 0, F.log("price")))
-    moments = logged.agg(F.avg(log_price).alias("_mean"), F.stddev_pop(log_price).alias("_spread"))
-    z_score = F.try_divide(log_price - F.col("_mean"), "_spread").alias("z_score")
+    deviation = F.when(varies(log_price), F.stddev_pop(log_price))
+    moments = logged.agg(F.avg(log_price).alias("_mean"), deviation.alias("_deviation"))
+    z_score = F.try_divide(log_price - F.col("_mean"), "_deviation").alias("z_score")
     return with_group_values(logged, moments, []).select(*logged.columns, z_score)

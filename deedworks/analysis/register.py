@@ -54,32 +54,33 @@ class Register:
         if not self._sales.exists():
             self._sales.replace(as_starting_rows(sales))
 
-    def applied_releases(self) -> set[date]:
-        if not self._releases.latest():
-            return set()
-        return {release for (release,) in self._releases.read().collect()}
-
-    def pending_releases(self, changes: DataFrame) -> list[date]:
-        """The releases among some changes that have not been applied, oldest first."""
-        offered = {release for (release,) in changes.select(RELEASE).distinct().collect()}
-        return sorted(offered - self.applied_releases())
-
-    def apply(self, changes: DataFrame, releases: list[date]) -> None:
-        """Merge the changes of the given releases: all of them or, if stopped, none."""
-        batch = changes.where(F.col(RELEASE).isin(releases))
+    def applied_releases(self) -> dict[date, int]:
+        """The releases applied so far, each with the number of rows that it had."""
+        return dict(self._releases.read().collect()) if self._releases.latest() else {}
+
+    def pending_releases(self, changes: DataFrame) -> dict[date, int]:
+        """The offered releases that are new or have gained late rows, oldest first, with sizes."""
+        applied = self.applied_releases()
+        offered = sorted(changes.groupBy(RELEASE).count().collect())
+        return {release: rows for release, rows in offered if applied.get(release) != rows}
+
+    def catch_up(self, changes: DataFrame, releases_per_run: int = 6) -> None:
+        """Merge all pending releases in order, in runs that each succeed or fail as a whole."""
+        applied = self.applied_releases()
+        pending = list(self.pending_releases(changes).items())
+        for start in range(0, len(pending), releases_per_run):
+            releases = dict(pending[start : start + releases_per_run])
+            self._merge(changes.where(F.col(RELEASE).isin(list(releases))))
+            applied |= releases
+            listed = literal_table(self.spark, applied.items(), f"{RELEASE} date, row_count bigint")
+            self._releases.write(listed.coalesce(1))
+
+    def _merge(self, batch: DataFrame) -> None:
         unknown = batch.where(~has_known_status())
         if self._set_aside.latest():
             unknown = unknown.unionByName(self.set_aside())
         self._set_aside.write(unknown.distinct())
         self._sales.upsert(batch.where(has_known_status()))
-        applied = [(release,) for release in sorted(self.applied_releases() | set(releases))]
-        self._releases.write(literal_table(self.spark, applied, f"{RELEASE} date").coalesce(1))
-
-    def catch_up(self, changes: DataFrame, releases_per_run: int = 6) -> None:
-        """Apply all pending releases in order, a few at a time."""
-        pending = self.pending_releases(changes)
-        for start in range(0, len(pending), releases_per_run):
-            self.apply(changes, pending[start : start + releases_per_run])
 
     def sales(self) -> DataFrame:
         """The current sales, each with the ``release_date`` of its last change, if any."""

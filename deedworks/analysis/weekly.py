@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedworks.functions.dates import date_parts, mondays, week_start
+from deedworks.operators.correlation import varies
 
 QUARTILES = {"lower_quartile": 0.25, "median_price": 0.5, "upper_quartile": 0.75}
 # A sketched quartile's rank is off by at most the group's size divided by this.
@@ -121,7 +122,7 @@ def period_trends(weeks: DataFrame, periods: DataFrame) -> DataFrame:
             F.count(y).alias("week_count"),
             F.regr_slope(y, x).alias("slope"),
             F.regr_intercept(y, x).alias("intercept"),
-            F.when(F.min(y) < F.max(y), F.regr_r2(y, x)).alias("r_squared"),
+            F.when(varies(y), F.regr_r2(y, x)).alias("r_squared"),
         )
     )
 

@@ -47,7 +47,7 @@ def postcode_area(postcode: Column | str) -> Column:
 
 def address_key(*parts: Column | str) -> Column:
     """One comparable text for an address, free of case, punctuation and line splits."""
-    return F.upper(F.trim(F.regexp_replace(F.concat_ws(" ", *parts), SEPARATORS, " ")))
+    return ascii_upper(F.trim(F.regexp_replace(F.concat_ws(" ", *parts), SEPARATORS, " ")))
 
 
 def house_numbers(key: Column | str) -> Column:

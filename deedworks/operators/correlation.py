@@ -12,9 +12,16 @@ from deedworks.operators.skew import with_group_values
 from deedworks.sources.scratch import materialize_if_large
 
 
+def varies(x: Column) -> Column:
+    """Aggregate whether values differ. A variance cannot tell, as rounding may keep it above 0."""
+    return F.min(x) < F.max(x)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate the correlation of the rows where both sides are present."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), correlation)
 
 
 def spearman(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:

@@ -43,7 +43,7 @@ CONVERGED_GAIN = 1e-4
 
 # How far each unbounded family's shape may go, on its logarithmic search axis. At these limits
 # a family is all but the normal, half-normal or exponential that it tends to.
-_SHAPE_LIMITS = {"exponnorm": (-4, 12), "skewnorm": (-12, 12), "loggamma": (-6, 14), "t": (-2, 10)}
+_SHAPE_LIMITS = {"exponnorm": (-4, 12), "skewnorm": (-12, 12), "loggamma": (-6, 12), "t": (-2, 10)}
 # Far beyond its limits a skewed family ends in a cliff, which is best put at an extreme value.
 # No smooth climb arrives there, so these shapes are tried on their own.
 _CLIFF = 18

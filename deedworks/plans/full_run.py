@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.plans import maps, market, prices, quality, timeline
 from deedworks.sources import lookups
-from deedworks.sources.inputs import Inputs
-from deedworks.sources.scratch import literal_table, scratch_folder
+from deedworks.sources.deliveries import load_deliveries
+from deedworks.sources.inputs import Folders, Inputs
+from deedworks.sources.scratch import literal_table, releasing_working_tables, scratch_folder
 from deedworks.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -30,26 +30,23 @@ NEEDED_INPUTS = (
 # Reports run side by side, so that the small last stages of one do not idle the cluster.
 CONCURRENT_REPORTS = 4
 
-
-def _reports(output_dir: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The standard reports, the longest first."""
-    return {
-        "price_distribution": partial(prices.price_distribution, output_dir=output_dir),
-        "tile_heatmap": maps.tile_heatmap,
-        "missing_postcode_audit": quality.missing_postcode_audit,
-        "extreme_price_audit": quality.extreme_price_audit,
-        "district_sales": market.district_sales,
-        "new_builds_by_region": market.new_builds_by_region,
-        "weekly_sales": timeline.weekly_sales,
-        "year_end_weeks": timeline.year_end_weeks,
-        "weekly_markers": timeline.weekly_markers,
-        "weekly_macro_context": timeline.weekly_macro_context,
-        "weeks_with_events": timeline.weeks_with_events,
-    }
+FROM_SALES = (
+    maps.tile_heatmap,
+    quality.missing_postcode_audit,
+    quality.extreme_price_audit,
+    market.district_sales,
+    market.new_builds_by_region,
+)
+FROM_WEEKLY_SERIES = (
+    timeline.year_end_weeks,
+    timeline.weekly_markers,
+    timeline.weekly_macro_context,
+    timeline.weeks_with_events,
+)
 
 
 def full_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """Save the eleven standard reports, each in its own folder, and return their row counts.
 
@@ -61,15 +58,32 @@ def full_analysis_run(
     lookups.check_tiles(inputs.tiles())
     lookups.check_postcodes(inputs.postcodes())
     folder = output_dir or scratch_folder(spark)
-    reports = _reports(folder)
+    data_dir = _with_parsed_sales(inputs, f"{folder}/loaded")
 
     @inheritable_thread_target(spark)
-    def saved_rows(name: str) -> tuple[str, int]:
-        table = StoredTable(spark, f"{folder}/{name}")
+    @releasing_working_tables()
+    def saved(report: Callable[..., DataFrame], **options) -> tuple[str, int]:
+        table = StoredTable(spark, f"{folder}/{report.__name__}")
         if table.latest():
-            log.info("Report %s is already finished", name)
-            return name, table.read().count()
-        return name, table.write(reports[name](spark, data_dir)).count()
+            log.info("Report %s is already finished", report.__name__)
+            return report.__name__, table.read().count()
+        return report.__name__, table.write(report(spark, data_dir, **options)).count()
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        return literal_table(spark, pool.map(saved_rows, reports), "report string, row_count bigint")
+        weekly = pool.submit(saved, timeline.weekly_sales)
+        runs = [weekly, pool.submit(saved, prices.price_distribution, output_dir=folder)]
+        runs += [pool.submit(saved, report) for report in FROM_SALES]
+        weekly.result()
+        series = StoredTable(spark, f"{folder}/weekly_sales").read()
+        runs += [pool.submit(saved, report, series=series) for report in FROM_WEEKLY_SERIES]
+    return literal_table(spark, (run.result() for run in runs), "report string, row_count bigint")
+
+
+def _with_parsed_sales(inputs: Inputs, folder: str) -> Folders:
+    """Parse sales that come as CSV once, with a quarantine, instead of once per report."""
+    path = inputs.path("price_paid")
+    if not path.endswith(".csv"):
+        return inputs.folders
+    if not StoredTable(inputs.spark, f"{folder}/price_paid").latest():
+        load_deliveries(inputs.spark, path, folder)
+    return (folder, *inputs.folders)

@@ -7,30 +7,30 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.analysis import linkage
-from deedworks.sources.inputs import Inputs
-from deedworks.sources.scratch import scratch_folder
+from deedworks.sources.inputs import Folders, Inputs
+from deedworks.sources.scratch import releasing_working_tables, scratch_folder
 from deedworks.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 
-def _linker(spark: SparkSession, data_dir: str) -> linkage.FuzzyLinker:
+def _linker(spark: SparkSession, data_dir: Folders) -> linkage.FuzzyLinker:
     inputs = Inputs(spark, data_dir)
     return linkage.FuzzyLinker(inputs.sales(), inputs.certificates())
 
 
-def address_exact_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_exact_join(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each sale with the certificates whose postcode and cleaned address are the same."""
     inputs = Inputs(spark, data_dir)
     return linkage.exact_matches(inputs.sales(), inputs.certificates())
 
 
-def address_fuzzy_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_fuzzy_join(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each sale with the certificates whose address is at least 80% similar, and the score."""
     return _linker(spark, data_dir).scored_pairs()
 
 
-def asof_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_certificate(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each sale with the latest certificate of its address that is not dated after the sale."""
     inputs = Inputs(spark, data_dir)
     sales = linkage.keyed_sales(inputs.sales(), "transaction_id", "date_of_transfer")
@@ -39,13 +39,14 @@ def asof_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
     return certified.select("transaction_id", "certificate_id", "inspection_date", *fields)
 
 
-def propagate_property_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def propagate_property_id(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each sale with all certificates under the property number of a confident address match."""
     return _linker(spark, data_dir).property_pairs()
 
 
+@releasing_working_tables()
 def link_sales_to_certificates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """Store each sale's certificate, found by exact address, similar address or property number.
 
@@ -58,17 +59,17 @@ def link_sales_to_certificates(
     return links
 
 
-def linkage_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def linkage_match_rates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How many sales direct joins link each year, to decide whether fuzzy matching is needed."""
     inputs = Inputs(spark, data_dir)
     return linkage.direct_match_rates(inputs.sales(), inputs.certificates())
 
 
-def linkage_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def linkage_threshold_sweep(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Coverage and ambiguity of fuzzy matching at thresholds from 60% to 100%."""
     return _linker(spark, data_dir).threshold_sweep()
 
 
-def property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_clusters(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Certificates grouped into properties along shared addresses and property numbers."""
     return linkage.property_clusters(Inputs(spark, data_dir).certificates())

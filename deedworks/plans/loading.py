@@ -11,78 +11,78 @@ from deedworks.functions.dates import date_parts
 from deedworks.functions.grid import has_point, point
 from deedworks.plans import scope
 from deedworks.sources import deliveries, lookups
-from deedworks.sources.inputs import Inputs
+from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import scratch_folder
 from deedworks.sources.tables import store
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every delivered line that cannot be loaded, with the first rule that it breaks."""
     return deliveries.rejected(Inputs(spark, data_dir).table("price_paid_lines"))
 
 
-def postcode_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_region_lookup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The region code and name of every postcode, live or withdrawn."""
     inputs = Inputs(spark, data_dir)
     return geography.region_lookup(inputs.postcodes(), inputs.regions())
 
 
-def region_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_sizes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every named region with its number of postcodes, to show regions that nothing leads to."""
     inputs = Inputs(spark, data_dir)
     sizes = inputs.postcodes().groupBy("region_code").agg(F.count("*").alias("postcode_count"))
     return inputs.regions().join(sizes, "region_code", "left").fillna({"postcode_count": 0})
 
 
-def recent_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_policy_rates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The interest-rate changes since 2020 in order, closed so that a step chart has an end."""
     series = economy.closed_series(Inputs(spark, data_dir).rate_changes(), F.lit(scope.RECENT_END))
     return series.where(F.col("rate_date") >= F.lit(scope.RECENT_START)).orderBy("rate_date")
 
 
-def recent_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_inflation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The monthly inflation rates since 2020 in order."""
     series = Inputs(spark, data_dir).inflation()
     return series.where(F.col("month_start") >= F.lit(scope.RECENT_START)).orderBy("month_start")
 
 
-def grid_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_tiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The map squares with exact bounds and cell indexes, checked to be distinct grid cells."""
     return lookups.check_tiles(Inputs(spark, data_dir).tiles())
 
 
-def sale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_facts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every sale without its address lines, for analyses that should not see them."""
     sales = Inputs(spark, data_dir).sales()
     return sales.select("transaction_id", "price", "date_of_transfer", "postcode", "property_type")
 
 
-def sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_date(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """``sale_facts`` in order of date, a layout in which date filters can skip whole files."""
     return sale_facts(spark, data_dir).orderBy("date_of_transfer", "transaction_id")
 
 
-def sale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_days(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The day of every sale; the register writes it as a timestamp at midnight."""
     return Inputs(spark, data_dir).sales().select("transaction_id", "date_of_transfer")
 
 
-def sale_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_date_parts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The calendar year, month and day of every sale."""
     return sale_days(spark, data_dir).withColumns(date_parts("date_of_transfer"))
 
 
-def sale_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The Monday that starts every sale's week."""
     return sale_days(spark, data_dir).select("*", sale_week())
 
 
-def postcode_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_points(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The postcode directory's region codes and coordinates under plain column names."""
     return Inputs(spark, data_dir).postcodes()
 
 
-def sale_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_regions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The region of every sale, null where its postcode leads to no name."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.sales().select("transaction_id", "postcode")
@@ -90,7 +90,7 @@ def sale_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*sales.columns, "region")
 
 
-def geocode_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every sale with the coordinates of its postcode; those that cannot be placed are kept."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.sales().select("transaction_id", "date_of_transfer", "price", "postcode")
@@ -100,13 +100,13 @@ def geocode_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sale_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_points(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every sale's place as a WKT point for mapping tools, null without both coordinates."""
     place = point(F.col("easting"), F.col("northing")).alias("wkt")
     return geocode_sales(spark, data_dir).select("transaction_id", place)
 
 
-def enriched_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enriched_sales(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Store every sale with its region, week, interest rate and inflation, ready for analysis."""
     inputs = Inputs(spark, data_dir)
     day = "date_of_transfer"

@@ -12,7 +12,7 @@ from deedworks.analysis.amenities import amenity_features
 from deedworks.analysis.market import sold_in
 from deedworks.analysis.tile_store import MergedTotals, YearlyPartials
 from deedworks.plans import scope
-from deedworks.sources.inputs import Inputs
+from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -32,14 +32,14 @@ def _yearly_partials(inputs: Inputs, boundary: tiles.Boundary = "half_open") ->
     return tiles.yearly_partials(_mapped_sales(inputs), _located(inputs, boundary))
 
 
-def assign_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_tiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every sale with its point and 10 km square; those that fall in none are kept."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.sales().select("transaction_id", "postcode")
     return tiles.with_tile(sales, _located(inputs)).drop("postcode")
 
 
-def tile_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_heatmap(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of sales and mean price of every 10 km square, with its outline.
 
     The same pass counts the sales whose postcode found no match, which is logged.
@@ -52,13 +52,13 @@ def tile_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return squares.select("tile_name", "sale_count", tiles.avg_price(), "wkt")
 
 
-def heatmap_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def heatmap_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How many sales the heat map loses to unmatched postcodes and to points off the map."""
     inputs = Inputs(spark, data_dir)
     return tiles.coverage(tiles.placement_totals(_mapped_sales(inputs), _located(inputs)))
 
 
-def tile_heatmap_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_heatmap_strict(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The heat map of only the squares that sold in every year; borders count on both sides."""
     inputs = Inputs(spark, data_dir)
     totals = tiles.combine_partials(_yearly_partials(inputs, "closed"), required_years=len(YEARS))
@@ -66,23 +66,23 @@ def tile_heatmap_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return squares.select("tile_name", "year_count", "sale_count", "avg_price")
 
 
-def tile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each occupied square's yearly totals combined into true totals and a mean price."""
     return tiles.combine_partials(_yearly_partials(Inputs(spark, data_dir)))
 
 
-def tile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_bounds(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every square's bounds with its number of sales, for drawing without a geometry library."""
     squares = tiles.on_grid(tile_totals(spark, data_dir), Inputs(spark, data_dir).tiles())
     return squares.select("tile_name", "xmin", "ymin", "xmax", "ymax", "sale_count")
 
 
-def tile_year_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_year_prices(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each square's yearly mean price beside the count and total that weight it."""
     return _yearly_partials(Inputs(spark, data_dir)).select("*", tiles.avg_price())
 
 
-def tile_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_period_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each square's sales before and since 2020, added leniently and only if both are present."""
     is_recent, count = F.col("year") >= scope.RECENT_START.year, F.col("sale_count")
     before, since = F.sum(F.when(~is_recent, count)), F.sum(F.when(is_recent, count))
@@ -99,7 +99,7 @@ def tile_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tile_year_partials(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: range = YEARS
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, years: range = YEARS
 ) -> DataFrame:
     """Store each year's count and price total per square, replacing only the given years."""
     inputs = Inputs(spark, data_dir)
@@ -109,7 +109,7 @@ def tile_year_partials(
 
 
 def merge_partials(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, years_per_run: int = 15
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, years_per_run: int = 15
 ) -> DataFrame:
     """Merge the yearly totals into one stored table, some years at a time and each only once."""
     partials = materialize(_yearly_partials(Inputs(spark, data_dir)))
@@ -119,25 +119,25 @@ def merge_partials(
     return totals.read()
 
 
-def tile_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_adjusted_prices(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How dear each square is once the years and property types of its sales are allowed for."""
     inputs = Inputs(spark, data_dir)
     return tiles.adjusted_prices(inputs.sales(), _located(inputs))
 
 
-def tile_price_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def tile_price_shift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Which squares have become dearer or cheaper against the national market since 2020."""
     inputs = Inputs(spark, data_dir)
     return tiles.price_shift(inputs.sales(), _located(inputs), scope.RECENT_START)
 
 
-def grid_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_pyramid(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Sales on 1 km, 10 km and 100 km grids, for heat maps at several zoom levels."""
     inputs = Inputs(spark, data_dir)
     return tiles.pyramid(inputs.sales(), inputs.postcodes())
 
 
-def nearest_amenities(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_amenities(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each postcode's nearest supermarket and the schools within 3 km, as model features."""
     inputs = Inputs(spark, data_dir)
     features = amenity_features(inputs.postcodes(), inputs.table("amenities"))

@@ -7,85 +7,85 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.analysis import market
 from deedworks.analysis.weekly import price_summary
 from deedworks.plans import scope
-from deedworks.sources.inputs import Inputs
+from deedworks.sources.inputs import Folders, Inputs
 
 EXTRACT_COLUMNS = ("transaction_id", "price", "date_of_transfer", "town_city", "district")
 
 
-def new_build_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_build_flat_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """An extract of all sales of new-build flats."""
     return market.new_build_flats(Inputs(spark, data_dir).sales()).select(*EXTRACT_COLUMNS)
 
 
-def capital_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def capital_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """An extract of the capital's sales, without the districts known to be misfiled there."""
     sales = Inputs(spark, data_dir).sales().select(*EXTRACT_COLUMNS)
     return market.in_town(sales, scope.CAPITAL, scope.MISFILED_DISTRICTS)
 
 
-def report_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_year_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """An extract of the sales of 2023."""
     sales = Inputs(spark, data_dir).sales().select(*EXTRACT_COLUMNS)
     return market.sold_in(sales, scope.REPORT_YEAR, scope.REPORT_YEAR)
 
 
-def recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """An extract of the sales since the start of 2020."""
     sales = Inputs(spark, data_dir).sales().select(*EXTRACT_COLUMNS)
     return market.sold_since(sales, scope.RECENT_START)
 
 
-def town_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def town_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of sales and the mean price of every town over all years."""
     return market.count_and_mean(Inputs(spark, data_dir).sales(), "town_city")
 
 
-def region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of sales of every region over all years; unplaced sales form a null region."""
     inputs = Inputs(spark, data_dir)
     return market.count_by_region(inputs.sales(), inputs.postcodes(), inputs.regions())
 
 
-def yearly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_quartiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count, mean price and approximate price quartiles by year and property type."""
     return price_summary(Inputs(spark, data_dir).sales(), market.sale_year(), "property_type")
 
 
-def district_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of sales and the mean price of each borough of the capital in 2023."""
     sales = market.sold_in(capital_sales(spark, data_dir), scope.REPORT_YEAR, scope.REPORT_YEAR)
     return market.count_and_mean(sales, "district").orderBy("district")
 
 
-def new_builds_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_builds_by_region(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number of new-build flats sold in each region since the start of 2020."""
     inputs = Inputs(spark, data_dir)
     flats = market.new_build_flats(market.sold_since(inputs.sales(), scope.RECENT_START))
     return market.count_by_region(flats, inputs.postcodes(), inputs.regions())
 
 
-def district_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_year_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The borough report for every town, district and year, with the change on the year before."""
     return market.district_years(Inputs(spark, data_dir).sales())
 
 
-def regional_market_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_market_mix(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each region's yearly sales by property type, with the count and median of new builds."""
     inputs = Inputs(spark, data_dir)
     return market.market_mix(inputs.sales(), inputs.postcodes(), inputs.regions())
 
 
-def town_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def town_price_ranks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every sale's price rank within its town, so that tails can be judged locally."""
     return market.town_price_ranks(Inputs(spark, data_dir).sales())
 
 
-def approx_region_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_region_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimated quartiles and 99th percentile of price by region and year, region, and overall."""
     inputs = Inputs(spark, data_dir)
     return market.region_quantiles(inputs.sales(), inputs.postcodes(), inputs.regions())
 
 
-def approx_distinct_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_properties(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The estimated number of different properties behind the sales of each town and overall."""
     return market.distinct_properties(Inputs(spark, data_dir).sales())

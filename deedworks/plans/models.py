@@ -11,30 +11,30 @@ from deedworks.analysis import certificates, valuation
 from deedworks.analysis import price_model as linear
 from deedworks.analysis.amenities import amenity_features
 from deedworks.plans import scope
-from deedworks.sources.inputs import Inputs
-from deedworks.sources.scratch import scratch_folder
+from deedworks.sources.inputs import Folders, Inputs
+from deedworks.sources.scratch import releasing_working_tables, scratch_folder
 from deedworks.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 
-def _training(spark: SparkSession, data_dir: str) -> linear.Training:
+def _training(spark: SparkSession, data_dir: Folders) -> linear.Training:
     return linear.Training.of(linear.with_training_flag(Inputs(spark, data_dir).sales()))
 
 
-def model_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_predictors(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """What the linear model sees of every sale: years since 1995, postcode area and type."""
     predictors = linear.with_predictors(Inputs(spark, data_dir).sales())
     return predictors.select("transaction_id", "year", *linear.CATEGORIES)
 
 
-def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The coefficients and R squared of price regressed on year, postcode area and type."""
     return linear.coefficient_report(_training(spark, data_dir))
 
 
 def price_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the linear price model, then value every sale with the saved model."""
     path = f"{output_dir or scratch_folder(spark)}/saved_price_model"
@@ -45,31 +45,32 @@ def price_model_scores(
     return scores.select("transaction_id", "price", "in_training", "predicted_price")
 
 
-def price_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each year's errors under a model of the years before, which show where the market turned."""
     return linear.drift(_training(spark, data_dir), scope.FIRST_TEST_YEAR)
 
 
-def price_per_square_metre(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_per_square_metre(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The median price per square metre by year and energy rating."""
     inputs = Inputs(spark, data_dir)
     return certificates.price_per_square_metre(inputs.sales(), inputs.certificates())
 
 
-def certificate_numeric_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def certificate_numeric_screen(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How closely each numeric certificate field follows the sale price."""
     inputs = Inputs(spark, data_dir)
     return certificates.numeric_screen(inputs.sales(), inputs.certificates())
 
 
-def certificate_category_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def certificate_category_screen(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How much of the variation in price each categorical certificate field explains."""
     inputs = Inputs(spark, data_dir)
     return certificates.category_screen(inputs.sales(), inputs.certificates())
 
 
+@releasing_working_tables()
 def price_model_with_certificates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """Predict the sales of every fifth day of the month from a model of the other days.
 
@@ -86,7 +87,8 @@ def price_model_with_certificates(
     return predictions.drop("baseline_price")
 
 
-def certificate_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+@releasing_working_tables()
+def certificate_feature_selection(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Which certificate and location fields predict price together, even if not on their own.
 
     ``alone_gain`` and ``combined_gain`` are the held-out R squared that a field adds by itself

@@ -12,7 +12,7 @@ from deedworks.operators import fitting, goodness
 from deedworks.operators.histograms import bin_share, histogram, running_bin_share
 from deedworks.operators.lognormal import fit_lognormal
 from deedworks.operators.ranks import percentiles, running_counts, value_counts
-from deedworks.sources.inputs import Inputs
+from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import scratch_folder
 from deedworks.sources.tables import store
 
@@ -22,19 +22,19 @@ SMALLEST_P_VALUE = 1e-6
 SMALLEST_TOWN = 30
 
 
-def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_rows(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """A repeatable 10% sample of the sales."""
     sales = Inputs(spark, data_dir).sales()
     return prices.sample_sales(sales).select("transaction_id", "price", "date_of_transfer")
 
 
-def exact_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_percentile(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The exact percentiles 1 to 99 of all prices."""
     counts = value_counts(Inputs(spark, data_dir).sales(), "price")
     return percentiles(counts, range(1, 100)).select("pct", F.col("percentile").alias("price"))
 
 
-def cumulative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_prices(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every distinct price with its sales and the running total of sales up to it."""
     steps = running_counts(value_counts(Inputs(spark, data_dir).sales(), "price"))
     return steps.select("value", "weight", F.col("below") + F.col("weight")).toDF(
@@ -42,47 +42,47 @@ def cumulative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trim_upper_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_upper_tail(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The sales left once the top percent, which would flatten any chart, is removed."""
     return prices.trim_upper_tail(Inputs(spark, data_dir).sales().select("transaction_id", "price"))
 
 
-def histogram_left_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def histogram_left_closed(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The trimmed prices in 250 equal bins that include their lower edge, for a chart."""
     bins = histogram(prices.trimmed_counts(Inputs(spark, data_dir).sales()), prices.BINS, "left")
     return bins.select("bin", "lo", "hi", F.col("observed").alias("sale_count"))
 
 
-def histogram_right_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def histogram_right_closed(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The trimmed prices in 250 bins that include their upper edge, with shares, for fitting."""
     bins = histogram(prices.trimmed_counts(Inputs(spark, data_dir).sales()), prices.BINS, "right")
     shares = {"share": bin_share("observed"), "running_share": running_bin_share("observed")}
     return bins.withColumns(shares).withColumnRenamed("observed", "sale_count")
 
 
-def bin_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def bin_geometry(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The midpoint and width of each bar of the price histogram."""
     bins = histogram_right_closed(spark, data_dir)
     return bins.select("bin", "mid", (F.col("hi") - F.col("lo")).alias("width"))
 
 
-def bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def bin_shares(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The share of the trimmed prices in each bin."""
     return histogram_right_closed(spark, data_dir).select("bin", "sale_count", "share")
 
 
-def fit_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_distributions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The maximum-likelihood parameters of 13 families for all trimmed prices."""
     return fitting.fit_families(prices.trimmed_counts(Inputs(spark, data_dir).sales()))
 
 
-def rank_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_distributions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The 13 families fitted to all trimmed prices, ranked by Kolmogorov-Smirnov distance."""
     counts = prices.trimmed_counts(Inputs(spark, data_dir).sales())
     return prices.rank_families(counts, fitting.fit_families(counts))
 
 
-def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def ks_test(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How far each property type's trimmed prices lie from four simple fitted distributions."""
     keys = ["property_type"]
     counts = prices.positive(prices.trimmed_counts(Inputs(spark, data_dir).sales(), keys))
@@ -92,19 +92,19 @@ def ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return tested.select(*keys, "family", "n", "d", p_value.alias("p_value"))
 
 
-def best_simple_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_simple_fit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The simple distribution closest to each property type's prices, ties going by name."""
     best = F.min_by("family", F.struct("d", "family")).alias("family")
     return ks_test(spark, data_dir).groupBy("property_type").agg(best, F.min("d").alias("d"))
 
 
-def expected_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_frequencies(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Observed counts per bin beside those that the best lognormal for all trimmed prices gives."""
     curves = prices.lognormal_frequencies(prices.trimmed_counts(Inputs(spark, data_dir).sales()))
     return curves.select("bin", "mid", "observed", "expected", "s", "loc", "scale", "log_likelihood")
 
 
-def cdf_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdf_comparison(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Observed and fitted bin shares, and their running totals, for four simple distributions."""
     counts = prices.positive(prices.trimmed_counts(Inputs(spark, data_dir).sales()))
     fits = prices.as_distributions(fitting.simple_fits(counts))
@@ -113,14 +113,14 @@ def cdf_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_lognormal_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_lognormal_by_town(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The best three-parameter lognormal for the trimmed prices of each town with 30 or more."""
     counts = prices.positive(prices.trimmed_counts(Inputs(spark, data_dir).sales(), ["town_city"]))
     return fit_lognormal(counts.dropna(subset="town_city"), ["town_city"], SMALLEST_TOWN)
 
 
 def price_distribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """The histogram of a trimmed 10% sample against its fitted lognormal.
 
@@ -138,12 +138,12 @@ def price_distribution(
     )
 
 
-def skew_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Whether mode < median < mean, the mark of right skew, by property type and overall."""
     return prices.skew_summary(Inputs(spark, data_dir).sales())
 
 
-def log_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_standardize(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every price unskewed by its logarithm and scaled to a standard score, for modelling."""
     scores = prices.log_standardize(Inputs(spark, data_dir).sales())
     return scores.select("transaction_id", "log_price", "z_score")

@@ -7,98 +7,98 @@ from pyspark.sql import functions as F
 
 from deedworks.analysis import quality
 from deedworks.plans import scope
-from deedworks.sources.inputs import Inputs
+from deedworks.sources.inputs import Folders, Inputs
 
 REVIEW_COLUMNS = ("transaction_id", "price", "date_of_transfer", "property_type", "street", "postcode")
 
 
-def sales_without_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_without_postcode(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every sale whose postcode is null, as a work list for correction."""
     return quality.without_postcode(Inputs(spark, data_dir).sales())
 
 
-def missing_postcode_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_postcode_count(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How many sales have a null postcode."""
     return sales_without_postcode(spark, data_dir).agg(F.count("*").alias("missing_total"))
 
 
-def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The five latest sales, to show how current the register is."""
     return quality.most_recent(Inputs(spark, data_dir).sales().select(*REVIEW_COLUMNS))
 
 
-def missing_postcode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_postcode_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The five latest sales that lack a postcode, and how many such sales there are."""
     return quality.missing_postcodes(Inputs(spark, data_dir).sales())
 
 
-def price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_range(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The lowest and highest price, a first check for impossible values."""
     return quality.price_range(Inputs(spark, data_dir).sales())
 
 
-def dearest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def dearest_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every sale at the highest price."""
     return quality.dearest_sales(Inputs(spark, data_dir).sales().select(*REVIEW_COLUMNS))
 
 
-def dearest_sale_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dearest_sale_peers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """All sales in the postcodes of the dearest sales."""
     sales = Inputs(spark, data_dir).sales().select(*REVIEW_COLUMNS)
     return quality.postcode_peers(sales, quality.dearest_sales(sales))
 
 
-def extreme_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_price_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The dearest sales beside the others in their postcodes, to judge whether they are errors."""
     return quality.extreme_prices(Inputs(spark, data_dir).sales().select(*REVIEW_COLUMNS))
 
 
-def record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_fields(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each dearest sale laid out as field and value rows for review."""
     fields = ("transaction_id", "price", "date_of_transfer", "postcode")
     return quality.as_fields(dearest_sales(spark, data_dir), "transaction_id", fields)
 
 
-def validate_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_postcodes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each sale's postcode classed as missing, malformed or valid, with its tidy form."""
     sales = Inputs(spark, data_dir).sales()
     return quality.with_postcode_status(sales.select("transaction_id", "postcode"))
 
 
-def join_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_match_rate(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How many sales match each of the directory's two spellings, to choose the join key."""
     inputs = Inputs(spark, data_dir)
     return quality.match_rates(inputs.sales(), inputs.table("postcode_directory"), ["pcds", "pcd"])
 
 
-def unlisted_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_districts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The districts recorded under the capital that are not among its official boroughs."""
     inputs = Inputs(spark, data_dir)
     capital = inputs.sales().where(F.col("town_city") == scope.CAPITAL)
     return quality.unlisted_districts(capital, inputs.table("boroughs"))
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Missing, blank and distinct values of every sales column, to show where errors lie."""
     return quality.column_profile(Inputs(spark, data_dir).table("price_paid"))
 
 
-def duplicate_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_sales_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The sales that seem to have been entered more than once under different ids."""
     return quality.duplicate_sales(Inputs(spark, data_dir).sales())
 
 
-def postcode_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def postcode_price_outliers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The sales priced at ten times, or a tenth of, the median of their postcode or beyond."""
     return quality.postcode_outliers(Inputs(spark, data_dir).sales())
 
 
-def resale_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def resale_price_jumps(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each resale against the previous sale of its address, with tenfold jumps flagged."""
     return quality.resale_jumps(Inputs(spark, data_dir).sales())
 
 
-def recover_missing_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_missing_postcodes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """A proposed postcode for each sale without one, from other sales of the same building."""
     inputs = Inputs(spark, data_dir)
     return quality.recover_postcodes(inputs.sales(), inputs.postcodes())

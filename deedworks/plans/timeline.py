@@ -1,4 +1,7 @@
-"""Reports on sales over time, beside year ends, interest rates, inflation and events."""
+"""Reports on sales over time, beside year ends, interest rates, inflation and events.
+
+The reports that take ``series`` can be given a saved ``weekly_sales`` and then skip the sales.
+"""
 
 from __future__ import annotations
 
@@ -8,87 +11,95 @@ from pyspark.sql import functions as F
 from deedworks.analysis import economy, weekly
 from deedworks.plans import scope
 from deedworks.plans.market import recent_sales
-from deedworks.sources.inputs import Inputs
+from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import literal_table
 
 WEEK_COUNTS = ("week_start", "sale_count")
 
 
-def _recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _recent_weeks(
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+) -> DataFrame:
     """Sales are filtered before they are grouped, so the first week is partial and dated 2019."""
-    return weekly.weekly_series(recent_sales(spark, data_dir))
+    return weekly.weekly_series(recent_sales(spark, data_dir)) if series is None else series
 
 
-def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The weekly count, mean price and approximate quartiles since 2020, in order."""
     return _recent_weeks(spark, data_dir).orderBy("week_start")
 
 
-def weekly_preview(spark: SparkSession, data_dir: str, weeks: int = 10) -> DataFrame:
+def weekly_preview(spark: SparkSession, data_dir: Folders, weeks: int = 10) -> DataFrame:
     """The first weeks of ``weekly_sales``, for a quick look."""
     return weekly_sales(spark, data_dir).limit(weeks)
 
 
-def year_end_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_end_weeks(
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+) -> DataFrame:
     """The last, last-but-one and last-but-two week of each finished year since 2020."""
-    last = weekly.last_weeks(_recent_weeks(spark, data_dir), 3, scope.UNFINISHED_YEARS)
+    last = weekly.last_weeks(_recent_weeks(spark, data_dir, series), 3, scope.UNFINISHED_YEARS)
     return last.select("year", "weeks_before_last", *WEEK_COUNTS, "avg_price")
 
 
-def holiday_fortnights(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_fortnights(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The last two weeks of every finished year of the register."""
     weeks = weekly.weekly_series(Inputs(spark, data_dir).sales())
     return weekly.last_weeks(weeks, 2, scope.UNFINISHED_YEARS).select("year", *WEEK_COUNTS)
 
 
-def pre_holiday_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def pre_holiday_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The last-but-two week of every finished year, when buyers rush to complete."""
     weeks = weekly.weekly_series(Inputs(spark, data_dir).sales())
     numbered = weekly.with_year_end_position(weeks, scope.UNFINISHED_YEARS)
     return numbered.where(F.col("weeks_before_last") == 2).select("year", *WEEK_COUNTS, "avg_price")
 
 
-def ordinary_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordinary_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The weeks since 2020 that are not year-end weeks, as a basis for comparisons."""
     year_ends = year_end_weeks(spark, data_dir).select("week_start")
     return _recent_weeks(spark, data_dir).select("week_start").subtract(year_ends)
 
 
-def tax_deadline_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def tax_deadline_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The sales of the two weeks in which a tax holiday ended."""
     weeks = _recent_weeks(spark, data_dir).select(*WEEK_COUNTS, "avg_price")
     return weeks.where(F.col("week_start").isin(list(scope.TAX_DEADLINE_WEEKS)))
 
 
-def weekly_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_markers(
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+) -> DataFrame:
     """The weekly counts, marked with holiday troughs, pre-holiday peaks and tax deadlines."""
-    weeks = _recent_weeks(spark, data_dir).select(*WEEK_COUNTS, "year")
+    weeks = _recent_weeks(spark, data_dir, series).select(*WEEK_COUNTS, "year")
     return weekly.with_markers(weeks, scope.TAX_DEADLINE_WEEKS, scope.UNFINISHED_YEARS).drop("year")
 
 
-def weekly_macro_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_macro_context(
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+) -> DataFrame:
     """The weekly counts since 2020 beside the interest rate and inflation on each Monday."""
     inputs = Inputs(spark, data_dir)
-    weeks = _recent_weeks(spark, data_dir).select(*WEEK_COUNTS)
+    weeks = _recent_weeks(spark, data_dir, series).select(*WEEK_COUNTS)
     weeks = economy.with_policy_rate(weeks, "week_start", inputs.rate_changes())
     return economy.with_inflation(weeks, "week_start", inputs.inflation())
 
 
-def sale_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_policy_rates(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The interest rate in force on the day of every sale."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.sales().select("transaction_id", "date_of_transfer")
     return economy.with_policy_rate(sales, "date_of_transfer", inputs.rate_changes())
 
 
-def sale_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_inflation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The inflation rate on the day of every sale, interpolated between months."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.sales().select("transaction_id", "date_of_transfer")
     return economy.with_inflation(sales, "date_of_transfer", inputs.inflation())
 
 
-def weekly_rate_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_rate_age(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every week's count with the date of the last rate change and the days gone by since."""
     inputs = Inputs(spark, data_dir)
     weeks = weekly.weekly_series(inputs.sales()).select(*WEEK_COUNTS)
@@ -99,63 +110,65 @@ def weekly_rate_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_inflation_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_inflation_context(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Every month's number of sales beside that month's published inflation."""
     inputs = Inputs(spark, data_dir)
     inflation = inputs.inflation().withColumnRenamed("rate", "inflation")
     return economy.monthly_counts(inputs.sales()).join(inflation, "month_start", "left")
 
 
-def rates_to_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+def rates_to_last_sale(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """All rate changes, extended to the day of the last sale so that the two charts end together."""
     inputs = Inputs(spark, data_dir)
     (last_day,) = inputs.sales().agg(F.max("date_of_transfer")).first()
     return economy.closed_series(inputs.rate_changes(), F.lit(last_day).cast("date"))
 
 
-def weeks_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def weeks_with_events(
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+) -> DataFrame:
     """The weekly counts since 2020 with the dated events that touch each week."""
-    touched = weekly.with_events(_recent_weeks(spark, data_dir), Inputs(spark, data_dir).events())
+    touched = weekly.with_events(_recent_weeks(spark, data_dir, series), Inputs(spark, data_dir).events())
     return touched.select("week_start", "label", "start_date", "end_date", "sale_count")
 
 
-def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_calendar(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The calendar of events, each with the number of sales made while it lasted."""
     inputs = Inputs(spark, data_dir)
     impact = weekly.event_impact(inputs.sales(), inputs.events())
     return impact.select("label", "start_date", "end_date", "sales_during")
 
 
-def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The pace of sales during each event and in the four weeks before and after it."""
     inputs = Inputs(spark, data_dir)
     return weekly.event_impact(inputs.sales(), inputs.events()).drop("start_date", "end_date")
 
 
-def period_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_trends(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Trend lines of the weekly counts for the slump, the recovery and the decline since 2020."""
     phases = literal_table(spark, scope.MARKET_PHASES, "period string, start_date date, end_date date")
     return weekly.period_trends(_recent_weeks(spark, data_dir), phases)
 
 
-def year_end_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_end_effect(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The size of the pre-holiday rush and the holiday trough in every finished year."""
     weeks = weekly.weekly_series(Inputs(spark, data_dir).sales())
     return weekly.year_end_effect(weeks, scope.UNFINISHED_YEARS)
 
 
-def weekly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_spikes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Unusually busy and quiet weeks, found from their neighbours instead of listed by hand."""
     return weekly.spikes(weekly.weekly_series(Inputs(spark, data_dir).sales()))
 
 
-def rate_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_period_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The number and mean price of the sales made while each interest rate was in force."""
     inputs = Inputs(spark, data_dir)
     return economy.rate_period_sales(inputs.sales(), inputs.rate_changes())
 
 
-def macro_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def macro_lag_correlation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How monthly sales since 2020 follow interest rates and inflation, up to a year later."""
     inputs = Inputs(spark, data_dir)
     sales = recent_sales(spark, data_dir)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.analysis import register
-from deedworks.sources.inputs import Inputs
+from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import scratch_folder
 
 
 def apply_monthly_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored register up to date with the releases it lacks, and return its sales."""
     inputs = Inputs(spark, data_dir)
@@ -20,7 +20,7 @@ def apply_monthly_changes(
     return stored.sales()
 
 
-def weekly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revisions(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """How late registrations, corrections and deletions revise weekly figures already reported."""
     inputs = Inputs(spark, data_dir)
     return register.weekly_revisions(inputs.sales(), inputs.changes())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,14 +33,22 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def create_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist, to be removed when the application exits."""
+def create_session_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Create a folder with a new name, to be removed when the application exits.
+
+    Returns its path and a function that removes it sooner.
+    """
+    path = f"{parent.rstrip('/')}/deedworks-{uuid.uuid4().hex}"
     store, location = _locate(spark, path)
-    if store.exists(location):
-        raise FileExistsError(path)
     store.mkdirs(location)
     store.deleteOnExit(location)
 
+    def remove() -> None:
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
+
+    return path, remove
+
 
 def largest_input_bytes(df: DataFrame) -> int:
     """The size of the largest table that a DataFrame reads, known without running a job."""

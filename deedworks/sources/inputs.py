@@ -11,6 +11,9 @@ from deedworks.sources.headed_csv import read_headed_csv
 from deedworks.sources.schemas import INPUTS
 from deedworks.sources.tables import StoredTable
 
+# One folder of inputs, or several that are searched in order.
+Folders = str | tuple[str, ...]
+
 
 def with_sale_day(sales: DataFrame) -> DataFrame:
     """Reduce ``date_of_transfer`` to its day, as every analysis expects."""
@@ -18,22 +21,24 @@ def with_sale_day(sales: DataFrame) -> DataFrame:
 
 
 class Inputs:
-    """Lazy readers for the tables of one folder, with declared schemas."""
+    """Lazy readers for the input tables, with declared schemas."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, data_dir: Folders):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        folders = data_dir if isinstance(data_dir, tuple) else (data_dir,)
+        self.folders = tuple(str(folder).rstrip("/") for folder in folders)
 
     def path(self, name: str) -> str:
-        """Where an input is held; Parquet wins over a stored table, and that over CSV."""
-        stem = f"{self.folder}/{name}"
-        if files.exists(self.spark, f"{stem}.parquet"):
-            return f"{stem}.parquet"
-        if version := StoredTable(self.spark, stem).latest():
-            return version.path
-        if files.exists(self.spark, f"{stem}.csv"):
-            return f"{stem}.csv"
-        raise InputError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
+        """Where an input is held; in a folder, Parquet wins over a stored table, and that over CSV."""
+        for folder in self.folders:
+            stem = f"{folder}/{name}"
+            if files.exists(self.spark, f"{stem}.parquet"):
+                return f"{stem}.parquet"
+            if version := StoredTable(self.spark, stem).latest():
+                return version.path
+            if files.exists(self.spark, f"{stem}.csv"):
+                return f"{stem}.csv"
+        raise InputError(f"Neither {name}.parquet nor {name}.csv is in {', '.join(self.folders)}")
 
     def table(self, name: str) -> DataFrame:
         """An input under its published column names. Only the sales' CSV has no header."""

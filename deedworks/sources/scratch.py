@@ -7,8 +7,9 @@ true size, so that Spark broadcasts it only when it really is small.
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from deedworks.sources import files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without."""
@@ -32,17 +35,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application exits."""
-    folder = f"{shared_folder(spark).rstrip('/')}/deedworks-{uuid.uuid4().hex}"
-    files.create_session_folder(spark, folder)
-    return folder
+    return files.create_session_folder(spark, shared_folder(spark))[0]
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a working table and return that table."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder, remove = files.create_session_folder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def releasing_working_tables() -> Iterator[None]:
+    """Remove the tables materialized in a block when it ends, instead of at exit.
+
+    For jobs whose results are stored or collected inside the block.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def is_large(df: DataFrame) -> bool:

@@ -83,9 +83,12 @@ class TileTotals:
         added = winners.withColumn("sign", F.lit(1))
         taken_back = self._contributions.lookup(winners).withColumn("sign", F.lit(-1))
         moves = added.unionByName(taken_back).where(~is_deletion())
-        differences = tiles.placed(tiles.placement_totals(moves, self._located, ["sign"])).select(
-            "tile_name", *((F.col("sign") * F.col(name)).alias(name) for name in tiles.MEASURES)
+        by_postcode = moves.groupBy("postcode").agg(
+            F.sum("sign").alias("sale_count"),
+            F.sum(F.col("sign") * F.col("price")).alias("total_price"),
         )
+        placed = by_postcode.join(self._located.dropna(subset="tile_name"), "postcode")
+        differences = placed.select("tile_name", *tiles.MEASURES)
         totals = tiles.sum_measures(differences.unionByName(self._totals.read()), "tile_name")
         return totals.where(F.col("sale_count") > 0)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from deedworks.sources import schemas
 from deedworks.sources.deliveries import as_lines
 from deedworks.sources.inputs import with_sale_day
+from deedworks.sources.scratch import releasing_working_tables
 from deedworks.sources.tables import StoredTable
 
 
@@ -45,6 +46,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+@releasing_working_tables()
 def update_once(table: StoredTable, batch_id: int, updated: Callable[[], DataFrame]) -> None:
     """Store a table's next version for a batch, unless a stopped run has already done so.
 

@@ -97,16 +97,16 @@ def test_the_register_survives_a_stop_at_any_write(spark, tmp_path, stopped_at):
     )
     register = Register(spark, tmp_path)
     register.start(sales(spark, {}, {}, {}, {}))
-    register.apply(feed, [date(2025, 2, 28)])
+    register.catch_up(feed.where("month(release_date) = 2 OR transaction_id = 'T0'"))
     with stopping_before_write(stopped_at), pytest.raises(Stop):
         register.catch_up(feed, releases_per_run=1)
-    assert register.pending_releases(feed) == [date(2025, 1, 28), date(2025, 3, 28)]
+    assert list(register.pending_releases(feed)) == [date(2025, 1, 28), date(2025, 3, 28)]
 
     restarted = Register(spark, tmp_path)
     restarted.start(sales(spark))
     restarted.catch_up(feed, releases_per_run=1)
-    restarted.apply(feed, [date(2025, 1, 28), date(2025, 2, 28)])
-    assert restarted.pending_releases(feed) == []
+    assert not restarted.pending_releases(feed)
+    restarted.catch_up(feed.union(feed).where("month(release_date) < 3"))
     assert rows(restarted.set_aside(), "transaction_id") == [("T3",)]
     assert rows(restarted.sales(), "transaction_id", "price", "street", "release_date") == [
         ("T0", 1, None, date(2025, 1, 28)),
