@@ -192,6 +192,7 @@ def resale_jumps(sales: DataFrame, factor: int = 10) -> DataFrame:
     fold = F.call_function("div", F.greatest(price, earlier), F.least(price, earlier))
     return resales.where(F.col("previous").isNotNull()).select(
         "transaction_id",
+        "date_of_transfer",
         F.col("previous.transaction_id").alias("previous_id"),
         F.datediff("date_of_transfer", "previous.date_of_transfer").alias("days_between"),
         (price / earlier).alias("price_ratio"),
@@ -214,3 +215,29 @@ def recover_postcodes(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
         F.coalesce("candidate_count", F.lit(0)).alias("candidate_count"),
         F.when(F.col("candidate_count") == 1, F.col("postcode")).alias("proposed_postcode"),
     )
+
+
+def with_corrections(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Act on the audits: add ``best_postcode``, its ``postcode_source`` and any ``exclusion``.
+
+    No sale is removed. A model would leave out those marked ``repeat`` or ``price_outlier``.
+    """
+    key = "transaction_id"
+    repeats = duplicate_sales(sales).where("is_extra").select(key, "is_extra")
+    outliers = postcode_outliers(sales).select(key, F.lit(True).alias("is_outlier"))
+    proposals = recover_postcodes(sales, postcodes).select(key, "proposed_postcode").dropna()
+    findings = repeats.join(outliers, key, "full").join(proposals, key, "full")
+
+    tidy, proposed = tidy_postcode(F.col("postcode")), F.col("proposed_postcode")
+    source = (
+        F.when(tidy == F.col("postcode"), "as_written")
+        .when(tidy.isNotNull(), "tidied")
+        .when(proposed.isNotNull(), "recovered")
+    )
+    exclusion = F.when(F.col("is_extra"), "repeat").when(F.col("is_outlier"), "price_outlier")
+    return sales.join(materialize_if_large(findings), key, "left").select(
+        *sales.columns,
+        F.coalesce(tidy, proposed).alias("best_postcode"),
+        source.alias("postcode_source"),
+        exclusion.alias("exclusion"),
+    )

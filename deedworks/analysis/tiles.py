@@ -161,6 +161,20 @@ def price_shift(sales: DataFrame, located: DataFrame, turning_day: date) -> Data
     return levels.withColumn("shift", F.col("level_since") / F.col("level_before"))
 
 
+def shift_by_density(shifts: DataFrame) -> DataFrame:
+    """Average ``price_shift`` over bands of tiles whose earlier sales counts differ by a doubling."""
+    band = F.pow(2, F.length(F.bin("count_before")) - 1).cast("bigint").alias("fewest_sales")
+    return (
+        shifts.dropna(subset="shift")
+        .groupBy(band)
+        .agg(
+            F.count("*").alias("tile_count"),
+            F.sum("count_since").alias("count_since"),
+            F.exp(F.avg(F.log("shift"))).alias("mean_shift"),
+        )
+    )
+
+
 def pyramid(
     sales: DataFrame, postcodes: DataFrame, cell_sizes: Sequence[int] = (1_000, 10_000, 100_000)
 ) -> DataFrame:

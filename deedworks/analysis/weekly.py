@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deedworks.functions.dates import date_parts, mondays, week_start
 from deedworks.operators.correlation import varies
+from deedworks.sources.scratch import materialize_if_large
 
 QUARTILES = {"lower_quartile": 0.25, "median_price": 0.5, "upper_quartile": 0.75}
 # A sketched quartile's rank is off by at most the group's size divided by this.
@@ -88,9 +89,10 @@ def year_end_effect(weeks: DataFrame, unfinished_years: Sequence[int] = ()) -> D
 
 def spikes(weeks: DataFrame, reach: int = 6, high: float = 1.5, low: float = 0.5) -> DataFrame:
     """Class every week, empty ones too, against the median of ``reach`` weeks on either side."""
+    weeks = materialize_if_large(weeks.select("week_start", "sale_count"))
     span = weeks.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
     calendar = span.select(F.explode(mondays("first", "last")).alias("week_start"))
-    filled = calendar.join(weeks.select("week_start", "sale_count"), "week_start", "left").fillna(0)
+    filled = calendar.join(weeks, "week_start", "left").fillna(0)
 
     # Each week hands its count to itself and to the weeks around it.
     handed = filled.withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))

@@ -131,6 +131,11 @@ def tile_price_shift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return tiles.price_shift(inputs.sales(), _located(inputs), scope.RECENT_START)
 
 
+def price_shift_by_density(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Whether quiet, rural squares have gained on busy ones since 2020, as a geometric mean."""
+    return tiles.shift_by_density(tile_price_shift(spark, data_dir))
+
+
 def grid_pyramid(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Sales on 1 km, 10 km and 100 km grids, for heat maps at several zoom levels."""
     inputs = Inputs(spark, data_dir)

@@ -89,6 +89,12 @@ FROM (
 WHERE tile_name IS NOT NULL GROUP BY tile_name
 """
 
+PRICE_SHIFT_BY_DENSITY = f"""
+SELECT (2 ** floor(log2(count_before + 0.5)))::BIGINT AS fewest_sales, count(*) AS tile_count,
+       sum(count_since)::BIGINT AS count_since, geomean(shift) AS mean_shift
+FROM ({TILE_PRICE_SHIFT}) WHERE shift IS NOT NULL GROUP BY fewest_sales
+"""
+
 GRID_PYRAMID = f"""
 SELECT cell_size, floor(easting / cell_size)::INT AS ix, floor(northing / cell_size)::INT AS iy,
        count(*) AS sale_count, avg(price) AS avg_price, median(price::DOUBLE) AS median_price

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.analysis import certificates, valuation
+from deedworks.analysis import certificates, price_index, valuation
 from deedworks.analysis import price_model as linear
 from deedworks.analysis.amenities import amenity_features
 from deedworks.plans import scope
@@ -50,6 +50,11 @@ def price_model_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return linear.drift(_training(spark, data_dir), scope.FIRST_TEST_YEAR)
 
 
+def repeat_sales_index(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """A yearly price index from resales of the same home, which shows what a single slope misses."""
+    return price_index.repeat_sales_index(Inputs(spark, data_dir).sales())
+
+
 def price_per_square_metre(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The median price per square metre by year and energy rating."""
     inputs = Inputs(spark, data_dir)

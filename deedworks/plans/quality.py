@@ -95,10 +95,17 @@ def postcode_price_outliers(spark: SparkSession, data_dir: Folders) -> DataFrame
 
 def resale_price_jumps(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Each resale against the previous sale of its address, with tenfold jumps flagged."""
-    return quality.resale_jumps(Inputs(spark, data_dir).sales())
+    return quality.resale_jumps(Inputs(spark, data_dir).sales()).drop("date_of_transfer")
 
 
 def recover_missing_postcodes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """A proposed postcode for each sale without one, from other sales of the same building."""
     inputs = Inputs(spark, data_dir)
     return quality.recover_postcodes(inputs.sales(), inputs.postcodes())
+
+
+def sale_corrections(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """What the audits mean for each sale: its best postcode and any reason to leave it out."""
+    inputs = Inputs(spark, data_dir)
+    corrected = quality.with_corrections(inputs.sales(), inputs.postcodes())
+    return corrected.select("transaction_id", "best_postcode", "postcode_source", "exclusion")

@@ -126,3 +126,15 @@ SELECT transaction_id, count(pcds) AS candidate_count,
 FROM price_paid LEFT JOIN donors USING (paon, street, town_city)
 WHERE postcode IS NULL GROUP BY transaction_id
 """
+
+SALE_CORRECTIONS = f"""
+SELECT transaction_id, coalesce(tidy_postcode, proposed_postcode) AS best_postcode,
+       CASE WHEN status = 'valid' THEN 'as_written' WHEN tidy_postcode IS NOT NULL THEN 'tidied'
+            WHEN proposed_postcode IS NOT NULL THEN 'recovered' END AS postcode_source,
+       CASE WHEN is_extra THEN 'repeat' WHEN direction IS NOT NULL THEN 'price_outlier' END
+           AS exclusion
+FROM ({VALIDATE_POSTCODES})
+LEFT JOIN ({RECOVER_MISSING_POSTCODES}) USING (transaction_id)
+LEFT JOIN ({DUPLICATE_SALES_AUDIT}) USING (transaction_id)
+LEFT JOIN ({POSTCODE_PRICE_OUTLIERS}) USING (transaction_id)
+"""

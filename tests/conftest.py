@@ -14,7 +14,8 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4"})
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.maxMetadataStringLength": "1000"}
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

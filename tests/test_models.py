@@ -1,5 +1,7 @@
 """The regressions against dense least squares, and the richer models on held-out sales."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deedworks.analysis import price_model
 from deedworks.analysis.certificates import NUMERIC_FIELDS
+from deedworks.analysis.price_index import repeat_sales_index
 from deedworks.operators import regression
 from deedworks.operators.selection import select_features
 from deedworks.plans import models
@@ -95,6 +98,19 @@ def test_an_unbounded_category_is_refused_or_cut_to_its_commonest_levels(spark):
     assert regression.observed_levels(texts, ["x"], commonest=2) == {"x": ["0", "z"]}
 
 
+def test_the_resale_index_follows_the_market_whatever_the_mix_of_homes(spark, either_size):
+    market = {2000: 100, 2001: 120, 2002: 90, 2003: 150}
+    homes = {1: [2000, 2001], 50: [2001, 2002, 2002], 7: [2000, 2003], 900: [2002, 2003], 3: [2001]}
+    records = [
+        {"paon": str(size), "price": size * market[year], "date_of_transfer": date(year, 6, 1)}
+        for size, years in homes.items()
+        for year in years
+    ]
+    extra_zeros = {"paon": "3", "price": 45_000, "date_of_transfer": date(2003, 1, 1)}
+    index = repeat_sales_index(builders.sales(spark, *records, extra_zeros))
+    assert builders.rows(index) == [(year, 2, pytest.approx(level)) for year, level in market.items()]
+
+
 def valuations(spark, folder: str, output_dir=None) -> pd.DataFrame:
     predictions = models.price_model_with_certificates(spark, folder, output_dir)
     return predictions.toPandas().set_index("transaction_id").sort_index()

@@ -1,7 +1,10 @@
 """Every report that SQL can state, on ordinary, awkward and empty tables."""
 
+import re
+from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 
 import pytest
 
@@ -21,7 +24,11 @@ WITHOUT_SQL = [name for name in REPORTS if name not in WITH_SQL]
 
 
 def check(spark, name: str, folder: str) -> None:
-    assert_matches_sql(REPORTS[name](spark, folder), folder, _sql_of(REPORTS[name]))
+    result = REPORTS[name](spark, folder)
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.getvalue())
+    assert_matches_sql(result, folder, _sql_of(REPORTS[name]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

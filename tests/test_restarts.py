@@ -10,12 +10,12 @@ from deedworks.analysis import tiles
 from deedworks.analysis.register import Register
 from deedworks.analysis.tile_store import MergedTotals, YearlyPartials
 from deedworks.errors import InputError
-from deedworks.plans import full_run, maps_sql, timeline_sql
+from deedworks.plans import full_run, maps_sql, market_sql, quality_sql, timeline_sql
 from deedworks.sources.scratch import literal_table
 from deedworks.sources.tables import StoredTable
 from tests import awkward_tables
 from tests.builders import change, changes, rows, sales
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, connect
 from tests.stops import Stop, stopping_before_write
 
 
@@ -38,6 +38,28 @@ def test_the_full_run_redoes_only_unfinished_reports(spark, tiny_dir, tmp_path):
         assert_matches_sql(StoredTable(spark, tmp_path / name).read(), tiny_dir, sql)
 
 
+def test_the_full_run_works_from_csv_files_alone(spark, tiny_dir, tmp_path, tmp_path_factory):
+    # A delivery cannot tell empty text from a missing value.
+    no_empties = "UPDATE price_paid SET postcode = nullif(postcode, '')"
+    source = awkward_tables.write(tiny_dir, tmp_path_factory.mktemp("source"), no_empties)
+    as_delivered = "* REPLACE (strftime(date_of_transfer, '%Y-%m-%d %H:%M') AS date_of_transfer)"
+    with connect(source) as tables:
+        for name in full_run.NEEDED_INPUTS:
+            is_sales = name == "price_paid"
+            table = tables.sql(f"SELECT {as_delivered if is_sales else '*'} FROM {name}")
+            table.write_csv(f"{tmp_path}/{name}.csv", header=not is_sales)
+    out = tmp_path / "out"
+    assert full_run.full_analysis_run(spark, tmp_path, str(out)).count() == 11
+    assert StoredTable(spark, out / "loaded/quarantine").read().isEmpty()
+    for name, sql in (
+        ("tile_heatmap", maps_sql.TILE_HEATMAP),
+        ("missing_postcode_audit", quality_sql.MISSING_POSTCODE_AUDIT),
+        ("district_sales", market_sql.DISTRICT_SALES),
+        ("weeks_with_events", timeline_sql.WEEKS_WITH_EVENTS),
+    ):
+        assert_matches_sql(StoredTable(spark, out / name).read(), source, sql)
+
+
 def test_the_full_run_checks_its_inputs_before_writing(spark, tiny_dir, tmp_path):
     out, partial = tmp_path / "out", tmp_path / "partial"
     awkward_tables.write(tiny_dir, tmp_path, "ALTER TABLE calendar_events DROP end_date")

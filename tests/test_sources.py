@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from deedworks.errors import InputError
 from deedworks.plans import loading, market
 from deedworks.session import using_settings
-from deedworks.sources import deliveries, lookups, scratch
+from deedworks.sources import deliveries, files, lookups, scratch
 from deedworks.sources.inputs import Inputs
 from deedworks.sources.tables import StoredTable
 from tests.builders import column, rows
@@ -167,6 +167,15 @@ def test_working_tables_go_to_the_configured_checkpoint_folder(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_only_the_working_tables_of_a_block_are_released_with_it(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.releasing_working_tables():
+        released = scratch.materialize(kept).inputFiles()
+        output = scratch.scratch_folder(spark)
+    assert not any(files.exists(spark, file) for file in released)
+    assert files.exists(spark, output) and scratch.materialize(kept).count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
