@@ -67,7 +67,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], *others: DataFrame) -> Hot
     """
     if not any(map(is_large, (df, *others))):
         return HotKeys(tuple(keys))
-    slices = min(SLICES_PER_PARTITION * _shuffle_partitions(df), MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(df), MAX_SLICES)
     key_hash = F.xxhash64(*keys).alias("hash")
     samples = (rows.sample(SAMPLE_FRACTION, seed=1).select(key_hash) for rows in (df, *others))
     hashes = reduce(DataFrame.union, samples)
@@ -81,14 +81,14 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], *others: DataFrame) -> Hot
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows, or whole keys, over all cores, for work that is heavy despite few bytes."""
-    spark = df.sparkSession
-    partitions = spark.sparkContext.defaultParallelism
+    partitions = df.sparkSession.sparkContext.defaultParallelism
     if is_large(df):
-        partitions = max(partitions, _shuffle_partitions(df))
+        partitions = max(partitions, shuffle_partitions(df))
     return df.repartition(partitions, *keys)
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle width, which its owner has sized to the data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedworks.operators.skew import shuffle_partitions
 from deedworks.sources import files
-from deedworks.sources.tables import FULL, StoredTable, Version
+from deedworks.sources.scratch import is_large
+from deedworks.sources.tables import StoredTable, Version
 
 UPDATES = "updates"
 # The table is rewritten whole once its pending updates reach this share of its size.
 REWRITE_SHARE = 0.25
+# Spark's own limit.
+MAX_BUCKETS = 100_000
 
 
 def latest_per_key(rows: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -27,7 +33,8 @@ class UpsertTable:
     """A stored table with one row per ``key``, in which a larger ``sequence`` replaces a row.
 
     It consists of its last full version and the updates stored since. Each upsert is a single
-    write, and repeating one, or making them in another order, gives the same table.
+    write, and repeating one, or making them in another order, gives the same table. A large
+    full version is bucketed on the key, so reads and lookups shuffle only what has changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, sequence: str):
@@ -41,25 +48,30 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store rows with distinct keys as the whole table."""
-        self._table.write(rows)
+        if is_large(rows):
+            self._table.write_bucketed(rows, self.key, min(shuffle_partitions(rows), MAX_BUCKETS))
+        else:
+            self._table.write(rows)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        full, updates = self._current_versions()
-        rows = self._rows([full])
-        return self._overlay(rows, self._latest(self._rows(updates))) if updates else rows
+        rows, *updates = self._parts()
+        return self._overlay(rows, self._latest(*updates)) if updates else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in a DataFrame."""
-        return self._latest(self._history().join(keys.select(self.key), self.key, "left_semi"))
+        found = (part.join(keys.select(self.key), self.key, "left_semi") for part in self._parts())
+        return self._latest(reduce(DataFrame.unionByName, found))
 
     def newer(self, changes: DataFrame) -> DataFrame:
         """Each key's latest change, unless the table already holds one at least as late."""
-        # Rows that were never changed cannot win, and the file scan skips them.
-        held = self._history().where(F.col(self.sequence).isNotNull())
-        held = held.select(self.key, self.sequence).toDF("_key", "_sequence")
-        is_stale = (F.col("_key") == F.col(self.key)) & (F.col("_sequence") >= F.col(self.sequence))
-        return self._latest(changes).join(held, is_stale, "left_anti")
+        is_stale = (F.col("_key") == F.col(self.key)) & (F.col("_held") >= F.col(self.sequence))
+        latest = self._latest(changes)
+        for part in self._parts():
+            # Rows that were never changed cannot win, and the file scan skips them.
+            held = part.select(self.key, self.sequence).toDF("_key", "_held")
+            latest = latest.join(held.where(F.col("_held").isNotNull()), is_stale, "left_anti")
+        return latest
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert the changes of new keys and replace the rows that a change outdates."""
@@ -77,15 +89,16 @@ class UpsertTable:
         versions = self._table.versions()
         if not versions:
             raise FileNotFoundError(f"No finished table in {self._table.path}")
-        full = max(version for version in versions if version.label == FULL)
+        full = max(version for version in versions if version.label != UPDATES)
         return full, [version for version in versions if version > full]
 
-    def _history(self) -> DataFrame:
+    def _parts(self) -> list[DataFrame]:
+        """The full version and, if there are any, the updates; a union would lose the buckets."""
         full, updates = self._current_versions()
-        return self._rows([full, *updates])
-
-    def _rows(self, versions: list[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.path for version in versions))
+        parts = [self._table.read_bucketed(full, self.key)]
+        if updates:
+            parts.append(self.spark.read.schema(parts[0].schema).parquet(*(v.path for v in updates)))
+        return parts
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.sequence)

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with its file system."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     store, location = _locate(spark, folder)

@@ -7,7 +7,9 @@ Nothing is overwritten or deleted, so readers of an older version are never dist
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.sources import files
 
 FULL = "full"
+_BUCKETED = "buckets-"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_NAME = re.compile(r"v([0-9]+)\.(.+)")
 
 
@@ -53,12 +57,43 @@ class StoredTable:
         self, df: DataFrame, label: str = FULL, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store a new version and return its rows."""
-        number = max((version.number for version in self._attempts()), default=0) + 1
-        path = f"{self.path}/v{number:06d}.{label}"
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by))
+        path = self._next_path(label)
+        df.write.options(**_MARK_SUCCESS).parquet(path, partitionBy=list(partition_by))
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def write_bucketed(self, df: DataFrame, key: str, buckets: int) -> None:
+        """Store a new version hashed on a key, with one file per bucket."""
+        path = self._next_path(f"{_BUCKETED}{buckets}")
+        writer = df.repartition(buckets, key).write.options(**_MARK_SUCCESS).bucketBy(buckets, key)
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", path=files.qualified(self.spark, path))
+
+    def read_bucketed(self, version: Version, key: str) -> DataFrame:
+        """A version's rows. If it was bucketed on the key, joins on that do not shuffle it."""
+        rows = self.spark.read.parquet(version.path)
+        if not version.label.startswith(_BUCKETED):
+            return rows
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet CLUSTERED BY ({key})"
+                f" INTO {int(version.label.removeprefix(_BUCKETED))} BUCKETS LOCATION :path",
+                {"path": files.qualified(self.spark, version.path)},
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows buckets only through its catalog. Dropping an external entry keeps its files."""
+        name = f"deedworks_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _next_path(self, label: str) -> str:
+        number = max((version.number for version in self._attempts()), default=0) + 1
+        return f"{self.path}/v{number:06d}.{label}"
+
     def _attempts(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
         return sorted(Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)

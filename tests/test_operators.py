@@ -183,7 +183,7 @@ def test_neighbour_searches_are_exact_in_clusters_and_far_away(spark, either_siz
 
 
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
-def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, tmp_path, order):
+def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, tmp_path, either_size, order):
     batches = [
         [("a", 1, "first"), ("b", 1, "first"), ("a", 1, "first")],
         [("a", 2, None), ("c", 2, "second")],
@@ -202,5 +202,14 @@ def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, tmp_path, o
         ("z", None, "start"),
     ]
     assert rows(table.lookup(column(spark, "ayz", "key string"))) == [("a", 2, None), ("z", None, "start")]
-    labels = [version.label for version in StoredTable(spark, tmp_path).versions()]
-    assert labels[:3] == ["full", "updates", "full"]
+    is_partial = [version.label == "updates" for version in StoredTable(spark, tmp_path).versions()]
+    assert is_partial[:2] == [False, True] and not all(is_partial[2:])
+
+
+def test_a_large_upserted_table_is_read_without_shuffling_it(spark, tmp_path, as_large, capsys):
+    table = UpsertTable(spark, tmp_path / "it's a table", "id", "release")
+    table.replace(spark.range(100).withColumn("release", F.lit(0)))
+    table.upsert(spark.range(95, 105).withColumn("release", F.lit(1)))
+    table.read().explain("formatted")
+    assert "Bucketed: true" in capsys.readouterr().out
+    assert rows(table.read()) == [(key, int(key >= 95)) for key in range(105)]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deedworks.plans.catalogue import reports
 
@@ -50,8 +51,23 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir, capsys, name
         "column_profile",
         "tile_adjusted_prices",
         "weekly_revisions",
+        "tile_heatmap",
+        "tile_price_shift",
+        "histogram_right_closed",
+        "skew_summary",
+        "ks_test",
+        "link_sales_to_certificates",
     ],
 )
-def test_a_report_with_branches_still_reads_the_sales_once(spark, tiny_dir, as_large, capsys, name):
-    scans = re.findall(r"FileScan parquet .*", executed(REPORTS[name](spark, tiny_dir), capsys))
-    assert sum("price_paid.parquet" in scan for scan in scans) == 1
+def test_a_report_with_branches_reads_the_sales_once(
+    spark, tiny_dir, as_large, capsys, monkeypatch, name
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, *arguments, **options):
+        plans.append(executed(writer._df, capsys))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    plans.append(executed(REPORTS[name](spark, tiny_dir), capsys))
+    assert len(re.findall(r"FileScan parquet .*price_paid\.parquet", "".join(plans))) == 1
