@@ -8,8 +8,9 @@ are the result. Addresses with different house or flat numbers never match.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.analysis.market import sale_year, sold_since
@@ -29,14 +30,14 @@ LINK_METHODS = ("exact", "fuzzy", "uprn")
 FLAT_TYPES = ("Flat", "Maisonette")
 
 
-def keyed_sales(sales: DataFrame, *columns) -> DataFrame:
+def keyed_sales(sales: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of every sale, with its ``postcode`` and ``address_key``."""
     key = address_key("saon", "paon", "street").alias("address_key")
     return sales.select(*columns, "postcode", key)
 
 
-def keyed_certificates(certificates: DataFrame, *columns) -> DataFrame:
-    """Some columns of every certificate row, with ``postcode`` and ``address_key``, null if empty."""
+def keyed_certificates(certificates: DataFrame, *columns: Column | str) -> DataFrame:
+    """The same for certificate rows. An empty key becomes null, so that it matches nothing."""
     key = F.nullif(address_key("address1", "address2", "address3"), F.lit(""))
     return certificates.select(*columns, "postcode", key.alias("address_key"))
 
@@ -77,10 +78,14 @@ class FuzzyLinker:
     """The cleaned addresses of both sources, stored once, and the linkages that build on them."""
 
     def __init__(self, sales: DataFrame, certificates: DataFrame):
-        self._sales = materialize(keyed_sales(sales, "transaction_id", "date_of_transfer"))
+        self._unstored_sales = keyed_sales(sales, "transaction_id", "date_of_transfer")
         facts = ("certificate_id", "uprn", "inspection_date")
         self._certificates = materialize(keyed_certificates(certificates, *facts).distinct())
 
+    @cached_property
+    def _sales(self) -> DataFrame:
+        return materialize_if_large(self._unstored_sales)
+
     def _address_matches(self, sales: DataFrame, min_pct: int) -> DataFrame:
         """The pairs of a sale address and a certificate address that score at least ``min_pct``.
 
@@ -109,8 +114,8 @@ class FuzzyLinker:
             self._address_matches(self._sales, min_pct).select(*ADDRESS, "matched_key", "score")
         )
         known = _as_matched(self._certificates.select(*ADDRESS, "certificate_id"))
-        offers = materialize_if_large(pair_join(matches, known, MATCHED_ADDRESS).drop("matched_key"))
-        pairs = pair_join(self._sales, offers, ADDRESS, keep_unmatched=True)
+        offers = pair_join(matches, known, MATCHED_ADDRESS).drop("matched_key")
+        pairs = pair_join(self._sales, materialize_if_large(offers), ADDRESS, keep_unmatched=True)
         return pairs.select("transaction_id", "certificate_id", "score")
 
     def property_pairs(self, anchor_pct: int = ANCHOR_PCT) -> DataFrame:
@@ -147,9 +152,8 @@ class FuzzyLinker:
         questions = pair_join(occasions, by_address.unionByName(by_number), ADDRESS)
         answers = _latest_certificate(materialize_if_large(questions), history, ["source"])
         directness = -F.array_position(F.lit(list(LINK_METHODS)), F.col("link_method"))
-        link = F.max_by(
-            F.struct(*dated, "link_method"), F.struct("inspection_date", "certificate_id", directness)
-        )
+        preference = F.struct("inspection_date", "certificate_id", directness)
+        link = F.max_by(F.struct(*dated, "link_method"), preference)
         chosen = answers.dropna(subset="certificate_id").groupBy(*occasion).agg(link.alias("link"))
         return lookup_join(self._sales, chosen, occasion).select("transaction_id", "link.*")
 
@@ -157,7 +161,7 @@ class FuzzyLinker:
         """Pairs, matched sales and sales torn between property numbers, at each threshold."""
         thresholds = F.explode(F.lit(list(pcts))).alias("threshold_pct")
         per_address = (
-            self._address_matches(self._sales, min(pcts))
+            self._address_matches(self._unstored_sales, min(pcts))
             .select("*", thresholds)
             .where(reaches(F.col("threshold_pct")))
             .groupBy("threshold_pct", *ADDRESS, "sales")
@@ -166,7 +170,7 @@ class FuzzyLinker:
                 (F.min("lowest_uprn") < F.max("highest_uprn")).alias("is_ambiguous"),
             )
         )
-        every_threshold = self._sales.sparkSession.range(1).select(thresholds)
+        every_threshold = per_address.sparkSession.range(1).select(thresholds)
         sales = F.col("sales")
         return (
             per_address.unionByName(every_threshold, allowMissingColumns=True)
@@ -184,18 +188,20 @@ def _as_matched(certificates: DataFrame) -> DataFrame:
     return certificates.withColumnRenamed("address_key", "matched_key")
 
 
-def _address_source(key: str):
+def _address_source(key: str) -> Column:
     """Keys and property numbers hold no ``|``, so no two sources share a name."""
     return F.concat(key, F.lit("|"), "postcode").alias("source")
 
 
-def _number_source():
+def _number_source() -> Column:
     return F.col("uprn").cast("string").alias("source")
 
 
 def _anchors(matches: DataFrame) -> DataFrame:
     """Per sale address, the ``uprn`` and ``anchor_score`` of its best match with a number."""
-    best = F.max(F.struct(F.col("score").alias("anchor_score"), F.col("highest_uprn").alias("uprn")))
+    best = F.max(
+        F.struct(F.col("score").alias("anchor_score"), F.col("highest_uprn").alias("uprn"))
+    )
     numbered = matches.dropna(subset="highest_uprn")
     return numbered.groupBy(*ADDRESS).agg(best.alias("best")).select(*ADDRESS, "best.*")
 

@@ -75,7 +75,9 @@ def district_years(sales: DataFrame) -> DataFrame:
     def ratio(measure: str) -> Column:
         return F.when(follows, F.try_divide(measure, F.lag(measure).over(history)))
 
-    return years.withColumns({"count_ratio": ratio("sale_count"), "price_ratio": ratio("avg_price")})
+    return years.withColumns(
+        {"count_ratio": ratio("sale_count"), "price_ratio": ratio("avg_price")}
+    )
 
 
 def market_mix(sales: DataFrame, postcodes: DataFrame, regions: DataFrame) -> DataFrame:

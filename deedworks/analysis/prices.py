@@ -100,7 +100,9 @@ def study_distribution(sales: DataFrame, bins: int = BINS) -> DistributionStudy:
     counts = trimmed_counts(sales)
     fits = fitting.fit_families(counts)
     lognormal = next((fit for fit in as_distributions(fits) if fit.family == "lognorm"), None)
-    return DistributionStudy(rank_families(counts, fits), _lognormal_curves(counts, lognormal, bins))
+    return DistributionStudy(
+        rank_families(counts, fits), _lognormal_curves(counts, lognormal, bins)
+    )
 
 
 def skew_summary(sales: DataFrame, key: str = "property_type") -> DataFrame:

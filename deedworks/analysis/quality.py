@@ -65,8 +65,9 @@ def extreme_prices(sales: DataFrame) -> DataFrame:
 
 def as_fields(records: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """Turn each record into ``field`` and ``value`` rows of text, nulls included."""
-    pairs = [F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields]
-    return records.select(key, F.inline(F.array(*pairs)))
+    values = F.array(*(F.col(field).cast("string") for field in fields))
+    by_field = F.map_from_arrays(F.lit(list(fields)), values)
+    return records.select(key, F.explode(by_field).alias("field", "value"))
 
 
 def with_postcode_status(sales: DataFrame) -> DataFrame:
@@ -204,8 +205,8 @@ def recover_postcodes(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
     """For each sale without a postcode, the one listed postcode of its building, if unanimous."""
     missing = materialize_if_large(without_postcode(sales).select("transaction_id", *BUILDING))
     buildings = missing.select(*BUILDING).distinct()
-    same_building = lookup_join(sales.select(*BUILDING, "postcode"), buildings, BUILDING, "left_semi")
-    offers = materialize_if_large(same_building.distinct())
+    offers = lookup_join(sales.select(*BUILDING, "postcode"), buildings, BUILDING, "left_semi")
+    offers = materialize_if_large(offers.distinct())
     donors = lookup_join(offers, postcodes.select("postcode"), ["postcode"], "left_semi")
     candidates = donors.groupBy(*BUILDING).agg(
         F.count("*").alias("candidate_count"), F.min("postcode").alias("postcode")

@@ -19,9 +19,11 @@ class YearlyPartials:
         self._table = StoredTable(spark, path)
 
     def compute(self, sales: DataFrame, located: DataFrame, first: int, last: int) -> None:
-        """Replace the years ``first`` to ``last``, even with nothing, in one pass over the sales."""
+        """Replace the years ``first`` to ``last``, even with nothing, in a single pass."""
         partials = tiles.yearly_partials(sold_in(sales, first, last), located)
-        self._table.write(partials.repartition(last - first + 1, "year"), f"{first}-{last}", ["year"])
+        self._table.write(
+            partials.repartition(last - first + 1, "year"), f"{first}-{last}", ["year"]
+        )
 
     def read(self) -> DataFrame:
         """``tile_name``, ``year``, ``sale_count`` and ``total_price`` of all stored years."""
@@ -63,4 +65,6 @@ class MergedTotals:
     def read(self) -> DataFrame:
         """Each tile's ``year_count``, ``sale_count``, ``total_price`` and ``avg_price``."""
         year_count = F.size("years").alias("year_count")
-        return self._table.read().select("tile_name", year_count, *tiles.MEASURES, tiles.avg_price())
+        return self._table.read().select(
+            "tile_name", year_count, *tiles.MEASURES, tiles.avg_price()
+        )

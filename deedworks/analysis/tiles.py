@@ -95,7 +95,7 @@ def coverage(totals: DataFrame) -> DataFrame:
 
 def yearly_partials(sales: DataFrame, located: DataFrame) -> DataFrame:
     """Count and price total per tile and year, which add up across years."""
-    return placed(placement_totals(sales.select("postcode", "price", sale_year()), located, ["year"]))
+    return placed(placement_totals(sales.select("*", sale_year()), located, ["year"]))
 
 
 def combine_partials(partials: DataFrame, required_years: int = 0) -> DataFrame:
@@ -162,7 +162,7 @@ def price_shift(sales: DataFrame, located: DataFrame, turning_day: date) -> Data
 
 
 def shift_by_density(shifts: DataFrame) -> DataFrame:
-    """Average ``price_shift`` over bands of tiles whose earlier sales counts differ by a doubling."""
+    """Average ``price_shift`` over the tiles with 1, 2 to 3, 4 to 7, ... earlier sales."""
     band = F.pow(2, F.length(F.bin("count_before")) - 1).cast("bigint").alias("fewest_sales")
     return (
         shifts.dropna(subset="shift")

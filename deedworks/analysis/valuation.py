@@ -48,7 +48,9 @@ def modelling_table(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     fields = NUMERIC_FIELDS + CATEGORICAL_FIELDS
     certified = certified_sales(sales.where(F.col("price") > 0), certificates, fields)
     sale_year = F.year("date_of_transfer").cast("string")
-    return with_predictors(certified).withColumns({"sale_year": sale_year, "log_price": F.log("price")})
+    return with_predictors(certified).withColumns(
+        {"sale_year": sale_year, "log_price": F.log("price")}
+    )
 
 
 def _with_scores(rows: DataFrame, training: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -60,7 +62,9 @@ def _with_scores(rows: DataFrame, training: DataFrame, fields: Sequence[str]) ->
     scaled = {name: F.when(is_finite(F.col(name)), F.asinh(name)) for name in fields}
     moments = (F.struct(F.avg(x), F.stddev_pop(x)) for x in (F.col("log_price"), *scaled.values()))
     (mean, deviation), *spreads = ((m or 0.0, d or 1.0) for m, d in training.agg(*moments).first())
-    columns = {"log_price": mean + _clamped(F.col("log_price") - mean, PRICE_DEVIATIONS * deviation)}
+    columns = {
+        "log_price": mean + _clamped(F.col("log_price") - mean, PRICE_DEVIATIONS * deviation)
+    }
     for name, (mean, deviation) in zip(fields, spreads, strict=True):
         score = (scaled[name] - mean) / deviation
         is_plausible = F.abs(score) <= PLAUSIBLE_DEVIATIONS
@@ -130,7 +134,9 @@ def _as_price(log_price: Column) -> Column:
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """R squared of ln(price) and the median absolute log error, for the model and the baseline."""
     named = predictions.select("price", "predicted_price", "baseline_price")
-    both = named.toDF("price", "with_certificates", "baseline").unpivot("price", None, "model", "guess")
+    both = named.toDF("price", "with_certificates", "baseline").unpivot(
+        "price", None, "model", "guess"
+    )
     error = F.log(F.col("guess") / F.col("price"))
     return both.groupBy("model").agg(
         F.count("*").alias("test_count"),
@@ -149,7 +155,9 @@ def feature_selection(table: DataFrame, locations: DataFrame) -> DataFrame:
     numbers = NUMERIC_FIELDS + LOCATION_NUMBERS
     categories = CATEGORICAL_FIELDS + LOCATION_CATEGORIES
     controls = ("sale_year", "sale_type")
-    located = lookup_join(materialize_if_large(table), materialize_if_large(locations), ["postcode"])
+    located = lookup_join(
+        materialize_if_large(table), materialize_if_large(locations), ["postcode"]
+    )
     fold = F.pmod(F.xxhash64("postcode", "address_key"), F.lit(FOLDS)).alias("fold")
     rows = materialize(located.select(fold, "log_price", *controls, *numbers, *categories))
 

@@ -42,7 +42,7 @@ def weekly_series(sales: DataFrame) -> DataFrame:
 
 
 def with_year_end_position(weeks: DataFrame, unfinished_years: Sequence[int] = ()) -> DataFrame:
-    """Add ``weeks_before_last``, counting a year's existing weeks back from 0; null if unfinished."""
+    """Number each finished year's existing weeks backwards from 0 as ``weeks_before_last``."""
     position = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("week_start"))) - 1
     finished = ~F.col("year").isin(list(unfinished_years))
     return weeks.withColumn("weeks_before_last", F.when(finished, position))
@@ -97,7 +97,8 @@ def spikes(weeks: DataFrame, reach: int = 6, high: float = 1.5, low: float = 0.5
     # Each week hands its count to itself and to the weeks around it.
     handed = filled.withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
     is_own, count, baseline = F.col("offset") == 0, F.col("sale_count"), F.col("baseline")
-    compared = handed.groupBy(F.date_add("week_start", F.col("offset") * 7).alias("week_start")).agg(
+    receiver = F.date_add("week_start", F.col("offset") * 7).alias("week_start")
+    compared = handed.groupBy(receiver).agg(
         F.max(F.when(is_own, count)).alias("sale_count"),
         F.median(F.when(~is_own, count)).alias("baseline"),
     )

@@ -178,7 +178,7 @@ def _searched(counts: DataFrame, sample: Row, families: Sequence[str]) -> list[D
 
 
 def _coarse_histogram(counts: DataFrame, sample: Row) -> DataFrame:
-    """The mean and size of each bin. Bins are finest near the minimum, which decides the location."""
+    """The mean and size of bins that are finest near the minimum, which decides the location."""
     excess = (F.col("value") - sample.minimum).cast("double")
     span = float(sample.maximum - sample.minimum)
     position = (excess / span + F.log1p(excess) / math.log1p(span)) / 2

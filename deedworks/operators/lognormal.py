@@ -63,7 +63,8 @@ def _profile(counts: DataFrame, groups: DataFrame, gaps: Column, keys: Sequence[
 
     # Logarithms are taken relative to the mean, so that their variance does not cancel.
     reach = F.col("_mean") - F.col("_minimum") + F.col("gap")
-    logs = rows.withColumn("_log", F.log((F.col("value") - F.col("_minimum") + F.col("gap")) / reach))
+    above_loc = F.col("value") - F.col("_minimum") + F.col("gap")
+    logs = rows.withColumn("_log", F.log(above_loc / reach))
     centre, square = weighted_mean(F.col("_log")), weighted_mean(F.col("_log") * F.col("_log"))
     fits = logs.groupBy(*keys, *_GROUP, "gap").agg(
         F.sqrt(square - centre * centre).alias("s"), (reach * F.exp(centre)).alias("scale")

@@ -22,7 +22,9 @@ MOST_PASSES = 60
 class Climb:
     """A Newton ascent within a box, from the best of some starting points."""
 
-    def __init__(self, name: str, starts: Sequence[Sequence[float]], box: Sequence[Sequence[float]]):
+    def __init__(
+        self, name: str, starts: Sequence[Sequence[float]], box: Sequence[Sequence[float]]
+    ):
         self.name = name
         self.height = -np.inf
         self._box = np.array(box, dtype=float)

@@ -24,7 +24,8 @@ def value_counts(
     """Reduce rows, optionally weighted, to counts; null values are left out."""
     value = F.col(value) if isinstance(value, str) else value
     size = F.sum(weight) if weight else F.count("*")
-    return df.where(value.isNotNull()).groupBy(*keys, value.alias("value")).agg(size.alias("weight"))
+    present = df.where(value.isNotNull())
+    return present.groupBy(*keys, value.alias("value")).agg(size.alias("weight"))
 
 
 def weighted_mean(value: Column) -> Column:

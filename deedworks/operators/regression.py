@@ -80,7 +80,8 @@ def observed_levels(
     df: DataFrame, columns: Sequence[str], commonest: int | None = None
 ) -> dict[str, list[str]]:
     """The non-null values of text columns in code-point order, or only each one's commonest."""
-    levels = df.unpivot([], list(columns), "name", "level").dropna().groupBy("name", "level").count()
+    values = df.unpivot([], list(columns), "name", "level").dropna()
+    levels = values.groupBy("name", "level").count()
     if commonest:
         by_count = Window.partitionBy("name").orderBy(F.desc("count"), "level")
         levels = levels.withColumn("place", F.row_number().over(by_count))
@@ -105,7 +106,8 @@ def cross_products(
             x[:, : len(plain)], x[:, -1] = np.transpose(plain), batch[label].to_numpy()
             first = len(plain)
             for name, known in levels.items():
-                codes = pc.index_in(batch[name], pa.array(known, pa.string())).fill_null(-1).to_numpy()
+                places = pc.index_in(batch[name], pa.array(known, pa.string()))
+                codes = places.fill_null(-1).to_numpy()
                 x[codes >= 0, first + codes[codes >= 0]] = 1
                 first += len(known)
             x *= np.sqrt(batch["_weight"].to_numpy())[:, None]

@@ -112,7 +112,9 @@ def _eliminate(
     while kept:
         charge_per_term = fit.matrix[-1, -1] / rows * math.log(rows)
         worth = {
-            name: fit.loss_without(own) / max(len(own) * charge_per_term, SMALLEST_GAIN * total_squares)
+            name: fit.loss_without(own) / max(
+                len(own) * charge_per_term, SMALLEST_GAIN * total_squares
+            )
             for name, own in kept.items()
         }
         weakest = min(worth, key=worth.get)

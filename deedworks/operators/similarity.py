@@ -97,14 +97,14 @@ class SimilarityJoin:
         length = F.length(self.right_text).cast("bigint")
         needed = F.floor(length * (100 - self.min_pct) / self.min_pct).cast("int") + 1
         has_enough = F.ceil(length / CHUNK) >= needed
-        chunks = right.withColumn("_chunk", F.explode_outer(F.when(has_enough, _chunks(self.right_text))))
+        chunk = F.explode_outer(F.when(has_enough, _chunks(self.right_text)))
         keys = [*self.block, "_chunk"]
         frequencies = self._index(left).groupBy(*keys).agg(F.count("*").alias("_frequency"))
         by_rarity = F.sort_array(F.collect_list(F.struct("_frequency", "_chunk")))
         candidates = F.aggregate("_probes._frequency", F.lit(0.0), lambda total, n: total + n)
         is_selective = has_enough & (candidates <= F.col("_lefts") * SELECTIVE_SHARE)
         return materialize(
-            lookup_join(chunks, frequencies, keys)
+            lookup_join(right.withColumn("_chunk", chunk), frequencies, keys)
             .fillna({"_frequency": 0})
             .groupBy(*right.columns)
             .agg(F.slice(by_rarity, 1, needed).alias("_probes"))
@@ -155,5 +155,5 @@ def _chunks(text: str, overlapping: bool = False) -> Column:
     """The substrings of ``CHUNK`` characters that tile a text, or all of them."""
     # Appending the same filler to every text changes no distance and completes the last chunk.
     padded = F.concat(text, F.lit("$" * (CHUNK - 1)))
-    piece = f"(.{{{CHUNK}}})"
-    return F.regexp_extract_all(padded, F.lit(f"(?s)(?={piece})" if overlapping else f"(?s){piece}"))
+    piece = f"((?s).{{{CHUNK}}})"
+    return F.regexp_extract_all(padded, F.lit(f"(?={piece})" if overlapping else piece))

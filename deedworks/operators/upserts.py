@@ -75,15 +75,19 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert the changes of new keys and replace the rows that a change outdates."""
-        if not self.exists():
+        if self.exists():
+            self.accept(self.newer(changes))
+        else:
             self.replace(self._latest(changes))
-            return
+
+    def accept(self, newer: DataFrame) -> None:
+        """Store a result of ``newer``, for callers that need to see it first."""
         full, updates = self._current_versions()
         pending_bytes = sum(files.stored_bytes(self.spark, update.path) for update in updates)
         if pending_bytes > REWRITE_SHARE * files.stored_bytes(self.spark, full.path):
-            self.replace(self._overlay(self.read(), self.newer(changes)))
+            self.replace(self._overlay(self.read(), newer))
         else:
-            self._table.write(self.newer(changes), UPDATES)
+            self._table.write(newer, UPDATES)
 
     def _current_versions(self) -> tuple[Version, list[Version]]:
         versions = self._table.versions()
@@ -95,10 +99,8 @@ class UpsertTable:
     def _parts(self) -> list[DataFrame]:
         """The full version and, if there are any, the updates; a union would lose the buckets."""
         full, updates = self._current_versions()
-        parts = [self._table.read_bucketed(full, self.key)]
-        if updates:
-            parts.append(self.spark.read.schema(parts[0].schema).parquet(*(v.path for v in updates)))
-        return parts
+        rows, paths = self._table.read_bucketed(full, self.key), [update.path for update in updates]
+        return [rows, self.spark.read.schema(rows.schema).parquet(*paths)] if paths else [rows]
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.sequence)

@@ -1,4 +1,4 @@
-"""The linkage reports in DuckDB SQL, comparing every sale with every certificate of its postcode."""
+"""The linkage reports in DuckDB SQL, by plain comparison of sales with certificates."""
 
 
 def _keyed(rows: str, parts: str) -> str:
@@ -11,7 +11,9 @@ def _keyed(rows: str, parts: str) -> str:
 
 
 _SALES = _keyed("price_paid", "saon, paon, street")
-_CERTIFICATES = _keyed("(SELECT DISTINCT * FROM energy_certificates)", "address1, address2, address3")
+_CERTIFICATES = _keyed(
+    "(SELECT DISTINCT * FROM energy_certificates)", "address1, address2, address3"
+)
 _SAME_ADDRESS = "s.postcode = c.postcode AND s.address_key = c.address_key AND c.address_key <> ''"
 
 _SCORED = f"""(

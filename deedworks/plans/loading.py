@@ -106,7 +106,9 @@ def sale_points(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return geocode_sales(spark, data_dir).select("transaction_id", place)
 
 
-def enriched_sales(spark: SparkSession, data_dir: Folders, output_dir: str | None = None) -> DataFrame:
+def enriched_sales(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+) -> DataFrame:
     """Store every sale with its region, week, interest rate and inflation, ready for analysis."""
     inputs = Inputs(spark, data_dir)
     day = "date_of_transfer"

@@ -114,7 +114,9 @@ SELECT *, year(date_of_transfer)::INT AS year, month(date_of_transfer)::INT AS m
 FROM ({SALE_DAYS})
 """
 
-SALE_WEEKS = f"SELECT *, date_trunc('week', date_of_transfer)::DATE AS week_start FROM ({SALE_DAYS})"
+SALE_WEEKS = f"""
+SELECT *, date_trunc('week', date_of_transfer)::DATE AS week_start FROM ({SALE_DAYS})
+"""
 
 POSTCODE_POINTS = """
 SELECT pcds AS postcode, rgn AS region_code, oseast1m AS easting, osnrth1m AS northing

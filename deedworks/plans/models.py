@@ -51,7 +51,7 @@ def price_model_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """A yearly price index from resales of the same home, which shows what a single slope misses."""
+    """A yearly price index from resales of the same home, to show what a single slope misses."""
     return price_index.repeat_sales_index(Inputs(spark, data_dir).sales())
 
 

@@ -101,7 +101,9 @@ def best_simple_fit(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def expected_frequencies(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Observed counts per bin beside those that the best lognormal for all trimmed prices gives."""
     curves = prices.lognormal_frequencies(prices.trimmed_counts(Inputs(spark, data_dir).sales()))
-    return curves.select("bin", "mid", "observed", "expected", "s", "loc", "scale", "log_likelihood")
+    return curves.select(
+        "bin", "mid", "observed", "expected", "s", "loc", "scale", "log_likelihood"
+    )
 
 
 def cdf_comparison(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -9,7 +9,9 @@ from deedworks.analysis import quality
 from deedworks.plans import scope
 from deedworks.sources.inputs import Folders, Inputs
 
-REVIEW_COLUMNS = ("transaction_id", "price", "date_of_transfer", "property_type", "street", "postcode")
+REVIEW_COLUMNS = (
+    "transaction_id", "price", "date_of_transfer", "property_type", "street", "postcode"
+)
 
 
 def sales_without_postcode(spark: SparkSession, data_dir: Folders) -> DataFrame:

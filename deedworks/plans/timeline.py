@@ -118,7 +118,7 @@ def monthly_inflation_context(spark: SparkSession, data_dir: Folders) -> DataFra
 
 
 def rates_to_last_sale(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """All rate changes, extended to the day of the last sale so that the two charts end together."""
+    """All rate changes, extended to the day of the last sale so that both series end together."""
     inputs = Inputs(spark, data_dir)
     (last_day,) = inputs.sales().agg(F.max("date_of_transfer")).first()
     return economy.closed_series(inputs.rate_changes(), F.lit(last_day).cast("date"))
@@ -128,7 +128,8 @@ def weeks_with_events(
     spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
 ) -> DataFrame:
     """The weekly counts since 2020 with the dated events that touch each week."""
-    touched = weekly.with_events(_recent_weeks(spark, data_dir, series), Inputs(spark, data_dir).events())
+    weeks = _recent_weeks(spark, data_dir, series)
+    touched = weekly.with_events(weeks, Inputs(spark, data_dir).events())
     return touched.select("week_start", "label", "start_date", "end_date", "sale_count")
 
 
@@ -147,7 +148,9 @@ def event_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def period_trends(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Trend lines of the weekly counts for the slump, the recovery and the decline since 2020."""
-    phases = literal_table(spark, scope.MARKET_PHASES, "period string, start_date date, end_date date")
+    phases = literal_table(
+        spark, scope.MARKET_PHASES, "period string, start_date date, end_date date"
+    )
     return weekly.period_trends(_recent_weeks(spark, data_dir), phases)
 
 

@@ -57,7 +57,7 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """The fields of a valid line. The rare line that would confuse the CSV reader is cut by hand."""
+    """The fields of a valid line. A rare one that would confuse the CSV reader is cut by hand."""
     cut = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     texts = F.transform(cut, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
     named = F.map_filter(F.map_from_arrays(F.lit(list(SALES_COLUMNS)), texts), lambda _, v: v != "")

@@ -29,7 +29,7 @@ class Inputs:
         self.folders = tuple(str(folder).rstrip("/") for folder in folders)
 
     def path(self, name: str) -> str:
-        """Where an input is held; in a folder, Parquet wins over a stored table, and that over CSV."""
+        """Where an input is held. Parquet wins over a stored table, and that over CSV."""
         for folder in self.folders:
             stem = f"{folder}/{name}"
             if files.exists(self.spark, f"{stem}.parquet"):

@@ -83,7 +83,7 @@ class StoredTable:
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external entry keeps its files."""
+        """Spark knows buckets only from its catalog. Dropping an external entry keeps the files."""
         name = f"deedworks_{uuid.uuid4().hex}"
         try:
             yield name

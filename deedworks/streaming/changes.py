@@ -16,6 +16,7 @@ from deedworks.analysis.register import (
     is_deletion,
 )
 from deedworks.operators.upserts import UpsertTable
+from deedworks.sources.scratch import materialize, releasing_working_tables
 from deedworks.sources.tables import StoredTable
 from deedworks.streaming import feeds
 
@@ -70,14 +71,12 @@ class TileTotals:
         writer = changes.where(has_known_status()).select(*self._CONTRIBUTION).writeStream
         return [feeds.start(writer.foreachBatch(self.apply), self._checkpoint, every)]
 
+    @releasing_working_tables()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply the changes of one batch that are newer than what is stored."""
-        winners = self._contributions.newer(batch).persist()
-        try:
-            feeds.update_once(self._totals, batch_id, lambda: self._totals_after(winners))
-            self._contributions.upsert(winners)
-        finally:
-            winners.unpersist()
+        winners = materialize(self._contributions.newer(batch))
+        feeds.update_once(self._totals, batch_id, lambda: self._totals_after(winners))
+        self._contributions.accept(winners)
 
     def _totals_after(self, winners: DataFrame) -> DataFrame:
         added = winners.withColumn("sign", F.lit(1))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +22,19 @@ ON_DISK_STATE = {
 }
 
 
+def _thinned(lines: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Streaming ``dropDuplicates`` combines nothing before its shuffle, so a line that is repeated
+    endlessly would otherwise pile up in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"line_text": batch["line_text"].unique()}) for batch in batches)
+
+    return lines.select("line_text").mapInArrow(distinct, "line_text string")
+
+
 class DeliveryIngest:
     """Appends each distinct valid sale to ``sales`` and each broken line to ``quarantine``.
 
@@ -32,7 +48,7 @@ class DeliveryIngest:
 
     def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow the stream from ``Inbox.lines``."""
-        sales = deliveries.parse_sales(lines)
+        sales = deliveries.parse_sales(_thinned(lines))
         digest = F.unhex(F.sha2(F.to_json(F.struct(*sales.columns)), 256))
         unseen = sales.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
         with using_settings(self.spark, ON_DISK_STATE):

@@ -42,7 +42,9 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tiny_dir, tmp_path_factory) -> str:
     """The tiny tables with hot keys, nulls and odd values worked in."""
-    return awkward_tables.write(tiny_dir, tmp_path_factory.mktemp("awkward"), awkward_tables.ODDITIES)
+    return awkward_tables.write(
+        tiny_dir, tmp_path_factory.mktemp("awkward"), awkward_tables.ODDITIES
+    )
 
 
 @pytest.fixture(scope="session")

@@ -44,7 +44,9 @@ def assert_sound_fits(fits, sample) -> None:
     for fit in fits:
         parameters = np.array([*fit.shapes, fit.loc, fit.scale])
         assert fit.n == len(sample) and fit.converged
-        assert likelihood(fit.family, parameters, sample) == pytest.approx(fit.log_likelihood, rel=1e-7)
+        assert likelihood(fit.family, parameters, sample) == pytest.approx(
+            fit.log_likelihood, rel=1e-7
+        )
         if fit.family in fitting.CLOSED_FORM:
             continue
         highest_loc = sample.min() - 1 if fit.family in fitting.BOUNDED_BELOW else math.inf
@@ -146,7 +148,9 @@ def test_each_property_type_is_tested_against_four_simple_fits(spark, awkward_di
             ("lognorm_zero", [logs.std()], 0, np.exp(logs.mean())),
         ]:
             d = textbook.ks_distance(family, *parameters, x)
-            p = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * len(x) * d * d) for k in range(1, 999))
+            p = 2 * sum(
+                (-1) ** (k - 1) * math.exp(-2 * k * k * len(x) * d * d) for k in range(1, 999)
+            )
             expected[kind, family] = (len(x), d, min(p, 1) if p >= 1e-6 else 0)
     found = {row[:2]: row[2:] for row in prices.ks_test(spark, awkward_dir).collect()}
     assert found == {key: pytest.approx(value, rel=1e-6) for key, value in expected.items()}
@@ -165,7 +169,8 @@ def assert_best_lognormal(fit, sample) -> None:
 def test_every_town_gets_its_best_lognormal(spark, small_dir, either_size):
     towns = trimmed_sales(small_dir).query("price > 0").groupby("town_city").price
     fits = {fit.town_city: fit for fit in prices.fit_lognormal_by_town(spark, small_dir).collect()}
-    assert {town: fit.n for town, fit in fits.items()} == {t: len(x) for t, x in towns if len(x) >= 30}
+    sizes = {town: len(sample) for town, sample in towns if len(sample) >= 30}
+    assert {town: fit.n for town, fit in fits.items()} == sizes
     for town, fit in fits.items():
         assert_best_lognormal(fit, towns.get_group(town).to_numpy())
 
@@ -174,7 +179,9 @@ def test_the_lognormal_search_finds_peaks_on_both_limits(spark):
     rng = np.random.default_rng(3)
     samples = {name: draw(rng).round().astype(int) for name, draw in UNLIKE_PRICES.items()}
     samples |= {f"few {i}": rng.lognormal(11, 1.5, 8).astype(int) for i in range(20)}
-    table = literal_table(spark, ((k, x) for k, xs in samples.items() for x in xs), "k string, x bigint")
+    table = literal_table(
+        spark, ((k, x) for k, xs in samples.items() for x in xs), "k string, x bigint"
+    )
     fits = fit_lognormal(materialize(value_counts(table, "x", ["k"])), ["k"]).collect()
     for fit in fits:
         assert_best_lognormal(fit, samples[fit.k])
@@ -206,8 +213,8 @@ def test_the_price_study_uses_one_sample_throughout(spark, small_dir, tmp_path):
     sample = drawn[drawn <= np.percentile(drawn, 99)]
     curve = prices.price_distribution(spark, small_dir, str(tmp_path)).toPandas().sort_values("bin")
     assert_lognormal_curve(curve, sample)
-    for running, counts in ((curve.observed_cdf, curve.observed), (curve.fitted_cdf, curve.expected)):
-        assert running.to_numpy() == pytest.approx(counts.cumsum().to_numpy() / counts.sum())
+    np.testing.assert_allclose(curve.observed_cdf, curve.observed.cumsum() / curve.observed.sum())
+    np.testing.assert_allclose(curve.fitted_cdf, curve.expected.cumsum() / curve.expected.sum())
     ranking = StoredTable(spark, tmp_path / "price_distribution_ranking").read().collect()
     assert [fit.n for fit in ranking] == [len(sample)] * 13
     assert_true_distances(ranking, sample)

@@ -46,7 +46,7 @@ def test_weeks_start_on_monday(spark):
         ("AB1 2CD", "valid", "AB1 2CD", "AB"),
         ("W1A 0AX", "valid", "W1A 0AX", "W"),
         ("ab12cd", "malformed", "AB1 2CD", None),
-        ("AB1 2CD", "malformed", "AB1 2CD", "AB"),
+        ("AB1\u00a02CD", "malformed", "AB1 2CD", "AB"),
         ("AB1 2CD\n", "malformed", "AB1 2CD", "AB"),
         ("ABC1 2CD", "malformed", None, None),
         ("ß1 2CD", "malformed", None, None),
@@ -73,7 +73,9 @@ def test_address_keys_keep_only_ascii_letters_and_digits(spark):
 
 
 def test_house_numbers_are_the_digit_bearing_words_in_order(spark):
-    cases = {"FLAT 2 19A MILL RD": "2 19A", "UNIT B7 YARD 3": "B7 3", "THE MILL": "", "1HIGH": "1HIGH"}
+    cases = {
+        "FLAT 2 19A MILL RD": "2 19A", "UNIT B7 YARD 3": "B7 3", "THE MILL": "", "1HIGH": "1HIGH"
+    }
     assert_maps(spark, text.house_numbers, cases)
 
 

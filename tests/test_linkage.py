@@ -32,7 +32,7 @@ def test_the_latest_candidate_wins_whatever_its_method(spark, either_size):
         spark,
         {"inspection_date": date(2010, 1, 1), "uprn": 7},
         {"inspection_date": date(2011, 1, 1), "uprn": 7, "address1": "1 High Stret"},
-        {"inspection_date": date(2012, 1, 1), "uprn": 7, "address1": "Old Bakery", "postcode": None},
+        {"inspection_date": date(2012, 1, 1), "uprn": 7, "address1": "Bakery", "postcode": None},
         {"inspection_date": date(2013, 1, 2)},
         {"inspection_date": None},
     )
@@ -68,4 +68,6 @@ def test_clusters_follow_chains_but_not_empty_addresses(spark, either_size):
     chain = [{"address1": f"{i // 2} Mill Lane", "uprn": (i + 1) // 2} for i in range(40)]
     loners = [{"address1": "-"}, {"address1": "?"}, {"postcode": None}, {"postcode": None}]
     clusters = linkage.property_clusters(certificates(spark, *chain, *loners))
-    assert rows(clusters) == [(i, 0, 40, 21) for i in range(40)] + [(i, i, 1, 0) for i in range(40, 44)]
+    assert rows(clusters) == [(i, 0, 40, 21) for i in range(40)] + [
+        (i, i, 1, 0) for i in range(40, 44)
+    ]

@@ -31,7 +31,9 @@ def dense_predictions(training: pd.DataFrame, target: pd.Series, rows: pd.DataFr
     """Least squares on one row per sale; NaN for a level that training has not seen."""
 
     def matrix(sales: pd.DataFrame) -> np.ndarray:
-        levels = [sales[name] == x for name in price_model.CATEGORIES for x in training[name].unique()]
+        levels = [
+            sales[name] == x for name in price_model.CATEGORIES for x in training[name].unique()
+        ]
         return np.column_stack([sales.year - 1995, *levels]).astype(float)
 
     known = rows.area.isin(training.area) & rows.property_type.isin(training.property_type)
@@ -79,8 +81,11 @@ def test_drift_trains_on_earlier_years_only(spark, awkward_dir):
         errors = (dense_predictions(earlier, earlier.price, tested) - tested.price).dropna()
         variance, squared = tested.price[errors.index].var(ddof=0), (errors**2).mean()
         r_squared = 1 - squared / variance if variance else None
-        expected[year] = pytest.approx((len(earlier), len(errors), errors.mean(), squared**0.5, r_squared))
-    assert {row.year: row[1:] for row in models.price_model_drift(spark, awkward_dir).collect()} == expected
+        expected[year] = pytest.approx(
+            (len(earlier), len(errors), errors.mean(), squared**0.5, r_squared)
+        )
+    found = models.price_model_drift(spark, awkward_dir).collect()
+    assert {row.year: row[1:] for row in found} == expected
 
 
 def test_collinear_terms_and_constant_prices_still_fit(spark):
@@ -108,7 +113,9 @@ def test_the_resale_index_follows_the_market_whatever_the_mix_of_homes(spark, ei
     ]
     extra_zeros = {"paon": "3", "price": 45_000, "date_of_transfer": date(2003, 1, 1)}
     index = repeat_sales_index(builders.sales(spark, *records, extra_zeros))
-    assert builders.rows(index) == [(year, 2, pytest.approx(level)) for year, level in market.items()]
+    assert builders.rows(index) == [
+        (year, 2, pytest.approx(level)) for year, level in market.items()
+    ]
 
 
 def valuations(spark, folder: str, output_dir=None) -> pd.DataFrame:

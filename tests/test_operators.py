@@ -26,7 +26,9 @@ FEW_EXAMPLES = settings(max_examples=12, deadline=None, database=None, derandomi
 
 
 def skewed_keys(rng: random.Random, count: int) -> list:
-    return [rng.choice([0, 0, None, rng.randrange(1, 60), rng.randrange(1, 60)]) for _ in range(count)]
+    return [
+        rng.choice([0, 0, None, rng.randrange(1, 60), rng.randrange(1, 60)]) for _ in range(count)
+    ]
 
 
 def numbered(spark, keys, name: str):
@@ -38,7 +40,8 @@ def test_a_key_with_a_third_of_the_rows_is_dealt_over_many_salts(spark, as_large
     table = spark.range(6_000).select("id", key)
     hot = skew.find_hot_keys(table, ["key"])
     assert list(hot.ways.values()) == [6]
-    assert hot.scatter(table, "salt").groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 420
+    sizes = hot.scatter(table, "salt").groupBy("key", "salt").count()
+    assert sizes.agg(F.max("count")).first()[0] < 420
 
 
 def test_small_tables_are_not_sampled(spark):
@@ -68,7 +71,9 @@ def test_percentiles_and_running_counts_are_exact(spark, values):
     counts = ranks.value_counts(column(spark, values, "x bigint"), "x")
     found = rows(ranks.percentiles(counts, range(101)), "pct", "percentile", "lower")
     assert [row[1] for row in found] == pytest.approx(np.percentile(values, range(101)), abs=0.01)
-    assert [row[2] for row in found] == [sorted(values)[p * (len(values) - 1) // 100] for p in range(101)]
+    assert [row[2] for row in found] == [
+        sorted(values)[p * (len(values) - 1) // 100] for p in range(101)
+    ]
     assert rows(ranks.running_counts(counts)) == sorted(
         (value, n, sum(other < value for other in values), len(values))
         for value, n in Counter(values).items()
@@ -116,7 +121,8 @@ def test_asof_join_takes_the_latest_record_not_after_the_day(spark, either_size)
     def expected(key, day):
         if key is None or day is None:
             return None
-        return max(((d, i) for i, k, d in history if k == key and d and d <= day), default=[0, None])[1]
+        earlier = [(since, i) for i, k, since in history if k == key and since and since <= day]
+        return max(earlier)[1] if earlier else None
 
     joined = asof_join(
         literal_table(spark, facts, "fact int, key int, day date"),
@@ -137,7 +143,8 @@ def test_previous_rows_are_found_across_the_slices_of_a_hot_group(spark, either_
         in_order = sorted(entry[1:] for entry in entries if entry[0] == key)
         expected.update({later[1]: earlier[1] for earlier, later in pairwise(in_order)})
     table = literal_table(spark, entries, "key int, day int, id int")
-    assert rows(with_previous(table, ["key"], ["day", "id"]), "id", "previous.id") == list(expected.items())
+    found = with_previous(table, ["key"], ["day", "id"])
+    assert rows(found, "id", "previous.id") == list(expected.items())
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark, either_size):
@@ -145,7 +152,8 @@ def test_components_follow_long_chains_stars_and_cycles(spark, either_size):
     edges = [*pairwise(range(300)), *pairwise(shuffled), *((2_000, n) for n in range(2_001, 2_300))]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-1, -2), (5_000, 5_000), (None, 1)]
     members = defaultdict(set)
-    for node, label in connected_components(literal_table(spark, edges, "a bigint, b bigint")).collect():
+    graph = literal_table(spark, edges, "a bigint, b bigint")
+    for node, label in connected_components(graph).collect():
         members[label].add(node)
     assert all(label in nodes for label, nodes in members.items())
     assert sorted(members.values(), key=min) == [
@@ -178,7 +186,7 @@ def test_neighbour_searches_are_exact_in_clusters_and_far_away(spark, either_siz
         (*point, site, pytest.approx(math.sqrt(square))) for point, square, site in best
     ]
     assert rows(nearby.sites_within(point_table, site_table, 3_000)) == sorted(
-        (*point, i) for point, i in product(points, range(len(sites))) if squared(point, i) <= 3_000**2
+        (*p, i) for p, i in product(points, range(len(sites))) if squared(p, i) <= 3_000**2
     )
 
 
@@ -201,7 +209,8 @@ def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, tmp_path, e
         ("d", 3, "third"),
         ("z", None, "start"),
     ]
-    assert rows(table.lookup(column(spark, "ayz", "key string"))) == [("a", 2, None), ("z", None, "start")]
+    looked_up = table.lookup(column(spark, "ayz", "key string"))
+    assert rows(looked_up) == [("a", 2, None), ("z", None, "start")]
     is_partial = [version.label == "updates" for version in StoredTable(spark, tmp_path).versions()]
     assert is_partial[:2] == [False, True] and not all(is_partial[2:])
 

@@ -20,7 +20,7 @@ def executed(df, capsys) -> str:
     """The operator tree that ran, in which a reused shuffle does not repeat its input."""
     df.collect()
     df.explain()
-    return capsys.readouterr().out.rpartition("== Initial Plan ==")[0]
+    return capsys.readouterr().out.rsplit("== Initial Plan ==", 1)[0]
 
 
 @pytest.mark.parametrize(
@@ -33,7 +33,9 @@ def executed(df, capsys) -> str:
         ("missing_postcode_count", ["IsNull(postcode)"], 1),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir, capsys, name, filters, column_count):
+def test_filters_and_column_choices_reach_the_scan(
+    spark, tiny_dir, capsys, name, filters, column_count
+):
     ((pushed, schema),) = SALES_SCAN.findall(planned(REPORTS[name](spark, tiny_dir), capsys))
     assert all(wanted in pushed for wanted in filters)
     assert schema.count(":") == column_count

@@ -27,7 +27,9 @@ def check(spark, name: str, folder: str) -> None:
     result = REPORTS[name](spark, folder)
     with redirect_stdout(StringIO()) as plan:
         result.explain()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.getvalue())
+    assert not re.search(
+        "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.getvalue()
+    )
     assert_matches_sql(result, folder, _sql_of(REPORTS[name]))
 
 

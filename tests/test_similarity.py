@@ -46,7 +46,8 @@ def misspelt_names(seed: int) -> list[tuple[int, str]]:
 
 
 @pytest.mark.parametrize(
-    ("pct", "selective_share"), [(60, 1 / 32), (80, 1e9), (80, -1), (80, 0.3), (90, 1 / 32), (100, 1)]
+    ("pct", "selective_share"),
+    [(60, 1 / 32), (80, 1e9), (80, -1), (80, 0.3), (90, 1 / 32), (100, 1)],
 )
 def test_every_route_finds_exactly_the_similar_pairs(spark, monkeypatch, pct, selective_share):
     monkeypatch.setattr(similarity, "SELECTIVE_SHARE", selective_share)
@@ -65,7 +66,9 @@ def test_every_route_finds_exactly_the_similar_pairs(spark, monkeypatch, pct, se
     assert rows(found, "block", "a", "b", "distance") == sorted(expected)
 
 
-TEXTS = st.lists(st.text("ab😀", min_size=1, max_size=8) | st.text("ab", min_size=60, max_size=80), max_size=5)
+TEXTS = st.lists(
+    st.text("ab😀", min_size=1, max_size=8) | st.text("ab", min_size=60, max_size=80), max_size=5
+)
 
 
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)

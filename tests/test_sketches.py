@@ -57,7 +57,9 @@ def test_yearly_quartiles(spark, small_dir):
 
 
 def test_quartiles_of_a_group_far_larger_than_the_sketch(spark):
-    prices = spark.range(0, 600_000, numPartitions=16).select(F.hash("id").cast("bigint").alias("price"))
+    prices = spark.range(0, 600_000, numPartitions=16).select(
+        F.hash("id").cast("bigint").alias("price")
+    )
     assert_summary(price_summary(prices).first(), np.sort(prices.toArrow()["price"]))
 
 
@@ -69,7 +71,9 @@ def test_region_quantiles_at_three_grains(spark, awkward_dir, either_size):
         "GROUP BY ROLLUP (region, year(date_of_transfer))",
     )
     groups = market.approx_region_quantiles(spark, awkward_dir).collect()
-    assert {group[:3]: group.sale_count for group in groups} == {k: len(v) for k, v in exact.items()}
+    assert {group[:3]: group.sale_count for group in groups} == {
+        k: len(v) for k, v in exact.items()
+    }
     for group in groups:
         for pct in (25, 50, 75, 99):
             assert_near_rank(exact[group[:3]], group[f"p{pct}"], pct / 100, 1e-3)
@@ -77,7 +81,9 @@ def test_region_quantiles_at_three_grains(spark, awkward_dir, either_size):
 
 def test_distinct_properties_are_within_five_percent(spark, small_dir):
     sales = pd.read_parquet(f"{small_dir}/price_paid.parquet").dropna(subset=["postcode", "paon"])
-    exact = {("town", None if pd.isna(t) else t): g for t, g in sales.groupby("town_city", dropna=False)}
+    exact = {
+        ("town", None if pd.isna(t) else t): g for t, g in sales.groupby("town_city", dropna=False)
+    }
     exact["all", None] = sales
     estimates = market.approx_distinct_properties(spark, small_dir).collect()
     assert {row[:2]: row.sale_count for row in estimates} == {k: len(v) for k, v in exact.items()}
@@ -88,6 +94,10 @@ def test_distinct_properties_are_within_five_percent(spark, small_dir):
 
 def test_the_place_of_a_null_tells_properties_apart(spark):
     sales = builders.sales(
-        spark, {"saon": "A", "street": None}, {"saon": None, "street": "A"}, {"saon": "", "street": "A"}
+        spark,
+        {"saon": "A", "street": None},
+        {"saon": None, "street": "A"},
+        {"saon": "", "street": "A"},
     )
-    assert builders.rows(market_analysis.distinct_properties(sales), "property_count") == [(3,), (3,)]
+    estimates = market_analysis.distinct_properties(sales)
+    assert builders.rows(estimates, "property_count") == [(3,), (3,)]

@@ -55,18 +55,22 @@ def test_each_line_is_loaded_or_rejected_by_its_first_broken_rule(spark):
     assert sorted(ids) == ["#T1", 'T,"1"', "T1", "T1"]
 
 
-FIELD = st.text(st.sampled_from(list('aé"",,\\ \t#\'\0﻿￿ 😀')), max_size=5)
+FIELD = st.text(st.sampled_from(list('aé"",,\\ \t#\'\0\ufeff\uffff\u2028😀')), max_size=5)
 RECORD = st.tuples(FIELD.filter(bool), st.lists(FIELD, min_size=13, max_size=13))
 
 
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
-@given(st.lists(RECORD, min_size=8, max_size=8), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+@given(
+    st.lists(RECORD, min_size=8, max_size=8), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+)
 def test_any_text_survives_a_round_trip_through_a_delivery(spark, records, quoting):
     written = io.StringIO()
     writer = csv.writer(written, quoting=quoting, lineterminator="\n")
     writer.writerows([key, "12", "2021-03-09 10:30", *rest] for key, rest in records)
     lines = column(spark, written.getvalue().split("\n")[:-1], "line_text string")
-    expected = [(key, 12, date(2021, 3, 9), *(text or None for text in rest)) for key, rest in records]
+    expected = [
+        (key, 12, date(2021, 3, 9), *(text or None for text in rest)) for key, rest in records
+    ]
     assert list(map(tuple, deliveries.parse_sales(lines).collect())) == expected
 
 
@@ -76,7 +80,8 @@ def test_loading_deliveries_twice_leaves_the_same_tables_which_serve_as_inputs(s
     (inbox / "a.csv").write_text(f"{GOOD}\r\nbroken\r\n")
     (inbox / "b.csv").write_text(f"\n{GOOD}")
     for _ in range(2):
-        assert rows(deliveries.load_deliveries(spark, inbox, out), "paon", "saon") == [("007", None)] * 2
+        loaded = deliveries.load_deliveries(spark, inbox, out)
+        assert rows(loaded, "paon", "saon") == [("007", None)] * 2
         assert rows(StoredTable(spark, out / "quarantine").read()) == [
             ("a.csv", "broken", "field_count"),
             ("b.csv", "", "field_count"),
@@ -113,7 +118,7 @@ def test_reports_run_on_csv_files_as_they_are_published(spark, tmp_path):
     (tmp_path / "postcode_directory.csv").write_text(
         "pcd,pcds,oseast1m,osnrth1m,rgn\nAB1 2CD,AB1 2CD,1,2,R1\n"
     )
-    (tmp_path / "region_names.csv").write_text("﻿RGN20CD,RGN20CDO,RGN20NM\nR1,A,North\n")
+    (tmp_path / "region_names.csv").write_text("\ufeffRGN20CD,RGN20CDO,RGN20NM\nR1,A,North\n")
     (tmp_path / "policy_rates.csv").write_text("Date Changed,Rate\n03 Aug 23,5.25\n20 Jan 75,11\n")
     (tmp_path / "inflation_rates.csv").write_text("Date,Rate\n2019 DEC,1.4\n2020 JAN,-0.1\n")
     assert rows(market.new_builds_by_region(spark, tmp_path)) == [("North", 1)]
@@ -140,7 +145,9 @@ SQUARE = "POLYGON ((-0.002 0, 0 9999.998, 10000.004 10000, 10000 0, -0.002 0))"
     ],
 )
 def test_outlines_must_be_distinct_grid_squares(spark, other):
-    squares = scratch.literal_table(spark, [("A", SQUARE), ("B", other)], "tile_name string, wkt string")
+    squares = scratch.literal_table(
+        spark, [("A", SQUARE), ("B", other)], "tile_name string, wkt string"
+    )
     lookups.check_tiles(lookups.tiles(squares.where("tile_name = 'A'")))
     with pytest.raises(InputError, match="Tile B"):
         lookups.check_tiles(lookups.tiles(squares))
@@ -160,8 +167,8 @@ def test_a_failed_write_never_becomes_the_table(spark, tmp_path):
 
 
 def test_working_tables_go_to_the_configured_checkpoint_folder(spark, tmp_path):
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with using_settings(spark, settings), using_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    unlocked = using_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    with unlocked, using_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         stored = scratch.materialize(spark.range(3))
     assert all(str(tmp_path) in file for file in stored.inputFiles())
     assert stored.count() == 3

@@ -58,7 +58,9 @@ def test_redelivered_sales_are_dropped_across_restarts(spark, site):
     inbox.mkdir()
     (inbox / "1.csv").write_text(f"T1,100,1995-01-01 00:00{rest}" * 2 + "broken\n")
     assert site.run(jobs.ingest_deliveries).count() == 1
-    (inbox / "2.csv").write_text(f'"T1","0100","1995-01-01 09:30"{rest}T1,200,1995-01-01 00:00{rest}')
+    (inbox / "2.csv").write_text(
+        f'"T1","0100","1995-01-01 09:30"{rest}T1,200,1995-01-01 00:00{rest}'
+    )
     for _ in range(2):
         assert rows(site.run(jobs.ingest_deliveries), "price") == [(100,), (200,)]
     quarantine = DeliveryIngest(spark, f"{site.folder}/job").quarantine()

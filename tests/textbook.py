@@ -38,7 +38,9 @@ _STANDARD = {
         - math.log(df * math.pi) / 2
         - (df + 1) / 2 * np.log(1 + z * z / df)
     ),
-    "chi": lambda z, k: (k - 1) * np.log(z) - z * z / 2 - (k / 2 - 1) * math.log(2) - math.lgamma(k / 2),
+    "chi": lambda z, k: (
+        (k - 1) * np.log(z) - z * z / 2 - (k / 2 - 1) * math.log(2) - math.lgamma(k / 2)
+    ),
 }
 
 
@@ -63,7 +65,9 @@ def ks_distance(family: str, shapes, loc: float, scale: float, sample: np.ndarra
 
 
 def best_lognormal_likelihood(sample: np.ndarray) -> float:
-    """The maximum over a fine grid of locations between minus the maximum and the minimum less 1."""
-    logs = np.log(sample - sample.min() + np.geomspace(1, sample.min() + sample.max(), 1_500)[:, None])
+    """The maximum over a fine grid of all allowed locations."""
+    logs = np.log(
+        sample - sample.min() + np.geomspace(1, sample.min() + sample.max(), 1_500)[:, None]
+    )
     heights = -logs.mean(axis=1) - np.log(2 * math.pi * math.e * logs.var(axis=1)) / 2
     return len(sample) * heights.max()
