@@ -97,8 +97,8 @@ def market_mix(sales: DataFrame, postcodes: DataFrame, regions: DataFrame) -> Da
         )
     )
     share = F.col("sale_count") / F.sum("sale_count").over(Window.partitionBy("region", "year"))
-    return mix.select(
-        *group, "sale_count", "new_build_count", share.alias("type_share"), "new_median", "old_median"
+    return mix.withColumn("type_share", share).select(
+        *group, "sale_count", "new_build_count", "type_share", "new_median", "old_median"
     )
 
 

@@ -18,7 +18,14 @@ from deedworks.sources.tables import StoredTable
 from tests import textbook
 from tests.builders import column, rows
 
-NESTED = {"powerlognorm": "lognorm", "gamma": "expon", "t": "norm", "skewnorm": "norm", "exponnorm": "norm"}
+# Each family and a special case that it contains.
+NESTED = {
+    "powerlognorm": "lognorm",
+    "gamma": "expon",
+    "t": "norm",
+    "skewnorm": "norm",
+    "exponnorm": "norm",
+}
 
 
 def counts_of(spark, sample):

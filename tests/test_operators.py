@@ -23,6 +23,7 @@ from deedworks.sources.tables import StoredTable
 from tests.builders import column, rows
 
 FEW_EXAMPLES = settings(max_examples=12, deadline=None, database=None, derandomize=True)
+SPREAD_OR_CLOSE = st.integers(-(10**12), 10**12) | st.integers(10**6, 10**6 + 9)
 
 
 def skewed_keys(rng: random.Random, count: int) -> list:
@@ -66,7 +67,7 @@ def test_a_join_salted_on_both_sides_equals_the_plain_join(spark, as_large, keep
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.integers(-(10**12), 10**12) | st.integers(10**6, 10**6 + 9), min_size=1, max_size=60))
+@given(st.lists(SPREAD_OR_CLOSE, min_size=1, max_size=60))
 def test_percentiles_and_running_counts_are_exact(spark, values):
     counts = ranks.value_counts(column(spark, values, "x bigint"), "x")
     found = rows(ranks.percentiles(counts, range(101)), "pct", "percentile", "lower")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from deedworks.plans.catalogue import reports
 
 REPORTS = reports()
-SALES_SCAN = re.compile(r"Location: .*price_paid\.parquet\]\n(?:PushedFilters: (.*)\n)?ReadSchema: (.*)")
+SALES_SCAN = re.compile(r"price_paid\.parquet\]\n(?:PushedFilters: (.*)\n)?ReadSchema: (.*)")
 
 
 def planned(df, capsys) -> str:

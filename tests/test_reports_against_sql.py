@@ -14,8 +14,8 @@ from tests.comparison import assert_matches_sql
 
 
 def _sql_of(report) -> str | None:
-    module = f"{report.__module__}_sql"
-    return getattr(import_module(module), report.__name__.upper(), None) if find_spec(module) else None
+    module, constant = f"{report.__module__}_sql", report.__name__.upper()
+    return getattr(import_module(module), constant, None) if find_spec(module) else None
 
 
 REPORTS = reports()
