@@ -143,7 +143,7 @@ def price_shift(sales: DataFrame, located: DataFrame, turning_day: date) -> Data
     period = ["tile_name", "is_since"]
     counts = materialize(value_counts(with_tile(facts, located), "price", [*period, "year"]))
 
-    national = medians(value_counts(counts, "value", ["year"], "weight"), ["year"])
+    national = materialize(medians(value_counts(counts, "value", ["year"], "weight"), ["year"]))
     local = counts.dropna(subset="tile_name").join(F.broadcast(national), "year")
     relative = value_counts(local, F.col("value") / F.col("median"), period, "weight")
 

@@ -7,11 +7,11 @@ any length takes logarithmically many steps and the total work is linear in the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.operators.skew import lookup_join
-from deedworks.sources.scratch import materialize
+from deedworks.sources.scratch import materialize, materialize_if_large
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
     first_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = materialize(_simplified(edges))
     steps = []
     while not graph.isEmpty():
-        targets = materialize(_merge_targets(graph, len(steps)))
+        targets = materialize_if_large(_merge_targets(graph, len(steps)))
         steps.append(targets)
         graph = materialize(_simplified(_relabel(_relabel(graph, "a", targets), "b", targets)))
 

@@ -65,8 +65,15 @@ def _rank_within(banded: DataFrame, bands: DataFrame, keys: Sequence[str]) -> Da
     return chosen.withColumn("below", F.col("_before") + so_far - F.col("weight"))
 
 
-def _holds(rank: Column, start: str, size: str) -> Column:
-    return (F.col(start) <= rank) & (rank < F.col(start) + F.col(size))
+def _touches(pct: Column, before: str, size: str) -> Column:
+    """Whether a run of ranks holds one of the two around a percentile's fractional rank."""
+    start, end = F.col(before), F.col(before) + F.col(size)
+    return (_hundredths(pct) > 100 * (start - 1)) & (_hundredths(pct) < 100 * end)
+
+
+def _hundredths(pct: Column) -> Column:
+    """A percentile's zero-based rank times 100, which is a whole number."""
+    return pct * (F.col("total") - 1)
 
 
 def running_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -83,36 +90,22 @@ def percentiles(counts: DataFrame, pcts: Iterable[int], keys: Sequence[str] = ()
     below it. ``total`` and ``mean`` describe the group. Only the bands that hold a wanted rank
     are ever sorted.
     """
-    # The zero-based rank pct * (total - 1) / 100 is kept in hundredths, so that it is exact.
-    hundredths = F.col("pct") * (F.col("total") - 1)
-    banded = _banded(counts)
-    wanted = (
-        _band_totals(banded, keys)
-        .withColumn("pct", F.explode(F.lit(list(pcts))))
-        .withColumn("_hundredths", hundredths)
-        .withColumn("_low", F.expr("_hundredths div 100"))
-        .withColumn("_high", F.expr("(_hundredths + 99) div 100"))
-    )
-    low, high = F.col("_low"), F.col("_high")
-    bands = (
-        wanted.where(_holds(low, "_before", "_inside") | _holds(high, "_before", "_inside"))
-        .groupBy(*keys, "_band", "_before", "total", "mean")
-        .agg(F.collect_list(F.struct("pct", "_hundredths", "_low", "_high")).alias("_wanted"))
-    )
-    neighbours = (
+    banded, pct = _banded(counts), F.col("pct")
+    touched = F.filter(F.lit(list(pcts)), lambda each: _touches(each, "_before", "_inside"))
+    bands = _band_totals(banded, keys).withColumn("_pcts", touched).where(F.size("_pcts") > 0)
+    lower, upper = F.min("value").cast("double"), F.max("value").cast("double")
+    between = lower + (upper - lower) * (_hundredths(pct) % 100) / 100
+    return (
         _rank_within(banded, bands, keys)
-        .select("*", F.inline("_wanted"))
-        .groupBy(*keys, "pct", "_hundredths", "total")
+        .withColumn("pct", F.explode("_pcts"))
+        .where(_touches(pct, "below", "weight"))
+        .groupBy(*keys, "pct", "total")
         .agg(
+            F.when(lower == upper, lower).otherwise(between).alias("percentile"),
+            F.min("value").alias("lower"),
             F.max("mean").alias("mean"),
-            F.max(F.when(_holds(low, "below", "weight"), F.col("value"))).alias("lower"),
-            F.max(F.when(_holds(high, "below", "weight"), F.col("value"))).alias("_upper"),
         )
     )
-    lower, upper = F.col("lower").cast("double"), F.col("_upper").cast("double")
-    between = lower + (upper - lower) * (F.col("_hundredths") % 100) / 100
-    percentile = F.when(lower == upper, lower).otherwise(between).alias("percentile")
-    return neighbours.select(*keys, "pct", percentile, "lower", "total", "mean")
 
 
 def medians(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -22,6 +22,7 @@ SAMPLE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
 # Also the most keys that can be hot, and so the size bound of the table that is broadcast.
 MAX_SLICES = 100_000
+PARTITION_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], *others: DataFrame) -> Hot
     """
     if not any(map(is_large, (df, *others))):
         return HotKeys(tuple(keys))
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(df), MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * _shuffle_partitions(df), MAX_SLICES)
     key_hash = F.xxhash64(*keys).alias("hash")
     samples = (rows.sample(SAMPLE_FRACTION, seed=1).select(key_hash) for rows in (df, *others))
     hashes = reduce(DataFrame.union, samples)
@@ -81,14 +82,16 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], *others: DataFrame) -> Hot
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows, or whole keys, over all cores, for work that is heavy despite few bytes."""
-    partitions = df.sparkSession.sparkContext.defaultParallelism
-    if is_large(df):
-        partitions = max(partitions, shuffle_partitions(df))
-    return df.repartition(partitions, *keys)
+    return df.repartition(partitions_for(df) * (SLICES_PER_PARTITION if keys else 1), *keys)
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle width, which its owner has sized to the data."""
+def partitions_for(df: DataFrame) -> int:
+    """One partition per core, or more for a large input, up to the session's shuffle width."""
+    by_size = min(files.largest_input_bytes(df) // PARTITION_BYTES, _shuffle_partitions(df))
+    return max(by_size, df.sparkSession.sparkContext.defaultParallelism)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.operators.skew import shuffle_partitions
+from deedworks.operators.skew import partitions_for
 from deedworks.sources import files
 from deedworks.sources.scratch import is_large
 from deedworks.sources.tables import StoredTable, Version
@@ -49,7 +49,7 @@ class UpsertTable:
     def replace(self, rows: DataFrame) -> None:
         """Store rows with distinct keys as the whole table."""
         if is_large(rows):
-            self._table.write_bucketed(rows, self.key, min(shuffle_partitions(rows), MAX_BUCKETS))
+            self._table.write_bucketed(rows, self.key, min(partitions_for(rows), MAX_BUCKETS))
         else:
             self._table.write(rows)
 
