@@ -189,8 +189,8 @@ def _coarse_histogram(counts: DataFrame, sample: Row) -> DataFrame:
 def _climbs(family: str, sample: Row) -> list[Climb]:
     """Where a family's search starts and how far it may go, on the axes of ``_*_at``."""
     if family in UNBOUNDED:
-        starts = [(shape, 0, 0) for shape in (-2, -0.5, 0.5, 2, 8)]
-        climbs = [Climb(family, starts, [_SHAPE_LIMITS[family], (-50, 50), (-15, 5)])]
+        box = [_SHAPE_LIMITS[family], (-50, 50), (-15, 5)]
+        climbs = [Climb(family, [(shape, 0, 0)], box) for shape in (-1, 1, 3)]
         for cliff in _CLIFFS.get(family, ()):
             climbs.append(Climb(family, [(cliff, 0, 0)], [(cliff, cliff), (0, 0), (-15, 5)]))
         return climbs

@@ -15,7 +15,6 @@ STEP_LENGTHS = (2.5, 1.0, 0.3)
 LONGEST_STEP = 1.5
 DIFFERENCE = 1e-3
 SMALLEST_GAIN = 2e-8
-HOPE = 20
 MOST_PASSES = 60
 
 
@@ -40,11 +39,6 @@ class Climb:
     def is_done(self) -> bool:
         return len(self._trials) == 0
 
-    def trails(self, other: Climb) -> bool:
-        """Whether a rival for the same name is ahead by far more than the slope still promises."""
-        promise = HOPE * self._slope @ self._step
-        return other.name == self.name and other.height > self.height + promise
-
     def resumed(self) -> Climb:
         """A fresh climb from the point reached, for scores that have changed."""
         return Climb(self.name, [self.point], self._box)
@@ -86,9 +80,9 @@ class Climb:
 def climb_together(
     climbs: Sequence[Climb], score: Callable[[list[tuple[str, np.ndarray]]], np.ndarray]
 ) -> None:
-    """Advance all climbs until done or beaten; ``score`` gets a pass's names and points at once."""
+    """Advance all climbs until they are done; ``score`` gets a pass's names and points at once."""
     for _ in range(MOST_PASSES):
-        active = [c for c in climbs if not c.is_done and not any(map(c.trails, climbs))]
+        active = [climb for climb in climbs if not climb.is_done]
         if not active:
             return
         asked = [[(climb.name, point) for point in climb.points_to_score()] for climb in active]

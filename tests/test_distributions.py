@@ -1,6 +1,7 @@
 """Fits and goodness-of-fit tests against textbook formulas and known parameters."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -132,6 +133,14 @@ def test_known_parameters_are_recovered(spark, family, shape, draw):
     assert fit.log_likelihood >= likelihood(family, [shape, 40_000, 10_000], sample)
 
 
+@pytest.mark.parametrize("family", ["exponnorm", "skewnorm"])
+def test_a_rounded_peak_is_not_mistaken_for_a_cliff(spark, family):
+    sample = np.random.default_rng(4).lognormal(12, 0.8, 300).astype(int)
+    fit = fitting.fit_families(counts_of(spark, sample), [family]).first()
+    grid = product([5, 10, 20, 40], range(20_000, 60_000, 8_000), np.geomspace(5_000, 400_000, 40))
+    assert fit.log_likelihood >= max(likelihood(family, parameters, sample) for parameters in grid)
+
+
 def test_the_distance_handles_ties(spark):
     counts = counts_of(spark, np.array([1, 1, 3, 3]))
     fit = literal_table(spark, [("uniform", [], 0.0, 4.0, 4, 0.0, True)], fitting.FITS_SCHEMA)
