@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from deedworks.analysis.geography import region_lookup, with_region
 from deedworks.analysis.quality import ADDRESS
 from deedworks.functions.dates import in_years
-from deedworks.operators.ranks import medians, running_counts, value_counts
+from deedworks.operators.ranks import medians, quantile_columns, running_counts, value_counts
 from deedworks.operators.skew import lookup_join
 from deedworks.sources.scratch import materialize_if_large
 
+QUARTILES = {"lower_quartile": 25, "median_price": 50, "upper_quartile": 75}
 # 2^14 registers give a standard error of 0.8% in 8 kB per sketch.
 SKETCH_BITS = 14
 
@@ -46,10 +47,16 @@ def new_build_flats(sales: DataFrame) -> DataFrame:
 def count_and_mean(sales: DataFrame, *keys: Column | str) -> DataFrame:
     """``sale_count`` and ``avg_price`` per group."""
     return sales.groupBy(*keys).agg(
-        F.count("price").alias("sale_count"), F.avg("price").alias("avg_price")
+        F.count("*").alias("sale_count"), F.avg("price").alias("avg_price")
     )
 
 
+def price_summary(sales: DataFrame, *keys: str) -> DataFrame:
+    """``sale_count``, ``avg_price`` and the quartiles, which are observed prices, per group."""
+    summary = quantile_columns(value_counts(sales, "price", keys), QUARTILES, keys)
+    return summary.withColumnsRenamed({"total": "sale_count", "mean": "avg_price"})
+
+
 def count_by_region(
     sales: DataFrame, postcodes: DataFrame, regions: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -121,25 +128,19 @@ def region_quantiles(
     postcodes: DataFrame,
     regions: DataFrame,
     pcts: Sequence[int] = (25, 50, 75, 99),
-    accuracy: int = 2_000,
 ) -> DataFrame:
-    """Sketched price percentiles by region and year, by region and overall.
-
-    Each is an observed price whose rank is off by at most the group's size over ``accuracy``.
-    """
+    """Observed price percentiles by region and year, by region and overall, from one scan."""
     placed = with_region(sales.select("postcode", sale_year(), "price"), postcodes, regions)
-    grain = (
-        F.when(F.grouping("region") == 1, "all")
-        .when(F.grouping("year") == 1, "region")
-        .otherwise("region_year")
-    )
-    sketched = placed.rollup("region", "year").agg(
-        grain.alias("grain"),
-        F.count("*").alias("sale_count"),
-        F.percentile_approx("price", [pct / 100 for pct in pcts], accuracy).alias("prices"),
+    grain, keys = F.col("grain"), ["grain", "region", "year"]
+    rolled_up = (
+        value_counts(placed, "price", ["region", "year"])
+        .withColumn("grain", F.explode(F.lit(["region_year", "region", "all"])))
+        .withColumn("region", F.when(grain != "all", F.col("region")))
+        .withColumn("year", F.when(grain == "region_year", F.col("year")))
     )
-    prices = (F.col("prices")[i].alias(f"p{pct}") for i, pct in enumerate(pcts))
-    return sketched.select("grain", "region", "year", "sale_count", *prices)
+    counts = value_counts(rolled_up, "value", keys, "weight")
+    found = quantile_columns(counts, {f"p{pct}": pct for pct in pcts}, keys)
+    return found.withColumnRenamed("total", "sale_count").drop("mean")
 
 
 def distinct_properties(sales: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The weekly series of sales, and what is read from it: year ends, spikes, trends and events.
 
-Weeks start on Mondays and belong to the calendar year of that Monday. After the first aggregate
-every table here is bounded by the calendar, however many sales there are.
+Weeks start on Mondays and belong to the calendar year of that Monday. The series, and every table
+made from it, is bounded by the calendar, however many sales there are.
 """
 
 from __future__ import annotations
@@ -12,33 +12,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedworks.analysis.market import count_and_mean, price_summary
 from deedworks.functions.dates import date_parts, mondays, week_start
 from deedworks.operators.correlation import varies
 from deedworks.sources.scratch import materialize_if_large
 
-QUARTILES = {"lower_quartile": 0.25, "median_price": 0.5, "upper_quartile": 0.75}
-# A sketched quartile's rank is off by at most the group's size divided by this.
-QUARTILE_ACCURACY = 20_000
-
-
-def price_summary(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """Count, mean price and approximate quartiles per group. Unused measures are not computed."""
-    sketch = F.percentile_approx("price", list(QUARTILES.values()), QUARTILE_ACCURACY)
-    return sales.groupBy(*keys).agg(
-        F.count("*").alias("sale_count"),
-        F.avg("price").alias("avg_price"),
-        *(sketch[i].alias(name) for i, name in enumerate(QUARTILES)),
-    )
-
 
 def sale_week() -> Column:
     """The ``week_start`` of a sale."""
     return week_start("date_of_transfer").alias("week_start")
 
 
-def weekly_series(sales: DataFrame) -> DataFrame:
-    """The price summary of every week with sales, with the date parts of its Monday."""
-    return price_summary(sales, sale_week()).withColumns(date_parts("week_start"))
+def weekly_series(sales: DataFrame, with_quartiles: bool = False) -> DataFrame:
+    """Count and mean price of every week with sales, with the date parts of its Monday."""
+    summarise = price_summary if with_quartiles else count_and_mean
+    weeks = summarise(sales.select("price", sale_week()), "week_start")
+    return weeks.withColumns(date_parts("week_start"))
 
 
 def with_year_end_position(weeks: DataFrame, unfinished_years: Sequence[int] = ()) -> DataFrame:

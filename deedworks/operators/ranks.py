@@ -1,18 +1,20 @@
-"""Exact ranks, percentiles and medians that never sort a whole group in one task.
+"""Exact ranks, percentiles and medians that never sort a large group in one task.
 
 Rows are first reduced to *counts*: one row per group and distinct ``value`` with its ``weight``.
 Values then fall into narrow, ordered bands. A window over a group sees only its band totals, of
-which there is a fixed number, and a window over values sees only one band.
+which there is a fixed number, and a window over values sees only one band. Tables that are known
+to be small skip the bands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deedworks.operators.skew import find_hot_keys, join_on
+from deedworks.sources.scratch import is_large
 
 # Each band is about 0.2% wide, so all 64-bit integers fit in 45,000 bands.
 BANDS_PER_LOG_UNIT = 512
@@ -33,41 +35,41 @@ def weighted_mean(value: Column) -> Column:
     return F.sum(value.cast("double") * F.col("weight")) / F.sum("weight")
 
 
-def _banded(counts: DataFrame) -> DataFrame:
-    scaled = F.signum("value") * F.log1p(F.abs(F.col("value").cast("double")))
-    return counts.withColumn("_band", F.floor(scaled * BANDS_PER_LOG_UNIT))
+def _with_totals(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the weight ``below`` each row of a group, and the group's ``total`` and ``mean``."""
+    group = Window.partitionBy(*keys).orderBy(order)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("weight").over(whole)
+    mean = F.sum("_sum").over(whole) / total
+    return df.withColumns({"below": _weight_before(group), "total": total, "mean": mean})
 
 
-def _band_totals(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per band its weight and the weight before it, with the group's ``total`` and ``mean``."""
-    group = Window.partitionBy(*keys).orderBy("_band")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bands = banded.groupBy(*keys, "_band").agg(
-        F.sum("weight").alias("_inside"),
-        F.sum(F.col("value").cast("double") * F.col("weight")).alias("_sum"),
-    )
-    return bands.select(
-        *keys,
-        "_band",
-        "_inside",
-        (F.sum("_inside").over(so_far) - F.col("_inside")).alias("_before"),
-        F.sum("_inside").over(whole).alias("total"),
-        (F.sum("_sum").over(whole) / F.sum("_inside").over(whole)).alias("mean"),
-    )
+def _weight_before(in_order: WindowSpec) -> Column:
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("weight").over(so_far) - F.col("weight")
+
+
+def _ranked(counts: DataFrame, keys: Sequence[str], is_wanted: Column) -> DataFrame:
+    """The counts with ``below``, ``total`` and ``mean``, as far as ``is_wanted`` holds for them.
 
+    The condition also prunes whole bands, which it sees as one value of their combined weight.
+    """
+    rows = counts.withColumn("_sum", F.col("value").cast("double") * F.col("weight"))
+    if not is_large(counts):
+        return _with_totals(rows, keys, "value").where(is_wanted)
 
-def _rank_within(banded: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The counts of the given bands, each with the weight ``below`` its value in the group."""
-    band = Window.partitionBy(*keys, "_band").orderBy("value")
-    so_far = F.sum("weight").over(band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    chosen = join_on(banded, bands, [*keys, "_band"], "inner", null_safe=True)
-    return chosen.withColumn("below", F.col("_before") + so_far - F.col("weight"))
+    scaled = F.signum("value") * F.log1p(F.abs(F.col("value").cast("double")))
+    rows, band = rows.withColumn("_band", F.floor(scaled * BANDS_PER_LOG_UNIT)), [*keys, "_band"]
+    bands = rows.groupBy(*band).agg(F.sum("weight").alias("weight"), F.sum("_sum").alias("_sum"))
+    bands = _with_totals(bands, keys, "_band").where(is_wanted).drop("weight", "_sum")
+    inside = _weight_before(Window.partitionBy(*band).orderBy("value"))
+    chosen = join_on(rows, bands, band, "inner", null_safe=True)
+    return chosen.withColumn("below", F.col("below") + inside).where(is_wanted)
 
 
-def _touches(pct: Column, before: str, size: str) -> Column:
+def _touches(pct: Column) -> Column:
     """Whether a run of ranks holds one of the two around a percentile's fractional rank."""
-    start, end = F.col(before), F.col(before) + F.col(size)
+    start, end = F.col("below"), F.col("below") + F.col("weight")
     return (_hundredths(pct) > 100 * (start - 1)) & (_hundredths(pct) < 100 * end)
 
 
@@ -78,36 +80,48 @@ def _hundredths(pct: Column) -> Column:
 
 def running_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the weight strictly ``below`` each value in its group, and the group's ``total``."""
-    banded = _banded(counts)
-    ranked = _rank_within(banded, _band_totals(banded, keys), keys)
-    return ranked.select(*counts.columns, "below", "total")
+    return _ranked(counts, keys, F.lit(True)).select(*counts.columns, "below", "total")
 
 
 def percentiles(counts: DataFrame, pcts: Iterable[int], keys: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated percentiles, one row per group and whole ``pct``.
 
-    ``percentile`` is the interpolated value and ``lower`` the largest observed value at or
-    below it. ``total`` and ``mean`` describe the group. Only the bands that hold a wanted rank
-    are ever sorted.
+    ``percentile`` is the interpolated value, ``lower`` the largest observed value at or below
+    it, and ``nearest_rank`` the smallest with at least that share of the group at or below it.
+    ``total`` and ``mean`` describe the group. Only bands that hold a wanted rank are sorted.
     """
-    banded, pct = _banded(counts), F.col("pct")
-    touched = F.filter(F.lit(list(pcts)), lambda each: _touches(each, "_before", "_inside"))
-    bands = _band_totals(banded, keys).withColumn("_pcts", touched).where(F.size("_pcts") > 0)
+    pct, touched = F.col("pct"), F.filter(F.lit(list(pcts)), _touches)
     lower, upper = F.min("value").cast("double"), F.max("value").cast("double")
     between = lower + (upper - lower) * (_hundredths(pct) % 100) / 100
+    covers_share = 100 * (F.col("below") + F.col("weight")) >= pct * F.col("total")
     return (
-        _rank_within(banded, bands, keys)
-        .withColumn("pct", F.explode("_pcts"))
-        .where(_touches(pct, "below", "weight"))
+        _ranked(counts, keys, F.size(touched) > 0)
+        .withColumn("pct", F.explode(touched))
         .groupBy(*keys, "pct", "total")
         .agg(
             F.when(lower == upper, lower).otherwise(between).alias("percentile"),
             F.min("value").alias("lower"),
+            F.min(F.when(covers_share, F.col("value"))).alias("nearest_rank"),
             F.max("mean").alias("mean"),
         )
     )
 
 
+def quantile_columns(counts: DataFrame, pcts: Mapping[str, int], keys: Sequence[str]) -> DataFrame:
+    """Each group's ``total``, ``mean`` and named nearest-rank percentiles, side by side.
+
+    This stands in for ``percentile_approx``, which merges a sketch from every input partition
+    in one task per group and so chokes on a dominant group. Counts of repeating values, such
+    as prices, are smaller than those sketches, spread evenly, and exact.
+    """
+    picks = (
+        F.max(F.when(F.col("pct") == pct, F.col("nearest_rank"))).alias(name)
+        for name, pct in pcts.items()
+    )
+    found = percentiles(counts, pcts.values(), keys)
+    return found.groupBy(*keys, "total").agg(F.max("mean").alias("mean"), *picks)
+
+
 def medians(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each group's exact ``median``, with its ``total`` weight and ``mean``."""
     middle = percentiles(counts, [50], keys)

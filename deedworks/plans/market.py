@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.analysis import market
-from deedworks.analysis.weekly import price_summary
 from deedworks.plans import scope
 from deedworks.sources.inputs import Folders, Inputs
 
@@ -47,8 +46,9 @@ def region_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def yearly_quartiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Count, mean price and approximate price quartiles by year and property type."""
-    return price_summary(Inputs(spark, data_dir).sales(), market.sale_year(), "property_type")
+    """Count, mean price and price quartiles by year and property type."""
+    sales = Inputs(spark, data_dir).sales().select("*", market.sale_year())
+    return market.price_summary(sales, "year", "property_type")
 
 
 def district_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -81,7 +81,7 @@ def town_price_ranks(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def approx_region_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Estimated quartiles and 99th percentile of price by region and year, region, and overall."""
+    """The quartiles and 99th percentile of price by region and year, region, and overall."""
     inputs = Inputs(spark, data_dir)
     return market.region_quantiles(inputs.sales(), inputs.postcodes(), inputs.regions())
 

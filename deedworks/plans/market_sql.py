@@ -21,6 +21,16 @@ SELECT town_city, count(*) AS sale_count, avg(price) AS avg_price FROM price_pai
 
 REGION_SALES = f"SELECT region, count(*) AS sale_count FROM {SALES_WITH_REGION} GROUP BY ALL"
 
+PRICE_SUMMARY = """
+    count(*) AS sale_count, avg(price) AS avg_price, quantile_disc(price, 0.25) AS lower_quartile,
+    quantile_disc(price, 0.5) AS median_price, quantile_disc(price, 0.75) AS upper_quartile
+"""
+
+YEARLY_QUARTILES = f"""
+SELECT year(date_of_transfer)::INT AS year, property_type, {PRICE_SUMMARY}
+FROM price_paid GROUP BY ALL
+"""
+
 DISTRICT_SALES = f"""
 SELECT district, count(*) AS sale_count, avg(price) AS avg_price
 FROM ({CAPITAL_SALES}) WHERE year(date_of_transfer) = 2023 GROUP BY ALL

@@ -25,8 +25,9 @@ def _recent_weeks(
 
 
 def weekly_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """The weekly count, mean price and approximate quartiles since 2020, in order."""
-    return _recent_weeks(spark, data_dir).orderBy("week_start")
+    """The weekly count, mean price and price quartiles since 2020, in order."""
+    weeks = weekly.weekly_series(recent_sales(spark, data_dir), with_quartiles=True)
+    return weeks.orderBy("week_start")
 
 
 def weekly_preview(spark: SparkSession, data_dir: Folders, weeks: int = 10) -> DataFrame:

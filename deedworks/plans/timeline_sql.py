@@ -7,6 +7,7 @@ from deedworks.plans.loading_sql import (
     closed_rates,
     with_indicators,
 )
+from deedworks.plans.market_sql import PRICE_SUMMARY
 
 
 def _weeks(first_year: int) -> str:
@@ -26,6 +27,14 @@ def _weeks(first_year: int) -> str:
 _ALL_WEEKS = _weeks(1)
 _RECENT_WEEKS = _weeks(2020)
 
+WEEKLY_SALES = f"""
+SELECT date_trunc('week', date_of_transfer)::DATE AS week_start, {PRICE_SUMMARY},
+       year(week_start)::INT AS year, month(week_start)::INT AS month, day(week_start)::INT AS day
+FROM price_paid WHERE year(date_of_transfer) >= 2020 GROUP BY week_start ORDER BY week_start
+"""
+
+WEEKLY_PREVIEW = f"{WEEKLY_SALES} LIMIT 10"
+
 YEAR_END_WEEKS = f"""
 SELECT year, weeks_before_last, week_start, sale_count, avg_price
 FROM {_RECENT_WEEKS} WHERE weeks_before_last <= 2

@@ -9,7 +9,7 @@ from itertools import pairwise, permutations, product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -22,7 +22,13 @@ from deedworks.sources.scratch import literal_table
 from deedworks.sources.tables import StoredTable
 from tests.builders import column, rows
 
-FEW_EXAMPLES = settings(max_examples=12, deadline=None, database=None, derandomize=True)
+FEW_EXAMPLES = settings(
+    max_examples=12,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture],
+)
 SPREAD_OR_CLOSE = st.integers(-(10**12), 10**12) | st.integers(10**6, 10**6 + 9)
 
 
@@ -68,7 +74,7 @@ def test_a_join_salted_on_both_sides_equals_the_plain_join(spark, as_large, keep
 
 @FEW_EXAMPLES
 @given(st.lists(SPREAD_OR_CLOSE, min_size=1, max_size=60))
-def test_percentiles_and_running_counts_are_exact(spark, values):
+def test_percentiles_and_running_counts_are_exact(spark, either_size, values):
     counts = ranks.value_counts(column(spark, values, "x bigint"), "x")
     found = rows(ranks.percentiles(counts, range(101)), "pct", "percentile", "lower")
     assert [row[1] for row in found] == pytest.approx(np.percentile(values, range(101)), abs=0.01)

@@ -28,7 +28,7 @@ def executed(df, capsys) -> str:
     [
         ("district_sales", ["EqualTo(town_city,LONDON)", "GreaterThanOrEqual(date_of"], 4),
         ("new_builds_by_region", ["EqualTo(old_new,Y)", "GreaterThanOrEqual(date_of"], 4),
-        ("weekly_sales", ["GreaterThanOrEqual(date_of"], 2),
+        ("year_end_weeks", ["GreaterThanOrEqual(date_of"], 2),
         ("weekly_markers", ["GreaterThanOrEqual(date_of"], 1),
         ("missing_postcode_count", ["IsNull(postcode)"], 1),
     ],
@@ -45,6 +45,8 @@ def test_filters_and_column_choices_reach_the_scan(
     "name",
     [
         "exact_percentile",
+        "weekly_sales",
+        "approx_region_quantiles",
         "regional_market_mix",
         "grid_pyramid",
         "price_per_square_metre",

@@ -1,4 +1,4 @@
-"""The approximate reports stay within their stated error of the exact answers."""
+"""Quantile summaries and distinct-count estimates against sorted and counted rows."""
 
 import math
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedworks.analysis import market as market_analysis
-from deedworks.analysis.weekly import QUARTILES, price_summary
+from deedworks.analysis.market import QUARTILES, price_summary
 from deedworks.plans import market, timeline
 from deedworks.plans.loading_sql import SALES_WITH_REGION
 from tests import builders
@@ -21,17 +21,14 @@ def exact_groups(folder: str, keys: str, rest: str) -> dict[tuple, np.ndarray]:
     return {tuple(group[:-1]): np.array(group[-1]) for group in groups}
 
 
-def assert_near_rank(prices: np.ndarray, found: int, share: float, relative_error: float) -> None:
-    first, last = np.searchsorted(prices, found) + 1, np.searchsorted(prices, found, "right")
-    slack = 1 + len(prices) * relative_error
-    assert first <= last
-    assert first - slack <= math.ceil(share * len(prices)) <= last + slack
+def nearest_rank(prices: np.ndarray, pct: int) -> int:
+    return prices[math.ceil(pct * len(prices) / 100) - 1]
 
 
 def assert_summary(row, prices: np.ndarray) -> None:
     assert (row.sale_count, row.avg_price) == (len(prices), pytest.approx(prices.mean()))
-    for name, share in QUARTILES.items():
-        assert_near_rank(prices, row[name], share, 1e-4)
+    for name, pct in QUARTILES.items():
+        assert row[name] == nearest_rank(prices, pct)
 
 
 def test_the_weekly_series_and_its_preview(spark, awkward_dir):
@@ -56,7 +53,7 @@ def test_yearly_quartiles(spark, small_dir):
         assert_summary(group, exact[group.year, group.property_type])
 
 
-def test_quartiles_of_a_group_far_larger_than_the_sketch(spark):
+def test_quartiles_of_a_large_group_of_distinct_values(spark):
     prices = spark.range(0, 600_000, numPartitions=16).select(
         F.hash("id").cast("bigint").alias("price")
     )
@@ -76,7 +73,7 @@ def test_region_quantiles_at_three_grains(spark, awkward_dir, either_size):
     }
     for group in groups:
         for pct in (25, 50, 75, 99):
-            assert_near_rank(exact[group[:3]], group[f"p{pct}"], pct / 100, 1e-3)
+            assert group[f"p{pct}"] == nearest_rank(exact[group[:3]], pct)
 
 
 def test_distinct_properties_are_within_five_percent(spark, small_dir):
