@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from deedworks.functions.grid import has_point
@@ -21,7 +21,7 @@ def amenity_features(
     located = postcodes.where(has_point())
     points = materialize_if_large(located.select(*PLACE).distinct())
 
-    def sites(kind: str):
+    def sites(kind: str) -> GroupedData:
         return amenities.where(has_point() & (F.col("kind") == kind)).groupBy(*PLACE)
 
     supermarkets = sites("supermarket").agg(F.min("amenity_id").alias("supermarket_id"))

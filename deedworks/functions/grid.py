@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,11 +42,16 @@ def _corners(wkt: Column | str) -> list[Column]:
     return [numbers.cast("array<decimal(12, 0)>").cast("array<int>") for numbers in texts]
 
 
-def is_rectangle(wkt: Column | str) -> Column:
-    """Whether a WKT polygon has exactly the four corners of an upright rectangle."""
-    xs, ys = _corners(wkt)
-    distinct = (F.size(F.array_distinct(values)) for values in (xs, ys, F.arrays_zip(xs, ys)))
-    return F.array(*distinct) == F.lit([2, 2, 4])
+def outline_area(wkt: Column | str) -> Column:
+    """The square metres inside a WKT polygon, with its corners taken to the nearest metre."""
+    xs, ys = (values.cast("array<double>") for values in _corners(wkt))
+
+    def along_edges(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+        return F.zip_with(values, F.slice(values, 2, F.size(values)), combine)
+
+    widths, heights = along_edges(xs, lambda a, b: b - a), along_edges(ys, lambda a, b: (a + b) / 2)
+    strips = F.array_compact(F.zip_with(widths, heights, lambda width, height: width * height))
+    return F.abs(F.aggregate(strips, F.lit(0.0), lambda total, strip: total + strip))
 
 
 def outline_bounds(wkt: Column | str) -> dict[str, Column]:

@@ -15,7 +15,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedworks.functions.densities import Distribution, log_likelihoods
@@ -76,7 +76,7 @@ def moments(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def simple_fits(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The closed-form fits of ``SIMPLE_FAMILIES`` to each group of positive values."""
 
-    def fit(family: str, loc, scale, *shapes):
+    def fit(family: str, loc: Column, scale: Column, *shapes: str) -> Column:
         return F.struct(
             F.lit(family).alias("family"),
             F.array(*shapes).cast("array<double>").alias("shapes"),

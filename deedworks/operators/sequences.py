@@ -81,7 +81,7 @@ def _with_slice(rows: DataFrame, hot: HotKeys, position: Column) -> DataFrame:
     most_fences = 4 * sum(hot.ways.values())
     drawn = hot.split(rows)[1].sample(min(1.0, 2 / hot.rows_per_slice), seed=2).limit(most_fences)
     fences = drawn.groupBy(*hot.keys).agg(F.sort_array(F.collect_list(position)).alias("_fences"))
-    fenced = join_on(rows, F.broadcast(materialize(fences)), hot.keys, "left", null_safe=True)
+    fenced = join_on(rows, F.broadcast(materialize(fences)), list(hot.keys), "left", null_safe=True)
 
     found = F.col("_slice")
     fenced = fenced.withColumns({"_position": position, "_slice": F.lit(0)})

@@ -112,6 +112,7 @@ class SimilarityJoin:
         )
 
     def _looked_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Each right text with the left texts that contain a probe; long lists are cut in parts."""
         keys = [*self.block, "_chunk"]
         probes = right.select(*_own_columns(right), F.inline("_probes"))
         wanted = materialize(probes.select(*keys, "_frequency").where("_frequency > 0").distinct())
@@ -119,9 +120,11 @@ class SimilarityJoin:
         index = index.withColumn("_part", self._own_part(self.left_text, "_frequency"))
         probes = probes.where("_frequency > 0").withColumn("_part", self._every_part("_frequency"))
         keys.append("_part")
+        # Spark does not see how much exploding grows a side, and must not broadcast it.
         return spread(probes, *keys).hint("merge").join(spread(index, *keys), keys)
 
     def _screened(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The near pairs, from tiles that hold one part of each side of a block."""
         left_text, right_text, min_pct = self.left_text, self.right_text, self.min_pct
         ours = _own_columns(left)
         theirs = [column for column in _own_columns(right) if column not in self.block]

@@ -7,12 +7,13 @@ ordinary keys pay nothing. The sample steers how work is spread and never affect
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from deedworks.sources import files
 from deedworks.sources.scratch import is_large, literal_table, materialize
@@ -29,7 +30,7 @@ PARTITION_BYTES = 32 * 1024 * 1024
 class HotKeys:
     """The dominant values of some key columns, as key hash to number of salts."""
 
-    keys: tuple[str, ...]
+    keys: dict[str, DataType]
     ways: dict[int, int] = field(default_factory=dict)
     rows_per_slice: float = math.inf
 
@@ -57,19 +58,25 @@ class HotKeys:
 
     def _with_ways(self, df: DataFrame) -> DataFrame:
         table = literal_table(df.sparkSession, self.ways.items(), "_hash bigint, _ways int")
-        marked = df.join(F.broadcast(table), F.xxhash64(*self.keys) == F.col("_hash"), "left")
+        marked = df.join(F.broadcast(table), _key_hash(self.keys) == F.col("_hash"), "left")
         return marked.select(*df.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
 
 
+def _key_hash(keys: Mapping[str, DataType]) -> Column:
+    """Equal keys must hash alike on both sides of a join, even if one holds a wider type."""
+    return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in keys.items()))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str], *others: DataFrame) -> HotKeys:
     """Sample the keys of a DataFrame, and of others shuffled with it; small ones have none hot.
 
     This reads them, so pass scans or materialized tables rather than costly plans.
     """
+    typed = {key: df.schema[key].dataType for key in keys}
     if not any(map(is_large, (df, *others))):
-        return HotKeys(tuple(keys))
+        return HotKeys(typed)
     slices = min(SLICES_PER_PARTITION * _shuffle_partitions(df), MAX_SLICES)
-    key_hash = F.xxhash64(*keys).alias("hash")
+    key_hash = _key_hash(typed).alias("hash")
     samples = (rows.sample(SAMPLE_FRACTION, seed=1).select(key_hash) for rows in (df, *others))
     hashes = reduce(DataFrame.union, samples)
     commonest = dict(
@@ -77,7 +84,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], *others: DataFrame) -> Hot
     )
     per_slice = max(commonest.pop(None, 0) / slices, 1.0)
     ways = {key: math.ceil(n / per_slice) for key, n in commonest.items() if n > per_slice}
-    return HotKeys(tuple(keys), ways, per_slice / SAMPLE_FRACTION)
+    return HotKeys(typed, ways, per_slice / SAMPLE_FRACTION)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -154,6 +161,6 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     """
     if keys:
         return lookup_join(rows, per_group, keys, "inner", null_safe=True)
-    summary: Column = per_group.select(F.struct(*per_group.columns)).scalar()
+    summary = per_group.select(F.struct(*per_group.columns)).scalar()
     summarised = rows.withColumn("_summary", summary).where(F.col("_summary").isNotNull())
     return summarised.select(*rows.columns, "_summary.*")

@@ -65,7 +65,7 @@ def national_grid(spark: SparkSession, columns: int = 70, rows: int = 130) -> Da
 
 def check_tiles(squares: DataFrame) -> DataFrame:
     """Return parsed tiles if each fills one cell of its own, which the cell join relies on."""
-    fills_cell = grid.is_rectangle("wkt")
+    fills_cell = grid.outline_area("wkt") == grid.TILE_SIZE**2
     for axis in "xy":
         edge = F.col(f"i{axis}") * grid.TILE_SIZE
         fills_cell &= (F.col(f"{axis}min") == edge) & (F.col(f"{axis}max") == edge + grid.TILE_SIZE)

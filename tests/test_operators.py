@@ -64,6 +64,11 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_large, how, null_safe):
     assert rows(salted) == rows(skew.join_on(facts, lookup, ["key"], how, null_safe))
 
 
+def test_salting_loses_no_rows_when_the_key_types_differ(spark, as_large):
+    facts, lookup = numbered(spark, [1] * 50, "fact"), column(spark, [1, 2**40], "key bigint")
+    assert skew.lookup_join(facts, lookup, ["key"], "inner").count() == 50
+
+
 @pytest.mark.parametrize("keep_unmatched", [False, True])
 def test_a_join_salted_on_both_sides_equals_the_plain_join(spark, as_large, keep_unmatched):
     rng = random.Random(2)
