@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.analysis.market import sale_year, sold_since
-from deedworks.functions.text import address_key, house_numbers
+from deedworks.functions.text import address_key, has_address_key, house_numbers
 from deedworks.operators.components import connected_components
 from deedworks.operators.sequences import asof_join
 from deedworks.operators.similarity import SimilarityJoin, reaches
 from deedworks.operators.skew import lookup_join, pair_join
-from deedworks.sources.scratch import materialize, materialize_if_large
+from deedworks.sources.scratch import literal_table, materialize, materialize_if_large
 
 ADDRESS = ("postcode", "address_key")
 # A sale's address may match a certificate address that is spelt differently.
 MATCHED_ADDRESS = ("postcode", "matched_key")
+ADDRESS_LINES = ("address1", "address2", "address3")
 FUZZY_PCT = 80
 ANCHOR_PCT = 90
 LINK_METHODS = ("exact", "fuzzy", "uprn")
@@ -37,9 +38,15 @@ def keyed_sales(sales: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def keyed_certificates(certificates: DataFrame, *columns: Column | str) -> DataFrame:
-    """The same for certificate rows. An empty key becomes null, so that it matches nothing."""
-    key = F.nullif(address_key("address1", "address2", "address3"), F.lit(""))
-    return certificates.select(*columns, "postcode", key.alias("address_key"))
+    """Some columns of every certificate row, with its ``postcode`` and ``address_key``."""
+    key = address_key(*ADDRESS_LINES).alias("address_key")
+    return certificates.select(*columns, "postcode", key)
+
+
+def addressed_certificates(certificates: DataFrame, *columns: Column | str) -> DataFrame:
+    """``keyed_certificates`` that can match by address, chosen before their keys are computed."""
+    has_address = F.col("postcode").isNotNull() & has_address_key(*ADDRESS_LINES)
+    return keyed_certificates(certificates.where(has_address), *columns)
 
 
 def addressed(keyed: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def addressed(keyed: DataFrame) -> DataFrame:
 
 def exact_matches(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """Each sale with every certificate at the same address, or once with none."""
-    known = keyed_certificates(certificates, "certificate_id").distinct()
+    known = addressed_certificates(certificates, "certificate_id").distinct()
     keyed = keyed_sales(sales, "transaction_id")
     matches = pair_join(keyed, materialize_if_large(known), ADDRESS, keep_unmatched=True)
     return matches.select("transaction_id", "certificate_id", "address_key")
@@ -60,7 +67,7 @@ def with_certificate(keyed: DataFrame, certificates: DataFrame, fields: Sequence
 
     Adds ``certificate_id``, ``inspection_date`` and the further ``fields``, null without one.
     """
-    history = keyed_certificates(certificates, "certificate_id", "inspection_date", *fields)
+    history = addressed_certificates(certificates, "certificate_id", "inspection_date", *fields)
     return _latest_certificate(keyed, history, ADDRESS)
 
 
@@ -159,25 +166,33 @@ class FuzzyLinker:
 
     def threshold_sweep(self, pcts: Sequence[int] = range(60, 101, 5)) -> DataFrame:
         """Pairs, matched sales and sales torn between property numbers, at each threshold."""
-        thresholds = F.explode(F.lit(list(pcts))).alias("threshold_pct")
+
+        def passing(pct: int) -> Column:
+            """Aggregate what the certificates that reach a threshold say about an address."""
+            count, lowest, highest = (
+                F.when(reaches(pct), F.col(name))
+                for name in ("certificates", "lowest_uprn", "highest_uprn")
+            )
+            return F.struct(
+                F.lit(pct).alias("threshold_pct"),
+                F.sum(count).alias("certificates"),
+                (F.min(lowest) < F.max(highest)).alias("is_ambiguous"),
+            )
+
         per_address = (
             self._address_matches(self._unstored_sales, min(pcts))
-            .select("*", thresholds)
-            .where(reaches(F.col("threshold_pct")))
-            .groupBy("threshold_pct", *ADDRESS, "sales")
-            .agg(
-                F.sum("certificates").alias("certificates"),
-                (F.min("lowest_uprn") < F.max("highest_uprn")).alias("is_ambiguous"),
-            )
+            .groupBy(*ADDRESS, "numbers", "sales")
+            .agg(F.array(*map(passing, pcts)).alias("passing"))
+            .select("sales", F.inline("passing"))
         )
-        every_threshold = per_address.sparkSession.range(1).select(thresholds)
-        sales = F.col("sales")
+        every_threshold = literal_table(per_address.sparkSession, zip(pcts), "threshold_pct int")
+        sales, certificates = F.col("sales"), F.col("certificates")
         return (
             per_address.unionByName(every_threshold, allowMissingColumns=True)
             .groupBy("threshold_pct")
             .agg(
-                F.sum(sales * F.col("certificates")).alias("pair_count"),
-                F.sum(sales).alias("matched_sales"),
+                F.sum(sales * certificates).alias("pair_count"),
+                F.sum(F.when(certificates > 0, sales)).alias("matched_sales"),
                 F.sum(F.when(F.col("is_ambiguous"), sales)).alias("ambiguous_sales"),
             )
             .fillna(0)
@@ -224,7 +239,7 @@ def direct_match_rates(sales: DataFrame, certificates: DataFrame) -> DataFrame:
     """Per year, the sales that find a certificate by postcode, address, type and date."""
     is_flat = F.col("property_type").isin(list(FLAT_TYPES))
     by_address = (
-        addressed(keyed_certificates(certificates, "property_type", "inspection_date"))
+        addressed_certificates(certificates, "property_type", "inspection_date")
         .groupBy(*ADDRESS)
         .agg(
             F.lit(True).alias("has_address"),
@@ -233,7 +248,7 @@ def direct_match_rates(sales: DataFrame, certificates: DataFrame) -> DataFrame:
             F.min("inspection_date").alias("first_inspection"),
         )
     )
-    by_postcode = certificates.select("postcode", F.lit(True).alias("has_postcode")).distinct()
+    by_postcode = certificates.groupBy("postcode").agg(F.lit(True).alias("has_postcode"))
     sold_flat = F.col("property_type") == "F"
     type_agrees = F.when(sold_flat, F.col("has_flat")).otherwise(F.col("has_house"))
     postcode_years = (

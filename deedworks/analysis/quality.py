@@ -151,13 +151,19 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def duplicate_sales(sales: DataFrame, same: Sequence[str] = SAME_SALE) -> DataFrame:
-    """The sales that agree with another in all the given columns; all but the first are extra."""
-    entries = sales.select("transaction_id", *same)
-    groups = entries.groupBy(*same).agg(
+    """The sales that agree with another in all the given columns; all but the first are extra.
+
+    Nearly all sales are unique, so only their 8-byte hashes are shuffled. The few whose hash
+    repeats are then compared in full.
+    """
+    entries = sales.select("transaction_id", *same, F.xxhash64(*same).alias("hash"))
+    repeated_hashes = entries.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    suspects = lookup_join(entries, materialize_if_large(repeated_hashes), ["hash"], "left_semi")
+    suspects = materialize_if_large(suspects)
+    groups = suspects.groupBy(*same).agg(
         F.min("transaction_id").alias("first_id"), F.count("*").alias("group_size")
     )
-    repeated = materialize_if_large(groups.where(F.col("group_size") > 1))
-    return with_group_values(entries, repeated, same).select(
+    return with_group_values(suspects, groups.where(F.col("group_size") > 1), same).select(
         "transaction_id",
         "first_id",
         "group_size",

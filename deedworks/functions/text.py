@@ -47,7 +47,12 @@ def postcode_area(postcode: Column | str) -> Column:
 
 def address_key(*parts: Column | str) -> Column:
     """One comparable text for an address, free of case, punctuation and line splits."""
-    return ascii_upper(F.trim(F.regexp_replace(F.concat_ws(" ", *parts), SEPARATORS, " ")))
+    return F.upper(F.trim(F.regexp_replace(F.concat_ws(" ", *parts), SEPARATORS, " ")))
+
+
+def has_address_key(*parts: Column | str) -> Column:
+    """Whether ``address_key`` is not empty, at a fraction of the cost of computing it."""
+    return F.concat_ws("", *parts).rlike("[A-Za-z0-9]")
 
 
 def house_numbers(key: Column | str) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from deedworks.operators.skew import find_hot_keys, join_on
 from deedworks.sources.scratch import is_large
 
-# Each band is about 0.2% wide, so all 64-bit integers fit in 45,000 bands.
-BANDS_PER_LOG_UNIT = 512
+# Each band is about 1.6% wide, so all 64-bit integers fit in 5,600 bands.
+BANDS_PER_LOG_UNIT = 64
 
 
 def value_counts(
