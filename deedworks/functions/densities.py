@@ -94,5 +94,6 @@ def log_density(distribution: Distribution, values: np.ndarray) -> np.ndarray:
 def log_likelihoods(
     candidates: Sequence[Distribution], values: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Each candidate's weighted sum of log densities."""
-    return np.array([(log_density(candidate, values) * weights).sum() for candidate in candidates])
+    """Each candidate's weighted sum of log densities; a hopeless one may score minus infinity."""
+    with np.errstate(all="ignore"):
+        return np.array([(log_density(each, values) * weights).sum() for each in candidates])
