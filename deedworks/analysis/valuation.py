@@ -17,6 +17,7 @@ from deedworks.analysis.certificates import (
 )
 from deedworks.analysis.price_model import with_predictors
 from deedworks.operators import regression
+from deedworks.operators.ranks import medians, value_counts
 from deedworks.operators.regression import INTERCEPT, Design, LinearModel
 from deedworks.operators.selection import select_features
 from deedworks.operators.skew import lookup_join
@@ -132,16 +133,18 @@ def _as_price(log_price: Column) -> Column:
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """R squared of ln(price) and the median absolute log error, for the model and the baseline."""
-    named = predictions.select("price", "predicted_price", "baseline_price")
-    both = named.toDF("price", "with_certificates", "baseline").unpivot(
-        "price", None, "model", "guess"
+    """Per model, R squared of ln(price) and the median absolute log error to four decimals."""
+    named = predictions.withColumnsRenamed(
+        {"predicted_price": "with_certificates", "baseline_price": "baseline"}
     )
+    both = named.unpivot("price", ["with_certificates", "baseline"], "model", "guess")
     error = F.log(F.col("guess") / F.col("price"))
-    return both.groupBy("model").agg(
-        F.count("*").alias("test_count"),
-        (1 - F.try_divide(F.avg(error * error), F.var_pop(F.log("price")))).alias("r_squared"),
-        F.percentile_approx(F.abs(error), 0.5).alias("median_log_error"),
+    explained = 1 - F.try_divide(F.avg(error * error), F.var_pop(F.log("price")))
+    typical = medians(value_counts(both, F.rint(F.abs(error) * 1e4) / 1e4, ["model"]), ["model"])
+    return (
+        both.groupBy("model")
+        .agg(F.count("*").alias("test_count"), explained.alias("r_squared"))
+        .join(typical.select("model", F.col("median").alias("median_log_error")), "model")
     )
 
 

@@ -139,6 +139,8 @@ def test_certificates_beat_the_baseline_on_held_out_sales(spark, small_dir, tmp_
     r_squared = dict(builders.rows(accuracy, "model", "r_squared"))
     explained = 1 - (errors**2).mean() / np.log(found.price).var(ddof=0)
     assert r_squared["baseline"] < r_squared["with_certificates"] == pytest.approx(explained)
+    typical = dict(builders.rows(accuracy, "model", "median_log_error"))
+    assert typical["with_certificates"] == pytest.approx(errors.abs().median(), abs=1e-4)
 
 
 def test_predictions_are_finite_and_blind_to_held_out_prices(spark, awkward_dir, tmp_path):
