@@ -57,10 +57,14 @@ def rejected(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """The fields of a valid line. A rare one that would confuse the CSV reader is cut by hand."""
+    """The fields of a valid line. A rare one that would confuse the CSV reader is cut by hand.
+
+    This must not fail on other lines: a pushed-down filter may evaluate it before the check.
+    """
     cut = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     texts = F.transform(cut, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
-    named = F.map_filter(F.map_from_arrays(F.lit(list(SALES_COLUMNS)), texts), lambda _, v: v != "")
+    entries = F.arrays_zip(F.lit(list(SALES_COLUMNS)), F.slice(texts, 1, len(SALES_COLUMNS)))
+    named = F.map_filter(F.map_from_entries(entries), lambda _, text: text != "")
     by_hand = F.from_json(F.to_json(named), _TEXT_FIELDS)
     by_reader = F.from_csv(line, _TEXT_FIELDS.simpleString(), {"escape": '"'})
     return F.when(line.contains("\0") | line.contains("\uffff"), by_hand).otherwise(by_reader)

@@ -90,6 +90,12 @@ def test_loading_deliveries_twice_leaves_the_same_tables_which_serve_as_inputs(s
     assert market.report_year_sales(spark, out).isEmpty()
 
 
+def test_a_filtered_report_on_csv_skips_broken_lines_with_control_characters(spark, tmp_path):
+    in_capital = GOOD.replace("2021", "2023").replace("TOWN", "LONDON")
+    (tmp_path / "price_paid.csv").write_text(f"a\0,b\n{in_capital}\0\n{in_capital}\0,,\n")
+    assert rows(market.district_sales(spark, tmp_path)) == [("DISTRICT", 1, 100.0)]
+
+
 def test_the_directory_is_read_by_column_name(spark, tmp_path):
     path = tmp_path / "directory.csv"
     path.write_text('OSNRTH1M,extra.col,pcds,oseast1m,rgn\n0020,x,"AB1 2CD",10,R1\n,y, ab1 ,5,""\n')
