@@ -29,17 +29,25 @@ def _with_descendants(page: Page, prose: dict[Container, float]) -> Counter:
     return totals
 
 
-def _main_container(page: Page, prose: Counter, headline: Token | None) -> Container:
-    """The weightiest <article>, or else the innermost element that most of the prose is in."""
-    above_headline, at = set(), headline and headline.container
+def _around(headline: Token | None) -> set[Container]:
+    containers, at = set(), headline and headline.container
     while at:
-        above_headline.add(at)
+        containers.add(at)
         at = at.parent
+    return containers
+
+
+def _article(page: Page, prose: Counter, headline: Token | None) -> Container | None:
+    """The <article> with the headline, or else the weightiest if it has a credible share."""
+    above_headline, enough = _around(headline), CREDIBLE_SHARE * prose[page.root]
     articles = [each for each in page.containers.values() if each.name == "article"]
-    if article := max(articles, key=lambda a: (a in above_headline, prose[a]), default=None):
-        if article in above_headline or prose[article] >= CREDIBLE_SHARE * prose[page.root]:
-            return article
+    credible = [each for each in articles if each in above_headline or prose[each] >= enough]
+    return max(credible, key=lambda each: (each in above_headline, prose[each]), default=None)
+
 
+def _densest(page: Page, prose: Counter, headline: Token | None) -> Container:
+    """The innermost element with most of the prose, or with the headline and a credible share."""
+    above_headline = _around(headline)
     children: dict[Container | None, list[Container]] = {}
     for container in page.containers.values():
         children.setdefault(container.parent, []).append(container)
@@ -79,7 +87,11 @@ def _main_text(html: str, template: list[dict]) -> str:
     varying = _with_descendants(page, expected)
     all_prose = _with_descendants(page, _prose_by_container(blocks))
     headline = next((block for block in slots if block.is_headline), None)
-    main = _main_container(page, varying if varying[page.root] else all_prose, headline)
+    main = (
+        _article(page, varying, headline)
+        or _article(page, all_prose, headline)
+        or _densest(page, varying if varying[page.root] else all_prose, headline)
+    )
     inside = {main}
     for container in page.containers.values():
         if container.parent in inside:
