@@ -108,6 +108,7 @@ class Mix:
 
     sized: DataFrame
     thresholds: DataFrame
+    budgets: tuple[float, ...]
     seed: int
 
     @staticmethod
@@ -125,6 +126,8 @@ class Mix:
 
     def apply(self, docs: DataFrame, budget: float) -> DataFrame:
         """The documents, with all their columns, each as often as a planned budget takes it."""
+        if budget not in self.budgets:
+            raise ValueError(f"A budget of {budget} was not planned")
         drawn = docs.select(F.struct("*").alias("row"), "source", _draw(self.seed).alias("draw"))
         counted = self._with_copies(drawn, self.thresholds.where(F.col("budget") == budget))
         repeats = F.explode(F.array_repeat(F.lit(0), "copies"))
@@ -150,4 +153,4 @@ def plan_mix(
     size = F.regexp_count(readable("text"), F.lit(WORD_PATTERN)).cast("bigint").alias("size")
     sized = materialize(docs.select("doc_id", "source", size, _draw(seed).alias("draw")))
     targets = materialize(_targets(sized, weight, budgets, max_epochs))
-    return Mix(sized, materialize(_thresholds(sized, targets)), seed)
+    return Mix(sized, materialize(_thresholds(sized, targets)), tuple(budgets), seed)
