@@ -24,8 +24,8 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
     """Each year's ``price_index``, the first being 100, and the resale pairs that touch it.
 
     The log of each price ratio is regressed on +1 for the year of resale and -1 for the year of
-    purchase. Suspect jumps and resales within one year are left out. The index is comparable
-    only across years that a chain of resales connects.
+    purchase. Suspect jumps and resales within one year are left out. A year that no chain of
+    resales connects with the first has a null index.
     """
     bought = F.year(F.date_sub("date_of_transfer", "days_between")).alias("bought")
     pairs = resale_jumps(sales).where(~F.col("is_suspect")).select("*", bought, sale_year())
@@ -34,9 +34,13 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
         .groupBy("bought", "year")
         .agg(F.count("*").alias("pairs"), F.avg(F.log("price_ratio")).alias("rise"))
     )
-    years = sorted({year for cell in cells.select("bought", "year").collect() for year in cell})
+    links = [set(cell) for cell in cells.select("bought", "year").collect()]
+    years = sorted(set().union(*links))
     if not years:
         return literal_table(sales.sparkSession, [], _SCHEMA)
+    connected = {years[0]}
+    for _ in years:
+        connected.update(*[link for link in links if link & connected])
 
     signs = {
         f"in_{year}": (F.col("year") == year).cast("int") - (F.col("bought") == year).cast("int")
@@ -48,7 +52,7 @@ def repeat_sales_index(sales: DataFrame) -> DataFrame:
     positions = design.positions(signs)
     levels = regression.least_squares(products, positions[1:])
     index = (
-        (year, round(products[i, i]), 100 * math.exp(levels[i]))
+        (year, round(products[i, i]), 100 * math.exp(levels[i]) if year in connected else None)
         for year, i in zip(years, positions, strict=True)
     )
     return literal_table(sales.sparkSession, index, _SCHEMA)

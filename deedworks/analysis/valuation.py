@@ -16,10 +16,9 @@ from deedworks.analysis.certificates import (
     is_finite,
 )
 from deedworks.analysis.price_model import with_predictors
-from deedworks.operators import regression
+from deedworks.operators import regression, selection
 from deedworks.operators.ranks import medians, value_counts
-from deedworks.operators.regression import INTERCEPT, Design, LinearModel
-from deedworks.operators.selection import select_features
+from deedworks.operators.regression import INTERCEPT, Design, Folds, LinearModel
 from deedworks.operators.skew import lookup_join
 from deedworks.sources.scratch import literal_table, materialize, materialize_if_large
 
@@ -31,12 +30,13 @@ LOCATION_NUMBERS = (
     "avg_school_rating",
 )
 LOCATION_CATEGORIES = ("area", "region_code")
+# The other categories come from code lists. Towns are typed freely, so they get no indicators.
+TOWN = "post_town"
+CODED_FIELDS = tuple(name for name in CATEGORICAL_FIELDS if name != TOWN)
 
 # A number further than this many deviations from its mean is taken for a typing error.
 PLAUSIBLE_DEVIATIONS = 5
 PRICE_DEVIATIONS = 3
-# Rarer levels of a category share the effect 0, which bounds the width of the model.
-LEVELS_PER_CATEGORY = 120
 RIDGE = 3.0
 # A district's adjustment averages errors cut at this size, as if with this many extra zeros.
 ERROR_LIMIT = 0.5
@@ -82,45 +82,54 @@ def predict_held_out(table: DataFrame, is_held_out: Column) -> DataFrame:
     """Train on part of a ``modelling_table``; give the rest ``predicted_price``.
 
     The model is a ridge regression of ln(price) on all fields, followed by an adjustment per
-    postcode district, which stays a table because districts are many. ``baseline_price`` comes
-    from plain least squares on year, area and type. Nothing is learnt from held-out rows.
+    postcode district. The effects of towns and districts stay tables, because they are many.
+    ``baseline_price`` comes from plain least squares of the unaltered ln(price) on year, area and
+    type. Nothing is learnt from held-out rows.
     """
     district = F.substring_index("postcode", " ", 1)
     rows = materialize(table.withColumns({"is_held_out": is_held_out, "district": district}))
     in_training = ~F.col("is_held_out")
-    rows = _with_scores(rows, rows.where(in_training), NUMERIC_FIELDS)
-    training = rows.where(in_training)
+    categories = ["sale_year", "area", "sale_type", "old_new", *CODED_FIELDS]
+    levels = regression.observed_levels(rows.where(in_training), categories)
+
+    simple = Design(["year"], {name: levels[name] for name in ("area", "sale_type")})
+    products = regression.cross_products(rows.where(in_training), simple, "log_price", F.lit(0))
+    baseline = _log_prediction(simple, products.get(0), 0.0).alias("baseline")
 
-    categories = ["sale_year", "area", "sale_type", "old_new", *CATEGORICAL_FIELDS]
-    levels = regression.observed_levels(training, categories, LEVELS_PER_CATEGORY)
+    rows = _with_scores(rows, rows.where(in_training), NUMERIC_FIELDS)
     design = Design(["year", *_with_flags(NUMERIC_FIELDS)], levels)
-    products = regression.cross_products(training, design, "log_price", F.lit(0)).get(0)
-    full = _log_prediction(design, products, [*design.numeric, *categories], RIDGE)
-    baseline = _log_prediction(design, products, ["year", "area", "sale_type"], 0.0)
+    problem = rows.where(in_training), design, "log_price", F.lit(0)
+    products = regression.cross_products(*problem)
+    with_towns = regression.absorb(*problem, products, TOWN, RIDGE).whole if products else None
+    full = _log_prediction(design, with_towns, RIDGE).alias("full")
 
-    error = _clamped(F.col("log_price") - full, ERROR_LIMIT)
-    adjustment = (F.sum(error) / (F.count("*") + PRIOR_SALES)).alias("adjustment")
-    districts = materialize_if_large(training.groupBy("district").agg(adjustment))
     identity = ("transaction_id", "certificate_id", "price")
-    held_out = rows.where(~in_training).select(
-        *identity, "district", full.alias("full"), baseline.alias("baseline")
-    )
-    adjusted = F.col("full") + F.coalesce("adjustment", F.lit(0.0))
-    return lookup_join(held_out, districts, ["district"]).select(
+    rows = rows.select(*identity, "is_held_out", TOWN, "district", "log_price", full, baseline)
+    error = F.col("log_price") - F.col("full")
+    rows = _with_effects(rows, TOWN, error, RIDGE)
+    rows = _with_effects(rows, "district", _clamped(error, ERROR_LIMIT), PRIOR_SALES)
+    return rows.where(~in_training).select(
         *identity,
-        _as_price(adjusted).alias("predicted_price"),
+        _as_price(F.col("full")).alias("predicted_price"),
         _as_price(F.col("baseline")).alias("baseline_price"),
     )
 
 
-def _log_prediction(
-    design: Design, products: np.ndarray | None, columns: Sequence[str], ridge: float
-) -> Column:
+def _with_effects(rows: DataFrame, column: str, error: Column, extra_zeros: float) -> DataFrame:
+    """Add to the prediction ``full`` the shrunken mean training error of each row's level."""
+    rows = materialize(rows)
+    effect = (F.sum(error) / (F.count("*") + extra_zeros)).alias("effect")
+    effects = materialize(rows.where(~F.col("is_held_out")).groupBy(column).agg(effect))
+    adjusted = F.col("full") + F.coalesce("effect", F.lit(0.0))
+    return lookup_join(rows, effects, [column]).withColumn("full", adjusted).drop("effect")
+
+
+def _log_prediction(design: Design, products: np.ndarray | None, ridge: float) -> Column:
     if products is None:
         return F.lit(0.0)
-    positions = design.positions([INTERCEPT, *columns])
+    positions = range(len(design.terms))
     solution = regression.least_squares(regression.with_ridge(products, ridge), positions)
-    return LinearModel({design.terms[i]: float(solution[i]) for i in positions}).predict(unseen=0.0)
+    return LinearModel(dict(zip(design.terms, solution.tolist(), strict=True))).predict(unseen=0.0)
 
 
 def _clamped(value: Column, limit: float) -> Column:
@@ -153,7 +162,7 @@ def feature_selection(table: DataFrame, locations: DataFrame) -> DataFrame:
 
     ``table`` is a ``modelling_table`` and ``locations`` holds each postcode's amenity features.
     Year and type of sale are controlled for. Folds are drawn by address, so that a home never
-    helps to predict its own resale. One pass over the rows serves all the models compared.
+    helps to predict its own resale. Two passes over the rows serve all the models compared.
     """
     numbers = NUMERIC_FIELDS + LOCATION_NUMBERS
     categories = CATEGORICAL_FIELDS + LOCATION_CATEGORIES
@@ -164,21 +173,24 @@ def feature_selection(table: DataFrame, locations: DataFrame) -> DataFrame:
     fold = F.pmod(F.xxhash64("postcode", "address_key"), F.lit(FOLDS)).alias("fold")
     rows = materialize(located.select(fold, "log_price", *controls, *numbers, *categories))
 
-    levels = regression.observed_levels(rows, controls + categories, LEVELS_PER_CATEGORY)
+    levels = regression.observed_levels(rows, controls + CODED_FIELDS + LOCATION_CATEGORIES)
     pairs = {f"{a} x {b}": F.col(a) * F.col(b) for a, b in combinations(numbers, 2)}
     design = Design([*_with_flags(numbers), *pairs], levels)
     scored = _with_scores(rows, rows, numbers).withColumns(pairs)
-    folds = regression.cross_products(scored, design, "log_price", F.col("fold"))
+    problem = scored, design, "log_price", F.col("fold")
+    products = regression.cross_products(*problem)
+    with_towns = regression.absorb(*problem, products, TOWN, selection.RIDGE)
 
     sources = {
         **dict.fromkeys(NUMERIC_FIELDS + CATEGORICAL_FIELDS, "certificate"),
         **dict.fromkeys(LOCATION_NUMBERS + LOCATION_CATEGORIES, "location"),
         **dict.fromkeys(pairs, "interaction"),
     }
-    verdicts = select_features(
-        list(folds.values()),
+    verdicts = selection.select_features(
+        Folds.of(products),
         design.positions([INTERCEPT, *controls]),
-        {name: design.positions(_with_flags([name])) for name in sources},
+        {name: design.positions(_with_flags([name])) for name in sources if name != TOWN},
+        (TOWN, with_towns),
     )
     return literal_table(
         table.sparkSession,

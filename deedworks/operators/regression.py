@@ -1,28 +1,30 @@
 """Least squares from cross-products that Spark sums in a single pass.
 
 Cross-products add up, so one pass that keeps them apart by year or by fold serves every model
-over any union of those parts and any subset of the terms. Their size depends on the number of
-terms alone, which is checked.
+over any union of those parts and any subset of the terms.
+
+Categories from a code list get an indicator per level. An open-ended one, such as the town, is
+*absorbed* instead: its effects are solved for level by level inside the tasks, which leaves a
+correction to the cross-products of the other terms. No matrix grows with its levels.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworks.sources.scratch import literal_table
 
 INTERCEPT = "intercept"
-MAX_LEVELS = 2_000
 
 # A column name and, for a categorical column, one of its levels.
 Term = tuple[str, str | None]
@@ -76,65 +78,148 @@ class LinearModel:
         return cls({(row.term, row.level): row.coefficient for row in table.collect()})
 
 
-def observed_levels(
-    df: DataFrame, columns: Sequence[str], commonest: int | None = None
-) -> dict[str, list[str]]:
-    """The non-null values of text columns in code-point order, or only each one's commonest."""
-    values = df.unpivot([], list(columns), "name", "level").dropna()
-    levels = values.groupBy("name", "level").count()
-    if commonest:
-        by_count = Window.partitionBy("name").orderBy(F.desc("count"), "level")
-        levels = levels.withColumn("place", F.row_number().over(by_count))
-        levels = levels.where(F.col("place") <= commonest)
-    rows = levels.orderBy("level").limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(columns)} have more than {MAX_LEVELS} levels")
+def observed_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """All non-null values, in code-point order, of text columns that hold codes from a list."""
+    rows = sorted(df.unpivot([], list(columns), "name", "level").dropna().distinct().collect())
     return {name: [row.level for row in rows if row.name == name] for name in columns}
 
 
-def cross_products(
-    df: DataFrame, design: Design, label: str, part: Column, weight: str | None = None
-) -> dict[int, np.ndarray]:
-    """``[X y]' W [X y]`` for each integer value of ``part``; the label comes last."""
+def _encoder(design: Design, label: str) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A function, which travels with the job, from a batch of ``_inputs`` to its ``[X y]``."""
     numeric, levels, width = list(design.numeric), dict(design.levels), len(design.terms) + 1
 
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    def encode(batch: pa.RecordBatch) -> np.ndarray:
+        x = np.zeros((batch.num_rows, width))
+        plain = [np.ones(batch.num_rows), *(batch[name].to_numpy() for name in numeric)]
+        x[:, : len(plain)], x[:, -1] = np.transpose(plain), batch[label].to_numpy()
+        first = len(plain)
+        for name, known in levels.items():
+            codes = pc.index_in(batch[name], pa.array(known, pa.string())).fill_null(-1).to_numpy()
+            x[codes >= 0, first + codes[codes >= 0]] = 1
+            first += len(known)
+        return x
+
+    return encode
+
+
+def _inputs(design: Design, label: str, part: Column) -> list[Column | str]:
+    numbers = (F.col(name).cast("double") for name in (*design.numeric, label))
+    return [*numbers, *design.levels, part.cast("int").alias("_part")]
+
+
+def _summed_matrices(
+    rows: DataFrame, terms: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]], width: int
+) -> dict[int, np.ndarray]:
+    """Add up the numbered symmetric matrices that ``terms`` makes of each batch."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         sums = defaultdict(float)
         for batch in batches:
-            x = np.zeros((batch.num_rows, width))
-            plain = [np.ones(batch.num_rows), *(batch[name].to_numpy() for name in numeric)]
-            x[:, : len(plain)], x[:, -1] = np.transpose(plain), batch[label].to_numpy()
-            first = len(plain)
-            for name, known in levels.items():
-                places = pc.index_in(batch[name], pa.array(known, pa.string()))
-                codes = places.fill_null(-1).to_numpy()
-                x[codes >= 0, first + codes[codes >= 0]] = 1
-                first += len(known)
-            x *= np.sqrt(batch["_weight"].to_numpy())[:, None]
-            parts = batch["_part"].to_numpy()
-            for value in np.unique(parts):
-                own = x[parts == value]
-                sums[value] += own.T @ own
-        for value, matrix in sums.items():
+            for number, matrix in terms(batch):
+                sums[number] += matrix
+        for number, matrix in sums.items():
             cells = np.flatnonzero(np.triu(matrix))
             yield pa.record_batch(
-                {"part": np.full(len(cells), value), "cell": cells, "sum": matrix.flat[cells]}
+                [np.full(len(cells), int(number)), cells, matrix.flat[cells]], ["n", "cell", "sum"]
             )
 
-    rows = df.select(
-        *(F.col(name).cast("double") for name in (*numeric, label)),
-        *levels,
-        part.cast("int").alias("_part"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
-    )
-    partial = rows.mapInArrow(multiply, "part int, cell bigint, sum double")
-    totals = partial.groupBy("part", "cell").agg(F.sum("sum").alias("sum")).toArrow().to_pandas()
-    products = {}
-    for value, cells in totals.groupby("part"):
+    partial = rows.mapInArrow(add_up, "n bigint, cell bigint, sum double")
+    totals = partial.groupBy("n", "cell").agg(F.sum("sum").alias("sum")).toArrow().to_pandas()
+    matrices = {}
+    for number, cells in totals.groupby("n"):
         upper = np.zeros((width, width))
         upper.flat[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
-        products[int(value)] = upper + np.triu(upper, 1).T
-    return products
+        matrices[int(number)] = upper + np.triu(upper, 1).T
+    return matrices
+
+
+def cross_products(
+    df: DataFrame, design: Design, label: str, part: Column, weight: str | None = None
+) -> dict[int, np.ndarray]:
+    """``[X y]' W [X y]`` for each integer value of ``part``; the label comes last."""
+    encode = _encoder(design, label)
+
+    def multiply(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
+        x = encode(batch) * np.sqrt(batch["_weight"].to_numpy())[:, None]
+        parts = batch["_part"].to_numpy()
+        for value in np.unique(parts):
+            own = x[parts == value]
+            yield value, own.T @ own
+
+    weights = (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight")
+    rows = df.select(*_inputs(design, label, part), weights)
+    return _summed_matrices(rows, multiply, len(design.terms) + 1)
+
+
+@dataclass(frozen=True)
+class Folds:
+    """The cross-products of all rows, and for each fold those to train on and those to test on."""
+
+    whole: np.ndarray
+    splits: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, products: Mapping[int, np.ndarray]) -> Folds:
+        whole = sum(products.values())
+        return cls(whole, [(whole - own, own) for own in products.values()])
+
+
+def _level_sums(df: DataFrame, design: Design, label: str, part: Column, column: str) -> DataFrame:
+    """Per level of a column, the non-zero ``cells`` of its sums of ``[X y]`` in each part."""
+    encode = _encoder(design, label)
+
+    def add_rows(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            codes = [batch["_level"].dictionary_encode().indices, batch["_part"]]
+            _, firsts, groups = np.unique(codes, return_index=True, return_inverse=True, axis=1)
+            sums = np.array([np.bincount(groups.ravel(), term) for term in encode(batch).T])
+            term, group = np.nonzero(sums)
+            keys = batch.select(["_level", "_part"]).take(firsts[group]).columns
+            yield pa.record_batch([*keys, term, sums[term, group]], ["level", "part", "term", "x"])
+
+    rows = df.select(*_inputs(design, label, part), F.col(column).alias("_level"))
+    partial = rows.dropna(subset="_level").mapInArrow(
+        add_rows, "level string, part int, term bigint, x double"
+    )
+    cells = partial.groupBy("level", "part", "term").agg(F.sum("x").alias("x"))
+    return cells.groupBy("level").agg(F.collect_list(F.struct("part", "term", "x")).alias("cells"))
+
+
+def absorb(
+    df: DataFrame,
+    design: Design,
+    label: str,
+    part: Column,
+    products: Mapping[int, np.ndarray],
+    column: str,
+    ridge: float,
+) -> Folds:
+    """Correct ``cross_products`` for an effect, shrunk by ``ridge``, of every level of a column.
+
+    Fits and held-out errors on the result are exactly those of a model with all its indicators.
+    A level's effect is the sum of its training errors divided by their number plus ``ridge``.
+    """
+    parts, width = sorted(products), len(design.terms) + 1
+
+    def corrections(batch: pa.RecordBatch) -> Iterable[tuple[int, np.ndarray]]:
+        in_part, term, value = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+        level = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths())
+        sums = np.zeros((len(parts), len(batch), width))
+        sums[np.searchsorted(parts, in_part), level, term] = value
+        for fold, tested in enumerate([np.zeros_like(sums[0]), *sums]):
+            trained = sums.sum(axis=0) - tested
+            means = trained / (trained[:, :1] + ridge)
+            half = (tested[:, :1] * means / 2 - tested).T @ means
+            yield from ((2 * fold, -trained.T @ means), (2 * fold + 1, half + half.T))
+
+    levels = _level_sums(df, design, label, part, column)
+    found = defaultdict(float, _summed_matrices(levels, corrections, width))
+    plain = Folds.of({value: products[value] for value in parts})
+    splits = [
+        (training + found[2 * fold], testing + found[2 * fold + 1])
+        for fold, (training, testing) in enumerate(plain.splits, 1)
+    ]
+    return Folds(plain.whole + found[0], splits)
 
 
 def with_ridge(products: np.ndarray, strength: float) -> np.ndarray:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from deedworks.operators.regression import residual_squares, with_ridge
+from deedworks.operators.regression import Folds, residual_squares, with_ridge
 
 RIDGE = 1.0
 # With billions of rows everything is significant, so a candidate must also explain this share.
@@ -66,36 +66,57 @@ class _Fit:
         return 1 / block if len(own) <= 1 else np.linalg.pinv(block, hermitian=True)
 
 
+def _held_out_errors(
+    folds: Folds, positions: list[int], candidates: Mapping[str, list[int]]
+) -> tuple[float, dict[str, float]]:
+    """A model's squared errors on unseen folds, and what moving each candidate in or out saves."""
+    total, savings = 0.0, dict.fromkeys(candidates, 0.0)
+    for training, testing in folds.splits:
+        fit = _Fit.of(training, positions)
+        total += (errors := residual_squares(testing, fit.coefficients))
+        for name, own in candidates.items():
+            savings[name] += errors - residual_squares(testing, fit.toggled(own).coefficients)
+    return total, savings
+
+
 def select_features(
-    folds: Sequence[np.ndarray], controls: list[int], candidates: Mapping[str, list[int]]
+    folds: Folds,
+    controls: list[int],
+    candidates: Mapping[str, list[int]],
+    absorbed: tuple[str, Folds] | None = None,
 ) -> list[Verdict]:
-    """Judge candidates, given as term positions; the ``controls`` are always in the model."""
-    if len(folds) < 2:
+    """Judge candidates, given as term positions; the ``controls`` are always in the model.
+
+    ``absorbed`` names one more candidate, with the folds that ``regression.absorb`` made for it.
+    It is selected if the best model with it predicts unseen folds better than the best without.
+    """
+    if len(folds.splits) < 2:
         return []
-    whole = sum(folds)
-    total_squares = _Fit.of(whole, [0]).matrix[-1, -1]
-    if total_squares <= 1e-12 * whole[-1, -1]:
+    rows, total_squares = folds.whole[0, 0], float(_Fit.of(folds.whole, [0]).matrix[-1, -1])
+    if total_squares <= 1e-12 * folds.whole[-1, -1]:
         return []
 
-    def held_out_changes(positions: list[int]) -> dict[str, float]:
-        """How moving each candidate in or out changes a model's R squared on unseen folds."""
-        changes = dict.fromkeys(candidates, 0.0)
-        for fold in folds:
-            fit = _Fit.of(whole - fold, positions)
-            errors = residual_squares(fold, fit.coefficients)
-            for name, own in candidates.items():
-                changed = residual_squares(fold, fit.toggled(own).coefficients)
-                changes[name] += float((errors - changed) / total_squares)
-        return changes
-
-    selected = _eliminate(whole, controls, candidates, total_squares)
-    alone = held_out_changes(controls)
-    together = held_out_changes([*controls, *chain(*selected.values())])
+    def best_model(own: Folds) -> tuple[set[str], list[int], float, dict[str, float]]:
+        kept = _eliminate(own.whole, controls, candidates, rows, total_squares)
+        positions = [*controls, *chain(*kept.values())]
+        return set(kept), positions, *_held_out_errors(own, positions, candidates)
+
+    bare_errors, alone = _held_out_errors(folds, controls, candidates)
+    selected, positions, errors, together = best_model(folds)
+    if absorbed:
+        name, other_folds = absorbed
+        alone[name] = bare_errors - _held_out_errors(other_folds, controls, {})[0]
+        if (rival := best_model(other_folds))[2] < errors - SMALLEST_GAIN * total_squares:
+            (selected, positions, errors, together), other_folds = rival, folds
+            selected.add(name)
+        together[name] = errors - _held_out_errors(other_folds, positions, {})[0]
+
     verdicts = []
-    for name in candidates:
-        combined = -together[name] if name in selected else together[name]
-        needs_company = name in selected and alone[name] < SMALLEST_GAIN <= combined
-        verdicts.append(Verdict(name, alone[name], combined, name in selected, needs_company))
+    for name in alone:
+        alone_gain = alone[name] / total_squares
+        combined = (-together[name] if name in selected else together[name]) / total_squares
+        needs_company = name in selected and alone_gain < SMALLEST_GAIN <= combined
+        verdicts.append(Verdict(name, alone_gain, combined, name in selected, needs_company))
     return sorted(verdicts, key=lambda verdict: (not verdict.is_selected, -verdict.combined_gain))
 
 
@@ -103,10 +124,10 @@ def _eliminate(
     products: np.ndarray,
     controls: list[int],
     candidates: Mapping[str, list[int]],
+    rows: float,
     total_squares: float,
 ) -> dict[str, list[int]]:
     """Drop candidates until each explains more than the Bayesian information criterion charges."""
-    rows = products[0, 0]
     kept = {name: own for name, own in candidates.items() if own}
     fit = _Fit.of(products, [*controls, *chain(*kept.values())])
     while kept:

@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from deedworks.analysis import price_model
+from deedworks.analysis import price_model, valuation
 from deedworks.analysis.certificates import NUMERIC_FIELDS
 from deedworks.analysis.price_index import repeat_sales_index
 from deedworks.operators import regression
 from deedworks.operators.selection import select_features
 from deedworks.plans import models
 from deedworks.plans.linkage_sql import SALES_WITH_CERTIFICATE
+from deedworks.sources.scratch import literal_table, materialize
 from deedworks.sources.tables import StoredTable
 from tests import awkward_tables, builders
 from tests.comparison import run_sql
@@ -96,11 +97,66 @@ def test_collinear_terms_and_constant_prices_still_fit(spark):
     assert {row.r_squared for row in price_model.coefficient_report(training).collect()} == {None}
 
 
-def test_an_unbounded_category_is_refused_or_cut_to_its_commonest_levels(spark):
-    texts = builders.column(spark, ["z", "z", *map(str, range(regression.MAX_LEVELS))], "x string")
-    with pytest.raises(ValueError, match="levels"):
-        regression.observed_levels(texts, ["x"])
-    assert regression.observed_levels(texts, ["x"], commonest=2) == {"x": ["0", "z"]}
+def test_absorbing_a_category_equals_giving_it_indicators(spark):
+    rng = np.random.default_rng(0)
+    towns, x = rng.integers(30, size=300), rng.normal(size=300)
+    names = [f"town {town}" if town else None for town in towns]
+    y = x + np.sin(towns) + rng.normal(size=300)
+    table = pd.DataFrame({"town": names, "x": x, "y": y, "fold": towns * x > 3})
+    rows = spark.createDataFrame(table)
+    narrow = regression.Design(["x"], {})
+    wide = regression.Design(["x"], regression.observed_levels(rows, ["town"]))
+    problem = rows, narrow, "y", F.col("fold")
+    absorbed = regression.absorb(*problem, regression.cross_products(*problem), "town", 2.0)
+    dense = regression.Folds.of(regression.cross_products(rows, wide, "y", F.col("fold")))
+
+    def outcomes(folds: regression.Folds):
+        for training, testing in [(folds.whole, None), *folds.splits]:
+            ridged = regression.with_ridge(training, 2.0)
+            solution = regression.least_squares(ridged, range(len(training) - 1))
+            yield from solution[:2]
+            if testing is not None:
+                yield regression.residual_squares(testing, solution)
+
+    assert list(outcomes(absorbed)) == pytest.approx(list(outcomes(dense)))
+
+
+@pytest.fixture(scope="module")
+def many_towns(spark):
+    """150 busy towns that are all alike, and 2,100 rare ones that are either dear or cheap."""
+    towns = [n % 150 for n in range(1_500)] + [150 + n // 4 for n in range(8_400)]
+    factors = np.random.default_rng(0).lognormal(0, 0.02, len(towns))
+    factors *= [1 if town < 150 else (0.5, 2)[town % 2] for town in towns]
+    sales = ({"paon": str(n), "price": int(1e5 * factor)} for n, factor in enumerate(factors))
+    certificates = (
+        {"address1": f"{n} High Street", "post_town": str(town)} for n, town in enumerate(towns)
+    )
+    tables = builders.sales(spark, *sales), builders.certificates(spark, *certificates)
+    return materialize(valuation.modelling_table(*map(materialize, tables)))
+
+
+def test_selection_finds_an_effect_that_only_rare_towns_have(spark, many_towns):
+    numbers = ", ".join(f"{name} double" for name in valuation.LOCATION_NUMBERS)
+    nowhere = literal_table(spark, [], f"postcode string, region_code string, {numbers}")
+    best = valuation.feature_selection(many_towns, nowhere).first()
+    assert (best.feature, best.is_selected) == ("post_town", True) and best.combined_gain > 0.8
+
+
+def test_predictions_use_the_effects_of_rare_towns(many_towns):
+    found = valuation.predict_held_out(many_towns, F.col("certificate_id") % 4 == 0).toPandas()
+    # Three sales of a town against a ridge of three give it half its effect.
+    expected = np.sqrt(found.price * 1e5)
+    assert len(found) == 2_475
+    np.testing.assert_allclose(found.predicted_price, expected, rtol=0.06)
+
+
+def test_years_that_no_resales_tie_to_the_first_have_no_index(spark):
+    sold = [("1", 100, 2000), ("1", 110, 2001), ("2", 400, 2020), ("2", 440, 2021)]
+    sold += [("3", 200, 2002), ("3", 300, 2022), ("4", 100, 2001), ("4", 300, 2022)]
+    records = ({"paon": n, "price": p, "date_of_transfer": date(y, 6, 1)} for n, p, y in sold)
+    index = repeat_sales_index(builders.sales(spark, *records)).drop("pair_count").collect()
+    expected = {2000: 100, 2001: 110, 2002: 220, 2020: None, 2021: None, 2022: 330}
+    assert dict(index) == pytest.approx(expected)
 
 
 def test_the_resale_index_follows_the_market_whatever_the_mix_of_homes(spark, either_size):
@@ -141,6 +197,10 @@ def test_certificates_beat_the_baseline_on_held_out_sales(spark, small_dir, tmp_
     assert r_squared["baseline"] < r_squared["with_certificates"] == pytest.approx(explained)
     typical = dict(builders.rows(accuracy, "model", "median_log_error"))
     assert typical["with_certificates"] == pytest.approx(errors.abs().median(), abs=1e-4)
+    assert typical["baseline"] == pytest.approx(baseline.abs().median(), abs=1e-4)
+    assert r_squared["baseline"] == pytest.approx(
+        1 - (baseline**2).mean() / np.log(tested.price).var(ddof=0)
+    )
 
 
 def test_predictions_are_finite_and_blind_to_held_out_prices(spark, awkward_dir, tmp_path):
@@ -158,7 +218,7 @@ def test_selection_keeps_a_field_that_only_helps_in_company(spark):
     design = regression.Design(list(fields), {})
     folds = regression.cross_products(spark.createDataFrame(table), design, "y", F.col("fold"))
     candidates = {name: design.positions([name]) for name in fields}
-    verdicts = {v.feature: v for v in select_features(list(folds.values()), [0], candidates)}
+    verdicts = {v.feature: v for v in select_features(regression.Folds.of(folds), [0], candidates)}
     assert [name for name in fields if verdicts[name].is_selected] == ["blurred", "disturbance"]
     assert [name for name in fields if verdicts[name].needs_company] == ["disturbance"]
     assert verdicts["disturbance"].combined_gain > 0.7
@@ -169,7 +229,7 @@ def test_selection_finds_place_and_size_in_the_register(spark, small_dir):
     chosen = verdicts[verdicts.is_selected]
     assert verdicts.feature.is_unique and verdicts.feature_rank.is_monotonic_increasing
     assert set(verdicts.source) == {"certificate", "location", "interaction"}
-    assert "area" in set(chosen.feature)
+    assert chosen.feature.iloc[0] == "post_town"
     # Emissions are floor area times consumption, so either field can carry a home's size.
     assert {"total_floor_area", "co2_emissions_current"} & set(chosen.feature)
     numbers = verdicts.set_index("feature").loc[list(NUMERIC_FIELDS)]
