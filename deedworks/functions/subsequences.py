@@ -1,4 +1,4 @@
-"""A quick, lossless screen for similar texts, used on one bounded tile inside a task."""
+"""A lossless screen and exact edit distances, used on one bounded tile inside a task."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BITS = 64
 _CLASSES = 128
 _ROWS_AT_ONCE = 16
+_PAIRS_AT_ONCE = 8_192
 
 
 def _character_classes(texts: Sequence[str], width: int) -> np.ndarray:
@@ -21,6 +22,14 @@ def _character_classes(texts: Sequence[str], width: int) -> np.ndarray:
     return np.array(texts, f"U{width}").view(np.uint32).reshape(-1, width).T % _CLASSES
 
 
+def _places(texts: Sequence[str]) -> np.ndarray:
+    """For each character class and text, the bits of the positions at which it stands."""
+    places = np.zeros((_CLASSES, len(texts)), np.uint64)
+    for place, classes in enumerate(_character_classes(texts, _BITS)):
+        places[classes, np.arange(len(texts))] |= np.uint64(1 << place)
+    return places
+
+
 def near_pairs(left: Sequence[str], right: Sequence[str], min_pct: int) -> np.ndarray:
     """The left and right indexes of all pairs that may be ``min_pct`` per cent similar.
 
@@ -30,10 +39,7 @@ def near_pairs(left: Sequence[str], right: Sequence[str], min_pct: int) -> np.nd
     """
     left_lengths = np.array([len(text) for text in left], dtype=int)
     right_lengths = np.array([len(text) for text in right], dtype=int)
-    places = np.zeros((_CLASSES, len(left)), np.uint64)
-    for place, classes in enumerate(_character_classes(left, _BITS)):
-        places[classes, np.arange(len(left))] |= np.uint64(1 << place)
-
+    places = _places(left)
     found = [np.empty((2, 0), dtype=int)]
     for length in np.unique(right_lengths):
         needed = np.maximum(left_lengths, length) * min_pct / 100
@@ -49,3 +55,32 @@ def near_pairs(left: Sequence[str], right: Sequence[str], min_pct: int) -> np.nd
             row, column = np.nonzero(np.bitwise_count(unshared) <= most_unshared)
             found.append(np.stack([fitting[column], rows[row]]))
     return np.hstack(found)
+
+
+def edit_distances(left: Sequence[str], right: Sequence[str], pairs: np.ndarray) -> np.ndarray:
+    """The Levenshtein distances of some pairs, a word operation at a time (Myers, 1999).
+
+    It is -1, for unknown, unless both texts are ASCII and fit a word.
+    """
+    left_lengths, right_lengths = (
+        np.array([len(text) if len(text) <= _BITS and text.isascii() else 0 for text in texts], int)
+        for texts in (left, right)
+    )
+    places, characters, one = _places(left), _character_classes(right, _BITS), np.uint64(1)
+    distances = np.full(pairs.shape[1], -1)
+    lengths = right_lengths[pairs[1]] * (left_lengths[pairs[0]] > 0)
+    for length in np.unique(lengths[lengths > 0]):
+        alike = np.flatnonzero(lengths == length)
+        for some in np.split(alike, range(_PAIRS_AT_ONCE, len(alike), _PAIRS_AT_ONCE)):
+            i, j = pairs[:, some]
+            # Where the last column of the distance table rises and falls from row to row.
+            rises, falls = ~np.zeros(len(some), np.uint64), np.zeros(len(some), np.uint64)
+            for classes in characters[:length]:
+                equal = places[classes[j], i]
+                level = (((equal & rises) + rises) ^ rises) | equal | falls
+                grows = (falls | ~(level | rises)) << one | one
+                rises, falls = (rises & level) << one | ~(level | grows), grows & level
+            unused = (_BITS - left_lengths[i]).astype(np.uint64)
+            climb, descent = np.bitwise_count([rises << unused, falls << unused]).astype(int)
+            distances[some] = length + climb - descent
+    return distances

@@ -7,28 +7,33 @@ Each text on the right takes one of three routes to its candidates, none of whic
   ``k + 1`` of them include one that every text within ``k`` edits contains (Qin et al., SIGMOD
   2011). It looks up its rarest chunks in an index of the left texts.
 * If even those chunks are common, no index can help. Such texts are screened against their block
-  in tiles of bounded size by a bit-parallel bound, and only the near pairs become rows.
+  in tiles, which are bounded in size and enough to fill all cores. A tile scores its near pairs
+  bit-parallel, so that only the similar ones become rows.
 
-Spark's ``levenshtein`` then scores every candidate on the whole texts.
+Spark's ``levenshtein`` scores all other candidates. No pair is found or scored twice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from deedworks.functions.subsequences import near_pairs
+from deedworks.functions.subsequences import edit_distances, near_pairs
 from deedworks.operators.skew import lookup_join, spread
 from deedworks.sources.scratch import materialize
 
 CHUNK = 3
 # The index pays while it brings less than this share of a block as candidates.
 SELECTIVE_SHARE = 1 / 32
+# Smaller parts would cost more in tasks than they gain in parallelism.
+FEWEST_TEXTS_PER_PART = 128
 
 
 def reaches(min_pct: Column | int) -> Column:
@@ -75,15 +80,19 @@ class SimilarityJoin:
         indexed = self._scored(self._looked_up(left, right.where(is_selective)))
         left = lookup_join(left, sizes.drop("_rights"), self.block, "inner")
         screened = self._scored(self._screened(left, right.where(~is_selective)))
-        return direct.union(indexed.select(*direct.columns).distinct()).unionByName(screened)
+        return direct.union(indexed.select(*direct.columns)).unionByName(screened)
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
         a, b = F.col(self.left_text), F.col(self.right_text)
         length = F.greatest(F.length(a), F.length(b)).cast("bigint")
         allowed = F.floor(length * (100 - self.min_pct) / 100).cast("int")
         distance = F.when(a == b, 0).otherwise(F.call_function("levenshtein", a, b, allowed))
+        if "distance" in candidates.columns:
+            distance = F.coalesce("distance", distance)
+        # Exploded, because the optimizer would copy a plain column's formula into the filter.
         return (
-            candidates.withColumns({"distance": distance, "length": length})
+            candidates.withColumn("distance", F.explode_outer(F.array(distance)))
+            .withColumn("length", length)
             .where(F.col("distance") >= 0)
             .withColumn("score", (F.col("length") - F.col("distance")) / F.col("length"))
         )
@@ -114,49 +123,70 @@ class SimilarityJoin:
     def _looked_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Each right text with the left texts that contain a probe; long lists are cut in parts."""
         keys = [*self.block, "_chunk"]
-        probes = right.select(*_own_columns(right), F.inline("_probes"))
+        probes = right.select("*", F.posexplode("_probes").alias("_nth", "_probe"))
+        earlier = F.slice("_probes._chunk", 1, F.col("_nth")).alias("_earlier")
+        probes = probes.select(*_own_columns(right), "_probe.*", earlier)
         wanted = materialize(probes.select(*keys, "_frequency").where("_frequency > 0").distinct())
         index = lookup_join(self._index(left), wanted, keys, "inner")
-        index = index.withColumn("_part", self._own_part(self.left_text, "_frequency"))
-        probes = probes.where("_frequency > 0").withColumn("_part", self._every_part("_frequency"))
+        parts = self._parts(left, "_frequency")
+        index = index.withColumn("_part", _own_part(self.left_text, parts))
+        probes = probes.where("_frequency > 0").withColumn("_part", _every(parts))
         keys.append("_part")
         # Spark does not see how much exploding grows a side, and must not broadcast it.
-        return spread(probes, *keys).hint("merge").join(spread(index, *keys), keys)
+        found = spread(probes, *keys).hint("merge").join(spread(index, *keys), keys)
+        return found.where(~F.exists("_earlier", lambda c: _padded(self.left_text).contains(c)))
 
     def _screened(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The near pairs, from tiles that hold one part of each side of a block."""
+        """The similar pairs, and near ones with a null ``distance``, from tiles of a block."""
         left_text, right_text, min_pct = self.left_text, self.right_text, self.min_pct
         ours = _own_columns(left)
         theirs = [column for column in _own_columns(right) if column not in self.block]
         schema = StructType([left.schema[c] for c in ours] + [right.schema[c] for c in theirs])
+        schema = schema.add("distance", IntegerType())
 
         def screen(lefts: pa.Table, rights: pa.Table) -> pa.Table:
-            i, j = near_pairs(lefts[left_text].to_pylist(), rights[right_text].to_pylist(), min_pct)
+            texts = lefts[left_text].to_pylist(), rights[right_text].to_pylist()
+            pairs = near_pairs(*texts, min_pct)
+            distances = edit_distances(*texts, pairs)
+            lengths = (np.fromiter(map(len, side), int)[at] for side, at in zip(texts, pairs))
+            similar = 100 * distances <= (100 - min_pct) * np.maximum(*lengths)
+            (i, j), known = pairs[:, similar], distances[similar].astype(np.int32)
             columns = lefts.select(ours).take(i).columns + rights.select(theirs).take(j).columns
-            return pa.table(columns, names=ours + theirs)
+            return pa.table([*columns, pa.array(known, mask=known < 0)], names=schema.names)
 
         tile = [*self.block, "_row", "_column"]
-        left = left.withColumn("_row", self._own_part(left_text, "_lefts"))
-        left = left.withColumn("_column", self._every_part("_rights"))
-        right = right.withColumn("_column", self._own_part(right_text, "_rights")).drop("_probes")
-        right = right.withColumn("_row", self._every_part("_lefts"))
+        rows, columns = self._parts(left, "_lefts"), self._parts(left, "_rights")
+        left = left.withColumns({"_row": _own_part(left_text, rows), "_column": _every(columns)})
+        right = right.drop("_probes").withColumn("_column", _own_part(right_text, columns))
+        right = right.withColumn("_row", _every(rows))
         tiles = spread(left, *tile).groupBy(*tile).cogroup(spread(right, *tile).groupBy(*tile))
         return tiles.applyInArrow(screen, schema)
 
-    def _own_part(self, text: str, size: str) -> Column:
-        return F.pmod(F.xxhash64(text), F.ceil(F.col(size) / self.texts_per_part))
+    def _parts(self, df: DataFrame, size: str) -> Column:
+        """Into how many parts to cut some texts, so that one block gives every core a few tiles."""
+        for_cores = math.ceil(math.sqrt(4 * df.sparkSession.sparkContext.defaultParallelism))
+        worthwhile = F.least(F.ceil(F.col(size) / FEWEST_TEXTS_PER_PART), F.lit(for_cores))
+        return F.greatest(F.ceil(F.col(size) / self.texts_per_part), worthwhile)
 
-    def _every_part(self, size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / self.texts_per_part) - 1))
+
+def _own_part(text: str, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(text), parts)
+
+
+def _every(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
 def _own_columns(df: DataFrame) -> list[str]:
     return [column for column in df.columns if not column.startswith("_")]
 
 
+def _padded(text: str) -> Column:
+    """Appending the same filler to every text changes no distance and completes the last chunk."""
+    return F.concat(text, F.lit("$" * (CHUNK - 1)))
+
+
 def _chunks(text: str, overlapping: bool = False) -> Column:
     """The substrings of ``CHUNK`` characters that tile a text, or all of them."""
-    # Appending the same filler to every text changes no distance and completes the last chunk.
-    padded = F.concat(text, F.lit("$" * (CHUNK - 1)))
     piece = f"((?s).{{{CHUNK}}})"
-    return F.regexp_extract_all(padded, F.lit(f"(?={piece})" if overlapping else piece))
+    return F.regexp_extract_all(_padded(text), F.lit(f"(?={piece})" if overlapping else piece))

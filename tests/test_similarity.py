@@ -3,12 +3,16 @@
 import random
 from functools import cache
 from itertools import product
+from string import ascii_uppercase
 
+import duckdb
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from deedworks.functions.subsequences import near_pairs
+from deedworks.functions.subsequences import edit_distances, near_pairs
 from deedworks.operators import similarity
 from deedworks.operators.similarity import SimilarityJoin
 from deedworks.sources.scratch import literal_table
@@ -82,3 +86,35 @@ def test_the_screen_never_drops_a_similar_pair(left, right, pct):
 def test_the_screen_drops_nearly_all_other_pairs():
     left, right = ([name for _, name in misspelt_names(seed)] for seed in (1, 2))
     assert near_pairs(left, right, 80).shape[1] < len(left) * len(right) / 50
+
+
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(TEXTS, TEXTS)
+def test_distances_within_a_tile_are_exact_or_left_to_spark(left, right):
+    pairs = np.indices((len(left), len(right))).reshape(2, -1)
+    for (a, b), found in zip(product(left, right), edit_distances(left, right, pairs)):
+        fits = (a + b).isascii() and max(len(a), len(b)) <= 64
+        assert found == (edit_distance(a, b) if fits else -1)
+
+
+@pytest.mark.parametrize("pct", [60, 80, 90])
+def test_a_street_of_cottages_is_spread_and_each_pair_scored_once(spark, capsys, pct):
+    rng = random.Random(0)
+    stems = ["".join(rng.choices(ascii_uppercase[:9], k=rng.randint(4, 18))) for _ in range(1_000)]
+    names = [sorted({f"{stem} COTTAGE HIGH STREET" for stem in stems[side::2]}) for side in (0, 1)]
+    left, right = (
+        literal_table(spark, product([0], own), f"block int, {side} string")
+        for side, own in zip("ab", names)
+    )
+    found = SimilarityJoin(["block"], "a", "b", pct).pairs(left, right)
+    with duckdb.connect() as connection:
+        expected = connection.execute(
+            "SELECT a, b, levenshtein(a, b) AS d FROM unnest($1) l(a), unnest($2) r(b)"
+            " WHERE 100 * d <= (100 - $3) * greatest(length(a), length(b)) ORDER BY ALL",
+            [*names, pct],
+        ).fetchall()
+    pairs = found.select("a", "b", "distance", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(zip(pairs.a, pairs.b, pairs.distance)) == expected
+    assert pairs.task.value_counts(normalize=True).max() < 0.4
+    found.explain()
+    assert capsys.readouterr().out.count("levenshtein(") == 3
