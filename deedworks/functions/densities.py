@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+from numpy.polynomial.chebyshev import cheb2poly, chebinterpolate
 from pyspark import cloudpickle
 
 # Tasks receive these formulas with the job, so executors need not have the package installed.
@@ -25,12 +27,29 @@ def _normal(z):
     return -z * z / 2 - LOG_ROOT_TWO_PI
 
 
+def _tail_correction(y: float) -> float:
+    """ln(Phi(-x) / t) + x * x / 2 for t = 3 / (3 + x) and y = 2t - 1, which is smooth in y."""
+    t = (y + 1) / 2
+    x = 3 / t - 3
+    if x < 6:
+        return math.log(math.erfc(x / math.sqrt(2)) / 2 / t) + x * x / 2
+    hazard = reduce(lambda rest, k: x + k / rest, range(60, 0, -1), x)
+    return -math.log(hazard * t) - LOG_ROOT_TWO_PI
+
+
+# That function as a polynomial, highest power first. It gives the normal tail to 13 digits.
+TAIL_POLYNOMIAL = cheb2poly(chebinterpolate(np.vectorize(_tail_correction), 21))[::-1]
+
+
 def _log_normal_cdf(x):
-    """ln Phi, by its asymptotic series where Phi itself would underflow."""
-    tail = np.frompyfunc(math.erfc, 1, 1)(np.abs(x) / math.sqrt(2)).astype(float) / 2
-    w = 1 / (x * x)
-    far = _normal(x) + np.log((1 - w * (1 - w * (3 - 15 * w))) / np.abs(x))
-    return np.where(x < -35, far, np.where(x < 0, np.log(tail), np.log1p(-tail)))
+    """ln Phi, as exact far out in either tail as near the middle."""
+    t = 3 / (3 + np.abs(x))
+    y, log_tail = 2 * t - 1, np.zeros_like(t)
+    for coefficient in TAIL_POLYNOMIAL:
+        log_tail *= y
+        log_tail += coefficient
+    log_tail += np.log(t) - x * x / 2
+    return np.where(x < 0, log_tail, np.log1p(-np.exp(log_tail)))
 
 
 def _lognormal(z, s):
@@ -91,9 +110,36 @@ def log_density(distribution: Distribution, values: np.ndarray) -> np.ndarray:
         return LOG_DENSITIES[family]((values - loc) / scale, *shapes) - math.log(scale)
 
 
-def log_likelihoods(
+def _has_open_power(candidate: Distribution) -> bool:
+    return candidate.family == "powerlognorm" and candidate.shapes[0] is None
+
+
+def likelihood_sums(
     candidates: Sequence[Distribution], values: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Each candidate's weighted sum of log densities; a hopeless one may score minus infinity."""
+    """Two weighted sums per candidate, which add up over batches and ``completed`` takes.
+
+    The first is of the log densities, and a hopeless candidate may score minus infinity. A
+    ``powerlognorm`` whose power is None instead sums its lognormal's log hazard and log survival.
+    """
+
+    def sums(candidate: Distribution) -> tuple[float, float]:
+        if not _has_open_power(candidate):
+            return (log_density(candidate, values) * weights).sum(), 0.0
+        _, (_, s), loc, scale = candidate
+        log_survival = _log_normal_cdf((math.log(scale) - np.log(values - loc)) / s)
+        log_hazard = log_density(Distribution("lognorm", [s], loc, scale), values) - log_survival
+        return (log_hazard * weights).sum(), (log_survival * weights).sum()
+
+    with np.errstate(all="ignore"):
+        return np.array([sums(candidate) for candidate in candidates])
+
+
+def completed(candidate: Distribution, sums: np.ndarray, n: int) -> tuple[Distribution, float]:
+    """A candidate and its log-likelihood. An open power gets its best value, in closed form."""
+    if not _has_open_power(candidate):
+        return candidate, float(sums[0])
     with np.errstate(all="ignore"):
-        return np.array([(log_density(each, values) * weights).sum() for each in candidates])
+        power = float(-n / sums[1])
+        log_likelihood = float(sums[0] + n * (np.log(power) - 1))
+    return candidate._replace(shapes=(power, candidate.shapes[1])), log_likelihood

@@ -1,19 +1,19 @@
 """The distribution functions of the candidate price distributions, as Column expressions.
 
-The error, gamma and beta functions come from Commons Math, which ships with Spark.
+The gamma and beta functions come from Commons Math, which ships with Spark.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from inspect import signature
 
 from numpy.polynomial import legendre
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedworks.functions.densities import LOG_ROOT_TWO_PI
+from deedworks.functions.densities import TAIL_POLYNOMIAL
 
 
 def _commons_math(owner: str, method: str, *arguments: Column) -> Column:
@@ -21,18 +21,34 @@ def _commons_math(owner: str, method: str, *arguments: Column) -> Column:
     return F.reflect(*target, *(argument.cast("double") for argument in arguments)).cast("double")
 
 
-def _normal(x: Column) -> Column:
-    return _commons_math("Erf", "erfc", x * -math.sqrt(0.5)) * 0.5
+def _given(value: Column, formula: Callable[[Column], Column]) -> Column:
+    """Work a value out once for a formula that uses it many times."""
+    return F.transform(F.array(value), formula)[0]
 
 
 def _log_normal(x: Column) -> Column:
-    """ln Phi, by its asymptotic series where Phi itself would underflow."""
-    far = -0.5 * x * x - LOG_ROOT_TWO_PI - F.log(-x - 1.0 / (x + 2.0 / x))
-    return F.when(x < -35, far).when(x < 0, F.log(_normal(x))).otherwise(F.log1p(-_normal(-x)))
+    """ln Phi, by the same polynomial as the densities use."""
+    coefficients = F.from_json(F.lit(str(TAIL_POLYNOMIAL.tolist())), "array<double>")
+
+    def correction(t: Column) -> Column:
+        return F.aggregate(coefficients, F.lit(0.0), lambda s, c: s * (2 * t - 1) + c) + F.log(t)
+
+    def formula(x: Column) -> Column:
+        log_tail = _given(3.0 / (3.0 + F.abs(x)), correction) - 0.5 * x * x
+        return _given(log_tail, lambda tail: F.when(x < 0, tail).otherwise(F.log1p(-F.exp(tail))))
+
+    return _given(x, formula)
+
+
+def _normal(x: Column) -> Column:
+    return F.exp(_log_normal(x))
 
 
 def _gamma(x: Column, shape: Column) -> Column:
-    return _commons_math("Gamma", "regularizedGammaP", shape, F.least(x, F.lit(1e100)))
+    """The series grows with the root of the shape; from 20,000 on, cube roots are as good."""
+    exact = _commons_math("Gamma", "regularizedGammaP", shape, F.least(x, F.lit(1e100)))
+    cube_root = _normal((F.cbrt(x / shape) - 1.0 + 1.0 / (9.0 * shape)) * F.sqrt(9.0 * shape))
+    return F.when(shape < 20_000, exact).otherwise(cube_root)
 
 
 def _student(z: Column, df: Column) -> Column:

@@ -1,29 +1,31 @@
 """Maximum-likelihood fits of thirteen families to counts (see ``ranks.value_counts``).
 
 Three families have closed forms. The others are climbed together by Newton steps: in each step
-the tasks score the trial parameters of all families on their share of the counts, and Spark adds
-the scores up. To need only a few such passes, the climbs start from the fit to a coarse
+the tasks score the trial parameters of all families on their share of the counts, and the
+scores are added up. To need only a few such passes, the climbs start from the fit to a coarse
 histogram of fixed size.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice, product, starmap
-from statistics import NormalDist
+from itertools import chain, product, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedworks.functions.densities import Distribution, log_likelihoods
+from deedworks.functions.densities import Distribution, completed, likelihood_sums
 from deedworks.operators.newton import Climb, climb_together
 from deedworks.operators.ranks import weighted_mean
 from deedworks.operators.skew import with_group_values
 from deedworks.sources.scratch import literal_table
 
+log = logging.getLogger(__name__)
+
 CLOSED_FORM = ("uniform", "norm", "expon")
 BOUNDED_BELOW = ("wald", "lognorm", "powerlognorm", "gamma", "alpha", "chi")
 UNBOUNDED = ("exponnorm", "skewnorm", "loggamma", "t")
@@ -36,6 +38,10 @@ FITS_SCHEMA = (
 )
 
 COARSE_BINS = 256
+# A pass has at most so many tasks, each of which reports two numbers per candidate.
+MOST_TASKS = 1_024
+# The logarithm of a scale stays this far within what a double can hold.
+LARGEST_LOG_SCALE = 640
 
 # A fit has converged if no change of one parameter by 1% gains more than this per value.
 PROBE_FACTORS = (0.99, 1.01)
@@ -43,7 +49,7 @@ CONVERGED_GAIN = 1e-4
 
 # How far each unbounded family's shape may go, on its logarithmic search axis. At these limits
 # a family is all but the normal, half-normal or exponential that it tends to.
-_SHAPE_LIMITS = {"exponnorm": (-4, 12), "skewnorm": (-12, 12), "loggamma": (-6, 12), "t": (-2, 10)}
+_SHAPE_LIMITS = {"exponnorm": (-4, 12), "skewnorm": (-12, 12), "loggamma": (-6, 16), "t": (-2, 10)}
 # Far beyond its limits a skewed family ends in a cliff, which is best put at an extreme value.
 # No smooth climb arrives there, so these shapes are tried on their own.
 _CLIFF = 18
@@ -111,27 +117,26 @@ def fit_families(counts: DataFrame, families: Sequence[str] = ALL_FAMILIES) -> D
     fits += _searched(counts, sample, [name for name in families if name not in CLOSED_FORM])
 
     probes = [[fit, *_probes(fit, sample)] for fit in fits]
-    scores = iter(total_log_likelihoods(counts, list(chain(*probes))).tolist())
+    sums = iter(_total_sums(counts, list(chain(*probes))))
     rows = []
-    for fit, tried in zip(fits, probes, strict=True):
-        own, *others = islice(scores, len(tried))
-        converged = not any(other - own > CONVERGED_GAIN * sample.n for other in others)
-        rows.append((*fit, sample.n, own, converged))
+    for tried in probes:
+        (fit, own), *others = (completed(candidate, next(sums), sample.n) for candidate in tried)
+        gains = [other - own for _, other in others if math.isfinite(other)]
+        rows.append((*fit, sample.n, own, max(gains, default=0) <= CONVERGED_GAIN * sample.n))
     return literal_table(counts.sparkSession, rows, FITS_SCHEMA)
 
 
-def total_log_likelihoods(counts: DataFrame, candidates: Sequence[Distribution]) -> np.ndarray:
-    """The log-likelihood of each candidate for all the counts, in one job."""
+def _total_sums(counts: DataFrame, candidates: Sequence[Distribution]) -> np.ndarray:
+    """The ``likelihood_sums`` of all the counts, in one job without a shuffle."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(candidates), 2))
         for batch in batches:
-            values, weights = (column.to_numpy() for column in batch.columns)
-            scores = log_likelihoods(candidates, values, weights)
-            yield pa.record_batch({"candidate": np.arange(len(scores)), "score": scores})
+            sums += likelihood_sums(candidates, *(column.to_numpy() for column in batch.columns))
+        yield pa.record_batch({"sum": sums.ravel()})
 
-    partial = counts.select("value", "weight").mapInArrow(score, "candidate bigint, score double")
-    totals = partial.groupBy("candidate").sum("score").collect()
-    return np.array([total for _, total in sorted(totals)])
+    partial = counts.select("value", "weight").coalesce(MOST_TASKS).mapInArrow(score, "sum double")
+    return partial.toArrow()["sum"].to_numpy().reshape(-1, len(candidates), 2).sum(axis=0)
 
 
 def _closed_form(family: str, sample: Row) -> Distribution:
@@ -152,9 +157,9 @@ def _probes(fit: Distribution, sample: Row) -> list[Distribution]:
         probes.append(fit._replace(scale=fit.scale * factor))
         if fit.family in UNBOUNDED or fit.loc * factor <= sample.minimum - 1:
             probes.append(fit._replace(loc=fit.loc * factor))
-        for changed in range(len(fit.shapes)):
-            shapes = [s * factor if i == changed else s for i, s in enumerate(fit.shapes)]
-            probes.append(fit._replace(shapes=shapes))
+        if fit.shapes:
+            # Only the power lognormal has a second shape, and its power is solved for.
+            probes.append(fit._replace(shapes=(*fit.shapes[:-1], fit.shapes[-1] * factor)))
     return probes
 
 
@@ -164,16 +169,25 @@ def _searched(counts: DataFrame, sample: Row, families: Sequence[str]) -> list[D
         return convert(family, sample, *point.tolist())
 
     def climb(climbs: Sequence[Climb], score: Callable[[list[Distribution]], np.ndarray]) -> None:
-        climb_together(climbs, lambda trials: score(list(starmap(at, trials))) / sample.n)
+        def heights(trials: list[tuple[str, np.ndarray]]) -> np.ndarray:
+            candidates = list(starmap(at, trials))
+            scored = zip(candidates, score(candidates), strict=True)
+            return np.array([completed(*pair, sample.n)[1] for pair in scored]) / sample.n
+
+        climb_together(climbs, heights)
 
     means, sizes = np.array(_coarse_histogram(counts, sample).collect()).T
     rough = [start for family in families for start in _climbs(family, sample)]
-    climb(rough, lambda candidates: log_likelihoods(candidates, means, sizes))
+    climb(rough, lambda candidates: likelihood_sums(candidates, means, sizes))
     exact = [
         max((c for c in rough if c.name == family), key=lambda c: c.height).resumed()
         for family in families
     ]
-    climb(exact, lambda candidates: total_log_likelihoods(counts, candidates))
+    climb(exact, lambda candidates: _total_sums(counts, candidates))
+    for best in exact:
+        smallest_gap = [(0, 0)] if best.name in BOUNDED_BELOW else []
+        if set(best.axes_at_limits()).difference(smallest_gap):
+            log.info("The likelihood of %s only approaches a limit; its fit is near it", best.name)
     return [at(best.name, best.point) for best in exact]
 
 
@@ -198,16 +212,17 @@ def _climbs(family: str, sample: Row) -> list[Climb]:
     log_deviation = math.log(sample.deviation)
     centre = math.log((sample.mean - sample.minimum) / sample.deviation)
     others = [(centre - 15, centre + 5), (-15, 10)]
-    rest = [[centre - 0.1], [-0.3]]
+    rests = [(centre - 0.1, -0.3)]
     if family == "wald":
-        others, rest = others[:1], rest[:1]
+        others, rests = others[:1], [rests[0][:1]]
     elif family == "powerlognorm":
-        others, rest = [*others, (-5, 12)], [*rest, [0]]
+        others, rests = [*others, (-7, 12)], [(*rests[0], stretch) for stretch in (-1, 1)]
     gaps = [max(log_deviation + shift, 0) for shift in (-4, -2.5, -1, 1)]
     # The likelihood often has one peak at the smallest allowed gap and another further out.
+    searches = ((gaps, max(log_deviation, 0) + 7), ([0], 0))
     return [
-        Climb(family, list(product(gaps, *rest)), [(0, max(log_deviation, 0) + 7), *others]),
-        Climb(family, list(product([0], *rest)), [(0, 0), *others]),
+        Climb(family, [(gap, *rest) for gap in starts], [(0, widest), *others])
+        for (starts, widest), rest in product(searches, rests)
     ]
 
 
@@ -217,7 +232,7 @@ def _bounded_at(
     log_gap: float,
     log_centre: float,
     log_spread: float = 0.0,
-    log_power: float = 0.0,
+    log_stretch: float = 0.0,
 ) -> Distribution:
     """The member of a family with a given gap below the minimum and a rough centre and spread.
 
@@ -238,10 +253,10 @@ def _bounded_at(
         case "alpha":
             shapes, scale = (1 / ratio,), reach * math.hypot(1 / ratio, 0.7)
         case _:
-            power = math.exp(log_power)
-            low, median, high = (-NormalDist().inv_cdf(p ** (1 / power)) for p in (0.84, 0.5, 0.16))
-            s = 2 * ratio / (high - low)
-            shapes, scale = (power, s), reach * math.exp(min(max(-s * median, -300), 300))
+            # Stretching s and moving the scale out together leads towards the Weibull limit.
+            width = min(ratio, LARGEST_LOG_SCALE)
+            outward = 1 / (math.exp(-2 * log_stretch) / width + 1 / LARGEST_LOG_SCALE)
+            shapes, scale = (None, math.sqrt(width * outward)), reach * math.exp(outward - width)
     return Distribution(family, shapes, sample.minimum - gap, scale)
 
 

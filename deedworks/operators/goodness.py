@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from deedworks.functions.distributions import cdf
 from deedworks.operators.histograms import bin_share, running_bin_share
 from deedworks.operators.ranks import running_counts
 from deedworks.operators.skew import spread, with_group_values
+from deedworks.sources.scratch import literal_table
 
 
 def ks_test(
@@ -65,15 +66,15 @@ def fitted_curves(bins: DataFrame, fits: Sequence[Distribution]) -> DataFrame:
     The ``*_share`` columns are scaled to sum to 1 and the ``*_cdf`` columns are their running
     totals.
     """
-
-    @F.pandas_udf("map<string, double>")
-    def log_densities(mids: pd.Series) -> pd.Series:
-        by_family = {fit.family: log_density(fit, mids.to_numpy()) for fit in fits}
-        return pd.Series(pd.DataFrame(by_family, mids.index).to_dict("index"))
-
+    rows = bins.collect()
+    mids = np.array([row.mid for row in rows])
+    curves = literal_table(
+        bins.sparkSession,
+        ((*row, fit.family, y) for fit in fits for row, y in zip(rows, log_density(fit, mids))),
+        f"{bins.schema.toDDL()}, family string, _log double",
+    ).coalesce(1)
     family, log = ["family"], F.col("_log")
     of_family = Window.partitionBy(*family)
-    curves = bins.select("*", F.explode(log_densities("mid")).alias("family", "_log"))
     mass = (F.col("hi") - F.col("lo")) * F.sum("observed").over(of_family)
     # Shares use densities relative to the highest, which cannot all underflow.
     curves = curves.withColumn("_relative", F.exp(log - F.max(log).over(of_family)))

@@ -15,7 +15,6 @@ STEP_LENGTHS = (2.5, 1.0, 0.3)
 LONGEST_STEP = 1.5
 DIFFERENCE = 1e-3
 SMALLEST_GAIN = 2e-8
-MOST_PASSES = 60
 
 
 class Climb:
@@ -39,6 +38,11 @@ class Climb:
     def is_done(self) -> bool:
         return len(self._trials) == 0
 
+    def axes_at_limits(self) -> list[tuple[int, int]]:
+        """Each axis, unless it is fixed, on which the point is at the low (0) or high (1) end."""
+        is_open = self._box[:, :1] < self._box[:, 1:]
+        return list(map(tuple, np.argwhere((self.point[:, None] == self._box) & is_open).tolist()))
+
     def resumed(self) -> Climb:
         """A fresh climb from the point reached, for scores that have changed."""
         return Climb(self.name, [self.point], self._box)
@@ -47,16 +51,17 @@ class Climb:
         return np.vstack([trial + self._stencil for trial in self._trials])
 
     def advance(self, scores: np.ndarray) -> None:
-        """Move to the best trial, or shorten the step if none of them rose."""
+        """Move to the best trial, or shorten the step if none rose; stop once the gains fade."""
         scores = scores.reshape(len(self._trials), -1)
         heights = np.where(np.isfinite(scores).all(axis=1), scores[:, 0], -np.inf)
         best = int(heights.argmax())
+        has_faded = self.height < heights[best] < self.height + SMALLEST_GAIN
         if heights[best] > self.height:
             self.point, self.height = self._trials[best], heights[best]
             self._aim(scores[best])
         else:
             self._step = self._step / 20
-        lengths = STEP_LENGTHS if self._slope @ self._step > SMALLEST_GAIN else ()
+        lengths = STEP_LENGTHS if self._slope @ self._step > SMALLEST_GAIN and not has_faded else ()
         self._trials = np.clip(self.point + np.outer(lengths, self._step), *self._box.T)
 
     def _aim(self, scores: np.ndarray) -> None:
@@ -81,10 +86,7 @@ def climb_together(
     climbs: Sequence[Climb], score: Callable[[list[tuple[str, np.ndarray]]], np.ndarray]
 ) -> None:
     """Advance all climbs until they are done; ``score`` gets a pass's names and points at once."""
-    for _ in range(MOST_PASSES):
-        active = [climb for climb in climbs if not climb.is_done]
-        if not active:
-            return
+    while active := [climb for climb in climbs if not climb.is_done]:
         asked = [[(climb.name, point) for point in climb.points_to_score()] for climb in active]
         scores = np.split(score(list(chain(*asked))), np.cumsum(list(map(len, asked)))[:-1])
         for climb, own in zip(active, scores, strict=True):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,19 @@ def expected_frequencies(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def distribution_curves(
+    spark: SparkSession, data_dir: Folders, families: Sequence[str] = fitting.ALL_FAMILIES
+) -> DataFrame:
+    """The fitted counts and cumulative curve of each family against the trimmed price histogram."""
+    counts = prices.trimmed_counts(Inputs(spark, data_dir).sales())
+    fits = fitting.fit_families(counts, families)
+    bins = histogram(counts, prices.BINS, "right")
+    return goodness.fitted_curves(bins, prices.as_distributions(fits)).join(fits, "family").select(
+        *("family", "bin", "mid", "observed", "expected", "observed_cdf", "fitted_cdf"),
+        *("shapes", "loc", "scale"),
+    )
+
+
 def cdf_comparison(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Observed and fitted bin shares, and their running totals, for four simple distributions."""
     counts = prices.positive(prices.trimmed_counts(Inputs(spark, data_dir).sales()))

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedworks.analysis import prices as price_analysis
+from deedworks.functions.densities import LOG_DENSITIES
+from deedworks.functions.distributions import CDFS
 from deedworks.operators import fitting, goodness
 from deedworks.operators.lognormal import fit_lognormal
 from deedworks.operators.ranks import value_counts
@@ -26,6 +28,7 @@ NESTED = {
     "t": "norm",
     "skewnorm": "norm",
     "exponnorm": "norm",
+    "loggamma": "norm",
 }
 
 
@@ -141,6 +144,44 @@ def test_a_rounded_peak_is_not_mistaken_for_a_cliff(spark, family):
     assert fit.log_likelihood >= max(likelihood(family, parameters, sample) for parameters in grid)
 
 
+def test_the_power_lognormal_follows_token_prices_to_a_huge_power(spark, tiny_dir):
+    sample = trimmed_sales(tiny_dir).price.to_numpy().copy()
+    sample[::3] = 1
+    fit = fitting.fit_families(counts_of(spark, sample), ["powerlognorm"]).first()
+    attained = likelihood(fit.family, [*fit.shapes, fit.loc, fit.scale], sample)
+    assert attained == pytest.approx(fit.log_likelihood, rel=1e-9) and fit.converged
+    assert attained >= textbook.best_power_lognormal_likelihood(sample) - 1e-3 * len(sample)
+
+
+def test_a_fit_that_ends_on_a_numeric_limit_is_logged(spark, caplog):
+    sample = np.random.default_rng(4).lognormal(12, 0.8, 300).astype(int)
+    with caplog.at_level("INFO", "deedworks"):
+        fitting.fit_families(counts_of(spark, sample), ["lognorm", "loggamma"])
+    assert [record.args for record in caplog.records] == [("loggamma",)]
+
+
+def test_the_normal_distribution_function_holds_far_into_the_tail(spark):
+    points = np.linspace(-37, 8, 451)
+    expected = [math.erfc(-x / math.sqrt(2)) / 2 for x in points]
+    found = column(spark, points.tolist(), "z double").select(CDFS["norm"](F.col("z")))
+    np.testing.assert_allclose(np.ravel(found.collect()), expected, rtol=1e-11)
+    in_tasks = LOG_DENSITIES["skewnorm"](points, 1) - LOG_DENSITIES["norm"](points)
+    np.testing.assert_allclose(np.exp(in_tasks) / 2, expected, rtol=1e-11)
+
+
+def test_every_family_gets_its_curve(spark, tiny_dir):
+    sample = trimmed_sales(tiny_dir).price.to_numpy()
+    curves = prices.distribution_curves(spark, tiny_dir).toPandas().sort_values("bin")
+    assert curves.family.value_counts().to_dict() == dict.fromkeys(fitting.ALL_FAMILIES, 250)
+    for family, curve in curves.groupby("family"):
+        shapes, loc, scale = curve[["shapes", "loc", "scale"]].iloc[0]
+        density = np.exp(textbook.log_density(family, shapes, loc, scale, curve.mid.to_numpy()))
+        expected = density * np.ptp(sample) / 250 * len(sample)
+        np.testing.assert_allclose(curve.expected, expected, rtol=1e-6)
+        np.testing.assert_allclose(curve.fitted_cdf, expected.cumsum() / expected.sum(), rtol=1e-6)
+        assert curve.observed.sum() == len(sample)
+
+
 def test_the_distance_handles_ties(spark):
     counts = counts_of(spark, np.array([1, 1, 3, 3]))
     fit = literal_table(spark, [("uniform", [], 0.0, 4.0, 4, 0.0, True)], fitting.FITS_SCHEMA)

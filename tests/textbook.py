@@ -15,6 +15,8 @@ def _log_phi(x):
 def _log_big_phi(x: float) -> float:
     if x < -37:
         return _log_phi(x) - math.log(-x) + math.log1p(-(x**-2) + 3 * x**-4)
+    if x > 0:
+        return math.log1p(-math.erfc(x / math.sqrt(2)) / 2)
     return math.log(math.erfc(-x / math.sqrt(2)) / 2)
 
 
@@ -26,7 +28,7 @@ _STANDARD = {
     "lognorm": lambda z, s: _log_phi(np.log(z) / s) - np.log(s * z),
     "exponnorm": lambda z, k: 1 / (2 * k * k) - z / k + _log_big_phi(z - 1 / k) - math.log(k),
     "powerlognorm": lambda z, c, s: (
-        np.log(c / (s * z)) + _log_phi(np.log(z) / s) + (c - 1) * _log_big_phi(-np.log(z) / s)
+        np.log(c) - np.log(s * z) + _log_phi(np.log(z) / s) + (c - 1) * _log_big_phi(-np.log(z) / s)
     ),
     "skewnorm": lambda z, a: math.log(2) + _log_phi(z) + _log_big_phi(a * z),
     "gamma": lambda z, a: (a - 1) * np.log(z) - z - math.lgamma(a),
@@ -71,3 +73,22 @@ def best_lognormal_likelihood(sample: np.ndarray) -> float:
     )
     heights = -logs.mean(axis=1) - np.log(2 * math.pi * math.e * logs.var(axis=1)) / 2
     return len(sample) * heights.max()
+
+
+def best_power_lognormal_likelihood(sample: np.ndarray) -> float:
+    """The maximum over ever finer grids of s and scale, at the highest allowed location."""
+    logs = np.log(sample - sample.min() + 1.0)
+
+    def height(log_s: float, log_scale: float) -> float:
+        u = (logs - log_scale) / math.exp(log_s)
+        survival = _log_big_phi(-u).sum()
+        c = -len(logs) / min(survival, -1e-300)
+        return (math.log(c) - log_s - logs + _log_phi(u)).sum() + (c - 1) * survival
+
+    heights = []
+    for log_scale in (5, 10, 20, 50, 100, 200, 400, 700):
+        log_s = 2.0
+        for reach in (4, 1, 0.25, 0.06, 0.015, 0.004):
+            log_s = max(log_s + np.linspace(-reach, reach, 9), key=lambda x: height(x, log_scale))
+        heights.append(height(log_s, log_scale))
+    return max(heights)
