@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.operators.skew import partitions_for
+from deedworks.operators.skew import PARTITION_BYTES, partitions_for
 from deedworks.sources import files
-from deedworks.sources.scratch import is_large
-from deedworks.sources.tables import StoredTable, Version
+from deedworks.sources.scratch import materialize, releasing_working_tables
+from deedworks.sources.tables import FULL, StoredTable, Version
 
-UPDATES = "updates"
+# Followed by the number of the version that the updates apply to.
+UPDATES = "updates-to-"
 # The table is rewritten whole once its pending updates reach this share of its size.
 REWRITE_SHARE = 0.25
-# Spark's own limit.
-MAX_BUCKETS = 100_000
+# Numbers of buckets are powers of two, so a key's bucket among many gives its bucket among fewer.
+MAX_BUCKETS = 65_536
 
 
 def latest_per_key(rows: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -32,47 +34,49 @@ def latest_per_key(rows: DataFrame, key: str, sequence: str) -> DataFrame:
 class UpsertTable:
     """A stored table with one row per ``key``, in which a larger ``sequence`` replaces a row.
 
-    It consists of its last full version and the updates stored since. Each upsert is a single
-    write, and repeating one, or making them in another order, gives the same table. A large
-    full version is bucketed on the key, so reads and lookups shuffle only what has changed.
+    It consists of its last full version and a short chain of updates. Each upsert is a single
+    write, and repeating one, or making them in another order, gives the same table. Every
+    version is bucketed on the key, so the full one is never shuffled and a batch reads only the
+    buckets of its own keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, sequence: str):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, sequence: str, keep: int | None = None
+    ):
         self.spark = spark
         self.key = key
         self.sequence = sequence
-        self._table = StoredTable(spark, path)
+        self._table = StoredTable(spark, path, keep)
 
     def exists(self) -> bool:
         return self._table.latest() is not None
 
     def replace(self, rows: DataFrame) -> None:
         """Store rows with distinct keys as the whole table."""
-        if is_large(rows):
-            self._table.write_bucketed(rows, self.key, min(partitions_for(rows), MAX_BUCKETS))
-        else:
-            self._table.write(rows)
+        self._write(rows, FULL, partitions_for(rows))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows, *updates = self._parts()
+        rows, *updates = self._read(self._chain())
         return self._overlay(rows, self._latest(*updates)) if updates else rows
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in a DataFrame."""
-        found = (part.join(keys.select(self.key), self.key, "left_semi") for part in self._parts())
-        return self._latest(reduce(DataFrame.unionByName, found))
+        wanted = keys.select(self.key)
+        parts = self._read(self._chain(), wanted)
+        return self._latest(*(part.join(wanted, self.key, "left_semi") for part in parts))
 
     def newer(self, changes: DataFrame) -> DataFrame:
-        """Each key's latest change, unless the table already holds one at least as late."""
+        """A working table of each key's latest change, unless one at least as late is held."""
         is_stale = (F.col("_key") == F.col(self.key)) & (F.col("_held") >= F.col(self.sequence))
         latest = self._latest(changes)
-        for part in self._parts():
+        for part in self._read(self._chain(), changes):
             # Rows that were never changed cannot win, and the file scan skips them.
             held = part.select(self.key, self.sequence).toDF("_key", "_held")
             latest = latest.join(held.where(F.col("_held").isNotNull()), is_stale, "left_anti")
-        return latest
+        return materialize(latest)
 
+    @releasing_working_tables()
     def upsert(self, changes: DataFrame) -> None:
         """Insert the changes of new keys and replace the rows that a change outdates."""
         if self.exists():
@@ -81,29 +85,47 @@ class UpsertTable:
             self.replace(self._latest(changes))
 
     def accept(self, newer: DataFrame) -> None:
-        """Store a result of ``newer``, for callers that need to see it first."""
-        full, updates = self._current_versions()
-        pending_bytes = sum(files.stored_bytes(self.spark, update.path) for update in updates)
-        if pending_bytes > REWRITE_SHARE * files.stored_bytes(self.spark, full.path):
+        """Store a result of ``newer``, for callers that need to see it first.
+
+        It swallows the latest updates while they are not over twice its size. Sizes thus halve
+        along the chain, which stays short however many batches there have been.
+        """
+        chain = self._chain()
+        full_size, *sizes = (files.stored_bytes(self.spark, version.path) for version in chain)
+        if sum(sizes) > REWRITE_SHARE * full_size:
             self.replace(self._overlay(self.read(), newer))
-        else:
-            self._table.write(newer, UPDATES)
-
-    def _current_versions(self) -> tuple[Version, list[Version]]:
-        versions = self._table.versions()
-        if not versions:
+            return
+        size, swallowed = files.largest_input_bytes(newer), []
+        while sizes and sizes[-1] <= 2 * size:
+            size += sizes.pop()
+            swallowed.append(chain.pop())
+        rows = self._latest(newer, *self._read(swallowed)) if swallowed else newer
+        self._write(rows, f"{UPDATES}{chain[-1].number}", 1 + size // PARTITION_BYTES)
+
+    def _write(self, rows: DataFrame, label: str, least_buckets: int) -> None:
+        buckets = min(1 << (least_buckets - 1).bit_length(), MAX_BUCKETS)
+        self._table.write_bucketed(rows, label, self.key, buckets)
+        self._table.retire(self._chain())
+
+    def _chain(self) -> list[Version]:
+        """The full version and the updates that lead from it to the newest version."""
+        chain, by_number = [self._table.latest()], {v.number: v for v in self._table.attempts()}
+        if chain[0] is None:
             raise FileNotFoundError(f"No finished table in {self._table.path}")
-        full = max(version for version in versions if version.label != UPDATES)
-        return full, [version for version in versions if version > full]
-
-    def _parts(self) -> list[DataFrame]:
-        """The full version and, if there are any, the updates; a union would lose the buckets."""
-        full, updates = self._current_versions()
-        rows, paths = self._table.read_bucketed(full, self.key), [update.path for update in updates]
-        return [rows, self.spark.read.schema(rows.schema).parquet(*paths)] if paths else [rows]
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.sequence)
+        while chain[0].label.startswith(UPDATES):
+            chain.insert(0, by_number[int(chain[0].label.removeprefix(UPDATES))])
+        return chain
+
+    def _read(self, versions: Sequence[Version], keys: DataFrame | None = None) -> list[DataFrame]:
+        """The rows of some versions, or just of their buckets that some keys fall in."""
+        touched = None
+        if keys is not None:
+            bucket = F.pmod(F.hash(self.key), F.lit(max(version.buckets for version in versions)))
+            touched = [number for (number,) in keys.select(bucket).distinct().collect()]
+        return [self._table.read_bucketed(version, self.key, touched) for version in versions]
+
+    def _latest(self, *parts: DataFrame) -> DataFrame:
+        return latest_per_key(reduce(DataFrame.unionByName, parts), self.key, self.sequence)
 
     def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         kept = rows.join(newer.select(self.key), self.key, "left_anti")

@@ -30,7 +30,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    # Joined in the JVM, because asking it for each name in turn takes a round trip apiece.
+    children = store.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -39,6 +43,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    store, location = _locate(spark, path)
+    store.delete(location, True)
+    store.cancelDeleteOnExit(location)
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
     """Create a folder with a new name, to be removed when the application exits.
 
@@ -48,12 +59,7 @@ def create_session_folder(spark: SparkSession, parent: str) -> tuple[str, Callab
     store, location = _locate(spark, path)
     store.mkdirs(location)
     store.deleteOnExit(location)
-
-    def remove() -> None:
-        store.delete(location, True)
-        store.cancelDeleteOnExit(location)
-
-    return path, remove
+    return path, lambda: remove_own_folder(spark, path)
 
 
 def largest_input_bytes(df: DataFrame) -> int:

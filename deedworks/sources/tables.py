@@ -1,14 +1,14 @@
 """Stored Parquet tables that a stopped job can never leave half written.
 
 Every write goes to a new numbered folder and counts only once Spark has marked it successful.
-Nothing is overwritten or deleted, so readers of an older version are never disturbed.
+Nothing is overwritten, so readers of an older version are not disturbed.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.sources import files
 
 FULL = "full"
-_BUCKETED = "buckets-"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_VERSION_NAME = re.compile(r"v([0-9]+)\.(.+)")
+_VERSION_NAME = re.compile(r"v([0-9]+)\.([^.]+)(?:\.buckets-([0-9]+))?")
 
 
 @dataclass(frozen=True, order=True)
@@ -29,22 +28,39 @@ class Version:
     number: int
     label: str
     path: str
+    buckets: int
 
 
 class StoredTable:
-    """A folder of write-once versions, of which the newest finished one is the table."""
+    """A folder of write-once versions, of which the newest finished one is the table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``keep``, ``retire`` removes the versions that this very object wrote, but for its last
+    so many. What earlier runs wrote is never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("At least one version must be kept")
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._keep = keep
+        self._written: list[str] = []
+        self._columns = ""
+
+    def attempts(self) -> list[Version]:
+        """All versions, finished or not, oldest first, from one listing."""
+        names = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
+        return sorted(
+            Version(int(m[1]), m[2], f"{self.path}/{m[0]}", int(m[3] or 0)) for m in names if m
+        )
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return [version for version in self._attempts() if self._is_finished(version)]
+        return [version for version in self.attempts() if self._is_finished(version)]
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(filter(self._is_finished, reversed(self._attempts())), None)
+        return next(filter(self._is_finished, reversed(self.attempts())), None)
 
     def read(self) -> DataFrame:
         """The rows of the newest finished version."""
@@ -59,27 +75,39 @@ class StoredTable:
         """Store a new version and return its rows."""
         path = self._next_path(label)
         df.write.options(**_MARK_SUCCESS).parquet(path, partitionBy=list(partition_by))
+        self._written.append(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
-    def write_bucketed(self, df: DataFrame, key: str, buckets: int) -> None:
-        """Store a new version hashed on a key, with one file per bucket."""
-        path = self._next_path(f"{_BUCKETED}{buckets}")
+    def write_bucketed(self, df: DataFrame, label: str, key: str, buckets: int) -> None:
+        """Store a new version hashed on a key, with one sorted file per bucket."""
+        path = self._next_path(f"{label}.buckets-{buckets}")
         writer = df.repartition(buckets, key).write.options(**_MARK_SUCCESS).bucketBy(buckets, key)
         with self._catalog_entry() as name:
-            writer.saveAsTable(name, "parquet", path=files.qualified(self.spark, path))
+            writer.sortBy(key).saveAsTable(name, "parquet", path=files.qualified(self.spark, path))
+        self._written.append(path)
 
-    def read_bucketed(self, version: Version, key: str) -> DataFrame:
-        """A version's rows. If it was bucketed on the key, joins on that do not shuffle it."""
-        rows = self.spark.read.parquet(version.path)
-        if not version.label.startswith(_BUCKETED):
-            return rows
+    def read_bucketed(self, version: Version, key: str, hashes: Iterable[int] | None) -> DataFrame:
+        """A version's rows, which joins on the key do not shuffle; or those of some key hashes."""
+        self._columns = self._columns or self.spark.read.parquet(version.path).schema.toDDL()
         with self._catalog_entry() as name:
             self.spark.sql(
-                f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet CLUSTERED BY ({key})"
-                f" INTO {int(version.label.removeprefix(_BUCKETED))} BUCKETS LOCATION :path",
+                f"CREATE TABLE {name} ({self._columns}) USING parquet CLUSTERED BY ({key})"
+                f" INTO {version.buckets} BUCKETS LOCATION :path",
                 {"path": files.qualified(self.spark, version.path)},
             )
-            return self.spark.table(name)
+            rows = self.spark.table(name)
+        if hashes is None:
+            return rows
+        # Spark ends a file's name with its bucket, and skips the files that this rules out.
+        wanted = ", ".join({"-1", *(str(value % version.buckets) for value in hashes)})
+        return rows.where(f"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]')) IN ({wanted})")
+
+    def retire(self, needed: Iterable[Version] = ()) -> None:
+        """Remove the outdated versions that ``keep`` allows, unless they are still ``needed``."""
+        outdated = set(self._written[: -self._keep] if self._keep else ())
+        for path in outdated - {version.path for version in needed}:
+            files.remove_own_folder(self.spark, path)
+            self._written.remove(path)
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
@@ -91,13 +119,9 @@ class StoredTable:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _next_path(self, label: str) -> str:
-        number = max((version.number for version in self._attempts()), default=0) + 1
+        number = max((version.number for version in self.attempts()), default=0) + 1
         return f"{self.path}/v{number:06d}.{label}"
 
-    def _attempts(self) -> list[Version]:
-        matches = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return sorted(Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
-
     def _is_finished(self, version: Version) -> bool:
         return files.exists(self.spark, f"{version.path}/_SUCCESS")
 

@@ -16,7 +16,7 @@ from deedworks.analysis.register import (
     is_deletion,
 )
 from deedworks.operators.upserts import UpsertTable
-from deedworks.sources.scratch import materialize, releasing_working_tables
+from deedworks.sources.scratch import releasing_working_tables
 from deedworks.sources.tables import StoredTable
 from deedworks.streaming import feeds
 
@@ -24,9 +24,9 @@ from deedworks.streaming import feeds
 class LatestStates:
     """Each transaction's state after its latest release; deleted ones stay, marked."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self._checkpoint = f"{folder}/checkpoint"
-        self._states = UpsertTable(spark, f"{folder}/states", KEY, RELEASE)
+        self._states = UpsertTable(spark, f"{folder}/states", KEY, RELEASE, keep)
 
     def start(self, changes: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow the stream from ``Inbox.changes``."""
@@ -53,10 +53,12 @@ class TileTotals:
 
     _CONTRIBUTION = (KEY, RELEASE, STATUS, "postcode", "price")
 
-    def __init__(self, spark: SparkSession, folder: str, located: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, located: DataFrame, keep: int | None = None
+    ):
         self._checkpoint = f"{folder}/checkpoint"
-        self._totals = StoredTable(spark, f"{folder}/totals")
-        self._contributions = UpsertTable(spark, f"{folder}/contributions", KEY, RELEASE)
+        self._totals = StoredTable(spark, f"{folder}/totals", keep)
+        self._contributions = UpsertTable(spark, f"{folder}/contributions", KEY, RELEASE, keep)
         self._located = located
 
     def seed(self, sales: DataFrame) -> None:
@@ -74,7 +76,7 @@ class TileTotals:
     @releasing_working_tables()
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply the changes of one batch that are newer than what is stored."""
-        winners = materialize(self._contributions.newer(batch))
+        winners = self._contributions.newer(batch)
         feeds.update_once(self._totals, batch_id, lambda: self._totals_after(winners))
         self._contributions.accept(winners)
 

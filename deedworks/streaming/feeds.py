@@ -17,12 +17,16 @@ from deedworks.sources.tables import StoredTable
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which files arrive, how many to take at a time, and how often (see ``start``)."""
+    """A folder in which files arrive, how many to take at a time, and how often (see ``start``).
+
+    With ``keep_versions``, a job removes the older table versions that it has itself written.
+    """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1_000
     every: str | None = None
+    keep_versions: int | None = None
 
     def sales(self) -> DataFrame:
         """The stream of sales, from Parquet files."""
@@ -55,3 +59,4 @@ def update_once(table: StoredTable, batch_id: int, updated: Callable[[], DataFra
     label, latest = f"batch-{batch_id}", table.latest()
     if latest is None or latest.label != label:
         table.write(updated(), label)
+        table.retire()

@@ -21,9 +21,9 @@ from deedworks.streaming import feeds
 class WeeklySales:
     """The count, price total and mean price of each week, from a stateful aggregate."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self._checkpoint = f"{folder}/checkpoint"
-        self._weeks = StoredTable(spark, f"{folder}/weeks")
+        self._weeks = StoredTable(spark, f"{folder}/weeks", keep)
 
     def start(self, sales: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow a stream from ``Inbox.sales``, filtered as the caller likes."""
@@ -36,6 +36,7 @@ class WeeklySales:
     def publish(self, weeks: DataFrame, batch_id: int) -> None:
         """Store the whole series; a replayed batch stores the same one again."""
         self._weeks.write(weeks, f"batch-{batch_id}")
+        self._weeks.retire()
 
     def read(self) -> DataFrame:
         return self._weeks.read()
@@ -48,9 +49,16 @@ class RegionalCounts:
     send all sales of a busy postcode to one task instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, postcodes: DataFrame, regions: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        postcodes: DataFrame,
+        regions: DataFrame,
+        keep: int | None = None,
+    ):
         self._checkpoint = f"{folder}/checkpoint"
-        self._counts = StoredTable(spark, f"{folder}/counts")
+        self._counts = StoredTable(spark, f"{folder}/counts", keep)
         self._lookups = postcodes, regions
 
     def start(self, sales: DataFrame, every: str | None = None) -> list[StreamingQuery]:

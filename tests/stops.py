@@ -12,16 +12,18 @@ class Stop(Exception):
 
 
 def _stopping(table_name: str, after_writing: bool):
-    write = StoredTable.write
-
-    def stopping_write(table: StoredTable, *arguments):
-        if not table.path.endswith(f"/{table_name}"):
-            return write(table, *arguments)
-        if after_writing:
-            write(table, *arguments)
-        raise Stop
-
-    return patch.object(StoredTable, "write", stopping_write)
+    def stopping(write):
+        def stopping_write(table: StoredTable, *arguments):
+            if not table.path.endswith(f"/{table_name}"):
+                return write(table, *arguments)
+            if after_writing:
+                write(table, *arguments)
+            raise Stop
+
+        return stopping_write
+
+    writes = {name: stopping(getattr(StoredTable, name)) for name in ("write", "write_bucketed")}
+    return patch.multiple(StoredTable, **writes)
 
 
 def stopping_before_write(table_name: str):

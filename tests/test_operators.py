@@ -18,6 +18,7 @@ from deedworks.operators.components import connected_components
 from deedworks.operators.histograms import histogram
 from deedworks.operators.sequences import asof_join, with_previous
 from deedworks.operators.upserts import UpsertTable
+from deedworks.sources import files
 from deedworks.sources.scratch import literal_table
 from deedworks.sources.tables import StoredTable
 from tests.builders import column, rows
@@ -223,14 +224,41 @@ def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, tmp_path, e
     ]
     looked_up = table.lookup(column(spark, "ayz", "key string"))
     assert rows(looked_up) == [("a", 2, None), ("z", None, "start")]
-    is_partial = [version.label == "updates" for version in StoredTable(spark, tmp_path).versions()]
+    is_partial = [version.label != "full" for version in StoredTable(spark, tmp_path).versions()]
     assert is_partial[:2] == [False, True] and not all(is_partial[2:])
 
 
-def test_a_large_upserted_table_is_read_without_shuffling_it(spark, tmp_path, as_large, capsys):
+def test_an_upserted_table_is_read_without_shuffling_it(spark, tmp_path, as_large, capsys):
     table = UpsertTable(spark, tmp_path / "it's a table", "id", "release")
     table.replace(spark.range(100).withColumn("release", F.lit(0)))
     table.upsert(spark.range(95, 105).withColumn("release", F.lit(1)))
     table.read().explain("formatted")
     assert "Bucketed: true" in capsys.readouterr().out
     assert rows(table.read()) == [(key, int(key >= 95)) for key in range(105)]
+
+
+def test_a_batch_reads_only_the_bucket_of_its_key(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, "id", "release")
+    table.replace(spark.range(10_000).withColumn("release", F.lit(1)))
+    holder = table.read().where("id = 7").select("_metadata.file_name").first()[0]
+    others = [path for path in tmp_path.glob("*/*.parquet") if path.name != holder]
+    for path in others:
+        # Deliberately corrupted, so that any read of it fails.
+        path.write_bytes(bytes(path.stat().st_size))
+    batch = spark.range(7, 8).withColumn("release", F.lit(2))
+    assert len(others) == 3 and rows(table.lookup(batch)) == [(7, 1)]
+    table.upsert(batch)
+    assert rows(table.lookup(batch)) == [(7, 2)] and table.lookup(batch.limit(0)).isEmpty()
+
+
+def test_neither_file_calls_nor_kept_versions_grow_with_past_batches(spark, tmp_path, monkeypatch):
+    UpsertTable(spark, tmp_path, "id", "release").replace(
+        spark.range(100_000).withColumn("release", F.lit(0))
+    )
+    table, calls, locate = UpsertTable(spark, tmp_path, "id", "release", keep=2), [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda *place: calls.append(release) or locate(*place))
+    for release in range(1, 9):
+        table.upsert(spark.range(release, release + 1).withColumn("release", F.lit(release)))
+    assert calls.count(8) == calls.count(3)
+    assert [version.number for version in StoredTable(spark, tmp_path).versions()] == [1, 8, 9]
+    assert rows(table.read().where("release > 0")) == [(n, n) for n in range(1, 9)]
