@@ -36,6 +36,10 @@ def as_starting_rows(sales: DataFrame) -> DataFrame:
     return sales.withColumn(RELEASE, F.lit(None).cast("date"))
 
 
+def _releases_in(rows: DataFrame) -> list[date]:
+    return sorted(release for (release,) in rows.select(RELEASE).distinct().collect())
+
+
 class Register:
     """A stored register, with the list of applied releases and the changes that were set aside.
 
@@ -54,25 +58,21 @@ class Register:
         if not self._sales.exists():
             self._sales.replace(as_starting_rows(sales))
 
-    def applied_releases(self) -> dict[date, int]:
-        """The releases applied so far, each with the number of rows that it had."""
-        return dict(self._releases.read().collect()) if self._releases.latest() else {}
-
-    def pending_releases(self, changes: DataFrame) -> dict[date, int]:
-        """The offered releases that are new or have gained late rows, oldest first, with sizes."""
-        applied = self.applied_releases()
-        offered = sorted(changes.groupBy(RELEASE).count().collect())
-        return {release: rows for release, rows in offered if applied.get(release) != rows}
+    def applied_releases(self) -> list[date]:
+        """The releases of which changes have been merged, oldest first; for the record only."""
+        return _releases_in(self._releases.read()) if self._releases.latest() else []
 
     def catch_up(self, changes: DataFrame, releases_per_run: int = 6) -> None:
-        """Merge all pending releases in order, in runs that each succeed or fail as a whole."""
-        applied = self.applied_releases()
-        pending = list(self.pending_releases(changes).items())
-        for start in range(0, len(pending), releases_per_run):
-            releases = dict(pending[start : start + releases_per_run])
-            self._merge(changes.where(F.col(RELEASE).isin(list(releases))))
-            applied |= releases
-            listed = literal_table(self.spark, applied.items(), f"{RELEASE} date, row_count bigint")
+        """Merge all that is offered, in order, in runs that each succeed or fail as a whole.
+
+        A release that was applied before is merged again, because rows of it may come late.
+        """
+        applied, offered = set(self.applied_releases()), _releases_in(changes)
+        for start in range(0, len(offered), releases_per_run):
+            releases = offered[start : start + releases_per_run]
+            self._merge(changes.where(F.col(RELEASE).isin(releases)))
+            applied.update(releases)
+            listed = literal_table(self.spark, zip(sorted(applied)), f"{RELEASE} date")
             self._releases.write(listed.coalesce(1))
 
     def _merge(self, batch: DataFrame) -> None:
