@@ -224,6 +224,28 @@ def recover_postcodes(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_districts(sales: DataFrame, district_codes: DataFrame) -> DataFrame:
+    """The sales whose district is not the one that most sales under their district code record.
+
+    ``district_codes`` holds each ``postcode``'s ``district_code``. ``support`` is the share, over
+    a half, of the code's named districts that are the ``expected_district``.
+    """
+    named = sales.select("transaction_id", "district", "postcode")
+    coded = lookup_join(named, district_codes.dropna(), ["postcode"], "inner").drop("postcode")
+    coded = materialize_if_large(coded)
+    votes = coded.dropna(subset="district").groupBy("district_code", "district").count()
+    majorities = votes.groupBy("district_code").agg(
+        F.max_by("district", "count").alias("expected_district"),
+        (F.max("count") / F.sum("count")).alias("support"),
+    )
+    decided = materialize_if_large(majorities.where(F.col("support") > 0.5))
+    return (
+        lookup_join(coded, decided, ["district_code"], "inner")
+        .where(~F.col("district").eqNullSafe(F.col("expected_district")))
+        .select("transaction_id", "district", *decided.columns)
+    )
+
+
 def with_corrections(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Act on the audits: add ``best_postcode``, its ``postcode_source`` and any ``exclusion``.
 

@@ -7,18 +7,39 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from deedworks.errors import InputError
+from deedworks.operators.fitting import ALL_FAMILIES
 from deedworks.plans.catalogue import reports
 from deedworks.plans.full_run import full_analysis_run
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.session import build_session
-from deedworks.sources.deliveries import load_deliveries
+from deedworks.sources.deliveries import load_deliveries, quarantine
 from deedworks.sources.inputs import Inputs
 from deedworks.sources.tables import StoredTable
 from deedworks.streaming.feeds import Inbox
 from deedworks.streaming.jobs import JOBS
 
 PREVIEW_ROWS = 20
+SCOPE_OPTIONS = {
+    "town": {"help": "the town of the district reports"},
+    "misfiled_districts": {"nargs": "*", "help": "districts to leave out of that town"},
+    "year": {"type": int, "help": "the year of the district report"},
+    "since": {"type": date.fromisoformat, "help": "the first day of the recent series"},
+    "rates_until": {"type": date.fromisoformat, "help": "the day that closes the rate series"},
+    "first_year": {"type": int, "help": "the first year of the maps"},
+    "last_year": {"type": int, "help": "the last year of the maps"},
+    "unfinished_years": {"type": int, "nargs": "*", "help": "years that have no year end yet"},
+}
+
+
+def _scope(args: argparse.Namespace) -> Scope:
+    """The options given. Another town does not inherit the capital's misfiled districts."""
+    given = {name: value for name in SCOPE_OPTIONS if (value := getattr(args, name)) is not None}
+    if given.get("town", STANDARD.town) != STANDARD.town:
+        given.setdefault("misfiled_districts", ())
+    return Scope(**given)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -29,13 +50,20 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _analyse(args: argparse.Namespace) -> None:
-    full_analysis_run(build_session(args.master), args.input, args.output).show(truncate=False)
+    spark = build_session(args.master)
+    full_analysis_run(spark, args.input, args.output, _scope(args)).show(truncate=False)
 
 
 def _report(args: argparse.Namespace) -> None:
     report = reports()[args.name]
-    stores_tables = "output_dir" in inspect.signature(report).parameters
-    options = {"output_dir": args.output} if stores_tables else {}
+    accepted = inspect.signature(report).parameters
+    options = {"output_dir": args.output} if "output_dir" in accepted else {}
+    if (scope := _scope(args)) != STANDARD:
+        options["scope"] = scope
+    if args.families:
+        options["families"] = args.families
+    if refused := options.keys() - accepted.keys():
+        raise InputError(f"The report {args.name} takes no {' or '.join(sorted(refused))}")
     spark = build_session(args.master)
     table = StoredTable(spark, f"{args.output}/{args.name}") if args.output else None
     earlier = table and table.latest()
@@ -48,13 +76,13 @@ def _report(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     sales = load_deliveries(spark, args.deliveries, args.output)
-    rejected = StoredTable(spark, f"{args.output}/quarantine").read()
+    rejected = quarantine(spark, args.output)
     print(f"Loaded {sales.count()} sales and set {rejected.count()} lines aside")
 
 
 def _stream(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    inbox = Inbox(spark, args.inbox, args.files_per_batch, args.every)
+    inbox = Inbox(spark, args.inbox, args.files_per_batch, args.every, args.keep_versions)
     table = JOBS[args.name](Inputs(spark, args.input), inbox, args.output).wait()
     table.show(PREVIEW_ROWS, truncate=40)
 
@@ -79,10 +107,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports(), metavar="name", help="see the list command")
     report.add_argument("input", help="folder of input tables")
     report.add_argument("--output", help="folder in which to save the report and its tables")
+    report.add_argument("--families", nargs="+", choices=ALL_FAMILIES, help="whose curves to give")
+    for subparser in (analyse, report):
+        for field, settings in SCOPE_OPTIONS.items():
+            subparser.add_argument(f"--{field.replace('_', '-')}", **settings)
 
     load = command("load", _load, "turn headerless CSV deliveries into a stored sales table")
     load.add_argument("deliveries", help="CSV file or folder")
-    load.add_argument("output", help="folder for the tables price_paid and quarantine")
+    load.add_argument("output", help="folder for the loaded lines, to use as an input folder")
 
     stream = command("stream", _stream, "keep a table current from the files that arrive")
     stream.add_argument("name", choices=JOBS)
@@ -91,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", default=".", help="folder of lookups and the starting register")
     stream.add_argument("--every", help="such as '5 minutes'; by default, stop after the backlog")
     stream.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
+    stream.add_argument("--keep-versions", type=int, help="remove the older ones this run wrote")
     return parser
 
 

@@ -10,8 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.plans import maps, market, prices, quality, timeline
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.sources import lookups
-from deedworks.sources.deliveries import load_deliveries
+from deedworks.sources.deliveries import LOADED_LINES, load_deliveries
 from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import literal_table, releasing_working_tables, scratch_folder
 from deedworks.sources.tables import StoredTable
@@ -24,19 +25,13 @@ NEEDED_INPUTS = (
     "region_names",
     "policy_rates",
     "inflation_rates",
-    "grid_squares",
     "calendar_events",
 )
 # Reports run side by side, so that the small last stages of one do not idle the cluster.
 CONCURRENT_REPORTS = 4
 
-FROM_SALES = (
-    maps.tile_heatmap,
-    quality.missing_postcode_audit,
-    quality.extreme_price_audit,
-    market.district_sales,
-    market.new_builds_by_region,
-)
+AUDITS = (quality.missing_postcode_audit, quality.extreme_price_audit)
+SUMMARIES = (market.district_sales, market.new_builds_by_region)
 FROM_WEEKLY_SERIES = (
     timeline.year_end_weeks,
     timeline.weekly_markers,
@@ -46,7 +41,7 @@ FROM_WEEKLY_SERIES = (
 
 
 def full_analysis_run(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, scope: Scope = STANDARD
 ) -> DataFrame:
     """Save the eleven standard reports, each in its own folder, and return their row counts.
 
@@ -70,12 +65,14 @@ def full_analysis_run(
         return report.__name__, table.write(report(spark, data_dir, **options)).count()
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        weekly = pool.submit(saved, timeline.weekly_sales)
+        weekly = pool.submit(saved, timeline.weekly_sales, scope=scope)
         runs = [weekly, pool.submit(saved, prices.price_distribution, output_dir=folder)]
-        runs += [pool.submit(saved, report) for report in FROM_SALES]
+        runs.append(pool.submit(saved, maps.tile_heatmap, output_dir=folder, scope=scope))
+        runs += [pool.submit(saved, report) for report in AUDITS]
+        runs += [pool.submit(saved, report, scope=scope) for report in SUMMARIES]
         weekly.result()
-        series = StoredTable(spark, f"{folder}/weekly_sales").read()
-        runs += [pool.submit(saved, report, series=series) for report in FROM_WEEKLY_SERIES]
+        options = {"series": StoredTable(spark, f"{folder}/weekly_sales").read(), "scope": scope}
+        runs += [pool.submit(saved, report, **options) for report in FROM_WEEKLY_SERIES]
     return literal_table(spark, (run.result() for run in runs), "report string, row_count bigint")
 
 
@@ -84,6 +81,6 @@ def _with_parsed_sales(inputs: Inputs, folder: str) -> Folders:
     path = inputs.path("price_paid")
     if not path.endswith(".csv"):
         return inputs.folders
-    if not StoredTable(inputs.spark, f"{folder}/price_paid").latest():
+    if not StoredTable(inputs.spark, f"{folder}/{LOADED_LINES}").latest():
         load_deliveries(inputs.spark, path, folder)
     return (folder, *inputs.folders)

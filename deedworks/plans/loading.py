@@ -9,7 +9,7 @@ from deedworks.analysis import economy, geography
 from deedworks.analysis.weekly import sale_week
 from deedworks.functions.dates import date_parts
 from deedworks.functions.grid import has_point, point
-from deedworks.plans import scope
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.sources import deliveries, lookups
 from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import scratch_folder
@@ -34,16 +34,19 @@ def region_sizes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return inputs.regions().join(sizes, "region_code", "left").fillna({"postcode_count": 0})
 
 
-def recent_policy_rates(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def recent_policy_rates(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """The interest-rate changes since 2020 in order, closed so that a step chart has an end."""
-    series = economy.closed_series(Inputs(spark, data_dir).rate_changes(), F.lit(scope.RECENT_END))
-    return series.where(F.col("rate_date") >= F.lit(scope.RECENT_START)).orderBy("rate_date")
+    changes = Inputs(spark, data_dir).rate_changes()
+    series = economy.closed_series(changes, F.lit(scope.rates_until))
+    return series.where(F.col("rate_date") >= F.lit(scope.since)).orderBy("rate_date")
 
 
-def recent_inflation(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def recent_inflation(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """The monthly inflation rates since 2020 in order."""
     series = Inputs(spark, data_dir).inflation()
-    return series.where(F.col("month_start") >= F.lit(scope.RECENT_START)).orderBy("month_start")
+    return series.where(F.col("month_start") >= F.lit(scope.since)).orderBy("month_start")
 
 
 def grid_tiles(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -11,25 +11,27 @@ from deedworks.analysis import tiles
 from deedworks.analysis.amenities import amenity_features
 from deedworks.analysis.market import sold_in
 from deedworks.analysis.tile_store import MergedTotals, YearlyPartials
-from deedworks.plans import scope
+from deedworks.plans.scope import STANDARD, Scope
+from deedworks.sources import lookups
 from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import materialize, scratch_folder
+from deedworks.sources.tables import store
 
 log = logging.getLogger(__name__)
 
-YEARS = range(scope.FIRST_YEAR, scope.LAST_YEAR + 1)
-
 
 def _located(inputs: Inputs, boundary: tiles.Boundary = "half_open") -> DataFrame:
     return tiles.postcode_tiles(inputs.postcodes(), inputs.tiles(), boundary)
 
 
-def _mapped_sales(inputs: Inputs) -> DataFrame:
-    return sold_in(inputs.sales(), scope.FIRST_YEAR, scope.LAST_YEAR)
+def _mapped_sales(inputs: Inputs, scope: Scope) -> DataFrame:
+    return sold_in(inputs.sales(), scope.first_year, scope.last_year)
 
 
-def _yearly_partials(inputs: Inputs, boundary: tiles.Boundary = "half_open") -> DataFrame:
-    return tiles.yearly_partials(_mapped_sales(inputs), _located(inputs, boundary))
+def _yearly_partials(
+    inputs: Inputs, scope: Scope, boundary: tiles.Boundary = "half_open"
+) -> DataFrame:
+    return tiles.yearly_partials(_mapped_sales(inputs, scope), _located(inputs, boundary))
 
 
 def assign_tiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -39,55 +41,75 @@ def assign_tiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return tiles.with_tile(sales, _located(inputs)).drop("postcode")
 
 
-def tile_heatmap(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_heatmap(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, scope: Scope = STANDARD
+) -> DataFrame:
     """The number of sales and mean price of every 10 km square, with its outline.
 
-    The same pass counts the sales whose postcode found no match, which is logged.
+    The same pass counts the sales whose postcode found no match, which is logged and stored as
+    ``heatmap_coverage``. Without a ``grid_squares`` input the national grid is used.
     """
     inputs = Inputs(spark, data_dir)
-    totals = materialize(tiles.placement_totals(_mapped_sales(inputs), _located(inputs)))
-    lost = tiles.coverage(totals).first()
+    totals = materialize(tiles.placement_totals(_mapped_sales(inputs, scope), _located(inputs)))
+    folder = output_dir or scratch_folder(spark)
+    lost = store(tiles.coverage(totals), f"{folder}/heatmap_coverage").first()
     log.info("%d of %d sales found no postcode match", lost.unmatched_sales, lost.sale_count)
     squares = tiles.on_grid(tiles.placed(totals), inputs.tiles())
     return squares.select("tile_name", "sale_count", tiles.avg_price(), "wkt")
 
 
-def heatmap_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def national_grid_heatmap(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
+    """The heat map on all 9,100 generated squares of the national grid, with their bounds."""
+    inputs, grid = Inputs(spark, data_dir), lookups.tiles(lookups.national_grid(spark))
+    located = tiles.postcode_tiles(inputs.postcodes(), grid)
+    totals = tiles.placed(tiles.placement_totals(_mapped_sales(inputs, scope), located))
+    return tiles.on_grid(totals, grid).select(
+        "tile_name", "xmin", "ymin", "xmax", "ymax", "sale_count", tiles.avg_price()
+    )
+
+
+def heatmap_coverage(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """How many sales the heat map loses to unmatched postcodes and to points off the map."""
     inputs = Inputs(spark, data_dir)
-    return tiles.coverage(tiles.placement_totals(_mapped_sales(inputs), _located(inputs)))
+    return tiles.coverage(tiles.placement_totals(_mapped_sales(inputs, scope), _located(inputs)))
 
 
-def tile_heatmap_strict(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_heatmap_strict(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """The heat map of only the squares that sold in every year; borders count on both sides."""
     inputs = Inputs(spark, data_dir)
-    totals = tiles.combine_partials(_yearly_partials(inputs, "closed"), required_years=len(YEARS))
+    totals = tiles.combine_partials(_yearly_partials(inputs, scope, "closed"), len(scope.years))
     squares = tiles.on_grid(totals, inputs.tiles()).fillna({"year_count": 0})
     return squares.select("tile_name", "year_count", "sale_count", "avg_price")
 
 
-def tile_totals(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_totals(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Each occupied square's yearly totals combined into true totals and a mean price."""
-    return tiles.combine_partials(_yearly_partials(Inputs(spark, data_dir)))
+    return tiles.combine_partials(_yearly_partials(Inputs(spark, data_dir), scope))
 
 
-def tile_bounds(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_bounds(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Every square's bounds with its number of sales, for drawing without a geometry library."""
-    squares = tiles.on_grid(tile_totals(spark, data_dir), Inputs(spark, data_dir).tiles())
+    squares = tiles.on_grid(tile_totals(spark, data_dir, scope), Inputs(spark, data_dir).tiles())
     return squares.select("tile_name", "xmin", "ymin", "xmax", "ymax", "sale_count")
 
 
-def tile_year_prices(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_year_prices(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Each square's yearly mean price beside the count and total that weight it."""
-    return _yearly_partials(Inputs(spark, data_dir)).select("*", tiles.avg_price())
+    return _yearly_partials(Inputs(spark, data_dir), scope).select("*", tiles.avg_price())
 
 
-def tile_period_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_period_counts(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """Each square's sales before and since 2020, added leniently and only if both are present."""
-    is_recent, count = F.col("year") >= scope.RECENT_START.year, F.col("sale_count")
+    is_recent, count = F.col("year") >= scope.since.year, F.col("sale_count")
     before, since = F.sum(F.when(~is_recent, count)), F.sum(F.when(is_recent, count))
     return (
-        _yearly_partials(Inputs(spark, data_dir))
+        _yearly_partials(Inputs(spark, data_dir), scope)
         .groupBy("tile_name")
         .agg(
             before.alias("count_before"),
@@ -99,22 +121,26 @@ def tile_period_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def tile_year_partials(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, years: range = YEARS
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, scope: Scope = STANDARD
 ) -> DataFrame:
-    """Store each year's count and price total per square, replacing only the given years."""
+    """Store each year's count and price total per square, replacing only the scope's years."""
     inputs = Inputs(spark, data_dir)
     partials = YearlyPartials(spark, f"{output_dir or scratch_folder(spark)}/tile_years")
-    partials.compute(inputs.sales(), _located(inputs), years[0], years[-1])
+    partials.compute(inputs.sales(), _located(inputs), scope.first_year, scope.last_year)
     return partials.read()
 
 
 def merge_partials(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None, years_per_run: int = 15
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    years_per_run: int = 15,
+    scope: Scope = STANDARD,
 ) -> DataFrame:
     """Merge the yearly totals into one stored table, some years at a time and each only once."""
-    partials = materialize(_yearly_partials(Inputs(spark, data_dir)))
+    partials = materialize(_yearly_partials(Inputs(spark, data_dir), scope))
     totals = MergedTotals(spark, f"{output_dir or scratch_folder(spark)}/merged_tile_totals")
-    for first in YEARS[::years_per_run]:
+    for first in scope.years[::years_per_run]:
         totals.merge(partials.where(F.col("year").between(first, first + years_per_run - 1)))
     return totals.read()
 
@@ -125,15 +151,17 @@ def tile_adjusted_prices(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return tiles.adjusted_prices(inputs.sales(), _located(inputs))
 
 
-def tile_price_shift(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_price_shift(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Which squares have become dearer or cheaper against the national market since 2020."""
     inputs = Inputs(spark, data_dir)
-    return tiles.price_shift(inputs.sales(), _located(inputs), scope.RECENT_START)
+    return tiles.price_shift(inputs.sales(), _located(inputs), scope.since)
 
 
-def price_shift_by_density(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def price_shift_by_density(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """Whether quiet, rural squares have gained on busy ones since 2020, as a geometric mean."""
-    return tiles.shift_by_density(tile_price_shift(spark, data_dir))
+    return tiles.shift_by_density(tile_price_shift(spark, data_dir, scope))
 
 
 def grid_pyramid(spark: SparkSession, data_dir: Folders) -> DataFrame:

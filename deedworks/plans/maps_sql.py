@@ -118,3 +118,20 @@ SELECT postcode,
        avg(rating) FILTER (kind = 'school' AND distance <= 3000) AS avg_school_rating
 FROM distances GROUP BY postcode
 """
+
+NATIONAL_GRID_HEATMAP = """
+WITH squares AS (
+    SELECT letters[(3 - iy // 50) * 5 + ix // 50 + 3]
+               || letters[(4 - iy // 10 % 5) * 5 + ix // 10 % 5 + 1]
+               || ix % 10 || iy % 10 AS tile_name,
+           ix, iy, (10000 * ix)::INT AS xmin, (10000 * iy)::INT AS ymin
+    FROM range(70) AS xs(ix), range(130) AS ys(iy), (SELECT 'ABCDEFGHJKLMNOPQRSTUVWXYZ' AS letters)
+), sold AS (
+    SELECT floor(oseast1m / 10000) AS ix, floor(osnrth1m / 10000) AS iy,
+           count(*) AS sale_count, avg(price) AS avg_price
+    FROM price_paid JOIN postcode_directory ON postcode = pcds
+    WHERE year(date_of_transfer) BETWEEN 1995 AND 2024 GROUP BY ALL
+)
+SELECT tile_name, xmin, ymin, xmin + 10000 AS xmax, ymin + 10000 AS ymax, sale_count, avg_price
+FROM squares LEFT JOIN sold USING (ix, iy)
+"""

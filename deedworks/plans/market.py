@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.analysis import market
-from deedworks.plans import scope
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.sources.inputs import Folders, Inputs
 
 EXTRACT_COLUMNS = ("transaction_id", "price", "date_of_transfer", "town_city", "district")
@@ -16,22 +16,22 @@ def new_build_flat_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return market.new_build_flats(Inputs(spark, data_dir).sales()).select(*EXTRACT_COLUMNS)
 
 
-def capital_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def capital_sales(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """An extract of the capital's sales, without the districts known to be misfiled there."""
     sales = Inputs(spark, data_dir).sales().select(*EXTRACT_COLUMNS)
-    return market.in_town(sales, scope.CAPITAL, scope.MISFILED_DISTRICTS)
+    return market.in_town(sales, scope.town, scope.misfiled_districts)
 
 
-def report_year_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def report_year_sales(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """An extract of the sales of 2023."""
     sales = Inputs(spark, data_dir).sales().select(*EXTRACT_COLUMNS)
-    return market.sold_in(sales, scope.REPORT_YEAR, scope.REPORT_YEAR)
+    return market.sold_in(sales, scope.year, scope.year)
 
 
-def recent_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def recent_sales(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """An extract of the sales since the start of 2020."""
     sales = Inputs(spark, data_dir).sales().select(*EXTRACT_COLUMNS)
-    return market.sold_since(sales, scope.RECENT_START)
+    return market.sold_since(sales, scope.since)
 
 
 def town_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -51,16 +51,18 @@ def yearly_quartiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return market.price_summary(sales, "year", "property_type")
 
 
-def district_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def district_sales(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """The number of sales and the mean price of each borough of the capital in 2023."""
-    sales = market.sold_in(capital_sales(spark, data_dir), scope.REPORT_YEAR, scope.REPORT_YEAR)
+    sales = market.sold_in(capital_sales(spark, data_dir, scope), scope.year, scope.year)
     return market.count_and_mean(sales, "district").orderBy("district")
 
 
-def new_builds_by_region(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def new_builds_by_region(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """The number of new-build flats sold in each region since the start of 2020."""
     inputs = Inputs(spark, data_dir)
-    flats = market.new_build_flats(market.sold_since(inputs.sales(), scope.RECENT_START))
+    flats = market.new_build_flats(market.sold_since(inputs.sales(), scope.since))
     return market.count_by_region(flats, inputs.postcodes(), inputs.regions())
 
 

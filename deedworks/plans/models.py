@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from deedworks.analysis import certificates, price_index, valuation
 from deedworks.analysis import price_model as linear
 from deedworks.analysis.amenities import amenity_features
-from deedworks.plans import scope
+from deedworks.analysis.comparables import value_by_comparables
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import releasing_working_tables, scratch_folder
 from deedworks.sources.tables import store
@@ -45,9 +46,9 @@ def price_model_scores(
     return scores.select("transaction_id", "price", "in_training", "predicted_price")
 
 
-def price_model_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def price_model_drift(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Each year's errors under a model of the years before, which show where the market turned."""
-    return linear.drift(_training(spark, data_dir), scope.FIRST_TEST_YEAR)
+    return linear.drift(_training(spark, data_dir), scope.first_test_year)
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -55,6 +56,12 @@ def repeat_sales_index(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return price_index.repeat_sales_index(Inputs(spark, data_dir).sales())
 
 
+def comparable_sales_valuation(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Every sale valued from the ten nearest sales of its type within 3 km and the year before."""
+    inputs = Inputs(spark, data_dir)
+    return value_by_comparables(inputs.sales(), inputs.postcodes())
+
+
 def price_per_square_metre(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """The median price per square metre by year and energy rating."""
     inputs = Inputs(spark, data_dir)

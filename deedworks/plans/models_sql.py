@@ -44,3 +44,21 @@ CERTIFICATE_CATEGORY_SCREEN = _TAKEN + " UNION ALL ".join(
     """
     for field in CATEGORICAL_FIELDS
 )
+
+COMPARABLE_SALES_VALUATION = """
+WITH located AS (
+    SELECT transaction_id, price, property_type, date_of_transfer::DATE AS day,
+           oseast1m::DOUBLE AS x, osnrth1m::DOUBLE AS y
+    FROM price_paid LEFT JOIN postcode_directory ON postcode = pcds
+), comparables AS (
+    SELECT s.transaction_id, c.price AS paid, (s.x - c.x) ** 2 + (s.y - c.y) ** 2 AS squared
+    FROM located s JOIN located c
+      ON s.property_type = c.property_type AND c.day BETWEEN s.day - 365 AND s.day - 1
+    WHERE c.price > 0 AND squared <= 3000 ** 2
+    QUALIFY row_number() OVER (
+        PARTITION BY s.transaction_id ORDER BY squared, c.day DESC, c.transaction_id) <= 10
+)
+SELECT transaction_id, price, count(paid) AS comparable_count, median(paid) AS estimated_price,
+       price / median(paid) AS price_ratio
+FROM located LEFT JOIN comparables USING (transaction_id) GROUP BY transaction_id, price
+"""

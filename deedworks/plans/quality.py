@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworks.analysis import quality
-from deedworks.plans import scope
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.sources.inputs import Folders, Inputs
 
 REVIEW_COLUMNS = (
@@ -73,13 +73,21 @@ def join_match_rate(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return quality.match_rates(inputs.sales(), inputs.table("postcode_directory"), ["pcds", "pcd"])
 
 
-def unlisted_districts(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def unlisted_districts(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """The districts recorded under the capital that are not among its official boroughs."""
     inputs = Inputs(spark, data_dir)
-    capital = inputs.sales().where(F.col("town_city") == scope.CAPITAL)
+    capital = inputs.sales().where(F.col("town_city") == scope.town)
     return quality.unlisted_districts(capital, inputs.table("boroughs"))
 
 
+def reconcile_districts(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """The sales whose district conflicts with where their postcode lies, with the right one."""
+    inputs = Inputs(spark, data_dir)
+    return quality.reconcile_districts(inputs.sales(), inputs.district_codes())
+
+
 def column_profile(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Missing, blank and distinct values of every sales column, to show where errors lie."""
     return quality.column_profile(Inputs(spark, data_dir).table("price_paid"))

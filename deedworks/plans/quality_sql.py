@@ -138,3 +138,17 @@ LEFT JOIN ({RECOVER_MISSING_POSTCODES}) USING (transaction_id)
 LEFT JOIN ({DUPLICATE_SALES_AUDIT}) USING (transaction_id)
 LEFT JOIN ({POSTCODE_PRICE_OUTLIERS}) USING (transaction_id)
 """
+
+RECONCILE_DISTRICTS = """
+WITH coded AS (
+    SELECT transaction_id, district, laua AS district_code
+    FROM price_paid JOIN postcode_directory ON postcode = pcds WHERE laua IS NOT NULL
+), shares AS (
+    SELECT district_code, district AS expected_district,
+           count(*) / sum(count(*)) OVER (PARTITION BY district_code) AS support
+    FROM coded WHERE district IS NOT NULL GROUP BY district_code, district
+)
+SELECT transaction_id, district, district_code, expected_district, support
+FROM coded JOIN shares USING (district_code)
+WHERE support > 0.5 AND district IS DISTINCT FROM expected_district
+"""

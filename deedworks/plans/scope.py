@@ -1,33 +1,50 @@
-"""The places and dates that the standard reports cover."""
+"""The places and dates that reports cover. Reports take a ``Scope`` and default to ``STANDARD``."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-CAPITAL = "LONDON"
-# Districts that the register files under the capital although they lie elsewhere.
-MISFILED_DISTRICTS = (
-    "CITY OF BRISTOL",
-    "EPPING FOREST",
-    "MALVERN HILLS",
-    "RHONDDA CYNON TAFF",
-    "THURROCK",
-)
-
-FIRST_YEAR = 1995
-LAST_YEAR = 2024
-UNFINISHED_YEARS = (LAST_YEAR,)
-REPORT_YEAR = 2023
-FIRST_TEST_YEAR = 2000
-
-# The span of the recent series.
-RECENT_START = date(2020, 1, 1)
-RECENT_END = date(2024, 7, 1)
-
-# The weeks in which the two stages of the transfer-tax holiday ended.
-TAX_DEADLINE_WEEKS = (date(2021, 6, 28), date(2021, 9, 27))
-
-# The phases of the recent market, as name, first day and last day. They may overlap.
-MARKET_PHASES = (
-    ("slump", RECENT_START, date(2020, 5, 1)),
-    ("recovery", date(2020, 4, 1), date(2021, 4, 8)),
-    ("decline", date(2021, 2, 1), RECENT_END),
-)
+
+@dataclass(frozen=True)
+class Scope:
+    """Change a field with ``Scope(town="LEEDS", year=2019)``; the others keep their defaults."""
+
+    town: str = "LONDON"
+    # Districts that the register files under the capital although they lie elsewhere.
+    misfiled_districts: Sequence[str] = (
+        "CITY OF BRISTOL",
+        "EPPING FOREST",
+        "MALVERN HILLS",
+        "RHONDDA CYNON TAFF",
+        "THURROCK",
+    )
+    # The year of the district report.
+    year: int = 2023
+
+    # The years that maps cover, and those of which the register lacks the end.
+    first_year: int = 1995
+    last_year: int = 2024
+    unfinished_years: Sequence[int] = (2024,)
+    first_test_year: int = 2000
+
+    # The first day of the recent series, and the day on which the rate series is closed.
+    since: date = date(2020, 1, 1)
+    rates_until: date = date(2024, 7, 1)
+
+    # The weeks in which the two stages of the transfer-tax holiday ended.
+    tax_deadline_weeks: Sequence[date] = (date(2021, 6, 28), date(2021, 9, 27))
+    # The phases of the recent market, as name, first day and last day. They may overlap.
+    market_phases: Sequence[tuple[str, date, date]] = (
+        ("slump", date(2020, 1, 1), date(2020, 5, 1)),
+        ("recovery", date(2020, 4, 1), date(2021, 4, 8)),
+        ("decline", date(2021, 2, 1), date(2024, 7, 1)),
+    )
+
+    @property
+    def years(self) -> range:
+        return range(self.first_year, self.last_year + 1)
+
+
+STANDARD = Scope()

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworks.analysis import economy, weekly
-from deedworks.plans import scope
 from deedworks.plans.market import recent_sales
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import literal_table
 
@@ -18,70 +18,77 @@ WEEK_COUNTS = ("week_start", "sale_count")
 
 
 def _recent_weeks(
-    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+    spark: SparkSession, data_dir: Folders, scope: Scope, series: DataFrame | None = None
 ) -> DataFrame:
-    """Sales are filtered before they are grouped, so the first week is partial and dated 2019."""
-    return weekly.weekly_series(recent_sales(spark, data_dir)) if series is None else series
+    """Sales are filtered before they are grouped, so the first week may be partial."""
+    return weekly.weekly_series(recent_sales(spark, data_dir, scope)) if series is None else series
 
 
-def weekly_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def weekly_sales(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """The weekly count, mean price and price quartiles since 2020, in order."""
-    weeks = weekly.weekly_series(recent_sales(spark, data_dir), with_quartiles=True)
+    weeks = weekly.weekly_series(recent_sales(spark, data_dir, scope), with_quartiles=True)
     return weeks.orderBy("week_start")
 
 
-def weekly_preview(spark: SparkSession, data_dir: Folders, weeks: int = 10) -> DataFrame:
+def weekly_preview(
+    spark: SparkSession, data_dir: Folders, weeks: int = 10, scope: Scope = STANDARD
+) -> DataFrame:
     """The first weeks of ``weekly_sales``, for a quick look."""
-    return weekly_sales(spark, data_dir).limit(weeks)
+    return weekly_sales(spark, data_dir, scope).limit(weeks)
 
 
 def year_end_weeks(
-    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None, scope: Scope = STANDARD
 ) -> DataFrame:
     """The last, last-but-one and last-but-two week of each finished year since 2020."""
-    last = weekly.last_weeks(_recent_weeks(spark, data_dir, series), 3, scope.UNFINISHED_YEARS)
+    weeks = _recent_weeks(spark, data_dir, scope, series)
+    last = weekly.last_weeks(weeks, 3, scope.unfinished_years)
     return last.select("year", "weeks_before_last", *WEEK_COUNTS, "avg_price")
 
 
-def holiday_fortnights(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def holiday_fortnights(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """The last two weeks of every finished year of the register."""
     weeks = weekly.weekly_series(Inputs(spark, data_dir).sales())
-    return weekly.last_weeks(weeks, 2, scope.UNFINISHED_YEARS).select("year", *WEEK_COUNTS)
+    return weekly.last_weeks(weeks, 2, scope.unfinished_years).select("year", *WEEK_COUNTS)
 
 
-def pre_holiday_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def pre_holiday_weeks(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """The last-but-two week of every finished year, when buyers rush to complete."""
     weeks = weekly.weekly_series(Inputs(spark, data_dir).sales())
-    numbered = weekly.with_year_end_position(weeks, scope.UNFINISHED_YEARS)
+    numbered = weekly.with_year_end_position(weeks, scope.unfinished_years)
     return numbered.where(F.col("weeks_before_last") == 2).select("year", *WEEK_COUNTS, "avg_price")
 
 
-def ordinary_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def ordinary_weeks(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """The weeks since 2020 that are not year-end weeks, as a basis for comparisons."""
-    year_ends = year_end_weeks(spark, data_dir).select("week_start")
-    return _recent_weeks(spark, data_dir).select("week_start").subtract(year_ends)
+    year_ends = year_end_weeks(spark, data_dir, scope=scope).select("week_start")
+    return _recent_weeks(spark, data_dir, scope).select("week_start").subtract(year_ends)
 
 
-def tax_deadline_weeks(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tax_deadline_weeks(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """The sales of the two weeks in which a tax holiday ended."""
-    weeks = _recent_weeks(spark, data_dir).select(*WEEK_COUNTS, "avg_price")
-    return weeks.where(F.col("week_start").isin(list(scope.TAX_DEADLINE_WEEKS)))
+    weeks = _recent_weeks(spark, data_dir, scope).select(*WEEK_COUNTS, "avg_price")
+    return weeks.where(F.col("week_start").isin(list(scope.tax_deadline_weeks)))
 
 
 def weekly_markers(
-    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None, scope: Scope = STANDARD
 ) -> DataFrame:
     """The weekly counts, marked with holiday troughs, pre-holiday peaks and tax deadlines."""
-    weeks = _recent_weeks(spark, data_dir, series).select(*WEEK_COUNTS, "year")
-    return weekly.with_markers(weeks, scope.TAX_DEADLINE_WEEKS, scope.UNFINISHED_YEARS).drop("year")
+    weeks = _recent_weeks(spark, data_dir, scope, series).select(*WEEK_COUNTS, "year")
+    return weekly.with_markers(weeks, scope.tax_deadline_weeks, scope.unfinished_years).drop("year")
 
 
 def weekly_macro_context(
-    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None, scope: Scope = STANDARD
 ) -> DataFrame:
     """The weekly counts since 2020 beside the interest rate and inflation on each Monday."""
     inputs = Inputs(spark, data_dir)
-    weeks = _recent_weeks(spark, data_dir, series).select(*WEEK_COUNTS)
+    weeks = _recent_weeks(spark, data_dir, scope, series).select(*WEEK_COUNTS)
     weeks = economy.with_policy_rate(weeks, "week_start", inputs.rate_changes())
     return economy.with_inflation(weeks, "week_start", inputs.inflation())
 
@@ -126,10 +133,10 @@ def rates_to_last_sale(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def weeks_with_events(
-    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None
+    spark: SparkSession, data_dir: Folders, series: DataFrame | None = None, scope: Scope = STANDARD
 ) -> DataFrame:
     """The weekly counts since 2020 with the dated events that touch each week."""
-    weeks = _recent_weeks(spark, data_dir, series)
+    weeks = _recent_weeks(spark, data_dir, scope, series)
     touched = weekly.with_events(weeks, Inputs(spark, data_dir).events())
     return touched.select("week_start", "label", "start_date", "end_date", "sale_count")
 
@@ -147,18 +154,18 @@ def event_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return weekly.event_impact(inputs.sales(), inputs.events()).drop("start_date", "end_date")
 
 
-def period_trends(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def period_trends(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Trend lines of the weekly counts for the slump, the recovery and the decline since 2020."""
     phases = literal_table(
-        spark, scope.MARKET_PHASES, "period string, start_date date, end_date date"
+        spark, scope.market_phases, "period string, start_date date, end_date date"
     )
-    return weekly.period_trends(_recent_weeks(spark, data_dir), phases)
+    return weekly.period_trends(_recent_weeks(spark, data_dir, scope), phases)
 
 
-def year_end_effect(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def year_end_effect(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """The size of the pre-holiday rush and the holiday trough in every finished year."""
     weeks = weekly.weekly_series(Inputs(spark, data_dir).sales())
-    return weekly.year_end_effect(weeks, scope.UNFINISHED_YEARS)
+    return weekly.year_end_effect(weeks, scope.unfinished_years)
 
 
 def weekly_spikes(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -172,8 +179,10 @@ def rate_period_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return economy.rate_period_sales(inputs.sales(), inputs.rate_changes())
 
 
-def macro_lag_correlation(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def macro_lag_correlation(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """How monthly sales since 2020 follow interest rates and inflation, up to a year later."""
     inputs = Inputs(spark, data_dir)
-    sales = recent_sales(spark, data_dir)
+    sales = recent_sales(spark, data_dir, scope)
     return economy.lag_correlations(sales, inputs.rate_changes(), inputs.inflation())

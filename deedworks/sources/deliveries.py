@@ -7,12 +7,18 @@ The same expressions serve batch and streaming reads.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedworks.sources.schemas import SALES_COLUMNS
-from deedworks.sources.tables import store
+from deedworks.sources.tables import FULL, StoredTable
+
+log = logging.getLogger(__name__)
+
+LOADED_LINES = "loaded_lines"
 
 # A quoted field with doubled inner quotes, or a bare one. Possessive repeats never backtrack,
 # so a line of any length is judged in one pass.
@@ -70,10 +76,7 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains("\0") | line.contains("\uffff"), by_hand).otherwise(by_reader)
 
 
-def parse_sales(lines: DataFrame) -> DataFrame:
-    """One typed sale for each valid line. Empty fields are null and other text is untouched."""
-    valid = lines.where(rejection_reason(F.col("line_text")).isNull())
-    sales = valid.select(_fields(F.col("line_text")).alias("sale")).select("sale.*")
+def _typed(sales: DataFrame) -> DataFrame:
     return sales.withColumns(
         {
             "price": F.col("price").try_cast("bigint"),
@@ -82,8 +85,37 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_sales(lines: DataFrame) -> DataFrame:
+    """One typed sale for each valid line. Empty fields are null and other text is untouched."""
+    valid = lines.where(rejection_reason(F.col("line_text")).isNull())
+    return _typed(valid.select(_fields(F.col("line_text")).alias("sale")).select("sale.*"))
+
+
 def load_deliveries(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
-    """Load deliveries into the tables ``price_paid`` and ``quarantine``; return the sales."""
-    lines = read_lines(spark, path)
-    store(rejected(lines), f"{output_dir}/quarantine")
-    return store(parse_sales(lines), f"{output_dir}/price_paid")
+    """Judge each delivered line once, store sales and broken lines, and return the sales.
+
+    Both go into one table, partitioned by ``is_valid``, so they are replaced together.
+    """
+    line, is_valid = F.col("line_text"), F.col("reason").isNull()
+    judged = read_lines(spark, path).withColumn("reason", rejection_reason(line))
+    parsed = judged.select(
+        F.when(is_valid, _fields(line)).alias("sale"),
+        F.when(~is_valid, F.struct(*judged.columns)).alias("broken"),
+        is_valid.alias("is_valid"),
+    )
+    rows = _typed(parsed.select("sale.*", "broken", "is_valid"))
+    stored = StoredTable(spark, f"{output_dir}/{LOADED_LINES}").write(rows, FULL, ["is_valid"])
+    if broken := stored.where(~F.col("is_valid")).count():
+        log.warning("%d broken lines of %s were set aside", broken, path)
+    return loaded_sales(stored)
+
+
+def loaded_sales(loaded_lines: DataFrame) -> DataFrame:
+    """The sales in a table that ``load_deliveries`` has stored."""
+    return loaded_lines.where(F.col("is_valid").cast("boolean")).select(*SALES_COLUMNS)
+
+
+def quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines that ``load_deliveries`` set aside, with their files and reasons."""
+    lines = StoredTable(spark, f"{output_dir}/{LOADED_LINES}").read()
+    return lines.where(~F.col("is_valid").cast("boolean")).select("broken.*")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedworks.errors import InputError
 from deedworks.sources import deliveries, files, lookups
 from deedworks.sources.headed_csv import read_headed_csv
-from deedworks.sources.schemas import INPUTS
+from deedworks.sources.schemas import DISTRICT_CODES, INPUTS
+from deedworks.sources.scratch import scratch_folder
 from deedworks.sources.tables import StoredTable
 
 # One folder of inputs, or several that are searched in order.
@@ -28,31 +30,45 @@ class Inputs:
         folders = data_dir if isinstance(data_dir, tuple) else (data_dir,)
         self.folders = tuple(str(folder).rstrip("/") for folder in folders)
 
-    def path(self, name: str) -> str:
-        """Where an input is held. Parquet wins over a stored table, and that over CSV."""
+    def _find(self, name: str) -> str | None:
+        stored_names = (name, deliveries.LOADED_LINES) if name == "price_paid" else (name,)
         for folder in self.folders:
             stem = f"{folder}/{name}"
             if files.exists(self.spark, f"{stem}.parquet"):
                 return f"{stem}.parquet"
-            if version := StoredTable(self.spark, stem).latest():
-                return version.path
+            for stored_name in stored_names:
+                if version := StoredTable(self.spark, f"{folder}/{stored_name}").latest():
+                    return version.path
             if files.exists(self.spark, f"{stem}.csv"):
                 return f"{stem}.csv"
+        return None
+
+    def path(self, name: str) -> str:
+        """Where an input is held. Parquet wins over a stored table, and that over CSV."""
+        if path := self._find(name):
+            return path
         raise InputError(f"Neither {name}.parquet nor {name}.csv is in {', '.join(self.folders)}")
 
-    def table(self, name: str) -> DataFrame:
-        """An input under its published column names. Only the sales' CSV has no header."""
-        path = self.path(name)
+    def table(self, name: str, columns: StructType | None = None) -> DataFrame:
+        """An input under its published column names.
+
+        Only the sales' CSV has no header. It is loaded at once, and its broken lines are counted.
+        """
+        path, columns = self.path(name), columns or INPUTS[name]
+        if path.split("/")[-2] == deliveries.LOADED_LINES:
+            return deliveries.loaded_sales(self.spark.read.parquet(path))
         if not path.endswith(".csv"):
-            return self.spark.read.schema(INPUTS[name]).parquet(path)
+            return self.spark.read.schema(columns).parquet(path)
         if name == "price_paid":
-            return deliveries.parse_sales(deliveries.read_lines(self.spark, path))
-        return read_headed_csv(self.spark, path, INPUTS[name])
+            return deliveries.load_deliveries(self.spark, path, scratch_folder(self.spark))
+        return read_headed_csv(self.spark, path, columns)
 
     def require(self, *names: str) -> None:
         """Fail unless each input exists with all its columns; Parquet would fill in nulls."""
         for name in names:
             path = self.path(name)
+            if path.endswith("/price_paid.csv"):
+                continue
             found = self.table(name) if path.endswith(".csv") else self.spark.read.parquet(path)
             missing = set(INPUTS[name].names) - {column.lower() for column in found.columns}
             if missing:
@@ -70,6 +86,9 @@ class Inputs:
     def postcodes(self) -> DataFrame:
         return lookups.postcodes(self.table("postcode_directory"))
 
+    def district_codes(self) -> DataFrame:
+        return self.table("postcode_directory", DISTRICT_CODES).toDF("postcode", "district_code")
+
     def regions(self) -> DataFrame:
         return lookups.regions(self.table("region_names"))
 
@@ -80,7 +99,10 @@ class Inputs:
         return lookups.monthly_inflation(self.table("inflation_rates"))
 
     def tiles(self) -> DataFrame:
-        return lookups.tiles(self.table("grid_squares"))
+        """The squares of ``grid_squares``, or without that input those of the national grid."""
+        if self._find("grid_squares"):
+            return lookups.tiles(self.table("grid_squares"))
+        return lookups.tiles(lookups.national_grid(self.spark))
 
     def events(self) -> DataFrame:
         return self.table("calendar_events")

@@ -85,3 +85,5 @@ INPUTS = {
     "boroughs": _schema(borough=TEXT),
     "amenities": _schema(amenity_id=LONG, kind=TEXT, easting=INT, northing=INT, rating=INT),
 }
+# Only one report needs the directory's district codes, so the others work without them.
+DISTRICT_CODES = _schema(pcds=TEXT, laua=TEXT)

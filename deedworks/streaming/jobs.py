@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.analysis import market, tiles
-from deedworks.plans import scope
+from deedworks.plans.scope import STANDARD, Scope
 from deedworks.sources.inputs import Inputs
 from deedworks.streaming.changes import LatestStates, TileTotals
 from deedworks.streaming.feeds import Inbox
@@ -44,27 +44,31 @@ def ingest_deliveries(inputs: Inputs, inbox: Inbox, folder: str) -> RunningJob:
 
 def latest_states(inputs: Inputs, inbox: Inbox, folder: str) -> RunningJob:
     """Follow the change feed and keep each transaction's latest state."""
-    job = LatestStates(inputs.spark, folder)
+    job = LatestStates(inputs.spark, folder, inbox.keep_versions)
     return RunningJob(job.start(inbox.changes(), inbox.every), job.read)
 
 
-def weekly_sales(inputs: Inputs, inbox: Inbox, folder: str) -> RunningJob:
+def weekly_sales(inputs: Inputs, inbox: Inbox, folder: str, scope: Scope = STANDARD) -> RunningJob:
     """Keep the weekly count and mean price since 2020 current, however late sales arrive."""
-    job = WeeklySales(inputs.spark, folder)
-    sales = market.sold_since(inbox.sales(), scope.RECENT_START)
+    job = WeeklySales(inputs.spark, folder, inbox.keep_versions)
+    sales = market.sold_since(inbox.sales(), scope.since)
     return RunningJob(job.start(sales, inbox.every), job.read)
 
 
-def new_builds_by_region(inputs: Inputs, inbox: Inbox, folder: str) -> RunningJob:
+def new_builds_by_region(
+    inputs: Inputs, inbox: Inbox, folder: str, scope: Scope = STANDARD
+) -> RunningJob:
     """Keep the monthly counts of new-build flats per region since 2020 current."""
-    job = RegionalCounts(inputs.spark, folder, inputs.postcodes(), inputs.regions())
-    flats = market.new_build_flats(market.sold_since(inbox.sales(), scope.RECENT_START))
+    lookups = inputs.postcodes(), inputs.regions()
+    job = RegionalCounts(inputs.spark, folder, *lookups, inbox.keep_versions)
+    flats = market.new_build_flats(market.sold_since(inbox.sales(), scope.since))
     return RunningJob(job.start(flats, inbox.every), job.read)
 
 
 def tile_totals(inputs: Inputs, inbox: Inbox, folder: str) -> RunningJob:
     """Keep the heat-map totals of the register current from the change feed."""
-    job = TileTotals(inputs.spark, folder, tiles.postcode_tiles(inputs.postcodes(), inputs.tiles()))
+    located = tiles.postcode_tiles(inputs.postcodes(), inputs.tiles())
+    job = TileTotals(inputs.spark, folder, located, inbox.keep_versions)
     job.seed(inputs.sales())
     return RunningJob(job.start(inbox.changes(), inbox.every), job.read)
 

@@ -1,7 +1,10 @@
 """The command line."""
 
+from datetime import date
+
 from deedworks.cli import main
 from deedworks.sources.tables import StoredTable
+from tests.builders import rows, sales
 
 
 def test_list_describes_reports_and_streams(capsys):
@@ -30,3 +33,37 @@ def test_deliveries_are_loaded_at_once_or_as_a_stream(spark, tmp_path, capsys):
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["analyse", str(tmp_path), str(tmp_path / "out")]) == 1
     assert "price_paid" in capsys.readouterr().err
+
+
+def test_the_town_year_and_dates_of_a_report_can_be_chosen(spark, tmp_path, capsys):
+    days = date(2018, 12, 31), date(2019, 1, 1), date(2019, 12, 31), date(2020, 1, 1)
+    register = sales(spark, *({"date_of_transfer": day, "district": "THURROCK"} for day in days))
+    register.write.parquet(str(tmp_path / "price_paid.parquet"))
+
+    def run(name: str, *options: str):
+        assert main(["report", name, str(tmp_path), "--output", str(tmp_path), *options]) == 0
+        return StoredTable(spark, tmp_path / name).read()
+
+    assert rows(run("district_sales", "--town", "TOWN", "--year", "2019")) == [("THURROCK", 2, 100)]
+    weeks = run("weekly_markers", "--since", "2019-01-01")
+    assert rows(weeks, "week_start", "sale_count") == [(days[0], 1), (date(2019, 12, 30), 2)]
+    assert main(["report", "price_range", str(tmp_path), "--year", "2019"]) == 1
+    assert "takes no scope" in capsys.readouterr().err
+
+
+def test_the_curves_of_chosen_families_can_be_asked_for(spark, tiny_dir, tmp_path):
+    command = ["report", "distribution_curves", tiny_dir, "--output", str(tmp_path)]
+    assert main([*command, "--families", "gamma", "norm"]) == 0
+    curves = StoredTable(spark, tmp_path / "distribution_curves").read()
+    assert rows(curves.groupBy("family").count()) == [("gamma", 250), ("norm", 250)]
+
+
+def test_the_heat_map_needs_no_file_of_outlines_and_saves_its_coverage(spark, tmp_path):
+    sales(spark, {}, {"postcode": None}).write.parquet(str(tmp_path / "price_paid.parquet"))
+    directory = "pcd,pcds,rgn,oseast1m,osnrth1m\nx,AB1 2CD,R1,440000,1209999\n"
+    (tmp_path / "postcode_directory.csv").write_text(directory)
+    assert main(["report", "tile_heatmap", str(tmp_path), "--output", str(tmp_path)]) == 0
+    squares = StoredTable(spark, tmp_path / "tile_heatmap").read()
+    assert squares.count() == 9_100
+    assert rows(squares.dropna(), "tile_name", "sale_count") == [("HP40", 1)]
+    assert rows(StoredTable(spark, tmp_path / "heatmap_coverage").read()) == [(2, 1, 0, 0.5)]

@@ -11,6 +11,7 @@ from deedworks.analysis.register import Register
 from deedworks.analysis.tile_store import MergedTotals, YearlyPartials
 from deedworks.errors import InputError
 from deedworks.plans import full_run, maps_sql, market_sql, quality_sql, timeline_sql
+from deedworks.sources.deliveries import quarantine
 from deedworks.sources.scratch import literal_table
 from deedworks.sources.tables import StoredTable
 from tests import awkward_tables
@@ -30,6 +31,7 @@ def test_the_full_run_redoes_only_unfinished_reports(spark, tiny_dir, tmp_path):
     assert all(len(StoredTable(spark, tmp_path / name).versions()) == 1 for name in counts)
     for name, sql in (
         ("tile_heatmap", maps_sql.TILE_HEATMAP),
+        ("heatmap_coverage", maps_sql.HEATMAP_COVERAGE),
         ("weekly_markers", timeline_sql.WEEKLY_MARKERS),
         ("weekly_macro_context", timeline_sql.WEEKLY_MACRO_CONTEXT),
         ("weeks_with_events", timeline_sql.WEEKS_WITH_EVENTS),
@@ -44,13 +46,13 @@ def test_the_full_run_works_from_csv_files_alone(spark, tiny_dir, tmp_path, tmp_
     source = awkward_tables.write(tiny_dir, tmp_path_factory.mktemp("source"), no_empties)
     as_delivered = "* REPLACE (strftime(date_of_transfer, '%Y-%m-%d %H:%M') AS date_of_transfer)"
     with connect(source) as tables:
-        for name in full_run.NEEDED_INPUTS:
+        for name in (*full_run.NEEDED_INPUTS, "grid_squares"):
             is_sales = name == "price_paid"
             table = tables.sql(f"SELECT {as_delivered if is_sales else '*'} FROM {name}")
             table.write_csv(f"{tmp_path}/{name}.csv", header=not is_sales)
     out = tmp_path / "out"
     assert full_run.full_analysis_run(spark, tmp_path, str(out)).count() == 11
-    assert StoredTable(spark, out / "loaded/quarantine").read().isEmpty()
+    assert quarantine(spark, out / "loaded").isEmpty()
     for name, sql in (
         ("tile_heatmap", maps_sql.TILE_HEATMAP),
         ("missing_postcode_audit", quality_sql.MISSING_POSTCODE_AUDIT),
@@ -122,12 +124,12 @@ def test_the_register_survives_a_stop_at_any_write(spark, tmp_path, stopped_at):
     register.catch_up(feed.where("month(release_date) = 2 OR transaction_id = 'T0'"))
     with stopping_before_write(stopped_at), pytest.raises(Stop):
         register.catch_up(feed, releases_per_run=1)
-    assert list(register.pending_releases(feed)) == [date(2025, 1, 28), date(2025, 3, 28)]
+    assert [release.month for release in register.applied_releases()] == [1, 2]
 
     restarted = Register(spark, tmp_path)
     restarted.start(sales(spark))
     restarted.catch_up(feed, releases_per_run=1)
-    assert not restarted.pending_releases(feed)
+    assert [release.month for release in restarted.applied_releases()] == [1, 2, 3]
     restarted.catch_up(feed.union(feed).where("month(release_date) < 3"))
     assert rows(restarted.set_aside(), "transaction_id") == [("T3",)]
     assert rows(restarted.sales(), "transaction_id", "price", "street", "release_date") == [
@@ -136,3 +138,13 @@ def test_the_register_survives_a_stop_at_any_write(spark, tmp_path, stopped_at):
         ("T3", 100, "HIGH STREET", None),
         ("new", 2, "HIGH STREET", date(2025, 2, 28)),
     ]
+
+
+def test_a_release_may_come_in_deliveries_of_equal_size(spark, tmp_path):
+    register = Register(spark, tmp_path)
+    register.start(sales(spark, {}, {}, {}))
+    first, late = change("T0", "C", 1, price=7), change("T1", "D", 1)
+    for delivery in (first, late, first):
+        Register(spark, tmp_path).catch_up(changes(spark, delivery))
+    assert rows(register.sales(), "transaction_id", "price") == [("T0", 7), ("T2", 100)]
+    assert register.applied_releases() == [date(2025, 1, 28)]

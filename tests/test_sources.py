@@ -82,7 +82,7 @@ def test_loading_deliveries_twice_leaves_the_same_tables_which_serve_as_inputs(s
     for _ in range(2):
         loaded = deliveries.load_deliveries(spark, inbox, out)
         assert rows(loaded, "paon", "saon") == [("007", None)] * 2
-        assert rows(StoredTable(spark, out / "quarantine").read()) == [
+        assert rows(deliveries.quarantine(spark, out)) == [
             ("a.csv", "broken", "field_count"),
             ("b.csv", "", "field_count"),
         ]
@@ -90,10 +90,13 @@ def test_loading_deliveries_twice_leaves_the_same_tables_which_serve_as_inputs(s
     assert market.report_year_sales(spark, out).isEmpty()
 
 
-def test_a_filtered_report_on_csv_skips_broken_lines_with_control_characters(spark, tmp_path):
+def test_a_filtered_report_on_csv_skips_broken_lines_with_control_characters(
+    spark, tmp_path, caplog
+):
     in_capital = GOOD.replace("2021", "2023").replace("TOWN", "LONDON")
     (tmp_path / "price_paid.csv").write_text(f"a\0,b\n{in_capital}\0\n{in_capital}\0,,\n")
     assert rows(market.district_sales(spark, tmp_path)) == [("DISTRICT", 1, 100.0)]
+    assert "2 broken lines" in caplog.text
 
 
 def test_the_directory_is_read_by_column_name(spark, tmp_path):
