@@ -5,11 +5,14 @@ from contextlib import redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
 from io import StringIO
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deedworks.plans.catalogue import reports
 from deedworks.session import using_settings
+from tests import awkward_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -24,8 +27,14 @@ WITHOUT_SQL = [name for name in REPORTS if name not in WITH_SQL]
 
 
 def check(spark, name: str, folder: str) -> None:
-    result = REPORTS[name](spark, folder)
-    with redirect_stdout(StringIO()) as plan:
+    """The rows are right, and neither the result nor a table written on the way has a bad plan."""
+
+    def explained(write):
+        return lambda writer, *a, **options: writer._df.explain() or write(writer, *a, **options)
+
+    writes = {how: explained(getattr(DataFrameWriter, how)) for how in ("parquet", "saveAsTable")}
+    with redirect_stdout(StringIO()) as plan, patch.multiple(DataFrameWriter, **writes):
+        result = REPORTS[name](spark, folder)
         result.explain()
     assert not re.search(
         "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.getvalue()
@@ -54,3 +63,22 @@ def test_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "full_analysis_run"])
 def test_other_reports_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert REPORTS[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("sales_by_date", lambda row: row.date_of_transfer),
+        ("district_sales", lambda row: row.district),
+        ("missing_postcode_audit", lambda row: (-row.date_of_transfer.toordinal(), row[0])),
+        ("latest_sales", lambda row: (-row.date_of_transfer.toordinal(), row[0])),
+        ("recent_inflation", lambda row: row.month_start),
+        ("recent_policy_rates", lambda row: row.rate_date),
+        ("weekly_sales", lambda row: row.week_start),
+    ],
+)
+def test_ordered_reports_come_in_order(spark, small_dir, tmp_path, name, order):
+    shuffled = "CREATE OR REPLACE TABLE inflation_rates AS FROM inflation_rates ORDER BY rate"
+    found = REPORTS[name](spark, awkward_tables.write(small_dir, tmp_path, shuffled)).collect()
+    keys = list(map(order, found))
+    assert len(set(keys)) > 1 and keys == sorted(keys)
