@@ -28,6 +28,7 @@ SCOPE_OPTIONS = {
     "year": {"type": int, "help": "the year of the district report"},
     "since": {"type": date.fromisoformat, "help": "the first day of the recent series"},
     "rates_until": {"type": date.fromisoformat, "help": "the day that closes the rate series"},
+    "national_grid": {"action": "store_const", "const": True, "help": "generate the map squares"},
     "first_year": {"type": int, "help": "the first year of the maps"},
     "last_year": {"type": int, "help": "the last year of the maps"},
     "unfinished_years": {"type": int, "nargs": "*", "help": "years that have no year end yet"},

@@ -25,6 +25,7 @@ NEEDED_INPUTS = (
     "region_names",
     "policy_rates",
     "inflation_rates",
+    "grid_squares",
     "calendar_events",
 )
 # Reports run side by side, so that the small last stages of one do not idle the cluster.
@@ -49,8 +50,9 @@ def full_analysis_run(
     ``output_dir`` is left alone, so a stopped run is resumed by starting it again.
     """
     inputs = Inputs(spark, data_dir)
-    inputs.require(*NEEDED_INPUTS)
-    lookups.check_tiles(inputs.tiles())
+    generated = ("grid_squares",) if scope.national_grid else ()
+    inputs.require(*(name for name in NEEDED_INPUTS if name not in generated))
+    lookups.check_tiles(inputs.tiles(scope.national_grid))
     lookups.check_postcodes(inputs.postcodes())
     folder = output_dir or scratch_folder(spark)
     data_dir = _with_parsed_sales(inputs, f"{folder}/loaded")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from deedworks.analysis.amenities import amenity_features
 from deedworks.analysis.market import sold_in
 from deedworks.analysis.tile_store import MergedTotals, YearlyPartials
 from deedworks.plans.scope import STANDARD, Scope
-from deedworks.sources import lookups
 from deedworks.sources.inputs import Folders, Inputs
 from deedworks.sources.scratch import materialize, scratch_folder
 from deedworks.sources.tables import store
@@ -20,25 +20,29 @@ from deedworks.sources.tables import store
 log = logging.getLogger(__name__)
 
 
-def _located(inputs: Inputs, boundary: tiles.Boundary = "half_open") -> DataFrame:
-    return tiles.postcode_tiles(inputs.postcodes(), inputs.tiles(), boundary)
+def _located(inputs: Inputs, scope: Scope, boundary: tiles.Boundary = "half_open") -> DataFrame:
+    return tiles.postcode_tiles(inputs.postcodes(), inputs.tiles(scope.national_grid), boundary)
 
 
 def _mapped_sales(inputs: Inputs, scope: Scope) -> DataFrame:
     return sold_in(inputs.sales(), scope.first_year, scope.last_year)
 
 
+def _placement_totals(inputs: Inputs, scope: Scope) -> DataFrame:
+    return tiles.placement_totals(_mapped_sales(inputs, scope), _located(inputs, scope))
+
+
 def _yearly_partials(
     inputs: Inputs, scope: Scope, boundary: tiles.Boundary = "half_open"
 ) -> DataFrame:
-    return tiles.yearly_partials(_mapped_sales(inputs, scope), _located(inputs, boundary))
+    return tiles.yearly_partials(_mapped_sales(inputs, scope), _located(inputs, scope, boundary))
 
 
-def assign_tiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def assign_tiles(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Every sale with its point and 10 km square; those that fall in none are kept."""
     inputs = Inputs(spark, data_dir)
     sales = inputs.sales().select("transaction_id", "postcode")
-    return tiles.with_tile(sales, _located(inputs)).drop("postcode")
+    return tiles.with_tile(sales, _located(inputs, scope)).drop("postcode")
 
 
 def tile_heatmap(
@@ -47,14 +51,14 @@ def tile_heatmap(
     """The number of sales and mean price of every 10 km square, with its outline.
 
     The same pass counts the sales whose postcode found no match, which is logged and stored as
-    ``heatmap_coverage``. Without a ``grid_squares`` input the national grid is used.
+    ``heatmap_coverage``.
     """
     inputs = Inputs(spark, data_dir)
-    totals = materialize(tiles.placement_totals(_mapped_sales(inputs, scope), _located(inputs)))
+    totals = materialize(_placement_totals(inputs, scope))
     folder = output_dir or scratch_folder(spark)
     lost = store(tiles.coverage(totals), f"{folder}/heatmap_coverage").first()
     log.info("%d of %d sales found no postcode match", lost.unmatched_sales, lost.sale_count)
-    squares = tiles.on_grid(tiles.placed(totals), inputs.tiles())
+    squares = tiles.on_grid(tiles.placed(totals), inputs.tiles(scope.national_grid))
     return squares.select("tile_name", "sale_count", tiles.avg_price(), "wkt")
 
 
@@ -62,10 +66,9 @@ def national_grid_heatmap(
     spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
 ) -> DataFrame:
     """The heat map on all 9,100 generated squares of the national grid, with their bounds."""
-    inputs, grid = Inputs(spark, data_dir), lookups.tiles(lookups.national_grid(spark))
-    located = tiles.postcode_tiles(inputs.postcodes(), grid)
-    totals = tiles.placed(tiles.placement_totals(_mapped_sales(inputs, scope), located))
-    return tiles.on_grid(totals, grid).select(
+    inputs, scope = Inputs(spark, data_dir), replace(scope, national_grid=True)
+    totals = tiles.placed(_placement_totals(inputs, scope))
+    return tiles.on_grid(totals, inputs.tiles(scope.national_grid)).select(
         "tile_name", "xmin", "ymin", "xmax", "ymax", "sale_count", tiles.avg_price()
     )
 
@@ -73,7 +76,7 @@ def national_grid_heatmap(
 def heatmap_coverage(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """How many sales the heat map loses to unmatched postcodes and to points off the map."""
     inputs = Inputs(spark, data_dir)
-    return tiles.coverage(tiles.placement_totals(_mapped_sales(inputs, scope), _located(inputs)))
+    return tiles.coverage(_placement_totals(inputs, scope))
 
 
 def tile_heatmap_strict(
@@ -82,7 +85,7 @@ def tile_heatmap_strict(
     """The heat map of only the squares that sold in every year; borders count on both sides."""
     inputs = Inputs(spark, data_dir)
     totals = tiles.combine_partials(_yearly_partials(inputs, scope, "closed"), len(scope.years))
-    squares = tiles.on_grid(totals, inputs.tiles()).fillna({"year_count": 0})
+    squares = tiles.on_grid(totals, inputs.tiles(scope.national_grid)).fillna({"year_count": 0})
     return squares.select("tile_name", "year_count", "sale_count", "avg_price")
 
 
@@ -93,7 +96,8 @@ def tile_totals(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD)
 
 def tile_bounds(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Every square's bounds with its number of sales, for drawing without a geometry library."""
-    squares = tiles.on_grid(tile_totals(spark, data_dir, scope), Inputs(spark, data_dir).tiles())
+    grid = Inputs(spark, data_dir).tiles(scope.national_grid)
+    squares = tiles.on_grid(tile_totals(spark, data_dir, scope), grid)
     return squares.select("tile_name", "xmin", "ymin", "xmax", "ymax", "sale_count")
 
 
@@ -126,7 +130,7 @@ def tile_year_partials(
     """Store each year's count and price total per square, replacing only the scope's years."""
     inputs = Inputs(spark, data_dir)
     partials = YearlyPartials(spark, f"{output_dir or scratch_folder(spark)}/tile_years")
-    partials.compute(inputs.sales(), _located(inputs), scope.first_year, scope.last_year)
+    partials.compute(inputs.sales(), _located(inputs, scope), scope.first_year, scope.last_year)
     return partials.read()
 
 
@@ -145,16 +149,18 @@ def merge_partials(
     return totals.read()
 
 
-def tile_adjusted_prices(spark: SparkSession, data_dir: Folders) -> DataFrame:
+def tile_adjusted_prices(
+    spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD
+) -> DataFrame:
     """How dear each square is once the years and property types of its sales are allowed for."""
     inputs = Inputs(spark, data_dir)
-    return tiles.adjusted_prices(inputs.sales(), _located(inputs))
+    return tiles.adjusted_prices(inputs.sales(), _located(inputs, scope))
 
 
 def tile_price_shift(spark: SparkSession, data_dir: Folders, scope: Scope = STANDARD) -> DataFrame:
     """Which squares have become dearer or cheaper against the national market since 2020."""
     inputs = Inputs(spark, data_dir)
-    return tiles.price_shift(inputs.sales(), _located(inputs), scope.since)
+    return tiles.price_shift(inputs.sales(), _located(inputs, scope), scope.since)
 
 
 def price_shift_by_density(

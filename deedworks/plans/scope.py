@@ -23,6 +23,8 @@ class Scope:
     # The year of the district report.
     year: int = 2023
 
+    # Whether maps use the generated national grid instead of the input ``grid_squares``.
+    national_grid: bool = False
     # The years that maps cover, and those of which the register lacks the end.
     first_year: int = 1995
     last_year: int = 2024

@@ -30,7 +30,8 @@ class Inputs:
         folders = data_dir if isinstance(data_dir, tuple) else (data_dir,)
         self.folders = tuple(str(folder).rstrip("/") for folder in folders)
 
-    def _find(self, name: str) -> str | None:
+    def path(self, name: str) -> str:
+        """Where an input is held. Parquet wins over a stored table, and that over CSV."""
         stored_names = (name, deliveries.LOADED_LINES) if name == "price_paid" else (name,)
         for folder in self.folders:
             stem = f"{folder}/{name}"
@@ -41,12 +42,6 @@ class Inputs:
                     return version.path
             if files.exists(self.spark, f"{stem}.csv"):
                 return f"{stem}.csv"
-        return None
-
-    def path(self, name: str) -> str:
-        """Where an input is held. Parquet wins over a stored table, and that over CSV."""
-        if path := self._find(name):
-            return path
         raise InputError(f"Neither {name}.parquet nor {name}.csv is in {', '.join(self.folders)}")
 
     def table(self, name: str, columns: StructType | None = None) -> DataFrame:
@@ -98,11 +93,10 @@ class Inputs:
     def inflation(self) -> DataFrame:
         return lookups.monthly_inflation(self.table("inflation_rates"))
 
-    def tiles(self) -> DataFrame:
-        """The squares of ``grid_squares``, or without that input those of the national grid."""
-        if self._find("grid_squares"):
-            return lookups.tiles(self.table("grid_squares"))
-        return lookups.tiles(lookups.national_grid(self.spark))
+    def tiles(self, national_grid: bool = False) -> DataFrame:
+        """The squares of ``grid_squares``, or the generated ones of the national grid."""
+        squares = lookups.national_grid(self.spark) if national_grid else self.table("grid_squares")
+        return lookups.tiles(squares)
 
     def events(self) -> DataFrame:
         return self.table("calendar_events")

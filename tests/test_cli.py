@@ -62,7 +62,8 @@ def test_the_heat_map_needs_no_file_of_outlines_and_saves_its_coverage(spark, tm
     sales(spark, {}, {"postcode": None}).write.parquet(str(tmp_path / "price_paid.parquet"))
     directory = "pcd,pcds,rgn,oseast1m,osnrth1m\nx,AB1 2CD,R1,440000,1209999\n"
     (tmp_path / "postcode_directory.csv").write_text(directory)
-    assert main(["report", "tile_heatmap", str(tmp_path), "--output", str(tmp_path)]) == 0
+    command = ["report", "tile_heatmap", str(tmp_path), "--output", str(tmp_path)]
+    assert main(command) == 1 and main([*command, "--national-grid"]) == 0
     squares = StoredTable(spark, tmp_path / "tile_heatmap").read()
     assert squares.count() == 9_100
     assert rows(squares.dropna(), "tile_name", "sale_count") == [("HP40", 1)]
