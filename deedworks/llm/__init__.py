@@ -2,7 +2,8 @@
 
 Operators take and return DataFrames. A table of documents has an integer ``doc_id`` and a
 ``text``; its other columns are never read unless an operator names them, so they may be called
-anything. ``reports`` applies each operator to a folder of tables.
+anything. Texts are always read whole, and a table without rows gives a result without rows.
+``reports`` applies each operator to a folder of tables.
 
 Code that runs inside tasks travels with the job, so executors need not have this package.
 """

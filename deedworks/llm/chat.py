@@ -136,7 +136,8 @@ def prefix_examples(
     mask to a conversation that does not end in a reply, so that every turn is in the output.
 
     Turns go by number, null last, then by role and text. Repeated rows are all turns. A null
-    role or text is empty, and the rows with a null ``conv_id`` form one conversation.
+    role or text is empty, and the rows with a null ``conv_id`` form one conversation. Texts
+    are never cut, other columns are left out, and an empty table gives no rows.
     """
     number = F.floor(F.col("turn") / turns_per_part).alias("number")
     turns = conversations.select(

@@ -165,7 +165,8 @@ def benchmark_overlap(
     ``contaminated`` if there are some and they are ``min_percent`` of its ``n_words`` or more.
 
     A null text, in either table, has no words and matches nothing. A null item id reads as an
-    empty one. Rows equal in id and text are one document and give one row.
+    empty one. Rows equal in id and text are one document and give one row. Other columns are
+    left out. No documents give no rows, and an empty benchmark finds every document clean.
     """
     overlaps = _overlaps(docs, benchmark, window, min_percent, block_bytes)
     return overlaps.select("key.doc_id", "*").drop("key")

@@ -112,7 +112,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     ``templates`` are from ``deduce_templates``, of these pages or of an earlier crawl. Character
     references are decoded, white space within a block becomes one space, and blocks are joined by
     line feeds. A null or empty page has an empty text, and a truncated one is read as far as it
-    goes. Every row is extracted, repeated or not and with or without an id or a URL.
+    goes. Every row is extracted, repeated or not and with or without an id or a URL. Other
+    columns are left out, and an empty table gives no rows.
     """
 
     def extract(htmls: pa.Array, own_templates: pa.Array) -> pa.Array:

@@ -148,7 +148,8 @@ def plan_mix(
     times its source, so a budget that the caps cannot hold is not reached.
 
     Null is a source like any other. A null text has no words, and nothing is taken from a source
-    without words. Repeated rows all count, and are taken or left together.
+    without words. Repeated rows all count, and are taken or left together. A document is never
+    cut, however long, and an empty table mixes to nothing.
     """
     size = F.regexp_count(readable("text"), F.lit(WORD_PATTERN)).cast("bigint").alias("size")
     sized = materialize(docs.select("doc_id", "source", size, _draw(seed).alias("draw")))

@@ -152,6 +152,10 @@ def train_quality_model(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
-    """The rows, with all their columns, that score at least ``min_score``. Nothing is shuffled."""
+    """The rows, with all their columns, that score at least ``min_score``. Nothing is shuffled.
+
+    Only the text counts, so repeated rows and rows with nulls stay or go as their texts do. An
+    empty table stays empty.
+    """
     scored = docs.select(F.struct("*").alias("row"), model.score("text").alias("score"))
     return unpack_rows(scored.where(F.col("score") >= min_score))

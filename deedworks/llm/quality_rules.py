@@ -23,7 +23,10 @@ from deedworks.llm.text_measures import Measures
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` takes the measures of a batch of texts and says which of them fail."""
+    """``rejects`` takes the measures of a batch of texts and says which of them fail.
+
+    One that only does arithmetic also gives a Column for a DataFrame of those measures.
+    """
 
     name: str
     rejects: Callable[[Measures], np.ndarray]
@@ -122,7 +125,8 @@ def apply_cascade(
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``reported`` measures, ``kept``, and the first ``failed_rule``.
 
-    Each row is judged alone on its whole text, and a null text as an empty one.
+    Each row is judged alone on its whole text, and a null text as an empty one. Repeated rows
+    and null ids each get their row, other columns are left out, and an empty table gives no rows.
     """
 
     def judge(texts: pa.Array) -> pa.Array:

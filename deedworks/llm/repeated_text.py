@@ -152,7 +152,8 @@ def remove_repeated_text(
 
     Occurrences are ordered by the integer ``rank`` (null last), a hash of id and text, and
     position. Rows equal in rank, id and text are one document and get the same result. A null
-    text stays null, and a text without words is unchanged.
+    text stays null, and a text without words is unchanged. Other columns are left out, and an
+    empty table gives no rows.
     """
 
     def cut_runs(texts: pa.Array, pieces: pa.Array) -> pa.Array:

@@ -71,7 +71,8 @@ def assign_shards(
     """Give every row its ``slot`` and ``shard``, in place of any columns of those names.
 
     Rows with equal ``keys`` go together, null being a value like any other. Keep ``n_slots``
-    the same from run to run, and at a hundred times the shards for sizes within 1%.
+    the same from run to run, and at a hundred times the shards for sizes within 1%. Every row
+    is placed once, repeated or not, and an empty table stays empty.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
     slotted = rows.select(F.struct("*").alias("row"), slot.alias("slot"))

@@ -86,7 +86,8 @@ def near_duplicate_groups(
 
     A group is all that can be reached in steps of at most ``max_distance`` differing bits. Texts
     without words have fingerprint 0 and link like any other. Rows without an id link too, and a
-    group of such rows alone has a null ``component_id``.
+    group of such rows alone has a null ``component_id``. Repeated rows each get their row,
+    other columns are left out, and an empty table gives no rows.
     """
     fingerprinted = _fingerprinted(docs, shingle_words)
     led = lookup_join(fingerprinted, _leaders(fingerprinted, max_distance), ["fingerprint"])
