@@ -1,7 +1,9 @@
 """From raw documents to a sharded training corpus.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with
-the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
+the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given,
+whatever those are called. Texts are read whole, a null text counts as an empty one, and no
+documents give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUTS OUTPUT
 """
@@ -23,29 +25,38 @@ from deedworks.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; each row goes by its text alone."""
     model = reports.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return keep_good(docs, model, reports.MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Repeated rows are copies, a null id comes last, and texts without words form one group.
+    """
     return drop_near_duplicates(docs, reports.SHINGLE_WORDS, reports.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Each row goes by its text alone, and one without words stays.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, reports.QUOTE_WORDS, reports.MIN_QUOTED_PERCENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document a row for every time that the mix takes it: none, one or two."""
+    """Give each document a row for every time that the mix takes it: none, one or two.
+
+    Null is a source of its own, and repeated rows are taken or left together.
+    """
     return reports.production_mix(docs).apply(docs, reports.BUDGET)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``slot`` and ``shard``."""
+    """Give every row its ``slot`` and ``shard``, in place of any columns of those names."""
     return reports.in_shards(docs)
 
 
