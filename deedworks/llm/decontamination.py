@@ -88,7 +88,7 @@ def _search_shard(texts: pa.Array, block: Block) -> list:
 
     longest = np.zeros(len(codes), np.int64)
     quotes: set[tuple[int, int]] = set()
-    for hits in shard.search(block.codes, block.starts):
+    for hits in shard.search(block.codes, block.starts, block.window_at_start.max(initial=0)):
         windows = block.window_at_start[hits.found]
         counts, fills_window = windows <= hits.length, windows == hits.length
         low, once = np.unique(hits.low[counts], return_index=True)

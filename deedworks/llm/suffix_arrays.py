@@ -71,15 +71,22 @@ class SuffixArray:
             unsettled = unsettled[low[unsettled] < high[unsettled]]
         return low
 
-    def search(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[Occurrences]:
-        """Follow the suffixes of other codes, a word at a time, for as long as any occurs."""
+    def search(self, codes: np.ndarray, starts: np.ndarray, at_least: int) -> Iterator[Occurrences]:
+        """Follow the suffixes of other codes, a word at a time, for as long as any occurs.
+
+        Past ``at_least`` words, one that occurs only inside the matches of the suffix before it
+        is let go. A long quotation is then followed once, and not from each of its words.
+        """
         found = np.arange(len(starts))
         low, high = np.zeros_like(found), np.full_like(found, len(self.order))
         depth = 0
         while len(found):
-            wanted = codes[starts[found] + depth]
+            wanted, n_before = codes[starts[found] + depth], high - low
             low = self._first_not_below(wanted, depth, low, high)
             high = self._first_not_below(wanted + 1, depth, low, high)
-            occurs = (low < high) & (wanted != BREAK)
-            found, low, high, depth = found[occurs], low[occurs], high[occurs], depth + 1
-            yield Occurrences(depth, found, low, high)
+            n_now, depth = (high - low) * (wanted != BREAK), depth + 1
+            goes_on = n_now > 0
+            yield Occurrences(depth, found[goes_on], low[goes_on], high[goes_on])
+            if depth >= at_least:
+                goes_on[1:] &= (np.diff(starts[found]) != 1) | (n_now[:-1] != n_before[1:])
+            found, low, high = found[goes_on], low[goes_on], high[goes_on]

@@ -74,6 +74,13 @@ def test_a_twentieth_of_a_document_contaminates_it(spark):
     ]
 
 
+def test_a_very_long_item_is_one_match(spark):
+    item = prose(0, 30_000)
+    benchmark = literal_table(spark, [(1, item)], ITEMS)
+    found = benchmark_overlap(documents(spark, [f"before {item} after"]), benchmark)
+    assert rows(found, "n_words", "n_hit", "matches") == [(30_002, 30_000, [(1, 30_000)])]
+
+
 def test_only_contaminated_rows_go_whatever_their_ids(spark):
     item, clean = prose(0, 15), prose(1, 30)
     kept = [(None, clean), (1, clean), (1, clean), (2, None)]
