@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedworks.llm.batches import map_texts
 from deedworks.llm.corpus import draw, readable, sampling_share
 from deedworks.llm.learning import descend, initial_weights, softmax
+from deedworks.llm.saved_models import load_arrays, save_arrays
 from deedworks.llm.words import spans_to_indexes, text_bytes
 
 UNDETERMINED = "und"
@@ -137,6 +138,19 @@ class LanguageModel:
         return map_texts(self._predictions, text, "struct<lang: string, score: double>")
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new path."""
+    own = {"languages": model.languages, "filters": np.vstack(model.network.filters)}
+    save_arrays(spark, path, vars(model.network) | own)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_language_model`` wrote."""
+    arrays = load_arrays(spark, path)
+    arrays["filters"] = np.split(arrays["filters"], EMBEDDING * np.cumsum(WIDTHS[:-1]))
+    return LanguageModel(tuple(arrays.pop("languages").tolist()), ByteNetwork(**arrays))
+
+
 def _spread_windows(texts: pa.Array, most: int) -> pa.Array:
     """Up to ``most`` windows of each text, evenly spread over it, end to end."""
     windows, counts = byte_windows(texts)

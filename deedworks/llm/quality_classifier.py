@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworks.llm.batches import lists_to_matrix, map_texts, matrix_to_lists
 from deedworks.llm.corpus import bounded_sample, unpack_rows
 from deedworks.llm.learning import descend, initial_weights, sigmoid
+from deedworks.llm.saved_models import load_arrays, save_arrays
 from deedworks.llm.word_vectors import learn_word_vectors, pool_vectors, pooled_width
 
 HIDDEN_UNITS = 32
@@ -120,16 +121,33 @@ class QualityModel:
         return map_texts(self._scores, text, "double")
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model to a new path."""
+    own = {"vectors": model.vectors, "temperature": model.temperature}
+    save_arrays(spark, path, own | vars(model.network))
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that ``save_quality_model`` wrote."""
+    arrays = load_arrays(spark, path)
+    vectors, temperature = arrays.pop("vectors"), float(arrays.pop("temperature"))
+    return QualityModel(vectors, Network(**arrays), temperature)
+
+
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    vectors: np.ndarray | None = None,
 ) -> QualityModel:
     """Learn word vectors from all ``docs``, and the network from ``labels`` (doc_id, label).
 
     At most ``max_examples`` labelled documents, chosen by a hash of their ids, are fitted to.
     Null labels, null ids and labels of unknown documents teach nothing. An id is one example
     however often it comes, with the mean of its labels. Without examples all scores are 0.5.
+    Pass ``vectors`` to use a table of another size, or from another corpus.
     """
-    vectors = learn_word_vectors(docs)
+    vectors = learn_word_vectors(docs) if vectors is None else vectors
     marked = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("label"))
     usable = marked.dropna().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = F.broadcast(bounded_sample(usable, max_examples, "doc_id"))

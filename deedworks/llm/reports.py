@@ -70,6 +70,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training example for every assistant turn, with the span of the reply to learn."""
+    return chat.prefix_examples(read_table(spark, data_dir, "conversations"))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, whether they alone fail it, and whether all rules keep it."""
     docs = read_table(spark, data_dir, "documents")

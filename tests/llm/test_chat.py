@@ -5,12 +5,13 @@ import random
 
 import pytest
 
+from deedworks.llm.__main__ import main
 from deedworks.llm.chat import ChatTemplate, audit_examples, prefix_examples
 from deedworks.llm.corpus import read_table
 from deedworks.llm.reports import chat_round_trip
 from deedworks.sources.scratch import literal_table
 from tests.builders import rows
-from tests.llm.samples import prose, with_clashing_columns
+from tests.llm.samples import prose, table, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 DIGESTS = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"
@@ -96,6 +97,13 @@ def test_the_stored_conversations_survive_the_round_trip(spark, small_dir):
     assert chat_round_trip(conversations.limit(0)).collect() == []
 
 
+def test_the_command_line_saves_an_example_per_reply(spark, tiny_dir, tmp_path):
+    main(["chat_examples", tiny_dir, str(tmp_path / "examples.parquet")])
+    replies = table(tiny_dir, "conversations").query("role == 'assistant'")
+    saved = table(tmp_path, "examples").itertuples()
+    assert sorted(row.text[row.loss_start : row.loss_end] for row in saved) == sorted(replies.text)
+
+
 @pytest.mark.parametrize("marker", ["", "\n", "<<SYS>>", "\\n", "a<b"])
 def test_markers_that_could_not_be_escaped_are_refused(marker):
     with pytest.raises(ValueError, match="control string"):

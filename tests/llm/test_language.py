@@ -76,3 +76,11 @@ def test_with_one_language_or_none_there_is_nothing_to_choose(spark, labelled, g
     model = train_language_model(literal_table(spark, labelled, LABELLED))
     assert rows(documents(spark, ["text"]).select(model.predict("text"))) == [(guess,)]
     assert documents(spark, []).select(model.predict("text")).collect() == []
+
+
+def test_a_saved_model_predicts_the_same(spark, tmp_path):
+    model = language.LanguageModel(("aa", "zz"), ByteNetwork.untrained(2, np.random.default_rng(0)))
+    language.save_language_model(spark, model, str(tmp_path / "model"))
+    loaded = language.load_language_model(spark, str(tmp_path / "model"))
+    docs = documents(spark, [prose(0, 40), prose(0, 40, CYRILLIC)])
+    assert rows(docs.select(loaded.predict("text"))) == rows(docs.select(model.predict("text")))

@@ -81,10 +81,12 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, small_dir):
     assert ((tested.score - tested.quality) ** 2).mean() < 0.02
 
 
-def test_held_out_labels_and_the_layout_do_not_reach_the_model(spark, tiny_dir):
+def test_held_out_labels_the_layout_and_saving_change_no_score(spark, tiny_dir, tmp_path):
     docs, labels = (read_table(spark, tiny_dir, name) for name in ("documents", "labels"))
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
-    first = reports.quality_model(docs, labels)
+    path = str(tmp_path / "model")
+    quality_classifier.save_quality_model(spark, reports.quality_model(docs, labels), path)
+    first = quality_classifier.load_quality_model(spark, path)
     second = reports.quality_model(docs.repartition(3), labels.withColumn("quality", flipped))
     assert rows(docs.select(first.score("text"))) == rows(docs.select(second.score("text")))
 
