@@ -21,7 +21,8 @@ from deedworks.llm.quality_classifier import keep_good
 from deedworks.llm.sharding import write_shards
 from deedworks.llm.simhash import drop_near_duplicates
 from deedworks.session import build_session
-from deedworks.sources.scratch import materialize
+from deedworks.sources.files import create_session_folder
+from deedworks.sources.scratch import releasing_working_tables, shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +71,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, each written to the shared folder and read again.
+
+    What a stage wrote is removed once the next has finished, and the last result at exit.
+    """
+    docs, remove_input = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder, remove = create_session_folder(spark, shared_folder(spark))
+        with releasing_working_tables():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/documents.parquet")
+        if remove_input:
+            remove_input()
+        docs, remove_input = read_table(spark, folder, "documents"), remove
     return docs
 
 
