@@ -19,6 +19,13 @@ from deedworks.sources.tables import FULL, StoredTable
 log = logging.getLogger(__name__)
 
 LOADED_LINES = "loaded_lines"
+_LOADED_DDL = ", ".join(
+    [
+        "transaction_id string, price bigint, date_of_transfer date",
+        *(f"{name} string" for name in SALES_COLUMNS[3:]),
+        "broken struct<file_name: string, line_text: string, reason: string>, is_valid boolean",
+    ]
+)
 
 # A quoted field with doubled inner quotes, or a bare one. Possessive repeats never backtrack,
 # so a line of any length is judged in one pass.
@@ -107,15 +114,16 @@ def load_deliveries(spark: SparkSession, path: str, output_dir: str) -> DataFram
     stored = StoredTable(spark, f"{output_dir}/{LOADED_LINES}").write(rows, FULL, ["is_valid"])
     if broken := stored.where(~F.col("is_valid")).count():
         log.warning("%d broken lines of %s were set aside", broken, path)
-    return loaded_sales(stored)
+    return stored.where("is_valid").select(*SALES_COLUMNS)
 
 
-def loaded_sales(loaded_lines: DataFrame) -> DataFrame:
-    """The sales in a table that ``load_deliveries`` has stored."""
-    return loaded_lines.where(F.col("is_valid").cast("boolean")).select(*SALES_COLUMNS)
+def loaded_sales(spark: SparkSession, version_path: str) -> DataFrame:
+    """The sales in a version of the table that ``load_deliveries`` stores."""
+    lines = spark.read.schema(_LOADED_DDL).parquet(version_path)
+    return lines.where("is_valid").select(*SALES_COLUMNS)
 
 
 def quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines that ``load_deliveries`` set aside, with their files and reasons."""
-    lines = StoredTable(spark, f"{output_dir}/{LOADED_LINES}").read()
-    return lines.where(~F.col("is_valid").cast("boolean")).select("broken.*")
+    lines = StoredTable(spark, f"{output_dir}/{LOADED_LINES}").read(_LOADED_DDL)
+    return lines.where(~F.col("is_valid")).select("broken.*")

@@ -22,6 +22,10 @@ def with_sale_day(sales: DataFrame) -> DataFrame:
     return sales.withColumn("date_of_transfer", F.col("date_of_transfer").cast("date"))
 
 
+def _holds_loaded_lines(path: str) -> bool:
+    return path.split("/")[-2] == deliveries.LOADED_LINES
+
+
 class Inputs:
     """Lazy readers for the input tables, with declared schemas."""
 
@@ -50,8 +54,8 @@ class Inputs:
         Only the sales' CSV has no header. It is loaded at once, and its broken lines are counted.
         """
         path, columns = self.path(name), columns or INPUTS[name]
-        if path.split("/")[-2] == deliveries.LOADED_LINES:
-            return deliveries.loaded_sales(self.spark.read.parquet(path))
+        if _holds_loaded_lines(path):
+            return deliveries.loaded_sales(self.spark, path)
         if not path.endswith(".csv"):
             return self.spark.read.schema(columns).parquet(path)
         if name == "price_paid":
@@ -62,7 +66,7 @@ class Inputs:
         """Fail unless each input exists with all its columns; Parquet would fill in nulls."""
         for name in names:
             path = self.path(name)
-            if path.endswith("/price_paid.csv"):
+            if path.endswith("/price_paid.csv") or _holds_loaded_lines(path):
                 continue
             found = self.table(name) if path.endswith(".csv") else self.spark.read.parquet(path)
             missing = set(INPUTS[name].names) - {column.lower() for column in found.columns}

@@ -62,12 +62,12 @@ class StoredTable:
         """The newest finished version, if there is one."""
         return next(filter(self._is_finished, reversed(self.attempts())), None)
 
-    def read(self) -> DataFrame:
-        """The rows of the newest finished version."""
+    def read(self, ddl: str | None = None) -> DataFrame:
+        """The rows of the newest finished version, with the given columns or those of its files."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"No finished table in {self.path}")
-        return self.spark.read.parquet(version.path)
+        return self.spark.read.load(version.path, "parquet", ddl)
 
     def write(
         self, df: DataFrame, label: str = FULL, partition_by: Sequence[str] = ()
@@ -80,6 +80,8 @@ class StoredTable:
 
     def write_bucketed(self, df: DataFrame, label: str, key: str, buckets: int) -> None:
         """Store a new version hashed on a key, with one sorted file per bucket."""
+        if not (self._columns or self._heading().latest()):
+            self._heading().write(df.limit(0))
         path = self._next_path(f"{label}.buckets-{buckets}")
         writer = df.repartition(buckets, key).write.options(**_MARK_SUCCESS).bucketBy(buckets, key)
         with self._catalog_entry() as name:
@@ -88,7 +90,7 @@ class StoredTable:
 
     def read_bucketed(self, version: Version, key: str, hashes: Iterable[int] | None) -> DataFrame:
         """A version's rows, which joins on the key do not shuffle; or those of some key hashes."""
-        self._columns = self._columns or self.spark.read.parquet(version.path).schema.toDDL()
+        self._columns = self._columns or self._heading().read().schema.toDDL()
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self._columns}) USING parquet CLUSTERED BY ({key})"
@@ -109,6 +111,10 @@ class StoredTable:
             files.remove_own_folder(self.spark, path)
             self._written.remove(path)
 
+    def _heading(self) -> StoredTable:
+        """The columns of a bucketed table, since a version without rows has no file to tell."""
+        return StoredTable(self.spark, f"{self.path}/columns")
+
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
         """Spark knows buckets only from its catalog. Dropping an external entry keeps the files."""

@@ -90,6 +90,13 @@ def test_loading_deliveries_twice_leaves_the_same_tables_which_serve_as_inputs(s
     assert market.report_year_sales(spark, out).isEmpty()
 
 
+def test_an_empty_delivery_loads_as_empty_tables(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    assert deliveries.load_deliveries(spark, tmp_path / "empty.csv", tmp_path).isEmpty()
+    assert deliveries.quarantine(spark, tmp_path).isEmpty()
+    assert market.recent_sales(spark, tmp_path).isEmpty()
+
+
 def test_a_filtered_report_on_csv_skips_broken_lines_with_control_characters(
     spark, tmp_path, caplog
 ):
