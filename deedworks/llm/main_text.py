@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deedworks.llm.corpus import readable
 from deedworks.llm.markup import Container, Page, Token
-from deedworks.llm.page_templates import nest_classes, site_of
+from deedworks.llm.page_templates import nest_classes, once_per_site, site_of
 from deedworks.operators.skew import lookup_join
 
 # The share of the prose that makes an element the main one if its tag or the headline agree.
@@ -116,11 +116,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     columns are left out, and an empty table gives no rows.
     """
 
-    def extract(htmls: pa.Array, own_templates: pa.Array) -> pa.Array:
-        pairs = zip(htmls, own_templates, strict=True)
-        texts = (_main_text(html.as_py(), template.as_py() or []) for html, template in pairs)
+    def extract(htmls: pa.Array, sites: pa.Array, own_templates: pa.Array) -> pa.Array:
+        pairs = zip(htmls, once_per_site(sites, own_templates), strict=True)
+        texts = (_main_text(html.as_py(), template or []) for html, template in pairs)
         return pa.array(texts, pa.string(), size=len(htmls))
 
     sited = pages.select("page_id", "url", "html", site_of("url").alias("site"))
-    text = F.arrow_udf(extract, "string")(readable("html"), "template")
+    text = F.arrow_udf(extract, "string")(readable("html"), "site", "template")
     return lookup_join(sited, templates, ["site"]).select("page_id", "url", text.alias("text"))

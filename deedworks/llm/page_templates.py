@@ -11,7 +11,7 @@ Vectors are compared by an additive hash, so a host's pages are never brought to
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -26,7 +26,6 @@ from deedworks.sources.scratch import materialize
 
 # A class must be ordered and nested on this share of its pages; the rest may be broken markup.
 MIN_VALID_SHARE = 0.9
-PAGES_PER_STEP = 256
 TOP_LEVEL = 0
 OUTLINE = pa.list_(
     pa.struct(dict(token="int64", is_first="bool", is_tag="bool", holder="int64", prose="int32"))
@@ -34,8 +33,8 @@ OUTLINE = pa.list_(
 OUTLINE_DDL = (
     "array<struct<token: bigint, is_first: boolean, is_tag: boolean, holder: bigint, prose: int>>"
 )
-FITS = pa.schema(dict.fromkeys(("site", "class_id", "place", "token", "gap", "prose"), "int64"))
-FITS_DDL = ", ".join(f"{name} bigint" for name in FITS.names)
+FITS = dict.fromkeys(("site", "class_id", "place", "token", "gap", "pages", "prose"), "int64")
+FITS_DDL = ", ".join(f"{name} bigint" for name in FITS)
 
 
 def site_of(url: Column | str) -> Column:
@@ -51,12 +50,12 @@ def nest_classes(tokens: Sequence[int], classes: Sequence[Sequence[int]]) -> dic
     """
     places = {token: (n, at) for n, own in enumerate(classes) for at, token in enumerate(own)}
     seen = [places[token] for token in tokens if token in places]
-    expected, invalid = Counter(), set()
+    expected, invalid = [0] * len(classes), set()
     for number, at in seen:
         if at != expected[number]:
             invalid.add(number)
         expected[number] = (at + 1) % len(classes[number])
-    invalid.update(number for number, at in expected.items() if at)
+    invalid.update(number for number, at in enumerate(expected) if at)
 
     while True:
         gaps: dict[int, int] = {}
@@ -112,28 +111,45 @@ def _candidate_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
     return classes.groupBy("site").agg(ranked.alias("classes"))
 
 
-def _fits(page: dict) -> Iterator[tuple]:
-    """A row per token of the candidate classes on a page; ``gap`` is null if it is not valid."""
-    outline, classes = page["outline"], page["classes"]
-    tokens = [at["token"] for at in outline]
+def _fits(outline: Sequence[list], classes: list[list[int]]) -> Iterator[tuple[tuple, int]]:
+    """Each token of the candidate classes on a page, with the prose in the slots it opens.
+
+    A token is given as its class, place, id and gap; the gap is None if the class is not valid.
+    """
+    tokens, holders, lengths = outline
     gaps, present = nest_classes(tokens, classes), set(tokens)
     template = {token for number in gaps for token in classes[number]}
-    in_slots = Counter()
-    for at in outline:
-        if at["prose"] and at["token"] not in template:
-            in_slots[at["holder"]] += at["prose"]
+    in_slots = defaultdict(int)
+    for token, holder, prose in zip(tokens, holders, lengths, strict=True):
+        if prose and token not in template:
+            in_slots[holder] += prose
     for number, members in enumerate(classes):
         if members[0] in present:
             for place, token in enumerate(members):
-                yield page["site"], number, place, token, gaps.get(number), in_slots[token]
+                yield (number, place, token, gaps.get(number)), in_slots.get(token, 0)
+
+
+def once_per_site(sites: pa.Array, values: pa.Array) -> Iterator:
+    """The Python form of a column that depends on the site alone, converted once for each."""
+    known = {}
+    for row, site in enumerate(sites.to_numpy().tolist()):
+        if site not in known:
+            known[site] = values[row].as_py()
+        yield known[site]
 
 
 def _fit_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), PAGES_PER_STEP):
-            pages = batch.slice(first, PAGES_PER_STEP).to_pylist()
-            rows = [row for page in pages for row in _fits(page)]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(FITS)))
+        bounds, flat = batch["outline"].offsets.to_numpy(), batch["outline"].values
+        fields = [flat.field(name).to_numpy() for name in ("token", "holder", "prose")]
+        sites, pages, prose = batch["site"].to_numpy().tolist(), defaultdict(int), defaultdict(int)
+        for row, classes in enumerate(once_per_site(batch["site"], batch["classes"])):
+            outline = [field[bounds[row] : bounds[row + 1]].tolist() for field in fields]
+            for fit, length in _fits(outline, classes):
+                pages[sites[row], fit] += 1
+                prose[sites[row], fit] += length
+        rows = [(site, *fit, n, prose[site, fit]) for (site, fit), n in pages.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(FITS)))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
@@ -153,12 +169,16 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     outlines = materialize(outlined)
     candidates = materialize(_candidate_classes(outlines, min_pages, min_share))
     fits = lookup_join(outlines, candidates, ["site"], "inner").mapInArrow(_fit_classes, FITS_DDL)
+    member, n_pages = ("site", "class_id", "place", "token"), F.col("pages")
+    n_valid = F.when(F.col("gap").isNotNull(), n_pages)
     valid = (
-        fits.groupBy("site", "class_id", "place", "token")
+        fits.groupBy(*member, "gap")
+        .agg(F.sum(n_pages).alias("pages"), F.sum("prose").alias("prose"))
+        .groupBy(*member)
         .agg(
-            (F.count("gap") / F.count("*")).alias("valid_share"),
-            F.mode("gap", deterministic=True).alias("gap"),
-            F.avg("prose").alias("prose"),
+            (F.sum(n_valid) / F.sum(n_pages)).alias("valid_share"),
+            F.max(F.struct(n_pages, "gap"))["gap"].alias("gap"),
+            (F.sum("prose") / F.sum(n_pages)).alias("prose"),
         )
         .where(F.col("valid_share") >= MIN_VALID_SHARE)
     )
