@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+KEY_DDL = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +27,8 @@ def document_key() -> Column:
 
     It tells apart rows whose ids are null or clash, and as a struct it joins on a null id too.
     """
-    return F.struct("doc_id", F.xxhash64(readable("text")).alias("text_hash"))
+    # Typed as it is read back from a table; a join would otherwise cast it and shuffle again.
+    return F.struct("doc_id", F.xxhash64(readable("text"))).cast(KEY_DDL)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

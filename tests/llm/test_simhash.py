@@ -1,12 +1,14 @@
 """Fingerprints, threshold allocation and groups against brute force."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
 import pytest
 
 from deedworks.llm import hamming, reports
+from deedworks.llm.corpus import read_table
 from deedworks.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.builders import column, rows
 from tests.llm import brute_force
@@ -107,5 +109,11 @@ def test_null_and_repeated_ids_leave_one_row_per_group(spark):
     assert kept.count() == 5
 
 
+def test_texts_are_shuffled_once_to_drop_near_duplicates(spark, tiny_dir, as_large, capsys):
+    drop_near_duplicates(read_table(spark, tiny_dir, "documents")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|row|valueSet)#", columns)) for columns in shuffled) == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
