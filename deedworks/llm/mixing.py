@@ -2,7 +2,7 @@
 
 Every document draws a hash. A source is taken whole as often as its target allows, and once more
 below the hash at which the rest of the target is reached. That threshold comes from a histogram
-of words by source and hash bucket, and a finer one of the boundary bucket alone. Documents are
+of words by source and hash bucket, and finer ones of the boundary bucket alone. Documents are
 neither sorted nor brought together by source, so a source may be of any size.
 
 A larger budget never lowers a threshold: its mix contains that of every smaller one.
@@ -20,8 +20,8 @@ from deedworks.llm.corpus import WORD_PATTERN, readable, unpack_rows
 from deedworks.operators.skew import join_on, lookup_join
 from deedworks.sources.scratch import materialize
 
-# Two levels of 4,096 buckets meet a target to within a document or a 16-millionth of the source.
-BUCKET_BITS, LEVELS = 12, 2
+# Three levels of 256 buckets meet a target to within a document or a 16-millionth of the source.
+BUCKET_BITS, LEVELS = 8, 3
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
