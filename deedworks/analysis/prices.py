@@ -68,7 +68,7 @@ def rank_families(counts: DataFrame, fits: DataFrame) -> DataFrame:
     tested = goodness.ks_test(counts, fits, fitting.ALL_FAMILIES).select(
         "family", "shapes", "loc", "scale", "n", "converged", "d", "p_value"
     )
-    return goodness.rank_fits(tested).orderBy("fit_rank")
+    return goodness.rank_fits(tested.coalesce(1)).orderBy("fit_rank")
 
 
 def lognormal_frequencies(counts: DataFrame, bins: int = BINS) -> DataFrame:

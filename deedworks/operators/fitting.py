@@ -56,7 +56,7 @@ _CLIFF = 18
 _CLIFFS = {"exponnorm": (_CLIFF,), "skewnorm": (-_CLIFF, _CLIFF)}
 
 
-def moments(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _moments(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Size, extremes, and mean and population deviation of the values and of their logarithms.
 
     Groups with fewer than two distinct values fit nothing and give no row.
@@ -97,7 +97,7 @@ def simple_fits(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         fit("expon", minimum, mean - minimum),
         fit("lognorm_zero", F.lit(0), F.exp("log_mean"), "log_deviation"),
     )
-    return moments(counts, keys).select(*keys, F.inline(fits))
+    return _moments(counts, keys).select(*keys, F.inline(fits))
 
 
 def fit_families(counts: DataFrame, families: Sequence[str] = ALL_FAMILIES) -> DataFrame:
@@ -109,7 +109,7 @@ def fit_families(counts: DataFrame, families: Sequence[str] = ALL_FAMILIES) -> D
     unknown = set(families) - set(ALL_FAMILIES)
     if unknown:
         raise ValueError(f"Unknown families: {', '.join(sorted(unknown))}")
-    sample = moments(counts).first()
+    sample = _summary(counts)
     if sample is None:
         return literal_table(counts.sparkSession, [], FITS_SCHEMA)
 
@@ -176,9 +176,8 @@ def _searched(counts: DataFrame, sample: Row, families: Sequence[str]) -> list[D
 
         climb_together(climbs, heights)
 
-    means, sizes = np.array(_coarse_histogram(counts, sample).collect()).T
     rough = [start for family in families for start in _climbs(family, sample)]
-    climb(rough, lambda candidates: likelihood_sums(candidates, means, sizes))
+    climb(rough, lambda candidates: likelihood_sums(candidates, sample.bin_means, sample.bin_sizes))
     exact = [
         max((c for c in rough if c.name == family), key=lambda c: c.height).resumed()
         for family in families
@@ -191,13 +190,31 @@ def _searched(counts: DataFrame, sample: Row, families: Sequence[str]) -> list[D
     return [at(best.name, best.point) for best in exact]
 
 
-def _coarse_histogram(counts: DataFrame, sample: Row) -> DataFrame:
-    """The mean and size of bins that are finest near the minimum, which decides the location."""
-    excess = (F.col("value") - sample.minimum).cast("double")
-    span = float(sample.maximum - sample.minimum)
+def _summary(counts: DataFrame) -> Row | None:
+    """Size, extremes, mean, deviation and a coarse histogram; None without two distinct values.
+
+    The bins are finest near the minimum, which decides the location.
+    """
+    value = F.col("value")
+    totals = F.sum("weight"), F.min(value), F.max(value), weighted_mean(value)
+    n, minimum, maximum, mean = counts.agg(*totals).first()
+    if minimum == maximum:
+        return None
+    excess, span = (value - minimum).cast("double"), float(maximum - minimum)
     position = (excess / span + F.log1p(excess) / math.log1p(span)) / 2
-    bins = counts.groupBy(F.floor(position * COARSE_BINS).alias("bin"))
-    return bins.agg(weighted_mean(F.col("value")), F.sum("weight")).drop("bin")
+    bins = counts.groupBy(F.floor(position * COARSE_BINS)).agg(
+        weighted_mean(value), F.sum("weight"), weighted_mean(F.pow(value - mean, 2))
+    )
+    _, means, sizes, squares = np.array(sorted(bins.collect())).T
+    return Row(
+        n=n,
+        minimum=minimum,
+        maximum=maximum,
+        mean=mean,
+        deviation=math.sqrt((sizes * squares).sum() / n),
+        bin_means=means,
+        bin_sizes=sizes,
+    )
 
 
 def _climbs(family: str, sample: Row) -> list[Climb]:

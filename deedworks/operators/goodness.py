@@ -26,6 +26,7 @@ def ks_test(
     values the p-value flatters it; compare fits by ``d``.
     """
     described = [column for column in fits.columns if column not in (*keys, "n")]
+    fits = fits if keys else fits.coalesce(1)
     per_group = fits.groupBy(*keys).agg(F.collect_list(F.struct(*described)).alias("_fits"))
     steps = spread(running_counts(counts, keys))
     rows = with_group_values(steps, per_group, keys).select(*steps.columns, F.inline("_fits"))

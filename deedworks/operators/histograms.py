@@ -32,20 +32,19 @@ def histogram(counts: DataFrame, bins: int, closed: Literal["left", "right"]) ->
     )
     unclamped = F.when(F.col("_range") > 0, F.expr(_BIN_RULES[closed].format(bins=bins)))
     number = F.least(F.greatest(unclamped, F.lit(1)), F.lit(bins)).cast("int")
-    filled = with_group_values(counts, extent, []).select(
-        "_min", "_range", number.alias("bin"), "weight"
-    )
-    empty = extent.dropna().select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), F.lit(0).alias("weight")
-    )
+    # The row of the minimum also brings every bin, with no weight, so that empty ones appear.
+    every_bin = F.when(F.col("value") == F.col("_min"), F.sequence(F.lit(1), F.lit(bins)))
+    numbers = F.concat(F.array(number), F.coalesce(every_bin, F.array().cast("array<int>")))
+    observed = F.sum(F.when(F.col("_nth") == 0, F.col("weight")).otherwise(0))
 
     def edge(offset: float) -> Column:
         return F.col("_min") + (F.col("bin") - offset) * F.col("_range").cast("double") / bins
 
     return (
-        filled.unionByName(empty)
+        with_group_values(counts, extent, [])
+        .select("_min", "_range", "weight", F.posexplode(numbers).alias("_nth", "bin"))
         .groupBy("bin", "_min", "_range")
-        .agg(F.sum("weight").alias("observed"))
+        .agg(observed.alias("observed"))
         .select(
             "bin", edge(1.0).alias("lo"), edge(0.0).alias("hi"), edge(0.5).alias("mid"), "observed"
         )
