@@ -6,7 +6,8 @@ The gamma and beta functions come from Commons Math, which ships with Spark.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import reduce
 from inspect import signature
 
 from numpy.polynomial import legendre
@@ -21,23 +22,17 @@ def _commons_math(owner: str, method: str, *arguments: Column) -> Column:
     return F.reflect(*target, *(argument.cast("double") for argument in arguments)).cast("double")
 
 
-def _given(value: Column, formula: Callable[[Column], Column]) -> Column:
-    """Work a value out once for a formula that uses it many times."""
-    return F.transform(F.array(value), formula)[0]
-
-
 def _log_normal(x: Column) -> Column:
-    """ln Phi, by the same polynomial as the densities use."""
-    coefficients = F.from_json(F.lit(str(TAIL_POLYNOMIAL.tolist())), "array<double>")
-
-    def correction(t: Column) -> Column:
-        return F.aggregate(coefficients, F.lit(0.0), lambda s, c: s * (2 * t - 1) + c) + F.log(t)
+    """ln Phi, by the same polynomial as the densities use.
 
-    def formula(x: Column) -> Column:
-        log_tail = _given(3.0 / (3.0 + F.abs(x)), correction) - 0.5 * x * x
-        return _given(log_tail, lambda tail: F.when(x < 0, tail).otherwise(F.log1p(-F.exp(tail))))
-
-    return _given(x, formula)
+    Each ``transform`` names a value so that it is worked out once. The formula is SQL text
+    because building it from Columns takes hundreds of calls to the JVM.
+    """
+    correction = reduce("({}) * y + {}".format, (f"{c!r}D" for c in TAIL_POLYNOMIAL.tolist()))
+    log_tail = f"{correction} + ln(3 / (3 + abs(x))) - x * x / 2"
+    tails = f"transform(array(6 / (3 + abs(x)) - 1), y -> {log_tail})"
+    formula = F.expr(f"x -> transform({tails}, tail -> if(x < 0, tail, log1p(-exp(tail))))[0]")
+    return F.call_function("transform", F.array(x), formula)[0]
 
 
 def _normal(x: Column) -> Column:
