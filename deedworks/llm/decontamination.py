@@ -24,6 +24,7 @@ from deedworks.llm.batches import text_slices
 from deedworks.llm.corpus import document_key, keyed_rows, readable, unpack_rows
 from deedworks.llm.suffix_arrays import BREAK, SuffixArray, with_breaks
 from deedworks.llm.words import ALPHANUMERIC, Words, spans_to_indexes, split_words
+from deedworks.operators.skew import lookup_join
 from deedworks.sources.scratch import materialize
 
 SHARD_BYTES = 4 << 20
@@ -130,20 +131,29 @@ def _covered(matches: Column) -> Column:
     return F.aggregate(matches, F.struct(zero.alias("reach"), zero.alias("n")), extend)["n"]
 
 
+def _merged(first: DataFrame, later: list[DataFrame]) -> DataFrame:
+    """The rows of the first pass, with the quotations that the passes of later blocks found."""
+    if not later:
+        return first
+    lists = ("items", "matches")
+    quoting = reduce(DataFrame.union, later).where(F.size("matches") > 0)
+    found = (F.flatten(F.collect_set(name)).alias(name) for name in lists)
+    more = materialize(quoting.groupBy("key").agg(F.struct(*found).alias("more")))
+    both = {name: F.array_union(name, F.coalesce(f"more.{name}", name)) for name in lists}
+    return lookup_join(first, more, ["key"]).withColumns(both).drop("more")
+
+
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, window: int, min_percent: float, block_bytes: int
 ) -> DataFrame:
     texts = docs.select(document_key().alias("key"), readable("text").alias("text"))
-    passes = (_search_corpus(texts, block) for block in _blocks(benchmark, window, block_bytes))
-    merged = [
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-        for name in ("items", "matches")
-    ]
+    blocks = _blocks(benchmark, window, block_bytes)
+    first, *later = (_search_corpus(texts, block) for block in blocks)
     n_hit = F.col("n_hit")
     return (
-        reduce(DataFrame.union, passes)
-        .groupBy("key", "n_words")
-        .agg(*merged)
+        _merged(first, later)
+        .withColumn("items", F.sort_array(F.array_distinct("items")))
+        .withColumn("matches", F.sort_array("matches"))
         .withColumn("n_hit", _covered(F.col("matches")))
         .withColumn("longest_match", F.coalesce(F.array_max("matches.length"), F.lit(0)))
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
@@ -165,7 +175,7 @@ def benchmark_overlap(
     ``contaminated`` if there are some and they are ``min_percent`` of its ``n_words`` or more.
 
     A null text, in either table, has no words and matches nothing. A null item id reads as an
-    empty one. Rows equal in id and text are one document and give one row. Other columns are
+    empty one. Repeated rows and rows without an id each get their row. Other columns are
     left out. No documents give no rows, and an empty benchmark finds every document clean.
     """
     overlaps = _overlaps(docs, benchmark, window, min_percent, block_bytes)
@@ -181,5 +191,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns and repeats, that ``benchmark_overlap`` finds clean."""
     overlaps = _overlaps(docs, benchmark, window, min_percent, block_bytes)
-    contaminated = materialize(overlaps.where("contaminated").select("key"))
+    contaminated = materialize(overlaps.where("contaminated").select("key").distinct())
     return unpack_rows(keyed_rows(docs).join(contaminated, "key", "left_anti"))

@@ -92,6 +92,19 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []
 
 
+@pytest.mark.parametrize("block_bytes", [1, 10_000])
+def test_repeated_rows_each_get_their_overlap(spark, either_size, block_bytes):
+    first, second = (" ".join(f"{letter}{n}" for n in range(15)) for letter in "pq")
+    docs = identified(spark, [(1, f"{first} {second}")] * 3 + [(None, second), (2, None)] * 2)
+    benchmark = literal_table(spark, [(8, first), (9, second), (8, first)], ITEMS)
+    found = benchmark_overlap(docs, benchmark, block_bytes=block_bytes)
+    assert rows(found, "doc_id", "items", "matches") == [
+        *[(None, ["9"], [(0, 15)])] * 2,
+        *[(1, ["8", "9"], [(0, 15), (15, 15)])] * 3,
+        *[(2, [], [])] * 2,
+    ]
+
+
 def test_the_corpus_report_is_that_of_all_windows(spark, small_dir):
     docs, items = table(small_dir, "documents"), table(small_dir, "benchmark").to_numpy()
     texts, expected = dict(zip(docs.doc_id, docs.text)), []
