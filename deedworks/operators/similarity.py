@@ -5,7 +5,8 @@ Each text on the right takes one of three routes to its candidates, none of whic
 * In a block with few texts on the right, it meets the left texts directly.
 * In a crowded block it is cut into disjoint chunks. One edit spoils at most one chunk, so any
   ``k + 1`` of them include one that every text within ``k`` edits contains (Qin et al., SIGMOD
-  2011). It looks up its rarest chunks in an index of the left texts.
+  2011). It looks up its rarest chunks in an index of the left texts, and keeps those of a
+  fitting length that hold the chunk near the same place.
 * If even those chunks are common, no index can help. Such texts are screened against their block
   in tiles, which are bounded in size and enough to fill all cores. A tile scores its near pairs
   bit-parallel, so that only the similar ones become rows.
@@ -82,10 +83,15 @@ class SimilarityJoin:
         screened = self._scored(self._screened(left, right.where(~is_selective)))
         return direct.union(indexed.select(*direct.columns)).unionByName(screened)
 
+    def _longer_length(self) -> Column:
+        return F.greatest(F.length(self.left_text), F.length(self.right_text)).cast("bigint")
+
+    def _allowed_edits(self) -> Column:
+        return F.floor(self._longer_length() * (100 - self.min_pct) / 100).cast("int")
+
     def _scored(self, candidates: DataFrame) -> DataFrame:
         a, b = F.col(self.left_text), F.col(self.right_text)
-        length = F.greatest(F.length(a), F.length(b)).cast("bigint")
-        allowed = F.floor(length * (100 - self.min_pct) / 100).cast("int")
+        length, allowed = self._longer_length(), self._allowed_edits()
         distance = F.when(a == b, 0).otherwise(F.call_function("levenshtein", a, b, allowed))
         if "distance" in candidates.columns:
             distance = F.coalesce("distance", distance)
@@ -106,14 +112,14 @@ class SimilarityJoin:
         length = F.length(self.right_text).cast("bigint")
         needed = F.floor(length * (100 - self.min_pct) / self.min_pct).cast("int") + 1
         has_enough = F.ceil(length / CHUNK) >= needed
-        chunk = F.explode_outer(F.when(has_enough, _chunks(self.right_text)))
+        chunks = F.posexplode_outer(F.when(has_enough, _chunks(self.right_text)))
         keys = [*self.block, "_chunk"]
         frequencies = self._index(left).groupBy(*keys).agg(F.count("*").alias("_frequency"))
-        by_rarity = F.sort_array(F.collect_list(F.struct("_frequency", "_chunk")))
+        by_rarity = F.sort_array(F.collect_list(F.struct("_frequency", "_chunk", "_place")))
         candidates = F.aggregate("_probes._frequency", F.lit(0.0), lambda total, n: total + n)
         is_selective = has_enough & (candidates <= F.col("_lefts") * SELECTIVE_SHARE)
         return materialize(
-            lookup_join(right.withColumn("_chunk", chunk), frequencies, keys)
+            lookup_join(right.select("*", chunks.alias("_place", "_chunk")), frequencies, keys)
             .fillna({"_frequency": 0})
             .groupBy(*right.columns)
             .agg(F.slice(by_rarity, 1, needed).alias("_probes"))
@@ -124,7 +130,7 @@ class SimilarityJoin:
         """Each right text with the left texts that contain a probe; long lists are cut in parts."""
         keys = [*self.block, "_chunk"]
         probes = right.select("*", F.posexplode("_probes").alias("_nth", "_probe"))
-        earlier = F.slice("_probes._chunk", 1, F.col("_nth")).alias("_earlier")
+        earlier = F.slice("_probes", 1, F.col("_nth")).alias("_earlier")
         probes = probes.select(*_own_columns(right), "_probe.*", earlier)
         wanted = materialize(probes.select(*keys, "_frequency").where("_frequency > 0").distinct())
         index = lookup_join(self._index(left), wanted, keys, "inner")
@@ -134,7 +140,20 @@ class SimilarityJoin:
         keys.append("_part")
         # Spark does not see how much exploding grows a side, and must not broadcast it.
         found = spread(probes, *keys).hint("merge").join(spread(index, *keys), keys)
-        return found.where(~F.exists("_earlier", lambda c: _padded(self.left_text).contains(c)))
+        is_first = self._holds(F.struct("_chunk", "_place")) & ~F.exists("_earlier", self._holds)
+        return found.where(is_first)
+
+    def _holds(self, probe: Column) -> Column:
+        """Whether the left text has a chunk of the right one where the allowed edits can put it.
+
+        Moving it by s takes ``|s|`` edits before it and ``|longer - s|`` edits after it.
+        """
+        edits, longer = self._allowed_edits(), F.length(self.left_text) - F.length(self.right_text)
+        start = probe["_place"] * CHUNK
+        first = F.greatest(start - F.shiftright(edits - longer, 1), F.lit(0))
+        last = start + F.shiftright(edits + longer, 1)
+        reachable = F.substr(_padded(self.left_text), first + 1, last - first + CHUNK)
+        return (F.abs(longer) <= edits) & reachable.contains(probe["_chunk"])
 
     def _screened(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The similar pairs, and near ones with a null ``distance``, from tiles of a block."""

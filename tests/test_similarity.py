@@ -70,6 +70,17 @@ def test_every_route_finds_exactly_the_similar_pairs(spark, monkeypatch, pct, se
     assert rows(found, "block", "a", "b", "distance") == sorted(expected)
 
 
+@pytest.mark.parametrize("pct", [80, 90])
+def test_the_index_finds_chunks_that_all_allowed_edits_have_moved(spark, monkeypatch, pct):
+    monkeypatch.setattr(similarity, "SELECTIVE_SHARE", 1e9)
+    margins = product(range(8), repeat=2)
+    names = [f"{'x' * before}{ascii_uppercase[:24]}{'y' * after}" for before, after in margins]
+    sides = (literal_table(spark, product([0], names), f"block int, {n} string") for n in "ab")
+    found = SimilarityJoin(["block"], "a", "b", pct, direct_block_size=4).pairs(*sides)
+    expected = [pair for pair in product(names, repeat=2) if is_similar(*pair, pct)]
+    assert rows(found, "a", "b") == sorted(expected)
+
+
 TEXTS = st.lists(
     st.text("ab😀", min_size=1, max_size=8) | st.text("ab", min_size=60, max_size=80), max_size=5
 )
