@@ -19,6 +19,7 @@ from deedworks.sources.tables import StoredTable
 
 KEY = "transaction_id"
 RELEASE = "release_date"
+RELEASES_DDL = f"{RELEASE} date"
 STATUS = "record_status_monthly_file_only"
 
 
@@ -36,10 +37,6 @@ def as_starting_rows(sales: DataFrame) -> DataFrame:
     return sales.withColumn(RELEASE, F.lit(None).cast("date"))
 
 
-def _releases_in(rows: DataFrame) -> list[date]:
-    return sorted(release for (release,) in rows.select(RELEASE).distinct().collect())
-
-
 class Register:
     """A stored register, with the list of applied releases and the changes that were set aside.
 
@@ -60,27 +57,30 @@ class Register:
 
     def applied_releases(self) -> list[date]:
         """The releases of which changes have been merged, oldest first; for the record only."""
-        return _releases_in(self._releases.read()) if self._releases.latest() else []
+        listed = self._releases.read(RELEASES_DDL).collect() if self._releases.latest() else []
+        return sorted(release for (release,) in listed)
 
     def catch_up(self, changes: DataFrame, releases_per_run: int = 6) -> None:
         """Merge all that is offered, in order, in runs that each succeed or fail as a whole.
 
         A release that was applied before is merged again, because rows of it may come late.
         """
-        applied, offered = set(self.applied_releases()), _releases_in(changes)
+        understood = dict(changes.groupBy(RELEASE).agg(F.bool_and(has_known_status())).collect())
+        applied, offered = set(self.applied_releases()), sorted(understood)
         for start in range(0, len(offered), releases_per_run):
             releases = offered[start : start + releases_per_run]
-            self._merge(changes.where(F.col(RELEASE).isin(releases)))
+            batch = changes.where(F.col(RELEASE).isin(releases))
+            if not all(understood[release] for release in releases):
+                self._put_aside(batch.where(~has_known_status()))
+            self._sales.upsert(batch.where(has_known_status()))
             applied.update(releases)
-            listed = literal_table(self.spark, zip(sorted(applied)), f"{RELEASE} date")
+            listed = literal_table(self.spark, zip(sorted(applied)), RELEASES_DDL)
             self._releases.write(listed.coalesce(1))
 
-    def _merge(self, batch: DataFrame) -> None:
-        unknown = batch.where(~has_known_status())
+    def _put_aside(self, unknown: DataFrame) -> None:
         if self._set_aside.latest():
             unknown = unknown.unionByName(self.set_aside())
         self._set_aside.write(unknown.distinct())
-        self._sales.upsert(batch.where(has_known_status()))
 
     def sales(self) -> DataFrame:
         """The current sales, each with the ``release_date`` of its last change, if any."""
@@ -88,7 +88,7 @@ class Register:
 
     def set_aside(self) -> DataFrame:
         """The changes whose status was not understood."""
-        return self._set_aside.read()
+        return self._set_aside.read() if self._set_aside.latest() else self._sales.read().limit(0)
 
 
 def weekly_revisions(sales: DataFrame, changes: DataFrame) -> DataFrame:

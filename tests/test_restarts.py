@@ -148,3 +148,4 @@ def test_a_release_may_come_in_deliveries_of_equal_size(spark, tmp_path):
         Register(spark, tmp_path).catch_up(changes(spark, delivery))
     assert rows(register.sales(), "transaction_id", "price") == [("T0", 7), ("T2", 100)]
     assert register.applied_releases() == [date(2025, 1, 28)]
+    assert rows(register.set_aside(), "transaction_id", "release_date") == []
