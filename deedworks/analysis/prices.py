@@ -17,7 +17,7 @@ from deedworks.operators import fitting, goodness
 from deedworks.operators.correlation import varies
 from deedworks.operators.histograms import histogram
 from deedworks.operators.lognormal import fit_lognormal
-from deedworks.operators.ranks import medians, percentiles, value_counts
+from deedworks.operators.ranks import medians, percentiles, stored_ranks, value_counts
 from deedworks.operators.skew import spread, with_group_values
 from deedworks.sources.scratch import materialize, materialize_if_large
 
@@ -47,15 +47,21 @@ def highest_kept_price(counts: DataFrame, pct: int = TRIM_PCT) -> Column:
 
 
 def trimmed_counts(sales: DataFrame, keys: Sequence[str] = (), pct: int = TRIM_PCT) -> DataFrame:
-    """The materialized counts, per group, of the prices at or below the overall percentile."""
+    """The materialized counts, per group, of the prices at or below the overall percentile.
+
+    Without groups they also carry the weight ``below`` each price, and are trimmed by that alone.
+    """
+    if not keys:
+        ranked, total = stored_ranks(value_counts(sales, "price"))
+        return ranked.where(F.col("below") <= pct * (total - 1) // 100)
     counts = materialize(spread(value_counts(sales, "price", keys)))
-    overall = value_counts(counts, "value", weight="weight") if keys else counts
+    overall = value_counts(counts, "value", weight="weight")
     return counts.where(F.col("value") <= highest_kept_price(overall, pct))
 
 
 def positive(counts: DataFrame) -> DataFrame:
-    """The counts of prices that have a logarithm."""
-    return counts.where(F.col("value") > 0)
+    """The counts of prices that have a logarithm, without the ranks that held among all."""
+    return counts.where(F.col("value") > 0).drop("below")
 
 
 def as_distributions(fits: DataFrame) -> list[Distribution]:
@@ -65,7 +71,8 @@ def as_distributions(fits: DataFrame) -> list[Distribution]:
 
 def rank_families(counts: DataFrame, fits: DataFrame) -> DataFrame:
     """The fits with their Kolmogorov-Smirnov distance, p-value and rank, best first."""
-    tested = goodness.ks_test(counts, fits, fitting.ALL_FAMILIES).select(
+    ranked = counts if "below" in counts.columns else stored_ranks(counts)[0]
+    tested = goodness.ks_test_of_ranks(ranked, fits, fitting.ALL_FAMILIES).select(
         "family", "shapes", "loc", "scale", "n", "converged", "d", "p_value"
     )
     return goodness.rank_fits(tested.coalesce(1)).orderBy("fit_rank")
@@ -74,14 +81,13 @@ def rank_families(counts: DataFrame, fits: DataFrame) -> DataFrame:
 def lognormal_frequencies(counts: DataFrame, bins: int = BINS) -> DataFrame:
     """Observed and expected counts per bin under the best lognormal, with its parameters."""
     fit = fit_lognormal(counts).first()
-    curves = _lognormal_curves(
-        counts, Distribution("lognorm", [fit.s], fit.loc, fit.scale) if fit else None, bins
-    )
+    best = Distribution("lognorm", [fit.s], fit.loc, fit.scale) if fit else None
+    curves = _lognormal_curves(histogram(counts, bins, "right"), best)
     return curves.withColumn("log_likelihood", F.lit(fit and fit.log_likelihood).cast("double"))
 
 
-def _lognormal_curves(counts: DataFrame, fit: Distribution | None, bins: int) -> DataFrame:
-    curves = goodness.fitted_curves(histogram(counts, bins, "right"), [fit] if fit else [])
+def _lognormal_curves(bins: DataFrame, fit: Distribution | None) -> DataFrame:
+    curves = goodness.fitted_curves(bins, [fit] if fit else [])
     values = (*fit.shapes, fit.loc, fit.scale) if fit else (None, None, None)
     parameters = zip(("s", "loc", "scale"), values, strict=True)
     return curves.withColumns({name: F.lit(value).cast("double") for name, value in parameters})
@@ -98,11 +104,11 @@ class DistributionStudy:
 def study_distribution(sales: DataFrame, bins: int = BINS) -> DistributionStudy:
     """Trim, bin, fit and test one and the same set of prices."""
     counts = trimmed_counts(sales)
-    fits = fitting.fit_families(counts)
+    sample = fitting.summarise(counts)
+    fits = fitting.fit_summarised(counts, sample)
     lognormal = next((fit for fit in as_distributions(fits) if fit.family == "lognorm"), None)
-    return DistributionStudy(
-        rank_families(counts, fits), _lognormal_curves(counts, lognormal, bins)
-    )
+    binned = histogram(counts, bins, "right", (sample.minimum, sample.maximum) if sample else None)
+    return DistributionStudy(rank_families(counts, fits), _lognormal_curves(binned, lognormal))
 
 
 def skew_summary(sales: DataFrame, key: str = "property_type") -> DataFrame:

@@ -106,10 +106,16 @@ def fit_families(counts: DataFrame, families: Sequence[str] = ALL_FAMILIES) -> D
     Likelihoods can diverge as the location nears the smallest value, so the families in
     ``BOUNDED_BELOW`` keep it at least 1 lower. Fewer than two distinct values give no rows.
     """
+    return fit_summarised(counts, summarise(counts), families)
+
+
+def fit_summarised(
+    counts: DataFrame, sample: Row | None, families: Sequence[str] = ALL_FAMILIES
+) -> DataFrame:
+    """``fit_families`` for a caller that already has the result of ``summarise``."""
     unknown = set(families) - set(ALL_FAMILIES)
     if unknown:
         raise ValueError(f"Unknown families: {', '.join(sorted(unknown))}")
-    sample = _summary(counts)
     if sample is None:
         return literal_table(counts.sparkSession, [], FITS_SCHEMA)
 
@@ -190,7 +196,7 @@ def _searched(counts: DataFrame, sample: Row, families: Sequence[str]) -> list[D
     return [at(best.name, best.point) for best in exact]
 
 
-def _summary(counts: DataFrame) -> Row | None:
+def summarise(counts: DataFrame) -> Row | None:
     """Size, extremes, mean, deviation and a coarse histogram; None without two distinct values.
 
     The bins are finest near the minimum, which decides the location.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from deedworks.functions.densities import Distribution, log_density
 from deedworks.functions.distributions import cdf
@@ -30,15 +31,28 @@ def ks_test(
     per_group = fits.groupBy(*keys).agg(F.collect_list(F.struct(*described)).alias("_fits"))
     steps = spread(running_counts(counts, keys))
     rows = with_group_values(steps, per_group, keys).select(*steps.columns, F.inline("_fits"))
+    return _distances(rows.withColumnRenamed("total", "n"), [*keys, *described, "n"], families)
+
+
+def ks_test_of_ranks(ranked: DataFrame, fits: DataFrame, families: Sequence[str]) -> DataFrame:
+    """``ks_test`` in one pass over ``ranks.stored_ranks``; the fits state the total as ``n``."""
+    # The fits are one row per family. As a constant they need no job of their own.
+    listed = ",".join(text for (text,) in fits.select(F.to_json(F.struct("*"))).collect())
+    each_fit = F.inline(F.from_json(F.lit(f"[{listed}]"), ArrayType(fits.schema)))
+    return _distances(ranked.select("*", each_fit), fits.columns, families)
+
+
+def _distances(rows: DataFrame, fit: Sequence[str], families: Sequence[str]) -> DataFrame:
+    """``d`` and ``p_value`` per value of the ``fit`` columns, from a row per fit and count."""
     gap = F.greatest(
-        (F.col("below") + F.col("weight")) / F.col("total") - F.col("cdf"),
-        F.col("cdf") - F.col("below") / F.col("total"),
+        (F.col("below") + F.col("weight")) / F.col("n") - F.col("cdf"),
+        F.col("cdf") - F.col("below") / F.col("n"),
     )
     return (
         rows.withColumn("z", (F.col("value") - F.col("loc")) / F.col("scale"))
         .withColumn("cdf", cdf(F.col("z"), F.col("family"), F.col("shapes"), families))
-        .groupBy(*keys, *described)
-        .agg(F.max("total").alias("n"), F.max(gap).alias("d"))
+        .groupBy(*fit)
+        .agg(F.max(gap).alias("d"))
         .withColumn("p_value", kolmogorov_tail(F.col("d") * F.sqrt("n")))
     )
 

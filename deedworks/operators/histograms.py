@@ -18,18 +18,28 @@ _BIN_RULES = {
 }
 
 
-def histogram(counts: DataFrame, bins: int, closed: Literal["left", "right"]) -> DataFrame:
+def _with_extent(counts: DataFrame, extremes: tuple[int, int] | None) -> DataFrame:
+    least, greatest = map(F.lit, extremes) if extremes else (F.min("value"), F.max("value"))
+    extent = least.alias("_min"), (greatest.cast("decimal(20, 0)") - least).alias("_range")
+    if extremes:
+        return counts.select("*", *extent)
+    return with_group_values(counts, counts.agg(*extent), [])
+
+
+def histogram(
+    counts: DataFrame,
+    bins: int,
+    closed: Literal["left", "right"],
+    extremes: tuple[int, int] | None = None,
+) -> DataFrame:
     """Split the range of the values into bins: ``bin``, ``lo``, ``hi``, ``mid``, ``observed``.
 
     ``closed`` names the edge that belongs to a bin; the end bins also hold the extremes. Empty
-    bins are kept, equal values all fall in bin 1, and no values give no rows.
+    bins are kept, equal values all fall in bin 1, and no values give no rows. A caller that knows
+    the smallest and largest value saves a pass by giving them as ``extremes``.
     """
     if bins < 1 or closed not in _BIN_RULES:
         raise ValueError("A histogram needs at least one bin, closed 'left' or 'right'")
-    extent = counts.agg(
-        F.min("value").alias("_min"),
-        (F.max("value").cast("decimal(20, 0)") - F.min("value")).alias("_range"),
-    )
     unclamped = F.when(F.col("_range") > 0, F.expr(_BIN_RULES[closed].format(bins=bins)))
     number = F.least(F.greatest(unclamped, F.lit(1)), F.lit(bins)).cast("int")
     # The row of the minimum also brings every bin, with no weight, so that empty ones appear.
@@ -41,7 +51,7 @@ def histogram(counts: DataFrame, bins: int, closed: Literal["left", "right"]) ->
         return F.col("_min") + (F.col("bin") - offset) * F.col("_range").cast("double") / bins
 
     return (
-        with_group_values(counts, extent, [])
+        _with_extent(counts, extremes)
         .select("_min", "_range", "weight", F.posexplode(numbers).alias("_nth", "bin"))
         .groupBy("bin", "_min", "_range")
         .agg(observed.alias("observed"))

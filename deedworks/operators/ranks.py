@@ -8,14 +8,19 @@ which there is a fixed number, and a window over values sees only one band.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from deedworks.operators.skew import find_hot_keys, join_on
+from deedworks.operators.skew import find_hot_keys, join_on, partitions_for
+from deedworks.sources.scratch import materialize
 
 # Each band is about 1.6% wide, so all 64-bit integers fit in 5,600 bands.
 BANDS_PER_LOG_UNIT = 64
+# Fractions seldom repeat, so counting hardly shrinks them. Their bands are 0.025% wide.
+FRACTION_BANDS_PER_LOG_UNIT = 4_096
 
 
 def value_counts(
@@ -33,13 +38,19 @@ def weighted_mean(value: Column) -> Column:
     return F.sum(value.cast("double") * F.col("weight")) / F.sum("weight")
 
 
-def _with_totals(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the weight ``below`` each row of a group, and the group's ``total`` and ``mean``."""
-    group = Window.partitionBy(*keys).orderBy(order)
+def _band(counts: DataFrame) -> Column:
+    is_whole = isinstance(counts.schema["value"].dataType, IntegralType)
+    scaled = F.signum("value") * F.log1p(F.abs(F.col("value").cast("double")))
+    return F.floor(scaled * (BANDS_PER_LOG_UNIT if is_whole else FRACTION_BANDS_PER_LOG_UNIT))
+
+
+def _with_totals(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the weight ``below`` each band of a group, and the group's ``total`` and ``mean``."""
+    group = Window.partitionBy(*keys).orderBy("_band")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("weight").over(whole)
     mean = F.sum("_sum").over(whole) / total
-    return df.withColumns({"below": _weight_before(group), "total": total, "mean": mean})
+    return bands.withColumns({"below": _weight_before(group), "total": total, "mean": mean})
 
 
 def _weight_before(in_order: WindowSpec) -> Column:
@@ -52,14 +63,19 @@ def _ranked(counts: DataFrame, keys: Sequence[str], is_wanted: Column) -> DataFr
 
     The condition also prunes whole bands, which it sees as one value of their combined weight.
     """
-    rows = counts.withColumn("_sum", F.col("value").cast("double") * F.col("weight"))
-    scaled = F.signum("value") * F.log1p(F.abs(F.col("value").cast("double")))
-    rows, band = rows.withColumn("_band", F.floor(scaled * BANDS_PER_LOG_UNIT)), [*keys, "_band"]
-    bands = rows.groupBy(*band).agg(F.sum("weight").alias("weight"), F.sum("_sum").alias("_sum"))
-    bands = _with_totals(bands, keys, "_band").where(is_wanted).drop("weight", "_sum")
-    inside = _weight_before(Window.partitionBy(*band).orderBy("value"))
-    chosen = join_on(rows, bands, band, "inner", null_safe=True)
-    return chosen.withColumn("below", F.col("below") + inside).where(is_wanted)
+    # As one struct, null keys join too, and the totals, the join and the window share a shuffle.
+    cell = F.struct(*keys, _band(counts).alias("_band")).alias("_cell")
+    rows = counts.select(cell, "value", "weight").repartition("_cell")
+    weighted = F.sum(F.col("value").cast("double") * F.col("weight")).alias("_sum")
+    bands = rows.groupBy("_cell").agg(F.sum("weight").alias("weight"), weighted)
+    wanted = _with_totals(bands.select("*", "_cell.*"), keys).where(is_wanted)
+    inside = _weight_before(Window.partitionBy("_cell").orderBy("value"))
+    return (
+        rows.join(wanted.select("_cell", "below", "total", "mean"), "_cell")
+        .withColumn("below", F.col("below") + inside)
+        .where(is_wanted)
+        .select("_cell.*", "value", "weight", "below", "total", "mean")
+    )
 
 
 def _touches(pct: Column) -> Column:
@@ -75,7 +91,28 @@ def _hundredths(pct: Column) -> Column:
 
 def running_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the weight strictly ``below`` each value in its group, and the group's ``total``."""
-    return _ranked(counts, keys, F.lit(True)).select(*counts.columns, "below", "total")
+    return _ranked(counts, keys, F.lit(True)).select(*keys, "value", "weight", "below", "total")
+
+
+def stored_ranks(counts: DataFrame) -> tuple[DataFrame, int]:
+    """A working table of ungrouped counts with the weight ``below`` each, and their total weight.
+
+    Rows are stored with their rank inside their band. Only the band totals are collected, so
+    reading the table takes neither a join nor a shuffle, however often it is done.
+    """
+    band = Window.partitionBy("_band").orderBy("value")
+    whole = band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = materialize(
+        counts.withColumn("_band", _band(counts))
+        .repartition(partitions_for(counts), "_band")
+        .withColumns({"_inside": _weight_before(band), "_total": F.sum("weight").over(whole)})
+    )
+    totals = dict(rows.where(F.col("_inside") == 0).select("_band", "_total").collect())
+    bands = range(min(totals, default=0), max(totals, default=0) + 1)
+    *offsets, total = accumulate((totals.get(number, 0) for number in bands), initial=0)
+    place = (F.col("_band") - bands.start).cast("int")
+    below = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), place) + F.col("_inside")
+    return rows.select("value", "weight", below.alias("below")), total
 
 
 def percentiles(counts: DataFrame, pcts: Iterable[int], keys: Sequence[str] = ()) -> DataFrame:
@@ -89,8 +126,10 @@ def percentiles(counts: DataFrame, pcts: Iterable[int], keys: Sequence[str] = ()
     lower, upper = F.min("value").cast("double"), F.max("value").cast("double")
     between = lower + (upper - lower) * (_hundredths(pct) % 100) / 100
     covers_share = 100 * (F.col("below") + F.col("weight")) >= pct * F.col("total")
+    around = _ranked(counts, keys, F.size(touched) > 0)
+    # A group has at most two rows per percentile left; callers may regroup them without a shuffle.
     return (
-        _ranked(counts, keys, F.size(touched) > 0)
+        (around.repartition(*keys) if keys else around)
         .withColumn("pct", F.explode(touched))
         .groupBy(*keys, "pct", "total")
         .agg(

@@ -93,6 +93,27 @@ def test_percentiles_and_running_counts_are_exact(spark, either_size, values):
     )
 
 
+@pytest.mark.parametrize(
+    "values", [[], [7], [-(2**63), -5, 0, 0, 2**63 - 1], [*range(90_000, 99_000, 7)] * 2]
+)
+def test_stored_ranks_count_what_lies_below(spark, values):
+    ranked, total = ranks.stored_ranks(ranks.value_counts(column(spark, values, "x bigint"), "x"))
+    assert total == len(values)
+    assert rows(ranked) == sorted(
+        (value, n, sum(other < value for other in values)) for value, n in Counter(values).items()
+    )
+
+
+def test_close_fractions_are_ranked_exactly_in_every_group(spark, either_size):
+    rng = random.Random(8)
+    groups = {key: [rng.uniform(3_000, 3_020) for _ in range(200)] for key in (None, 1)}
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    counts = ranks.value_counts(literal_table(spark, pairs, "key int, x double"), "x", ["key"])
+    assert rows(ranks.running_counts(counts, ["key"]), "key", "value", "below") == [
+        (key, value, n) for key, values in groups.items() for n, value in enumerate(sorted(values))
+    ]
+
+
 def test_group_medians_agree_for_hot_ordinary_and_null_groups(spark, either_size):
     rng = random.Random(3)
     pairs = [(key, rng.randrange(1_000)) for key in skewed_keys(rng, 400)]

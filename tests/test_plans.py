@@ -75,3 +75,13 @@ def test_a_report_with_branches_reads_the_sales_once(
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
     plans.append(executed(REPORTS[name](spark, tiny_dir), capsys))
     assert len(re.findall(r"FileScan parquet .*price_paid\.parquet", "".join(plans))) == 1
+
+
+def test_the_price_study_ranks_once_for_trimming_and_testing(spark, tiny_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "price study")
+    try:
+        REPORTS["price_distribution"](spark, tiny_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("price study")) <= 20
