@@ -3,7 +3,7 @@
 An example is the conversation up to and including a reply, and only that reply is under the loss
 mask. No row and no group grows with a conversation: turns are packed into parts by ranges of
 their numbers, and an example has a row for each part that it spans. For all but very long
-conversations that is one row.
+conversations that is one row. Turns that share a number, or lack one, do share a part.
 """
 
 from __future__ import annotations
