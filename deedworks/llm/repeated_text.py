@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 from deedworks.llm.batches import text_slices
 from deedworks.llm.corpus import WORD_PATTERN, readable
 from deedworks.llm.words import Words, split_words
+from deedworks.sources.scratch import materialize
 
 UNIT_SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\r]*\n"}
 LAST_RANK = 2**63 - 1
@@ -167,15 +168,21 @@ def remove_repeated_text(
         "doc_id",
         "text",
     )
-    later = _later_pieces(ranked, UNIT_SEPARATORS[unit], piece_words)
-    cut = F.arrow_udf(cut_runs, CUT_DDL)(readable("text"), "pieces")
-    removed_chars = F.length(readable("text")) - F.length("cut.text")
+    n_repeated = F.aggregate("pieces.n_words", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    later = _later_pieces(ranked, UNIT_SEPARATORS[unit], piece_words).where(n_repeated >= min_words)
+    # Stored, because Spark splits a hot key only in a join of two plain shuffles.
+    later = materialize(later).hint("merge")
+    # Only the texts that may lose something are handed to Python again.
+    has_repeats, whole = F.col("pieces").isNotNull(), readable("text")
+    cut = F.arrow_udf(cut_runs, CUT_DDL)(F.when(has_repeats, whole).otherwise(""), "pieces")
+    rest = F.when(has_repeats, F.col("cut.text")).when(F.col("text").isNotNull(), whole)
+    removed_chars = F.when(has_repeats, F.length(whole) - F.length("cut.text")).otherwise(0)
     return (
         ranked.join(later, ["rank", "key"], "left")
         .withColumn("cut", cut)
         .select(
             "doc_id",
-            F.when(F.col("text").isNotNull(), F.col("cut.text")).alias("text"),
+            rest.alias("text"),
             "cut.removed",
             "cut.removed_words",
             removed_chars.cast("bigint").alias("removed_chars"),

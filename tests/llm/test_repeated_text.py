@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from deedworks.llm import reports
 from deedworks.llm.repeated_text import remove_repeated_text
+from deedworks.session import using_settings
 from tests.builders import rows
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -93,3 +94,22 @@ def test_copies_in_the_corpus_are_emptied_and_most_documents_untouched(spark, sm
     assert sum(not row.removed for row in found.values()) > 0.75 * len(docs)
     for doc in docs.itertuples():
         assert_offsets_explain(doc.text, found[doc.doc_id])
+
+
+def test_a_crowd_of_equal_rows_is_split_over_tasks(spark, capsys):
+    passage = prose(0, 60)
+    docs = spark.range(0, 3_000, 1, 8).selectExpr(
+        "if(id % 3 = 1, null, id) AS doc_id",
+        f"if(id % 3 = 1 OR id = 0, '{passage}', string(id)) AS text",
+    )
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    with using_settings(spark, small_tasks):
+        found = remove_repeated_text(docs)
+        cut = [(row.doc_id, row.text) for row in found.collect() if row.removed]
+    assert cut == [(None, "")] * 1_000
+    found.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
