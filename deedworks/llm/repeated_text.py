@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,28 @@ UNIT_SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\r]*\n"}
 LAST_RANK = 2**63 - 1
 # Repeats within so many bytes of one task are settled before the shuffle.
 LOCAL_BYTES = 4 << 20
+# Keeps the digest of a whole unit apart from that of a piece with the same words.
+WHOLE_UNIT_SEED = 1
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 CUT = pa.struct([("text", pa.string()), ("removed", SPANS), ("removed_words", pa.int64())])
 CUT_DDL = "text string, removed array<struct<start: int, end: int>>, removed_words bigint"
 
 
+@dataclass(frozen=True)
+class _Rules:
+    """How texts are split and which repeats go; see ``remove_repeated_text``."""
+
+    separator: str
+    min_words: int
+    piece_words: int | None
+    short_words: int
+    rare_copies: int
+
+    def cuts_unit(self, n_words: np.ndarray | Column, copies: np.ndarray | Column):
+        """Whether a unit is too long or too common to recur by chance."""
+        return (n_words > self.short_words) | (copies > self.rare_copies)
+
+
 def _piece_bounds(units: Words, hashes: np.ndarray, piece_words: int | None) -> np.ndarray:
     """The word numbers at which pieces start, and the number of words."""
     begins = np.zeros(len(hashes) + 1, bool)
@@ -56,65 +74,109 @@ def _distinct_in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.take(np.unique(identities, axis=0, return_index=True)[1])
 
 
-def _pieces(batch: pa.RecordBatch, separator: str, piece_words: int | None) -> pa.RecordBatch:
-    """The pieces of some documents. Those that repeat one in this batch get no digest."""
-    batch = _distinct_in_order(batch)
-    by_text = pc.split_pattern_regex(batch["text"], separator)
-    units = split_words(by_text.flatten())
-    hashes = units.hashes(normalise=True)
-    bounds = _piece_bounds(units, hashes, piece_words)
-    packed, edges = hashes.tobytes(), (8 * bounds).tolist()
-    digests = pa.array([xxh3_128_digest(packed[a:b]) for a, b in zip(edges, edges[1:])], "binary")
+def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> pa.Array:
+    """A digest of each span of words."""
+    packed, spans = hashes.tobytes(), zip((8 * starts).tolist(), (8 * ends).tolist(), strict=True)
+    return pa.array([xxh3_128_digest(packed[a:b], seed) for a, b in spans], "binary")
 
+
+def _occurrences(digests: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each digest, whether it came before, and how often it occurs in all."""
     # Dictionary codes count up in order of first appearance.
     codes = digests.dictionary_encode().indices.to_numpy()
-    repeats = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0, np.bincount(codes)[codes]
+
+
+def _pieces(batch: pa.RecordBatch, rules: _Rules) -> Iterator[pa.RecordBatch]:
+    """The pieces of some documents, then their whole units with their ``copies`` in this batch.
+
+    Repeats that this batch alone can settle get no digest.
+    """
+    batch = _distinct_in_order(batch)
+    by_text = pc.split_pattern_regex(batch["text"], rules.separator)
+    units = split_words(by_text.flatten())
+    hashes = units.hashes(normalise=True)
     text_starts = units.offsets[by_text.offsets.to_numpy()]
+
+    def located(starts, n_words, digests, copies) -> pa.RecordBatch:
+        owners = np.searchsorted(text_starts, starts, "right") - 1
+        return pa.record_batch(
+            {
+                "rank": batch["rank"].take(owners),
+                "key": batch["key"].take(owners),
+                "first": (starts - text_starts[owners]).astype(np.int32),
+                "n_words": n_words.astype(np.int32),
+                "digest": digests,
+                "copies": copies.astype(np.int32),
+            }
+        )
+
+    bounds = _piece_bounds(units, hashes, rules.piece_words)
+    digests = _digests(hashes, bounds[:-1], bounds[1:])
+    repeats, _ = _occurrences(digests)
     owners = np.searchsorted(text_starts, bounds[:-1], "right") - 1
-    leads = np.ones(len(codes), bool)
+    leads = np.ones(len(digests), bool)
     leads[1:] = ~(repeats[1:] & repeats[:-1]) | (owners[1:] != owners[:-1])
-    starts, owners = bounds[:-1][leads], owners[leads]
-    return pa.record_batch(
-        {
-            "rank": batch["rank"].take(owners),
-            "key": batch["key"].take(owners),
-            "first": (starts - text_starts[owners]).astype(np.int32),
-            "n_words": np.diff(starts, append=len(hashes)).astype(np.int32),
-            "digest": digests.take(pa.array(np.flatnonzero(leads), mask=repeats[leads])),
-        }
-    )
+    starts = bounds[:-1][leads]
+    digests = digests.take(pa.array(np.flatnonzero(leads), mask=repeats[leads]))
+    yield located(starts, np.diff(starts, append=len(hashes)), digests, np.zeros(len(starts)))
 
+    # A longer unit needs no digest of its own: if it repeats, its pieces make a long enough run.
+    sizes = units.counts()
+    needed = (sizes > 0) & (sizes < rules.min_words)
+    starts, sizes = units.offsets[:-1][needed], sizes[needed]
+    digests = _digests(hashes, starts, starts + sizes, WHOLE_UNIT_SEED)
+    repeats, copies = _occurrences(digests)
+    settled = repeats & rules.cuts_unit(sizes, copies)
+    digests = digests.take(pa.array(np.arange(len(digests)), mask=settled))
+    yield located(starts, sizes, digests, copies)
 
-def _later_pieces(ranked: DataFrame, separator: str, piece_words: int | None) -> DataFrame:
-    """Per document that has any, its ``pieces`` that are not their digest's earliest."""
+
+def _later_pieces(ranked: DataFrame, rules: _Rules) -> DataFrame:
+    """Per document that has any, its ``pieces`` that are not their digest's earliest.
+
+    Those marked ``whole`` are units that go whatever lies around them.
+    """
 
     def digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, LOCAL_BYTES):
-            yield _pieces(batch, separator, piece_words)
+            yield from _pieces(batch, rules)
 
     pieces = ranked.select("rank", "key", readable("text").alias("text")).mapInArrow(
-        digest_pieces, "rank bigint, key bigint, first int, n_words int, digest binary"
+        digest_pieces, "rank bigint, key bigint, first int, n_words int, digest binary, copies int"
     )
-    # A digest arrives once per batch however common it is; settled repeats pass by on their own.
+    # A common digest arrives once per batch; settled repeats pass by on their own.
     settled = F.col("digest").isNull()
     group = F.coalesce("digest", F.concat_ws(":", "key", "first").cast("binary"))
-    place = F.rank().over(Window.partitionBy("group").orderBy("rank", "key", "first"))
+    by_group = Window.partitionBy("group")
+    place = F.dense_rank().over(by_group.orderBy("rank", "key", "first"))
     grouped = pieces.withColumns({"group": group, "settled": settled}).drop("digest")
-    later = grouped.withColumn("place", place).where(F.col("settled") | (F.col("place") > 1))
-    spans = F.sort_array(F.collect_set(F.struct("first", "n_words")))
+    is_later, is_unit = F.col("settled") | (F.col("place") > 1), F.col("copies") > 0
+    placed = grouped.withColumn("place", place).where(is_later | is_unit)
+    # Either one batch found a short unit common, or all its occurrences are here to be counted.
+    copies = F.max(F.greatest("copies", "place")).over(by_group)
+    judged = placed.withColumn("whole", is_unit & rules.cuts_unit(F.col("n_words"), copies))
+    later = judged.where(is_later & (F.col("whole") | ~is_unit))
+    spans = F.sort_array(F.collect_set(F.struct("first", "n_words", "whole")))
     return later.groupBy("rank", "key").agg(spans.alias("pieces"))
 
 
-def _long_runs(pieces: list[dict], min_words: int) -> list[list[int]]:
-    """First and past-the-last word of the runs of touching pieces that are long enough."""
+def _runs(spans: list[list[int]]) -> list[list[int]]:
+    """First and past-the-last word of the runs of touching spans."""
     runs: list[list[int]] = []
-    for piece in pieces:
-        first, end = piece["first"], piece["first"] + piece["n_words"]
+    for first, end in sorted(spans):
         if runs and first <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([first, end])
-    return [run for run in runs if run[1] - run[0] >= min_words]
+    return runs
+
+
+def _runs_to_cut(pieces: list[dict], min_words: int) -> list[list[int]]:
+    """The whole units, and the runs of touching pieces that are long enough."""
+    spans = [[piece["first"], piece["first"] + piece["n_words"]] for piece in pieces]
+    units = [span for span, piece in zip(spans, pieces, strict=True) if piece["whole"]]
+    return _runs(units + [run for run in _runs(spans) if run[1] - run[0] >= min_words])
 
 
 def _cut(text: str, runs: list[list[int]]) -> dict:
@@ -142,23 +204,30 @@ def remove_repeated_text(
     min_words: int = 20,
     piece_words: int | None = 16,
     rank: Column | str = "doc_id",
+    short_words: int = 3,
+    rare_copies: int = 3,
 ) -> DataFrame:
     """Give each row its ``text`` without what an earlier place in the corpus already says.
 
     ``removed`` lists the spans cut, as code-point offsets [start, end) in the original text;
-    ``removed_words`` and ``removed_chars`` total them. Only runs of at least ``min_words``
-    repeated words go, since short lines recur by chance. Every repeated passage of
-    ``min_words + 2 * piece_words - 1`` words is found, and at most ``piece_words`` stay at
-    each end of it. ``piece_words=None`` compares whole units only.
+    ``removed_words`` and ``removed_chars`` total them.
+
+    Every later occurrence of a whole unit goes, unless the unit may recur by chance: it has at
+    most ``short_words`` words and also occurs at most ``rare_copies`` times in the whole corpus.
+    ``short_words=0`` spares none. Any run of at least ``min_words`` repeated words goes too,
+    inside a unit or across several. Every repeated passage of ``min_words + 2 * piece_words - 1``
+    words is found, and at most ``piece_words`` stay at each end of it. ``piece_words=None``
+    compares whole units only.
 
     Occurrences are ordered by the integer ``rank`` (null last), a hash of id and text, and
     position. Rows equal in rank, id and text are one document and get the same result. A null
     text stays null, and a text without words is unchanged. Other columns are left out, and an
     empty table gives no rows.
     """
+    rules = _Rules(UNIT_SEPARATORS[unit], min_words, piece_words, short_words, rare_copies)
 
     def cut_runs(texts: pa.Array, pieces: pa.Array) -> pa.Array:
-        runs = (_long_runs(found.as_py() or [], min_words) for found in pieces)
+        runs = (_runs_to_cut(found.as_py() or [], min_words) for found in pieces)
         cuts = (_cut(text.as_py(), own) for text, own in zip(texts, runs, strict=True))
         return pa.array(cuts, CUT, size=len(texts))
 
@@ -169,7 +238,8 @@ def remove_repeated_text(
         "text",
     )
     n_repeated = F.aggregate("pieces.n_words", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    later = _later_pieces(ranked, UNIT_SEPARATORS[unit], piece_words).where(n_repeated >= min_words)
+    has_unit = F.array_contains("pieces.whole", True)
+    later = _later_pieces(ranked, rules).where(has_unit | (n_repeated >= min_words))
     # Stored, because Spark splits a hot key only in a join of two plain shuffles.
     later = materialize(later).hint("merge")
     # Only the texts that may lose something are handed to Python again.

@@ -1,6 +1,8 @@
 """Removing repeated lines, paragraphs and passages."""
 
 import random
+import unicodedata
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from deedworks.llm import reports
 from deedworks.llm.repeated_text import remove_repeated_text
 from deedworks.session import using_settings
 from tests.builders import rows
+from tests.llm import brute_force
 from tests.llm.samples import (
     ODD_TEXTS,
     by_id,
@@ -28,6 +31,11 @@ def assert_offsets_explain(original: str, row) -> None:
     assert row.removed_words == len(original.split()) - len(row.text.split())
 
 
+def lines_of(text: str) -> list[tuple[str, ...]]:
+    lines = filter(None, map(brute_force.words, text.split("\n")))
+    return [tuple(unicodedata.normalize("NFKC", word).lower() for word in line) for line in lines]
+
+
 def test_each_line_stays_only_where_it_first_occurs(spark):
     rng = random.Random(0)
     pool = [f"é😀 {prose(seed, 1 + seed % 5)}" for seed in range(60)]
@@ -75,6 +83,26 @@ def test_short_repeats_stay_unless_they_join_a_long_one(spark):
     assert [found[n].text for n in (1, 2)] == ["Yes.\nnew\nNo.", ""]
 
 
+def test_a_whole_line_goes_although_it_is_shorter_than_a_passage(spark):
+    lines = [prose(n, n) for n in range(4, 22)]
+    ends = [(prose(100 + n, 8), prose(200 + n, 8)) for n in range(len(lines))]
+    later = [f"{head}\n{line}\n{tail}" for line, (head, tail) in zip(lines, ends)]
+    inside_a_line = f"{prose(300, 30)} {lines[5]} {prose(301, 30)}"
+    docs = documents(spark, [inside_a_line, *lines, *later])
+    expected = [inside_a_line, *lines, *map("\n".join, ends)]
+    for laid_out in (docs.coalesce(1), docs.repartition(7)):
+        assert rows(remove_repeated_text(laid_out), "doc_id", "text") == [*enumerate(expected)]
+
+
+def test_a_line_of_few_words_goes_if_it_is_common_in_the_whole_corpus(spark):
+    pairs = [(0, "Menu\na\nYes."), (1, "Menu\nb\nYes."), (2, "Menu\nc\nYes.\nd\nMenu")]
+    expected = [pairs[0], (1, "b\nYes."), (2, "c\nYes.\nd")]
+    docs = identified(spark, pairs)
+    twice = docs.union(docs)
+    for laid_out in (twice, twice.coalesce(1), twice.repartition(2)):
+        assert rows(remove_repeated_text(laid_out), "doc_id", "text") == sorted(2 * expected)
+
+
 def test_odd_rows(spark):
     shared, long = prose(1, 30), prose(2, 300_000)
     pairs = [*enumerate(ODD_TEXTS[:-1]), (10, shared), (10, shared), (None, shared)]
@@ -86,14 +114,29 @@ def test_odd_rows(spark):
     assert remove_repeated_text(documents(spark, [])).collect() == []
 
 
-def test_copies_in_the_corpus_are_emptied_and_most_documents_untouched(spark, small_dir):
+def test_copies_in_the_corpus_are_emptied_and_clean_documents_untouched(spark, small_dir):
     docs = table(small_dir, "documents").sort_values("doc_id")
     found = by_id(reports.deduplicated_texts(spark, small_dir))
     copies = docs[docs.text.duplicated() & (docs.text.str.split().str.len() >= 20)]
     assert len(copies) and not any(found[n].text.strip() for n in copies.doc_id)
-    assert sum(not row.removed for row in found.values()) > 0.75 * len(docs)
+    counts = Counter(line for text in docs.text for line in lines_of(text))
+    seen_lines, seen_passages, n_exact = set(), set(), 0
     for doc in docs.itertuples():
         assert_offsets_explain(doc.text, found[doc.doc_id])
+        lines, expected = lines_of(doc.text), []
+        for line in lines:
+            if line not in seen_lines or (len(line) <= 3 and counts[line] <= 3):
+                expected.append(line)
+            seen_lines.add(line)
+        words = [word for line in lines for word in line]
+        n_exact += lines_of(found[doc.doc_id].text) == expected
+        assert found[doc.doc_id].removed_words >= len(words) - sum(map(len, expected))
+        # A clean document repeats neither a line nor a passage as long as a full piece.
+        passages = [tuple(words[at : at + 16]) for at in range(len(words) - 15)]
+        if expected == lines and len(set(passages) - seen_passages) == len(passages):
+            assert not found[doc.doc_id].removed
+        seen_passages.update(passages)
+    assert n_exact > 0.75 * len(docs)
 
 
 def test_a_crowd_of_equal_rows_is_split_over_tasks(spark, capsys):
