@@ -1,24 +1,23 @@
-"""Keeping the latest row per key in a stored table without rewriting it for every batch."""
+"""Keeping the latest row per key in a stored table, rewriting only the partitions that change."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from deedworks.operators.skew import PARTITION_BYTES, partitions_for
+from deedworks.errors import InputError
+from deedworks.operators.skew import partitions_for
 from deedworks.sources import files
 from deedworks.sources.scratch import materialize, releasing_working_tables
 from deedworks.sources.tables import FULL, StoredTable, Version
 
-# Followed by the number of the version that the updates apply to.
-UPDATES = "updates-to-"
-# The table is rewritten whole once its pending updates reach this share of its size.
-REWRITE_SHARE = 0.25
-# Numbers of buckets are powers of two, so a key's bucket among many gives its bucket among fewer.
-MAX_BUCKETS = 65_536
+# The partition column, a hash of the key.
+BUCKET = "_bucket"
+# The label of a version that holds only some of the buckets.
+PARTIAL = "partial"
 
 
 def latest_per_key(rows: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -31,13 +30,22 @@ def latest_per_key(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     return latest.select(key, "_row.*").select(*rows.columns)
 
 
+def _current(versions: dict[Version, set[int]]) -> dict[Version, set[int]]:
+    """The versions still needed, given newest first, each with the buckets that no newer has."""
+    current, seen = {}, set()
+    for version, buckets in versions.items():
+        if buckets - seen or version.label == FULL:
+            current[version] = buckets - seen
+        seen |= buckets
+    return current
+
+
 class UpsertTable:
     """A stored table with one row per ``key``, in which a larger ``sequence`` replaces a row.
 
-    It consists of its last full version and a short chain of updates. Each upsert is a single
-    write, and repeating one, or making them in another order, gives the same table. Every
-    version is bucketed on the key, so the full one is never shuffled and a batch reads only the
-    buckets of its own keys.
+    It is partitioned by a hash of the key. An upsert writes the buckets that it changes as a new
+    version, and each bucket is read from the newest version that has it. Each upsert is a single
+    write, and repeating one, or making them in another order, gives the same table.
     """
 
     def __init__(
@@ -47,34 +55,36 @@ class UpsertTable:
         self.key = key
         self.sequence = sequence
         self._table = StoredTable(spark, path, keep)
+        # Holds the columns, since a partitioned version without rows has no file to tell.
+        self._heading = StoredTable(spark, f"{self._table.path}/columns")
 
     def exists(self) -> bool:
         return self._table.latest() is not None
 
     def replace(self, rows: DataFrame) -> None:
         """Store rows with distinct keys as the whole table."""
-        self._write(rows, FULL, partitions_for(rows))
+        if not self._heading.latest():
+            self._heading.write(rows.limit(0))
+        buckets = partitions_for(rows)
+        self._write(self._in_buckets(rows, buckets), FULL, buckets)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows, *updates = self._read(self._chain())
-        return self._overlay(rows, self._latest(*updates)) if updates else rows
+        return self._read(self._versions())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in a DataFrame."""
-        wanted = keys.select(self.key)
-        parts = self._read(self._chain(), wanted)
-        return self._latest(*(part.join(wanted, self.key, "left_semi") for part in parts))
+        held = self._read(self._versions(), self._touched(keys))
+        return held.join(keys.select(self.key), self.key, "left_semi").select(*held.columns)
 
     def newer(self, changes: DataFrame) -> DataFrame:
         """A working table of each key's latest change, unless one at least as late is held."""
         is_stale = (F.col("_key") == F.col(self.key)) & (F.col("_held") >= F.col(self.sequence))
-        latest = self._latest(changes)
-        for part in self._read(self._chain(), changes):
-            # Rows that were never changed cannot win, and the file scan skips them.
-            held = part.select(self.key, self.sequence).toDF("_key", "_held")
-            latest = latest.join(held.where(F.col("_held").isNotNull()), is_stale, "left_anti")
-        return materialize(latest)
+        held = self._read(self._versions(), self._touched(changes)).select(self.key, self.sequence)
+        # Rows that were never changed cannot win, and the file scan skips them.
+        held = held.toDF("_key", "_held").where(F.col("_held").isNotNull())
+        latest = latest_per_key(changes, self.key, self.sequence)
+        return materialize(latest.join(held, is_stale, "left_anti"))
 
     @releasing_working_tables()
     def upsert(self, changes: DataFrame) -> None:
@@ -82,51 +92,66 @@ class UpsertTable:
         if self.exists():
             self.accept(self.newer(changes))
         else:
-            self.replace(self._latest(changes))
+            self.replace(latest_per_key(changes, self.key, self.sequence))
 
     def accept(self, newer: DataFrame) -> None:
         """Store a result of ``newer``, for callers that need to see it first.
 
-        It swallows the latest updates while they are not over twice its size. Sizes thus halve
-        along the chain, which stays short however many batches there have been.
+        Once the partial versions add up to a whole table, all buckets are written. That bounds the
+        versions to look through, and lets the number of buckets follow the table's size.
         """
-        chain = self._chain()
-        full_size, *sizes = (files.stored_bytes(self.spark, version.path) for version in chain)
-        if sum(sizes) > REWRITE_SHARE * full_size:
-            self.replace(self._overlay(self.read(), newer))
+        versions, touched = self._versions(), self._touched(newer)
+        if not touched:
             return
-        size, swallowed = files.largest_input_bytes(newer), []
-        while sizes and sizes[-1] <= 2 * size:
-            size += sizes.pop()
-            swallowed.append(chain.pop())
-        rows = self._latest(newer, *self._read(swallowed)) if swallowed else newer
-        self._write(rows, f"{UPDATES}{chain[-1].number}", 1 + size // PARTITION_BYTES)
-
-    def _write(self, rows: DataFrame, label: str, least_buckets: int) -> None:
-        buckets = min(1 << (least_buckets - 1).bit_length(), MAX_BUCKETS)
-        self._table.write_bucketed(rows, label, self.key, buckets)
-        self._table.retire(self._chain())
-
-    def _chain(self) -> list[Version]:
-        """The full version and the updates that lead from it to the newest version."""
-        chain, by_number = [self._table.latest()], {v.number: v for v in self._table.attempts()}
-        if chain[0] is None:
-            raise FileNotFoundError(f"No finished table in {self._table.path}")
-        while chain[0].label.startswith(UPDATES):
-            chain.insert(0, by_number[int(chain[0].label.removeprefix(UPDATES))])
-        return chain
-
-    def _read(self, versions: Sequence[Version], keys: DataFrame | None = None) -> list[DataFrame]:
-        """The rows of some versions, or just of their buckets that some keys fall in."""
-        touched = None
-        if keys is not None:
-            bucket = F.pmod(F.hash(self.key), F.lit(max(version.buckets for version in versions)))
-            touched = [number for (number,) in keys.select(bucket).distinct().collect()]
-        return [self._table.read_bucketed(version, self.key, touched) for version in versions]
-
-    def _latest(self, *parts: DataFrame) -> DataFrame:
-        return latest_per_key(reduce(DataFrame.unionByName, parts), self.key, self.sequence)
-
-    def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = rows.join(newer.select(self.key), self.key, "left_anti")
-        return kept.unionByName(newer).select(*rows.columns)
+        *partial, full = versions
+        is_full = len(touched) + sum(len(versions[version]) for version in partial) >= full.buckets
+        held = self._read(versions, None if is_full else touched)
+        both = held.withColumn("_new", F.lit(0)).unionByName(newer.withColumn("_new", F.lit(1)))
+        label, buckets = (FULL, partitions_for(both)) if is_full else (PARTIAL, full.buckets)
+        # Grouped within the buckets, so that the merge and the write share one shuffle.
+        place = F.rank().over(Window.partitionBy(BUCKET, self.key).orderBy(F.desc("_new")))
+        merged = self._in_buckets(both, buckets).withColumn("_place", place).where("_place = 1")
+        self._write(merged.drop("_new", "_place"), label, buckets)
+
+    @cached_property
+    def _columns(self) -> StructType:
+        return self._heading.read().schema
+
+    def _bucket(self, buckets: int) -> Column:
+        # Equal keys of different types would hash differently.
+        key = F.col(self.key).cast(self._columns[self.key].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def _in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket(buckets)).repartitionById(buckets, BUCKET)
+
+    def _touched(self, keys: DataFrame) -> set[int]:
+        """The buckets that some keys fall in."""
+        bucket = self._bucket(self._table.latest().buckets)
+        return {number for (number,) in keys.select(bucket).distinct().collect()}
+
+    def _write(self, rows: DataFrame, label: str, buckets: int) -> None:
+        in_order = rows.sortWithinPartitions(BUCKET, self.key)
+        self._table.write(in_order, f"{label}.buckets-{buckets}", [BUCKET])
+        self._table.retire(_current(self._versions()))
+
+    def _versions(self) -> dict[Version, set[int]]:
+        """The finished versions back to the last full one, newest first, with their buckets."""
+        found = {}
+        for version in self._table.newest_first():
+            names = files.child_names(self.spark, version.path)
+            if any(name.endswith(".parquet") for name in names):
+                raise InputError(f"{version.path} is not partitioned by key; use a new folder")
+            folders = (name.partition("=") for name in names)
+            found[version] = {int(value) for column, _, value in folders if column == BUCKET}
+            if version.label == FULL:
+                return found
+        raise FileNotFoundError(f"No finished table in {self._table.path}")
+
+    def _read(self, versions: dict[Version, set[int]], only: set[int] | None = None) -> DataFrame:
+        """The current rows of all buckets, or only of some."""
+        ddl, parts = f"{self._columns.toDDL()}, {BUCKET} int", []
+        for version, buckets in _current(versions).items():
+            wanted = F.col(BUCKET).isin(sorted(buckets if only is None else buckets & only))
+            parts.append(self.spark.read.load(version.path, "parquet", ddl).where(wanted))
+        return reduce(DataFrame.unionByName, parts).drop(BUCKET)

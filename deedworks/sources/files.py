@@ -37,12 +37,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files under a path."""
-    store, location = _locate(spark, path)
-    return store.getContentSummary(location).getLength()
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has made."""
     store, location = _locate(spark, path)

@@ -7,9 +7,7 @@ Nothing is overwritten, so readers of an older version are not disturbed.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +43,6 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self._keep = keep
         self._written: list[str] = []
-        self._columns = ""
 
     def attempts(self) -> list[Version]:
         """All versions, finished or not, oldest first, from one listing."""
@@ -58,9 +55,13 @@ class StoredTable:
         """The finished versions, oldest first."""
         return [version for version in self.attempts() if self._is_finished(version)]
 
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions, each checked only when it is reached."""
+        return filter(self._is_finished, reversed(self.attempts()))
+
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(filter(self._is_finished, reversed(self.attempts())), None)
+        return next(self.newest_first(), None)
 
     def read(self, ddl: str | None = None) -> DataFrame:
         """The rows of the newest finished version, with the given columns or those of its files."""
@@ -78,32 +79,6 @@ class StoredTable:
         self._written.append(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
-    def write_bucketed(self, df: DataFrame, label: str, key: str, buckets: int) -> None:
-        """Store a new version hashed on a key, with one sorted file per bucket."""
-        if not (self._columns or self._heading().latest()):
-            self._heading().write(df.limit(0))
-        path = self._next_path(f"{label}.buckets-{buckets}")
-        writer = df.repartition(buckets, key).write.options(**_MARK_SUCCESS).bucketBy(buckets, key)
-        with self._catalog_entry() as name:
-            writer.sortBy(key).saveAsTable(name, "parquet", path=files.qualified(self.spark, path))
-        self._written.append(path)
-
-    def read_bucketed(self, version: Version, key: str, hashes: Iterable[int] | None) -> DataFrame:
-        """A version's rows, which joins on the key do not shuffle; or those of some key hashes."""
-        self._columns = self._columns or self._heading().read().schema.toDDL()
-        with self._catalog_entry() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self._columns}) USING parquet CLUSTERED BY ({key})"
-                f" INTO {version.buckets} BUCKETS LOCATION :path",
-                {"path": files.qualified(self.spark, version.path)},
-            )
-            rows = self.spark.table(name)
-        if hashes is None:
-            return rows
-        # Spark ends a file's name with its bucket, and skips the files that this rules out.
-        wanted = ", ".join({"-1", *(str(value % version.buckets) for value in hashes)})
-        return rows.where(f"int(regexp_extract(_metadata.file_name, '_([0-9]+)[.]')) IN ({wanted})")
-
     def retire(self, needed: Iterable[Version] = ()) -> None:
         """Remove the outdated versions that ``keep`` allows, unless they are still ``needed``."""
         outdated = set(self._written[: -self._keep] if self._keep else ())
@@ -111,19 +86,6 @@ class StoredTable:
             files.remove_own_folder(self.spark, path)
             self._written.remove(path)
 
-    def _heading(self) -> StoredTable:
-        """The columns of a bucketed table, since a version without rows has no file to tell."""
-        return StoredTable(self.spark, f"{self.path}/columns")
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """Spark knows buckets only from its catalog. Dropping an external entry keeps the files."""
-        name = f"deedworks_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
     def _next_path(self, label: str) -> str:
         number = max((version.number for version in self.attempts()), default=0) + 1
         return f"{self.path}/v{number:06d}.{label}"

@@ -22,8 +22,7 @@ def _stopping(table_name: str, after_writing: bool):
 
         return stopping_write
 
-    writes = {name: stopping(getattr(StoredTable, name)) for name in ("write", "write_bucketed")}
-    return patch.multiple(StoredTable, **writes)
+    return patch.object(StoredTable, "write", stopping(StoredTable.write))
 
 
 def stopping_before_write(table_name: str):

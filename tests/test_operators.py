@@ -13,6 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from deedworks.errors import InputError
 from deedworks.operators import nearby, ranks, skew
 from deedworks.operators.components import connected_components
 from deedworks.operators.histograms import histogram
@@ -254,7 +255,8 @@ def test_an_upserted_table_is_read_without_shuffling_it(spark, tmp_path, as_larg
     table.replace(spark.range(100).withColumn("release", F.lit(0)))
     table.upsert(spark.range(95, 105).withColumn("release", F.lit(1)))
     table.read().explain("formatted")
-    assert "Bucketed: true" in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "PartitionFilters" in plan and "Exchange" not in plan and "Join" not in plan
     assert rows(table.read()) == [(key, int(key >= 95)) for key in range(105)]
 
 
@@ -262,7 +264,7 @@ def test_a_batch_reads_only_the_bucket_of_its_key(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, "id", "release")
     table.replace(spark.range(10_000).withColumn("release", F.lit(1)))
     holder = table.read().where("id = 7").select("_metadata.file_name").first()[0]
-    others = [path for path in tmp_path.glob("*/*.parquet") if path.name != holder]
+    others = [path for path in tmp_path.glob("v*/*/*.parquet") if path.name != holder]
     for path in others:
         # Deliberately corrupted, so that any read of it fails.
         path.write_bytes(bytes(path.stat().st_size))
@@ -272,6 +274,25 @@ def test_a_batch_reads_only_the_bucket_of_its_key(spark, tmp_path):
     assert rows(table.lookup(batch)) == [(7, 2)] and table.lookup(batch.limit(0)).isEmpty()
 
 
+def test_an_upsert_writes_the_whole_bucket_of_its_key_and_no_other(spark, tmp_path):
+    table, stored = UpsertTable(spark, tmp_path, "id", "release"), StoredTable(spark, tmp_path)
+    table.replace(spark.range(100).withColumn("release", F.lit(0)))
+    bucket_of = dict(rows(stored.read(), "id", "_bucket"))
+    for _ in range(2):
+        table.upsert(spark.range(7, 8).withColumn("release", F.lit(1)))
+    assert len(stored.versions()) == 2
+    neighbours = [key for key in range(100) if bucket_of[key] == bucket_of[7]]
+    assert rows(stored.read(), "id", "release") == [(key, int(key == 7)) for key in neighbours]
+    assert rows(table.read()) == [(key, int(key == 7)) for key in range(100)]
+
+
+def test_a_table_without_key_partitions_is_refused_and_not_taken_for_empty(spark, tmp_path):
+    held = spark.range(3).withColumn("release", F.lit(0))
+    StoredTable(spark, tmp_path).write(held, "full.buckets-4")
+    with pytest.raises(InputError, match="not partitioned by key"):
+        UpsertTable(spark, tmp_path, "id", "release").upsert(held)
+
+
 def test_neither_file_calls_nor_kept_versions_grow_with_past_batches(spark, tmp_path, monkeypatch):
     UpsertTable(spark, tmp_path, "id", "release").replace(
         spark.range(100_000).withColumn("release", F.lit(0))
@@ -281,5 +302,7 @@ def test_neither_file_calls_nor_kept_versions_grow_with_past_batches(spark, tmp_
     for release in range(1, 9):
         table.upsert(spark.range(release, release + 1).withColumn("release", F.lit(release)))
     assert calls.count(8) == calls.count(3)
-    assert [version.number for version in StoredTable(spark, tmp_path).versions()] == [1, 8, 9]
+    # The earlier writer's version, the last full one, and those that hold a current bucket.
+    kept = [version.number for version in StoredTable(spark, tmp_path).versions()]
+    assert kept == [1, 5, 7, 8, 9]
     assert rows(table.read().where("release > 0")) == [(n, n) for n in range(1, 9)]
