@@ -1,58 +1,154 @@
 """Valuing each sale from the nearest recent sales of the same property type.
 
-Sales of one place, type and day ask the same question, which is answered once, and only the
-first few of them can ever be chosen. So a postcode with a third of all sales costs no more than
-its days. The search widens in steps, and a question that has enough comparables leaves it: a sale
-in a city is compared with its street, not with everything within reach.
+Space and time are cut into tiles. A sale asks in its own tile and is offered to the few within
+its reach, so one shuffle brings it together with all its candidates, however dense the market.
+The nearest are picked inside the tasks, and pairs are never shuffled. Only the first few sales of
+one place, type and day can ever be chosen, so only those are offered.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedworks.analysis.geography import with_coordinates
 from deedworks.functions.grid import has_point
-from deedworks.operators.skew import lookup_join, pair_join
+from deedworks.functions.neighbours import nearest_earlier
 from deedworks.sources.scratch import materialize
 
-QUESTION = ("easting", "northing", "property_type", "day")
-CELL = ("property_type", "_x", "_y", "_period")
-# The radius of each step, as a share of the last.
-STEPS = (1 / 64, 1 / 16, 1 / 4, 1)
+PLACE = ("easting", "northing")
+TILE = ("property_type", "_x", "_y", "_period")
+BLOCK = (*TILE, "_asks_part", "_offers_part")
+# The rank orders the ids of one type and day, and tells apart rows that are otherwise equal.
+SALE = ("transaction_id", "price", "property_type", "day", "rank")
+NEAREST = "array<struct<squared bigint, age int, rank int, price double>>"
+# The width and duration of a tile, in lengths of the search. Larger tiles need fewer copies.
+TILE_RADII, TILE_SPANS = 4, 2
+# A tile with more asking or offered sales than this is dealt into parts.
+MOST_PER_PART = {"_asks": 250_000, "_offers": 1_000_000}
+SALES_PER_TASK, SALES_PER_BATCH = 80_000, 10_000
+
+
+def _ranked(located: DataFrame, count: int) -> DataFrame:
+    """The sales, marked by whether they can have comparables and whether they can be one."""
+    by_id = Window.partitionBy("property_type", "day").orderBy("transaction_id")
+    at_place = Window.partitionBy("property_type", "day", *PLACE, "_offers").orderBy("rank")
+    return (
+        located.select("transaction_id", "price", "property_type", "day", *PLACE)
+        .withColumns({axis: F.col(axis).cast("bigint") for axis in PLACE})
+        .withColumn("rank", F.row_number().over(by_id))
+        .withColumn("_asks", has_point() & F.isnotnull("property_type") & F.isnotnull("day"))
+        .withColumn("_offers", F.col("_asks") & (F.col("price") > 0).eqNullSafe(True))
+        .withColumn("_offers", F.col("_offers") & (F.row_number().over(at_place) <= count))
+    )
 
 
-def _cells(low: Column, high: Column, size: int) -> Column:
-    return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
+def _tile_sizes(radius: int, days: int) -> tuple[int, int]:
+    return max(TILE_RADII * radius, 1), TILE_SPANS * days
 
 
-def _nearest(
-    questions: DataFrame, offers: DataFrame, radius: int, days: int, count: int
-) -> DataFrame:
-    """Each question with its ``comparable_count`` within a radius and their median price.
+def _in_tiles(rows: DataFrame, radius: int, days: int) -> DataFrame:
+    """Each sale in its own tile, and each offer also in the other tiles that it can reach."""
+    width, duration = _tile_sizes(radius, days)
+    for index, axis, size, below, above in (
+        ("_x", "easting", width, radius, radius),
+        ("_y", "northing", width, radius, radius),
+        ("_period", "day", duration, 0, days),
+    ):
+        first, own, last = (F.floor((F.col(axis) + shift) / size) for shift in (-below, 0, above))
+        rows = rows.withColumn(index, F.explode(F.sequence(first, last)))
+        rows = rows.withColumn("_asks", F.col("_asks") & (F.col(index) == own))
+    return rows.where(F.col("_asks") | F.col("_offers"))
+
+
+def _in_blocks(placed: DataFrame) -> DataFrame:
+    """Let each part of a tile's asking sales meet each part of its offers in a block."""
+    for role in MOST_PER_PART:
+        parts, part = F.coalesce(f"{role}_parts", F.lit(1)), f"{role}_part"
+        own = F.pmod(F.xxhash64(F.lit(role), "day", "rank"), parts)
+        placed = placed.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
+        placed = placed.withColumn(role, F.col(role) & (F.col(part) == own))
+    return placed.where(F.col("_asks") | F.col("_offers"))
+
 
-    Cells are as wide as the search in space and time, so a question looks in at most eight.
+def _nearest(blocks: DataFrame, tasks: int, radius: int, days: int, count: int) -> DataFrame:
+    """Each asking sale with the ``nearest`` offers of its block.
+
+    A task reads all its blocks before it answers. With a call per group, large input and output
+    cross on the worker's socket, which can stall for good.
     """
-    width, day = 2 * radius + 1, F.col("day")
-    asking = questions.withColumn("_period", _cells(day - days, day - 1, days))
-    placed = offers.withColumn("_period", F.floor(F.col("offer.day") / days))
-    for cell, axis in (("_x", "easting"), ("_y", "northing")):
-        asking = asking.withColumn(cell, _cells(F.col(axis) - radius, F.col(axis) + radius, width))
-        placed = placed.withColumn(cell, F.floor(F.col(f"offer.{axis}") / width))
-
-    squared = sum(F.pow(F.col(axis) - F.col(f"offer.{axis}"), 2) for axis in QUESTION[:2])
-    by_merit = Window.partitionBy(*QUESTION).orderBy(squared, F.desc("offer.day"), "offer.id")
-    chosen = (
-        pair_join(asking, placed, CELL)
-        .where((squared <= radius * radius) & (day - F.col("offer.day")).between(1, days))
-        .withColumn("_place", F.row_number().over(by_merit))
-        .where(F.col("_place") <= count)
+    width, duration = _tile_sizes(radius, days)
+
+    def search(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(pieces)):
+            return
+        table = pa.Table.from_batches(batches).combine_chunks()
+        rows = table.drop_columns("transaction_id").to_pandas(use_threads=False)
+        askers, offers = np.flatnonzero(rows["_asks"]), np.flatnonzero(rows["_offers"])
+        if not askers.size:
+            return
+        day, rank, price = (rows[name].to_numpy() for name in ("day", "rank", "price"))
+        offers = offers[np.lexsort((rank[offers], -day[offers]))]
+        points = np.stack(
+            [
+                rows.groupby(list(BLOCK), sort=False).ngroup(),
+                rows["easting"] - rows["_x"] * width,
+                rows["northing"] - rows["_y"] * width,
+                rows["_period"] * duration - day,
+            ]
+        )
+        points -= points.min(axis=1, keepdims=True)
+        chosen = nearest_earlier(points[:, askers], points[:, offers], radius, days, count)
+
+        cuts = range(SALES_PER_BATCH, len(askers), SALES_PER_BATCH)
+        for some, picks in zip(np.split(askers, cuts), np.split(chosen, cuts), strict=True):
+            found = (picks >= 0).sum(axis=1)
+            asker, offer = np.repeat(some, found), offers[picks[picks >= 0]]
+            squared = sum((axis[asker] - axis[offer]) ** 2 for axis in points[1:3])
+            comparables = pa.StructArray.from_arrays(
+                [squared, day[asker] - day[offer], rank[offer], price[offer].astype(float)],
+                ["squared", "age", "rank", "price"],
+            )
+            nearest = pa.ListArray.from_arrays(np.append(0, np.cumsum(found)), comparables)
+            yield from table.select(SALE).take(some).append_column("nearest", nearest).to_batches()
+
+    # An offer breaks ties by its rank, so its far longer id need not travel with it.
+    asking_id = F.when(F.col("_asks"), F.col("transaction_id")).alias("transaction_id")
+    slim = blocks.select(asking_id, "price", "day", "rank", *PLACE, *BLOCK, *MOST_PER_PART)
+    schema = slim.select(*SALE, F.lit(None).cast(NEAREST).alias("nearest")).schema
+    return slim.repartition(tasks, *BLOCK).mapInArrow(search, schema)
+
+
+def _comparables(rows: DataFrame, radius: int, days: int, count: int) -> DataFrame:
+    """Each sale with its ``nearest``, merged over the parts if its tile's offers were dealt."""
+    placed = _in_tiles(rows, radius, days)
+    parts = (
+        F.ceil(F.count_if(role) / most).alias(f"{role}_parts")
+        for role, most in MOST_PER_PART.items()
     )
-    return chosen.groupBy(*QUESTION).agg(
-        F.count("*").alias("comparable_count"), F.median("offer.price").alias("estimated_price")
+    sizes = placed.groupBy(*TILE).agg(*parts).replace(0, 1, ["_asks_parts", "_offers_parts"])
+    crowded = materialize(sizes.where(F.greatest("_asks_parts", "_offers_parts") > 1))
+    blocks = _in_blocks(placed.join(F.broadcast(crowded), list(TILE), "left"))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(rows.count() // SALES_PER_TASK, cores)
+    is_dealt = F.col("_offers_parts") > 1
+    whole, partial = (
+        _nearest(blocks.where(which), tasks, radius, days, count)
+        for which in (~is_dealt.eqNullSafe(True), is_dealt)
     )
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
+    return whole.unionByName(partial.groupBy(*SALE).agg(best.alias("nearest")))
+
+
+def _median(ordered: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - n, 1)) for n in (1, 0))
+    return (lower + upper) / 2
 
 
 def value_by_comparables(
@@ -65,25 +161,14 @@ def value_by_comparables(
     A sale without a point or without comparables has no estimate.
     """
     located = with_coordinates(sales.withColumn("day", F.unix_date("date_of_transfer")), postcodes)
-    wide = {axis: F.col(axis).cast("bigint") for axis in QUESTION[:2]}
-    rows = materialize(located.withColumns(wide).select("transaction_id", "price", *QUESTION))
-    by_id = Window.partitionBy(*QUESTION).orderBy("transaction_id")
-    offer = F.struct("easting", "northing", "day", "price", F.col("transaction_id").alias("id"))
-    offers = materialize(
-        rows.where(has_point() & (F.col("price") > 0))
-        .withColumn("_place", F.row_number().over(by_id))
-        .where(F.col("_place") <= count)
-        .select("property_type", offer.alias("offer"))
+    rows = materialize(_ranked(located, count))
+    found = _comparables(rows.where("_asks"), int(radius), days, count)
+    unplaced = rows.where(~F.col("_asks")).select(*SALE, F.array().cast(NEAREST).alias("nearest"))
+    priced = found.unionByName(unplaced).withColumn("_prices", F.sort_array("nearest.price"))
+    valued = priced.select(
+        "transaction_id",
+        "price",
+        F.size("_prices").cast("bigint").alias("comparable_count"),
+        _median(F.col("_prices")).alias("estimated_price"),
     )
-
-    questions, answers = rows.where(has_point()).select(*QUESTION).distinct(), []
-    for share in STEPS:
-        questions = materialize(questions)
-        found = _nearest(questions, offers, int(radius * share), days, count)
-        is_settled = (F.col("comparable_count") == count) | F.lit(share == STEPS[-1])
-        answers.append(materialize(found.where(is_settled)))
-        questions = questions.join(answers[-1], list(QUESTION), "left_anti")
-
-    valued = lookup_join(rows, reduce(DataFrame.union, answers), QUESTION).drop(*QUESTION)
-    ratio = F.col("price") / F.col("estimated_price")
-    return valued.fillna({"comparable_count": 0}).withColumn("price_ratio", ratio)
+    return valued.withColumn("price_ratio", F.col("price") / F.col("estimated_price"))
