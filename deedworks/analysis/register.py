@@ -53,7 +53,8 @@ class Register:
     def start(self, sales: DataFrame) -> None:
         """Store the starting table, unless the register already exists."""
         if not self._sales.exists():
-            self._sales.replace(as_starting_rows(sales))
+            # A month's release has ids in every bucket.
+            self._sales.replace(as_starting_rows(sales), split=False)
 
     def applied_releases(self) -> list[date]:
         """The releases of which changes have been merged, oldest first; for the record only."""

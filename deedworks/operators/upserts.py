@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,14 @@ def _current(versions: dict[Version, set[int]]) -> dict[Version, set[int]]:
     return current
 
 
+@dataclass(frozen=True)
+class Winners:
+    """The changes that outdate a table as it stands, and the buckets that they fall in."""
+
+    rows: DataFrame
+    buckets: set[int]
+
+
 class UpsertTable:
     """A stored table with one row per ``key``, in which a larger ``sequence`` replaces a row.
 
@@ -61,12 +70,19 @@ class UpsertTable:
     def exists(self) -> bool:
         return self._table.latest() is not None
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store rows with distinct keys as the whole table."""
+    def replace(self, rows: DataFrame, split: bool = True) -> None:
+        """Store rows with distinct keys as the whole table.
+
+        Unless ``split``, they are stored as they come, in one bucket that the first upsert splits.
+        That saves a shuffle where this upsert would rewrite every bucket anyway.
+        """
         if not self._heading.latest():
-            self._heading.write(rows.limit(0))
-        buckets = partitions_for(rows)
-        self._write(self._in_buckets(rows, buckets), FULL, buckets)
+            self._columns = self._heading.write(rows.limit(0)).schema
+        if split:
+            buckets = partitions_for(rows)
+            self._write(self._in_order(self._in_buckets(rows, buckets)), FULL, buckets)
+        else:
+            self._write(rows.withColumn(BUCKET, F.lit(0)), FULL, 1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -77,14 +93,23 @@ class UpsertTable:
         held = self._read(self._versions(), self._touched(keys))
         return held.join(keys.select(self.key), self.key, "left_semi").select(*held.columns)
 
-    def newer(self, changes: DataFrame) -> DataFrame:
+    def newer(self, changes: DataFrame) -> Winners:
         """A working table of each key's latest change, unless one at least as late is held."""
+        versions, offered, won = self._versions(), Observation(), Observation()
+        # As text, because not every date or time survives the way through Python.
+        least = F.min(self.sequence).cast("string").alias("least")
+        touched = self._touched(changes.observe(offered, least))
+        earliest = F.lit(offered.get["least"] if touched else None)
+        earliest = earliest.cast(changes.schema[self.sequence].dataType)
+
         is_stale = (F.col("_key") == F.col(self.key)) & (F.col("_held") >= F.col(self.sequence))
-        held = self._read(self._versions(), self._touched(changes)).select(self.key, self.sequence)
-        # Rows that were never changed cannot win, and the file scan skips them.
-        held = held.toDF("_key", "_held").where(F.col("_held").isNotNull())
+        held = self._read(versions, touched).select(self.key, self.sequence)
+        # Rows older than every change cannot win, and the scan skips files that hold no others.
+        held = held.toDF("_key", "_held").where(F.col("_held") >= earliest)
         latest = latest_per_key(changes, self.key, self.sequence)
-        return materialize(latest.join(held, is_stale, "left_anti"))
+        buckets = F.collect_set(self._bucket(self._table.latest().buckets)).alias("buckets")
+        rows = materialize(latest.join(held, is_stale, "left_anti").observe(won, buckets))
+        return Winners(rows, set(won.get["buckets"]))
 
     @releasing_working_tables()
     def upsert(self, changes: DataFrame) -> None:
@@ -94,24 +119,24 @@ class UpsertTable:
         else:
             self.replace(latest_per_key(changes, self.key, self.sequence))
 
-    def accept(self, newer: DataFrame) -> None:
+    def accept(self, newer: Winners) -> None:
         """Store a result of ``newer``, for callers that need to see it first.
 
         Once the partial versions add up to a whole table, all buckets are written. That bounds the
         versions to look through, and lets the number of buckets follow the table's size.
         """
-        versions, touched = self._versions(), self._touched(newer)
+        versions, touched = self._versions(), newer.buckets
         if not touched:
             return
         *partial, full = versions
         is_full = len(touched) + sum(len(versions[version]) for version in partial) >= full.buckets
-        held = self._read(versions, None if is_full else touched)
-        both = held.withColumn("_new", F.lit(0)).unionByName(newer.withColumn("_new", F.lit(1)))
+        held = self._read(versions, None if is_full else touched).withColumn("_new", F.lit(0))
+        both = held.unionByName(newer.rows.withColumn("_new", F.lit(1)))
         label, buckets = (FULL, partitions_for(both)) if is_full else (PARTIAL, full.buckets)
         # Grouped within the buckets, so that the merge and the write share one shuffle.
         place = F.rank().over(Window.partitionBy(BUCKET, self.key).orderBy(F.desc("_new")))
         merged = self._in_buckets(both, buckets).withColumn("_place", place).where("_place = 1")
-        self._write(merged.drop("_new", "_place"), label, buckets)
+        self._write(self._in_order(merged.drop("_new", "_place")), label, buckets)
 
     @cached_property
     def _columns(self) -> StructType:
@@ -125,14 +150,16 @@ class UpsertTable:
     def _in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
         return rows.withColumn(BUCKET, self._bucket(buckets)).repartitionById(buckets, BUCKET)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(BUCKET, self.key)
+
     def _touched(self, keys: DataFrame) -> set[int]:
         """The buckets that some keys fall in."""
         bucket = self._bucket(self._table.latest().buckets)
         return {number for (number,) in keys.select(bucket).distinct().collect()}
 
     def _write(self, rows: DataFrame, label: str, buckets: int) -> None:
-        in_order = rows.sortWithinPartitions(BUCKET, self.key)
-        self._table.write(in_order, f"{label}.buckets-{buckets}", [BUCKET])
+        self._table.write(rows, f"{label}.buckets-{buckets}", [BUCKET])
         self._table.retire(_current(self._versions()))
 
     def _versions(self) -> dict[Version, set[int]]:

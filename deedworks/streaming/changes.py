@@ -77,7 +77,7 @@ class TileTotals:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply the changes of one batch that are newer than what is stored."""
         winners = self._contributions.newer(batch)
-        feeds.update_once(self._totals, batch_id, lambda: self._totals_after(winners))
+        feeds.update_once(self._totals, batch_id, lambda: self._totals_after(winners.rows))
         self._contributions.accept(winners)
 
     def _totals_after(self, winners: DataFrame) -> DataFrame:

@@ -250,6 +250,30 @@ def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, tmp_path, e
     assert is_partial[:2] == [False, True] and not all(is_partial[2:])
 
 
+@pytest.mark.parametrize("split", [True, False])
+def test_upserts_with_ties_nulls_repeated_keys_and_no_rows(spark, tmp_path, as_large, split):
+    ddl = "key string, release int, text string"
+    table = UpsertTable(spark, tmp_path, "key", "release")
+    start = [(key, None, "start") for key in ("a", "a", "b", "b", None)]
+    table.replace(literal_table(spark, start, ddl), split)
+    for batch in (
+        [],
+        [("a", 2, "first"), ("c", 2, "first"), ("d", 3, "first"), (None, 3, "first")],
+        [("a", 2, "tied"), ("d", 2, "late"), (None, 2, "keyless"), ("e", 9, "newest")],
+        [("c", None, "undated")],
+    ):
+        table.upsert(literal_table(spark, batch, ddl))
+    assert rows(table.read()) == [
+        (None, 2, "keyless"),
+        ("a", 2, "first"),
+        ("b", None, "start"),
+        ("b", None, "start"),
+        ("c", None, "undated"),
+        ("d", 3, "first"),
+        ("e", 9, "newest"),
+    ]
+
+
 def test_an_upserted_table_is_read_without_shuffling_it(spark, tmp_path, as_large, capsys):
     table = UpsertTable(spark, tmp_path / "it's a table", "id", "release")
     table.replace(spark.range(100).withColumn("release", F.lit(0)))

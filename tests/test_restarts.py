@@ -18,6 +18,7 @@ from tests import awkward_tables
 from tests.builders import change, changes, rows, sales
 from tests.comparison import assert_matches_sql, connect
 from tests.stops import Stop, stopping_before_write
+from tests.work import counting_rows
 
 
 def test_the_full_run_redoes_only_unfinished_reports(spark, tiny_dir, tmp_path):
@@ -149,3 +150,16 @@ def test_a_release_may_come_in_deliveries_of_equal_size(spark, tmp_path):
     assert rows(register.sales(), "transaction_id", "price") == [("T0", 7), ("T2", 100)]
     assert register.applied_releases() == [date(2025, 1, 28)]
     assert rows(register.set_aside(), "transaction_id", "release_date") == []
+
+
+def test_the_register_is_read_and_shuffled_once_per_run(spark, tmp_path, as_large):
+    size, months = 2_000, (1, 2)
+    feed = changes(spark, *(change(f"T{i}", "C", m, price=m) for i in range(30) for m in months))
+    register = Register(spark, tmp_path)
+    with counting_rows(spark) as starting:
+        register.start(sales(spark, *[{}] * size))
+    with counting_rows(spark) as merging:
+        register.catch_up(feed, releases_per_run=1)
+    assert merging["read"] // size == merging["shuffled"] // size == len(months)
+    assert starting["written"] == size and starting["shuffled"] == 0
+    assert rows(register.sales().groupBy("price").count()) == [(2, 30), (100, size - 30)]
