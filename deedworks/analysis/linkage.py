@@ -18,7 +18,7 @@ from deedworks.functions.text import address_key, has_address_key, house_numbers
 from deedworks.operators.components import connected_components
 from deedworks.operators.sequences import asof_join
 from deedworks.operators.similarity import SimilarityJoin, reaches
-from deedworks.operators.skew import lookup_join, pair_join
+from deedworks.operators.skew import HotKeys, find_hot_keys, lookup_join, pair_join
 from deedworks.sources.scratch import literal_table, materialize, materialize_if_large
 
 ADDRESS = ("postcode", "address_key")
@@ -29,6 +29,8 @@ FUZZY_PCT = 80
 ANCHOR_PCT = 90
 LINK_METHODS = ("exact", "fuzzy", "uprn")
 FLAT_TYPES = ("Flat", "Maisonette")
+# On how many days one address can have sold. It steers how work is spread, never a result.
+MOST_SALE_DAYS = 50 * 365
 
 
 def keyed_sales(sales: DataFrame, *columns: Column | str) -> DataFrame:
@@ -77,8 +79,11 @@ def since_first_inspection(sales: DataFrame, certificates: DataFrame) -> DataFra
     return sold_since(sales, first_day)
 
 
-def _latest_certificate(sales: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return asof_join(sales, history, keys, "date_of_transfer", "inspection_date", "certificate_id")
+def _latest_certificate(
+    sales: DataFrame, history: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    days = "date_of_transfer", "inspection_date"
+    return asof_join(sales, history, keys, *days, "certificate_id", hot)
 
 
 class FuzzyLinker:
@@ -148,16 +153,17 @@ class FuzzyLinker:
             *ADDRESS, _address_source("matched_key"), method
         )
         by_number = _anchors(matches.where(reaches(anchor_pct))).select(
-            *ADDRESS, _number_source(), F.lit("uprn").alias("link_method")
+            *ADDRESS, _number_source("uprn"), F.lit("uprn").alias("link_method")
         )
         dated = ("certificate_id", "inspection_date")
-        history = addressed(self._certificates).select(_address_source("address_key"), *dated)
-        history = history.unionByName(self._certificates.select(_number_source(), *dated))
+        history = _per_source(self._certificates, "address_key", "uprn", *dated)
 
         occasion = [*ADDRESS, "date_of_transfer"]
-        occasions = materialize_if_large(recent.select(*occasion).distinct())
-        questions = pair_join(occasions, by_address.unionByName(by_number), ADDRESS)
-        answers = _latest_certificate(materialize_if_large(questions), history, ["source"])
+        occasions, sources = recent.select(*occasion).distinct(), by_address.unionByName(by_number)
+        # An address has one occasion a day at most, so only its matches can make it hot.
+        questions = pair_join(occasions, sources, ADDRESS, only_hot=find_hot_keys(matches, ADDRESS))
+        busy = _busy_sources(matches, history)
+        answers = _latest_certificate(questions, history, ["source"], busy)
         directness = -F.array_position(F.lit(list(LINK_METHODS)), F.col("link_method"))
         preference = F.struct("inspection_date", "certificate_id", directness)
         link = F.max_by(F.struct(*dated, "link_method"), preference)
@@ -208,8 +214,21 @@ def _address_source(key: str) -> Column:
     return F.concat(key, F.lit("|"), "postcode").alias("source")
 
 
-def _number_source() -> Column:
-    return F.col("uprn").cast("string").alias("source")
+def _number_source(number: str) -> Column:
+    return F.col(number).cast("string").alias("source")
+
+
+def _per_source(rows: DataFrame, key: str, number: str, *columns: str) -> DataFrame:
+    """Some columns of each row, once under its address and once under its property number."""
+    source = F.explode(F.array(_address_source(key), _number_source(number))).alias("source")
+    return rows.select(source, *columns).dropna(subset="source")
+
+
+def _busy_sources(matches: DataFrame, history: DataFrame) -> HotKeys:
+    """The sources that many sales may ask or that hold many certificates, found without a join."""
+    each_day = F.explode(F.sequence(F.lit(1), F.least("sales", F.lit(MOST_SALE_DAYS))))
+    asked = _per_source(matches, "matched_key", "highest_uprn", "sales").select("source", each_day)
+    return find_hot_keys(asked, ["source"], history.dropna(subset="inspection_date"))
 
 
 def _anchors(matches: DataFrame) -> DataFrame:

@@ -20,13 +20,15 @@ def asof_join(
     fact_day: str,
     history_day: str,
     tie_break: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each fact the latest history row of its key dated on or before the fact's day.
 
     The largest ``tie_break`` wins within a day. Null keys and days match nothing, and a fact
     without a match gets nulls. No pairs are formed: both sides are merged into one timeline,
     in one shuffle, and the last record is carried forward. The history of a hot key is cut to
-    one row per day, so what is copied to its salts is bounded by the calendar.
+    one row per day, so what is copied to its salts is bounded by the calendar. Unless the
+    ``hot`` keys are given, both sides are read once more for a sample.
     """
     record = F.struct(*(column for column in history.columns if column not in keys))
     records = history.dropna(subset=history_day).select(
@@ -34,7 +36,8 @@ def asof_join(
     )
     probes = facts.withColumn("_day", F.col(fact_day))
     rank, timeline_keys = F.col("_record")[tie_break], list(keys)
-    hot = find_hot_keys(probes, keys, records)
+    if hot is None:
+        hot = find_hot_keys(probes, keys, records)
     if hot:
         ordinary, crowded = hot.split(records)
         daily = crowded.groupBy(*keys, "_day").agg(F.max_by("_record", rank).alias("_record"))

@@ -119,18 +119,18 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to a lookup with few rows per key; ``how`` is inner or left-sided.
 
     Spark broadcasts a lookup whose size is known to be under its limit; one that derives from
     small tables is written out so that its size is known. Beyond the limit the join is
-    shuffled, with the hot keys of ``facts`` salted.
+    shuffled, with the ``hot`` keys of ``facts`` salted; unless given, a sample finds them.
     """
-    hot = None
     if is_large(facts) and not files.fits_broadcast(lookup):
         if not is_large(lookup):
             lookup = materialize(lookup)
-        if is_large(lookup):
+        if hot is None and is_large(lookup):
             hot = find_hot_keys(facts, keys)
     if not hot:
         return join_on(facts, lookup, keys, how, null_safe)
@@ -139,17 +139,27 @@ def lookup_join(
 
 
 def pair_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], keep_unmatched: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    keep_unmatched: bool = False,
+    only_hot: HotKeys | None = None,
 ) -> DataFrame:
-    """A many-to-many equi-join whose keys may be hot on either side or on both."""
-    hot = find_hot_keys(right, keys)
+    """A many-to-many equi-join whose keys may be hot on either side or on both.
+
+    If ``left`` can have none, give those of ``right`` as ``only_hot``, and neither is sampled.
+    """
+    if only_hot is None:
+        hot_left, hot = None, find_hot_keys(right, keys)
+    else:
+        hot_left, hot = HotKeys(only_hot.keys), only_hot
     if not hot:
-        return lookup_join(left, right, keys, "left" if keep_unmatched else "inner")
+        return lookup_join(left, right, keys, "left" if keep_unmatched else "inner", hot=hot_left)
     salted = hot.replicate(left, "_part"), hot.scatter(right, "_part")
-    pairs = lookup_join(*salted, [*keys, "_part"], "inner").drop("_part")
+    pairs = lookup_join(*salted, [*keys, "_part"], "inner", hot=hot_left).drop("_part")
     if not keep_unmatched:
         return pairs
-    unmatched = lookup_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    unmatched = lookup_join(left, right.select(*keys).distinct(), keys, "left_anti", hot=hot_left)
     return pairs.unionByName(unmatched, allowMissingColumns=True)
 
 

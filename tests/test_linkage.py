@@ -1,9 +1,11 @@
 """The rules of address linkage, on a few made-up homes."""
 
-from datetime import date
+import re
+from datetime import date, timedelta
 
 from deedworks.analysis import linkage
 from tests.builders import certificates, rows, sales
+from tests.work import counting_rows
 
 
 def test_typos_match_down_to_exactly_the_threshold_but_other_numbers_never(spark):
@@ -51,6 +53,47 @@ def test_the_latest_candidate_wins_whatever_its_method(spark, either_size):
     ]
 
 
+def test_every_sale_row_keeps_its_link_despite_nulls_and_repeats(spark, either_size):
+    odd = {"postcode": None}, {"paon": None, "street": "-"}, {"date_of_transfer": None}
+    sold = sales(spark, {}, *odd, {"transaction_id": "T0"}, {"transaction_id": None})
+    inspected = certificates(spark, {}, {"postcode": None}, {"address1": None}, {"address1": "?"})
+    links = linkage.FuzzyLinker(sold, inspected.union(inspected)).links()
+    assert rows(links, "transaction_id", "certificate_id") == [
+        (None, 0),
+        ("T0", 0),
+        ("T0", 0),
+        ("T1", None),
+        ("T2", None),
+        ("T3", None),
+    ]
+    unlinked = linkage.FuzzyLinker(sold, certificates(spark)).links()
+    assert rows(unlinked, "certificate_id") == [(None,)] * 6
+    assert rows(linkage.FuzzyLinker(sales(spark), inspected).links()) == []
+
+
+def test_linking_stores_the_sales_once_and_reads_them_four_times(spark, as_large):
+    days = [date(2021, 1, 1) + timedelta(n) for n in range(100)]
+    homes = range(20)
+    sold = [{"paon": str(home), "date_of_transfer": day} for home in homes for day in days]
+    inspected = [{"address1": f"{home} High Street", "uprn": home} for home in homes]
+    with counting_rows(spark) as counts:
+        links = linkage.FuzzyLinker(sales(spark, *sold), certificates(spark, *inspected)).links()
+        assert rows(links, "certificate_id") == [(home,) for home in homes for _ in days]
+    assert (counts["written"] // len(sold), counts["read"] // len(sold)) == (1, 4)
+
+
+def test_a_property_number_that_many_sales_ask_for_is_spread(spark, as_large, capsys):
+    days = [date(2021, 1, 1) + timedelta(n) for n in range(10)]
+    sold = [{"paon": str(home), "date_of_transfer": day} for home in range(20) for day in days]
+    # The first homes share a number that is rare among the certificates, but common in the sales.
+    inspected = [{"address1": f"{home} High Street", "uprn": max(home, 19)} for home in range(400)]
+    links = linkage.FuzzyLinker(sales(spark, *sold), certificates(spark, *inspected)).links()
+    links.explain()
+    assert re.search(r"hashpartitioning\(source#\d+, _salt", capsys.readouterr().out)
+    found = rows(links.groupBy("certificate_id", "link_method").count())
+    assert found == [(19, "exact", 10), (19, "uprn", 190)]
+
+
 def test_the_best_numbered_match_lends_its_property_number(spark):
     inspected = certificates(
         spark,

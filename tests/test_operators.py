@@ -77,6 +77,8 @@ def test_a_join_salted_on_both_sides_equals_the_plain_join(spark, as_large, keep
     left, right = (numbered(spark, skewed_keys(rng, 120), name) for name in "ab")
     plain = left.join(right, "key", "left" if keep_unmatched else "inner")
     assert rows(skew.pair_join(left, right, ["key"], keep_unmatched)) == rows(plain)
+    known = skew.find_hot_keys(right, ["key"])
+    assert rows(skew.pair_join(left, right, ["key"], keep_unmatched, known)) == rows(plain)
 
 
 @FEW_EXAMPLES
