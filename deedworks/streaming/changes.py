@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,8 @@ from deedworks.analysis.register import (
     has_known_status,
     is_deletion,
 )
-from deedworks.operators.upserts import UpsertTable
-from deedworks.sources.scratch import releasing_working_tables
+from deedworks.operators.upserts import UpsertTable, Winners
+from deedworks.sources.scratch import materialize_if_large, releasing_working_tables
 from deedworks.sources.tables import StoredTable
 from deedworks.streaming import feeds
 
@@ -46,25 +46,32 @@ class LatestStates:
 class TileTotals:
     """Per-tile totals from which corrected, moved and deleted sales are taken back.
 
-    Beside the totals lies a narrow table of what each sale currently contributes. A batch first
-    updates the totals, once, and then that table, which is safe to repeat. A replayed batch
-    therefore either finds its totals done or still sees the contributions that they were made of.
+    Beside the totals lie two narrow tables: what each sale contributed at the start, which is never
+    rewritten, and what the changed sales contribute instead. A batch first updates the totals,
+    once, and then the second table, which is safe to repeat. A replayed batch therefore either
+    finds its totals done or still sees the contributions that they were made of.
     """
 
     _CONTRIBUTION = (KEY, RELEASE, STATUS, "postcode", "price")
+    _TOTALS_DDL = "tile_name string, sale_count bigint, total_price bigint"
 
     def __init__(
         self, spark: SparkSession, folder: str, located: DataFrame, keep: int | None = None
     ):
         self._checkpoint = f"{folder}/checkpoint"
         self._totals = StoredTable(spark, f"{folder}/totals", keep)
+        self._starting = UpsertTable(spark, f"{folder}/starting", KEY, RELEASE)
         self._contributions = UpsertTable(spark, f"{folder}/contributions", KEY, RELEASE, keep)
-        self._located = located
+        self._located = materialize_if_large(located.select("postcode", "tile_name"))
 
     def seed(self, sales: DataFrame) -> None:
         """Store the starting register's contributions and totals, unless that has been done."""
+        rows = as_starting_rows(sales).select(*self._CONTRIBUTION)
+        if not self._starting.exists():
+            # Contributions that were stored without a starting table cover every sale already.
+            self._starting.replace(rows.limit(0) if self._contributions.exists() else rows)
         if not self._contributions.exists():
-            self._contributions.replace(as_starting_rows(sales).select(*self._CONTRIBUTION))
+            self._contributions.replace(rows.limit(0), split=False)
         if not self._totals.latest():
             self._totals.write(tiles.placed(tiles.placement_totals(sales, self._located)))
 
@@ -77,22 +84,35 @@ class TileTotals:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply the changes of one batch that are newer than what is stored."""
         winners = self._contributions.newer(batch)
-        feeds.update_once(self._totals, batch_id, lambda: self._totals_after(winners.rows))
+        feeds.update_once(self._totals, batch_id, lambda: self._totals_after(winners))
         self._contributions.accept(winners)
 
-    def _totals_after(self, winners: DataFrame) -> DataFrame:
-        added = winners.withColumn("sign", F.lit(1))
-        taken_back = self._contributions.lookup(winners).withColumn("sign", F.lit(-1))
-        moves = added.unionByName(taken_back).where(~is_deletion())
+    def _moves(self, winners: Winners) -> DataFrame:
+        """Each winner with ``sign`` 1, and with -1 the change or starting row that it outdates."""
+        changed = self._contributions.lookup(winners.rows, winners.buckets)
+        states = (
+            winners.rows.withColumn("age", F.lit(0))
+            .unionByName(changed.withColumn("age", F.lit(1)))
+            .unionByName(self._starting.lookup(winners.rows).withColumn("age", F.lit(2)))
+            .withColumn("place", F.dense_rank().over(Window.partitionBy(KEY).orderBy("age")))
+        )
+        sign = F.when(F.col("place") == 1, 1).when(F.col("place") == 2, -1)
+        return states.withColumn("sign", sign).dropna(subset="sign")
+
+    def _totals_after(self, winners: Winners) -> DataFrame:
+        moves = self._moves(winners).where(~is_deletion())
         by_postcode = moves.groupBy("postcode").agg(
             F.sum("sign").alias("sale_count"),
             F.sum(F.col("sign") * F.col("price")).alias("total_price"),
         )
-        placed = by_postcode.join(self._located.dropna(subset="tile_name"), "postcode")
+        # A task's share of the sums, a row per postcode, takes less memory than two sorts.
+        in_tiles = self._located.dropna(subset="tile_name")
+        placed = by_postcode.hint("shuffle_hash").join(in_tiles, "postcode")
         differences = placed.select("tile_name", *tiles.MEASURES)
-        totals = tiles.sum_measures(differences.unionByName(self._totals.read()), "tile_name")
+        so_far = self._totals.read(self._TOTALS_DDL)
+        totals = tiles.sum_measures(differences.unionByName(so_far), "tile_name")
         return totals.where(F.col("sale_count") > 0)
 
     def read(self) -> DataFrame:
         """``tile_name``, ``sale_count``, ``total_price`` and ``avg_price`` of occupied tiles."""
-        return self._totals.read().select("*", tiles.avg_price())
+        return self._totals.read(self._TOTALS_DDL).select("*", tiles.avg_price())

@@ -5,13 +5,18 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedworks.analysis.register import KEY, RELEASE, STATUS, as_starting_rows
+from deedworks.operators.upserts import UpsertTable
 from deedworks.sources.inputs import Inputs
 from deedworks.sources.scratch import literal_table
+from deedworks.sources.tables import store
 from deedworks.streaming import jobs
+from deedworks.streaming.changes import TileTotals
 from deedworks.streaming.feeds import Inbox
 from deedworks.streaming.ingest import DeliveryIngest
 from tests.builders import change, changes, rows, sales
 from tests.stops import stopping_after_write, stopping_before_write
+from tests.work import counting_rows
 
 WEST, EAST = "AB1 2CD", "EF3 4GH"
 
@@ -113,3 +118,46 @@ def test_moved_and_deleted_sales_are_taken_back_once(spark, site, table):
     site.run_until(jobs.tile_totals, stopping_after_write(table))
     site.deliver(changes(spark, change("T1", "C", 1), change("T2", "C", 1, postcode=EAST), moved))
     assert rows(site.run(jobs.tile_totals)) == [("E", 2, 103, 51.5)]
+
+
+CONTRIBUTION = KEY, RELEASE, STATUS, "postcode", "price"
+
+
+@pytest.fixture
+def totals(spark, tmp_path, as_large) -> TileTotals:
+    located = literal_table(spark, [(WEST, "W"), (EAST, "E")], "postcode string, tile_name string")
+    return TileTotals(spark, tmp_path, located)
+
+
+def apply(spark, totals: TileTotals, batch_id: int, *records: dict) -> None:
+    totals.apply(changes(spark, *records).select(*CONTRIBUTION), batch_id)
+
+
+def test_a_batch_reads_the_starting_sales_once_and_never_rewrites_them(spark, totals):
+    size = 2_000
+    totals.seed(sales(spark, *[{}] * size))
+    apply(spark, totals, 0, *(change(f"T{i}", "C", 2, postcode=EAST) for i in range(30)))
+    with counting_rows(spark) as counts:
+        apply(spark, totals, 1, *(change(f"T{i}", "D", 1) for i in range(20, 80)))
+    assert (counts["read"] // size, counts["written"] // size) == (1, 0)
+    assert rows(totals.read(), "tile_name", "sale_count") == [("E", 30), ("W", size - 80)]
+
+
+def test_tile_totals_with_repeated_ids_nulls_and_an_empty_batch(spark, totals):
+    totals.seed(sales(spark, {}, {KEY: "T0"}, {KEY: None, "price": 1}, {"price": None}))
+    apply(spark, totals, 0)
+    apply(spark, totals, 1, change("T0", "C", 2, price=20), change(None, "A", 2, price=2))
+    assert rows(totals.read(), "sale_count", "total_price") == [(4, 23)]
+    apply(spark, totals, 2, change("T0", "C", 1, price=40, release_date=None))
+    apply(spark, totals, 3, change("T0", "C", 1, postcode=EAST), change("T3", "D", 1))
+    assert rows(totals.read()) == [("E", 1, 100, 100.0), ("W", 2, 3, 1.5)]
+
+
+def test_tile_totals_resume_from_one_table_of_all_contributions(spark, tmp_path, totals):
+    held = as_starting_rows(sales(spark, {}, {})).select(*CONTRIBUTION)
+    UpsertTable(spark, tmp_path / "contributions", KEY, RELEASE).replace(held)
+    ddl = "tile_name string, sale_count bigint, total_price bigint"
+    store(literal_table(spark, [("W", 2, 200)], ddl), tmp_path / "totals")
+    totals.seed(sales(spark, {}, {}, {}))
+    apply(spark, totals, 0, change("T0", "D", 1), change("T2", "A", 1, price=5))
+    assert rows(totals.read()) == [("W", 2, 105, 52.5)]
